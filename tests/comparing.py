@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from thermotide.plans.catalog import JOBS
@@ -30,7 +31,7 @@ def duck(data_dir: str | Path):
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     floats = [value for value in row if isinstance(value, float)]
     return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in floats]
 
@@ -49,10 +50,16 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def _plain_rows(table: pa.Table) -> Iterable[tuple]:
+    """Times become text, since Python's own type has no year 0."""
+    columns = (c.cast(pa.string()) if pa.types.is_timestamp(c.type) else c for c in table.columns)
+    return zip(*(column.to_pylist() for column in columns), strict=True)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The same columns, types and rows as DuckDB returns over the tables in ``data_dir``."""
     connection = duck(data_dir)
     described = connection.sql(f"DESCRIBE ({sql})").fetchall()
     columns = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-    assert_same_rows(result.collect(), connection.sql(sql).fetchall())
+    assert_same_rows(_plain_rows(result.toArrow()), _plain_rows(pa.table(connection.sql(sql))))
