@@ -71,7 +71,7 @@ def test_a_rewrite_replaces_just_the_given_parts_and_never_touches_history(spark
     store = Store(spark, str(tmp_path / "store"), history)
     log = store.parquet_table(READINGS)
     log.append(frame(spark, READINGS, [(2, "B", 2, at())]), "later")
-    parts = log.parts_of(log.read_with_part_numbers().where("city = 'A'"))
+    parts = log.parts_of(log.read_with_files().where("city = 'A'"))
     log.rewrite(parts, log.read(parts).withColumn("city", F.lit("C")), "renamed")
     assert [part.label for part in store.table(READINGS).live_parts()] == ["later", "renamed"]
     assert rows_of(store.read(READINGS), "id", "city") == [(1, "C"), (2, "B")]

@@ -36,11 +36,19 @@ def _type_of(value: Column) -> Column:
     )
 
 
+def tagged_object(text: Column) -> Column:
+    """The object's fields as a map of tagged texts; null unless ``text`` is a JSON object."""
+    return F.from_json(_tag_strings(text), "map<string,string>", STRICT_JSON)
+
+
+def is_string_field(tagged: Column, name: str) -> Column:
+    return tagged[_TAG + name].startswith(_TAG)
+
+
 def field_types(text: Column) -> Column:
     """An array of (name, type) in the order written; null unless ``text`` is a JSON object."""
-    fields = F.from_json(_tag_strings(text), "map<string,string>", STRICT_JSON)
     return F.transform(
-        F.map_entries(fields),
+        F.map_entries(tagged_object(text)),
         lambda entry: F.struct(
             _untagged(entry["key"]).alias("name"), _type_of(entry["value"]).alias("type")
         ),

@@ -30,9 +30,9 @@ def apply_corrections(store: Store, corrections: DataFrame) -> DataFrame:
     """
     log = store.parquet_table(READINGS)
     applied = materialize(
-        log.read_with_part_numbers()
+        log.read_with_files()
         .join(final_corrections(corrections), "id")
-        .select("id", "city", "temperature", "new_temperature", "is_removal", "part"),
+        .select("id", "city", "temperature", "new_temperature", "is_removal", "file"),
         "applied-corrections",
     )
     changes = applied.where("is_removal OR new_temperature != temperature")
@@ -45,4 +45,4 @@ def apply_corrections(store: Store, corrections: DataFrame) -> DataFrame:
         )
         log.rewrite(parts, corrected, "corrected")
     Averages(store, log).catch_up()
-    return applied.drop("part")
+    return applied.drop("file")

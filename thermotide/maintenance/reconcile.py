@@ -39,7 +39,7 @@ def reconcile_alerts(store: Store, limits: AlertLimits = DEFAULT_LIMITS) -> Data
     lost = unmatched.where("is_due").withColumnRenamed("id", "reading_id")
     added = assign_ids(lost, highest_id(log, table.read()), ["reading_id"])
 
-    parts = table.parts_of(table.read_with_part_numbers().join(surplus, "id", "semi"))
+    parts = table.parts_of(table.read_with_files().join(surplus, "id", "semi"))
     kept = table.read(parts).join(surplus, "id", "anti")
     table.rewrite(parts, kept.unionByName(added.select(*ALERTS.columns)), "reconciled")
     return differences

@@ -13,8 +13,7 @@ from thermotide.functions.time import time_literal, utc_date
 from thermotide.maintenance.averages import expired_days
 from thermotide.operators.metrics import average_of_totals
 from thermotide.schemas import EXPIRED_DAYS, READINGS, TableSpec
-from thermotide.sources.parquet_table import ADD
-from thermotide.sources.store import BATCH_LABEL_PREFIX, Store
+from thermotide.sources.store import Store, is_batch
 
 # The log in one folder per event date; see ``Store.dated_table``.
 ARCHIVE = TableSpec("reading_archive", READINGS.columns, READINGS.key)
@@ -49,7 +48,7 @@ def expire_readings(store: Store, before: datetime) -> None:
     """
     log = store.parquet_table(READINGS)
     is_old = F.col("event_time") < time_literal(before)
-    parts = log.parts_of(log.read_with_part_numbers().where(is_old))
+    parts = log.parts_of(log.read_with_files().where(is_old))
     if not parts:
         return
     rows, label = log.read(parts), f"expired-{uuid.uuid4().hex}"
@@ -95,10 +94,6 @@ def merge_batches(store: Store, spec: TableSpec) -> None:
     Parts that were merged or loaded earlier are left alone, so a run costs only what is new.
     """
     table = store.parquet_table(spec)
-    parts = [
-        part
-        for part in table.live_parts()
-        if part.kind == ADD and part.label.startswith(BATCH_LABEL_PREFIX)
-    ]
+    parts = list(filter(is_batch, table.live_parts()))
     if len(parts) > 1:
         table.rewrite(parts, table.read(parts).hint("rebalance"), "merged", changes_totals=False)

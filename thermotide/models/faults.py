@@ -31,43 +31,52 @@ _UNTRAINED = LinearModel(
 )
 
 
-def _with_features(readings: DataFrame) -> DataFrame:
-    """Compare each reading with its neighbours in time and its city's usual value for that hour."""
-    slot = whole_div(F.hour("event_time"), 3).alias("slot")
-    medians = readings.groupBy("city", slot).agg((median_hundredths() / 100).alias("usual"))
-    usual = materialize(medians, "usual-values")
+def _with_steps(readings: DataFrame) -> DataFrame:
+    """Each reading's ``value`` and how far it lies from its city's previous and next one."""
     order = ["event_time", "id"]
     row = F.struct(*order, "value")
-    neighbours = running(
+    return running(
         readings.select("city", *order, F.col("temperature").cast("double").alias("value")),
         ["city"],
         order,
         before={"previous": highest(row)},
         after={"next": lowest(row)},
+    ).selectExpr(
+        "city",
+        *order,
+        "value",
+        "abs(value - previous.value) AS step_in",
+        "abs(value - next.value) AS step_out",
     )
 
-    value = F.col("value")
-    off_usual = F.abs(value - F.col("usual"))
-    off_as_fahrenheit = F.abs((value - 32) / 1.8 - F.col("usual"))
-    steps = [F.abs(value - F.col(f"{side}.value")) for side in ("previous", "next")]
+
+def _with_usual_values(rows: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add the median of the city's readings in the same three hours of the day."""
+    slot = whole_div(F.hour("event_time"), 3).alias("slot")
+    medians = readings.groupBy("city", slot).agg((median_hundredths() / 100).alias("usual"))
+    usual = Lookup(materialize(medians, "usual-values"), ["city", "slot"])
+    return usual.attach_to(rows.select("*", slot))
+
+
+def _features() -> dict[str, Column]:
+    """Distances are in degrees. Beyond 30, a larger one says nothing more."""
+    off_usual = F.expr("abs(value - usual)")
 
     def flag(condition: Column) -> Column:
         return condition.eqNullSafe(True).cast("double")
 
-    return (
-        Lookup(usual, ["city", "slot"])
-        .attach_to(neighbours.select("*", slot))
-        .select(
-            *order,
-            flag(~is_plausible(value)).alias("implausible"),
-            F.log1p(F.least(off_usual, F.lit(30.0))).alias("off_usual"),
-            flag(off_usual > 12).alias("far_off_usual"),
-            F.log1p(F.least(F.coalesce(F.least(*steps), F.lit(0.0)), F.lit(30.0))).alias("jump"),
-            flag(off_as_fahrenheit + 5 < off_usual).alias("reads_as_fahrenheit"),
-            flag((steps[0] == 0) | (steps[1] == 0)).alias("repeats_one"),
-            flag((steps[0] == 0) & (steps[1] == 0)).alias("repeats_both"),
-        )
-    )
+    def damped(distance: Column) -> Column:
+        return F.log1p(F.least(F.coalesce(distance, F.lit(0.0)), F.lit(30.0)))
+
+    return {
+        "implausible": flag(~is_plausible("value")),
+        "off_usual": damped(off_usual),
+        "far_off_usual": flag(off_usual > 12),
+        "jump": damped(F.least("step_in", "step_out")),
+        "reads_as_fahrenheit": flag(F.expr("abs((value - 32) / 1.8 - usual)") + 5 < off_usual),
+        "repeats_one": flag(F.expr("step_in = 0 OR step_out = 0")),
+        "repeats_both": flag(F.expr("step_in = 0 AND step_out = 0")),
+    }
 
 
 def fault_scores(readings: DataFrame, verdicts: DataFrame, train_before: datetime) -> DataFrame:
@@ -77,11 +86,12 @@ def fault_scores(readings: DataFrame, verdicts: DataFrame, train_before: datetim
     from the verdicts on earlier readings alone.
     """
     is_past = F.col("event_time") < time_literal(train_before)
-    examples = materialize(
-        _with_features(readings)
+    wanted = (
+        _with_steps(readings)
         .join(verdicts.select(F.col("reading_id").alias("id"), "faulty"), "id", "left")
-        .where(~is_past | F.isnotnull("faulty")),
-        "fault-examples",
+        .where(~is_past | F.isnotnull("faulty"))
     )
+    examples = materialize(_with_usual_values(wanted, readings).drop("city"), "fault-examples")
+    examples = examples.withColumns(_features())
     model = fit_logistic(examples.where(is_past), "faulty", _UNTRAINED)
     return examples.where(~is_past).select("id", "faulty", model.probability().alias("fault_score"))

@@ -1,13 +1,13 @@
-"""Linear and logistic models: fitted by MLlib, applied as plain column expressions."""
+"""Linear and logistic models: fitted on the cluster and applied as plain column expressions."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,8 @@ MIN_EXAMPLES_PER_OUTCOME = 10
 # Tasks finish in any order, which moves a fit in its last digits. Cutting these makes reruns equal.
 _WEIGHT_DECIMALS = 5
 
+_RIDGE = 1e-3
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -34,26 +36,35 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.prediction()))
 
 
-def _fit(estimator, examples: DataFrame, label: str, names: list[str]) -> LinearModel:
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-    fitted = estimator.fit(vectors.select("features", F.col(label).cast("double").alias("label")))
-    weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
-    intercept = round(fitted.intercept, _WEIGHT_DECIMALS)
-    return LinearModel(dict(zip(names, weights, strict=True)), intercept)
+def _fitted(names: Iterable[str], weights: np.ndarray, intercept: float) -> LinearModel:
+    cut = weights.round(_WEIGHT_DECIMALS).tolist()
+    return LinearModel(dict(zip(names, cut, strict=True)), round(float(intercept), _WEIGHT_DECIMALS))
 
 
 def fit_linear(examples: DataFrame, label: str, fallback: LinearModel) -> LinearModel:
-    """Ridge regression on the features of ``fallback``, which stands if examples are scant."""
-    if examples.count() < MIN_EXAMPLES:
+    """Ridge regression on the features of ``fallback``, which stands if examples are scant.
+
+    The normal equations come from a single aggregation.
+    """
+    terms = [*fallback.weights, "1D"]
+    products = [f"avg({a} * {b})" for a in terms for b in (*terms, label)]
+    count, *means = examples.selectExpr("count(*)", *products).first()
+    if count < MIN_EXAMPLES:
         return fallback
-    ridge = LinearRegression(solver="normal", regParam=1e-3)
-    return _fit(ridge, examples, label, list(fallback.weights))
+    moments = np.reshape(means, (len(terms), -1))
+    solution = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(terms)), moments[:, -1])
+    return _fitted(fallback.weights, solution[:-1], solution[-1])
 
 
 def fit_logistic(examples: DataFrame, label: str, fallback: LinearModel) -> LinearModel:
-    """Logistic regression for a boolean label; ``fallback`` if labels are scant or one-sided."""
+    """MLlib's logistic regression on a boolean label; ``fallback`` if that is scant or one-sided."""
     outcomes = examples.agg(F.count_if(label), F.count_if(~F.col(label))).first()
     if sum(outcomes) < MIN_EXAMPLES or min(outcomes) < MIN_EXAMPLES_PER_OUTCOME:
         return fallback
+    vectors = examples.select(
+        array_to_vector(F.array(*fallback.weights)).alias("features"),
+        F.col(label).cast("double").alias("label"),
+    )
     logistic = LogisticRegression(regParam=max(1e-4, 0.5 / sum(outcomes)), maxIter=60, tol=1e-5)
-    return _fit(logistic, examples, label, list(fallback.weights))
+    model = logistic.fit(vectors)
+    return _fitted(fallback.weights, model.coefficients.toArray(), model.intercept)

@@ -21,6 +21,7 @@ from thermotide.functions.time import (
 from thermotide.schemas import PAYLOAD, POSITION, TIME_TYPE, ddl
 
 _DAMAGE = "_corrupt_record"
+_NUMERIC_CITY = r'"city"\s*:\s*(-?[0-9][-+0-9.eE]*)'
 _QUOTED_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -29,6 +30,13 @@ def payload_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
+def _city_as_sent(city: Column, text: Column) -> Column:
+    """Undo the exponent notation that Spark gives a long fractional number in the city field."""
+    sent = F.nullif(F.regexp_extract(text, _NUMERIC_CITY, 1), F.lit(""))
+    is_rewritten = city.contains("E") & (sent.try_cast("double") == city.try_cast("double"))
+    return F.when(is_rewritten, sent).otherwise(city)
+
+
 def parse_payloads(messages: DataFrame) -> DataFrame:
     """Add ``city``, ``temperature`` and ``epoch_seconds`` from each message's JSON object.
 
@@ -42,22 +50,25 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     text = payload_text()
     options = json_fields.STRICT_JSON | {"columnNameOfCorruptRecord": _DAMAGE}
     lenient = F.from_json(text, ddl(PAYLOAD | {_DAMAGE: "string"}), options)
-    parsed, fields = F.col("_parsed"), F.col("_fields")
+    parsed, strict = F.col("_parsed"), F.col("_strict")
+
+    def is_special(name: str) -> Column:
+        """NaN or infinite; Spark orders NaN above infinity."""
+        return (F.abs(parsed[name]) >= float("inf")).eqNullSafe(True)
+
+    def number(name: str) -> Column:
+        return F.when(~is_special(name) | ~json_fields.is_string_field(strict, name), parsed[name])
 
-    temperature = parsed["temperature"]
-    is_finite = F.abs(temperature) < float("inf")
-    in_doubt = parsed[_DAMAGE].isNotNull() | is_finite.eqNullSafe(False)
-    is_object = ~in_doubt | fields.isNotNull()
-    is_number = is_finite | (json_fields.last_field(fields, "temperature")["type"] == "number")
+    in_doubt = parsed[_DAMAGE].isNotNull() | is_special("temperature") | is_special("timestamp")
     reading = F.struct(
-        parsed["city"].alias("city"),
-        F.when(is_number, temperature).alias("temperature"),
-        parsed["timestamp"].alias("epoch_seconds"),
+        _city_as_sent(parsed["city"], text).alias("city"),
+        number("temperature").alias("temperature"),
+        number("timestamp").alias("epoch_seconds"),
     )
     return (
         messages.withColumn("_parsed", evaluate_once(lenient))
-        .withColumn("_fields", F.when(in_doubt, json_fields.field_types(text)))
-        .withColumn("_reading", evaluate_once(F.when(is_object, reading)))
+        .withColumn("_strict", F.when(in_doubt, json_fields.tagged_object(text)))
+        .withColumn("_reading", evaluate_once(F.when(~in_doubt | strict.isNotNull(), reading)))
         .select(*messages.columns, "_reading.*")
     )
 

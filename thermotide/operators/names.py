@@ -24,20 +24,16 @@ def _patterns(cities: DataFrame) -> DataFrame:
     A pattern is the text on the ``left`` and the ``right`` of the blank. Two names share one with
     ``edits`` 0 if they are equal, and one with ``edits`` 1 if they are at most one edit apart.
     """
-    name = F.col("name")
-
-    def pattern(edits: int, left: Column, right: Column) -> Column:
-        return F.struct(F.lit(edits).alias("edits"), left.alias("left"), right.alias("right"))
-
-    def blanks(covering: int) -> Column:
-        places = F.slice(F.sequence(F.lit(0), F.length(name)), 1, F.length(name) + 1 - covering)
-        return F.transform(
-            places, lambda at: pattern(1, F.left(name, at), F.substr(name, at + 1 + covering))
+    return (
+        cities.withColumn("name", comparable_name("city"))
+        # Even places lie between characters and odd ones on a character; -1 is no blank at all.
+        .withColumn("place", F.explode(F.expr("sequence(-1, 2 * length(name))")))
+        .selectExpr(
+            *cities.columns,
+            "if(place < 0, 0, 1) AS edits",
+            "if(place < 0, '', left(name, place div 2)) AS left",
+            "substr(name, (place + 3) div 2) AS right",
         )
-
-    patterns = F.concat(F.array(pattern(0, name, F.lit(""))), blanks(0), blanks(1))
-    return cities.withColumn("name", comparable_name("city")).select(
-        *cities.columns, F.inline(patterns)
     )
 
 

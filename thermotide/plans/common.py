@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from thermotide.sources.replay import Replay
 from thermotide.sources.store import Store
 
 
-def new_store(spark: SparkSession, history: str | None = None) -> Store:
+def new_store(spark: SparkSession, history: str | Mapping[str, str] | None = None) -> Store:
     """An empty store, or one that starts as the exported tables in ``history``."""
     return Store(spark, scratch_folder(spark, "store"), history)
 

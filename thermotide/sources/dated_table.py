@@ -32,10 +32,7 @@ class DatedTable:
         """
         rows = rows.select(*self.spec.columns, utc_date("event_time").alias("event_date"))
         if any(name.startswith("event_date=") for name in self._folder.names()):
-            # One value per calendar day.
-            dates = rows.select(F.col("event_date").cast("string")).distinct().collect()
-            touched = F.col("event_date").isin([F.lit(day).cast("date") for (day,) in dates])
-            rows = rows.join(self.read().where(touched), list(self.spec.key), "anti")
+            rows = rows.join(self._possible_matches(rows), list(self.spec.key), "anti")
         (
             rows.hint("rebalance", "event_date")
             .sortWithinPartitions("event_date", "event_time")
@@ -43,3 +40,15 @@ class DatedTable:
             .partitionBy("event_date")
             .parquet(self._folder.path)
         )
+
+    def _possible_matches(self, rows: DataFrame) -> DataFrame:
+        """The stored rows on the dates of ``rows`` and within the range of their last key column."""
+        name = self.spec.key[-1]
+        dates, low, high = rows.agg(
+            # One value per calendar day.
+            F.collect_set(F.unix_date("event_date")),
+            F.min(name).cast("string"),
+            F.max(name).cast("string"),
+        ).first()
+        bounds = (F.lit(text).cast(self.spec.columns[name]) for text in (low, high))
+        return self.read().where(F.unix_date("event_date").isin(dates) & F.col(name).between(*bounds))

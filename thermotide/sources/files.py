@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -14,7 +15,8 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
         location = self._path_class(path)
         self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._made: set[str] = set()
@@ -31,11 +33,17 @@ class Folder:
 
     def folders_holding(self, name: str) -> list[str]:
         """The names of the subfolders that have a file of this name."""
-        found = self._files.globStatus(self._child(f"*/{name}")) or []
-        return [status.getPath().toString().rsplit("/", 2)[1] for status in found]
+        return self._names_in(self._files.globStatus(self._child(f"*/{name}")))
 
     def names(self) -> list[str]:
-        return [status.getPath().getName() for status in self._files.listStatus(self._child(""))]
+        """The names of the files and folders in this one."""
+        return self._names_in(self._files.globStatus(self._child("*")))
+
+    def _names_in(self, statuses) -> list[str]:
+        """A listing is fetched as one text; a call to the JVM per entry would be far slower."""
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return re.findall(rf"{re.escape(self.path)}/([^/,}}]+)", listing)
 
     def claim(self, name: str) -> str:
         """The path for a new subfolder; it is an error if one of this name exists."""

@@ -25,6 +25,7 @@ from thermotide.sources.files import Folder
 from thermotide.sources.frames import empty_frame
 
 ADD, ALL, FIX, TIDY = "add", "all", "fix", "tidy"
+HISTORY_NUMBER = 0
 
 # Replaced snapshots that a writer leaves in place for readers that are still at work.
 KEPT_SNAPSHOTS = 120
@@ -59,7 +60,7 @@ class ParquetTable:
         self._next_number: int | None = None
         self.parts = sorted(filter(None, map(self._part, self._folder.folders_holding("_SUCCESS"))))
         if history is not None and Folder(spark, history).exists():
-            self.parts.insert(0, Part(0, ALL, "history", history))
+            self.parts.insert(0, Part(HISTORY_NUMBER, ALL, "history", history))
 
     def _part(self, name: str) -> Part | None:
         if not (match := re.fullmatch(_FOLDER_NAME, name)):
@@ -107,16 +108,16 @@ class ParquetTable:
         """The rows as they were written under this label."""
         return self.read(part for part in self.parts if part.label == label)
 
-    def read_with_part_numbers(self) -> DataFrame:
-        """The table's rows, each with the number of the ``part`` that holds it."""
-        if not self.exists():
-            return self.read().withColumn("part", F.lit(0).cast("bigint"))
-        number = F.regexp_extract("_metadata.file_path", rf"/{_FOLDER_NAME}/[^/]+$", 1)
-        return self.read().withColumn("part", F.coalesce(number.try_cast("bigint"), F.lit(0)))
+    def read_with_files(self) -> DataFrame:
+        """The table's rows, each with the ``file`` that holds it."""
+        file = F.col("_metadata.file_path") if self.exists() else F.lit("")
+        return self.read().withColumn("file", file)
 
     def parts_of(self, rows: DataFrame) -> list[Part]:
-        """The live parts named in the ``part`` column of ``rows``."""
-        numbers = {row.part for row in rows.select("part").distinct().collect()}
+        """The live parts to which the files of ``rows`` belong. Only file names are collected."""
+        files = rows.select("file").distinct().collect()
+        matches = (re.search(rf"/{_FOLDER_NAME}/[^/]+$", file) for (file,) in files)
+        numbers = {int(match[1]) if match else HISTORY_NUMBER for match in matches}
         return [part for part in self.live_parts() if part.number in numbers]
 
     def appended_since(self, version: int) -> DataFrame | None:
@@ -177,7 +178,7 @@ class ParquetTable:
     def _take_number(self) -> int:
         """A number above those of all earlier writes, unfinished ones included."""
         if self._next_number is None:
-            names = self._folder.names() if self._folder.exists() else []
+            names = self._folder.names()
             matches = filter(None, (re.fullmatch(_FOLDER_NAME, name) for name in names))
             self._next_number = max((int(match[1]) for match in matches), default=0) + 1
         self._next_number += 1

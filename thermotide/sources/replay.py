@@ -11,12 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from thermotide.sources.files import Folder
 from thermotide.sources.frames import stream_files
 
+_FILES_PER_CORE = 10
+_MIN_FILE_ROWS = 12_000
+
 
 class Replay:
     """Each ``batch_id`` waits in a staging folder and is moved, in ascending order, to ``inbox``.
 
-    Staging is one write without a shuffle. A delivery consists of as many files as the table had
-    splits, so each micro-batch is as parallel as the table. Needs atomic renames of folders.
+    Staging is one write without a shuffle. A delivery consists of many files, so that each
+    micro-batch keeps the whole cluster busy. Needs atomic renames of folders.
     """
 
     def __init__(self, rows: DataFrame, folder: str):
@@ -26,8 +29,13 @@ class Replay:
         self.inbox = self._folder.claim("inbox")
         staging = self._folder.claim("waiting")
         Folder(self._spark, self.inbox).create()
-        staged = rows.withColumn("delivery", F.col("batch_id"))
-        staged.write.partitionBy("delivery").parquet(staging)
+        files = _FILES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        (
+            rows.withColumn("delivery", F.col("batch_id"))
+            .write.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, rows.count() // files))
+            .partitionBy("delivery")
+            .parquet(staging)
+        )
         names = Folder(self._spark, staging).names()
         self.waiting = deque(sorted(int(name.split("=")[1]) for name in names if "=" in name))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,19 @@ from thermotide.sources.dated_table import DatedTable
 from thermotide.sources.files import materialize
 from thermotide.sources.frames import table_path
 from thermotide.sources.keyed_table import KeyedTable
-from thermotide.sources.parquet_table import ParquetTable
+from thermotide.sources.parquet_table import ADD, ParquetTable, Part
 
 Table = ParquetTable | DatabaseTable
 
 # The labels of all writes that streams make start like this.
 BATCH_LABEL_PREFIX = "batch-"
 
+RECENT_BATCHES = 30
+
+
+def is_batch(part: Part) -> bool:
+    return part.kind == ADD and part.label.startswith(BATCH_LABEL_PREFIX)
+
 
 def covering_label(log_version: int) -> str:
     """The label for a table that is derived from the log as of this version."""
@@ -35,11 +42,17 @@ def covered_version(table: Table) -> int | None:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The three served tables at one moment. Later writes do not show in it."""
+    """The three served tables at one moment. Later writes do not show in it.
+
+    ``recent_readings`` and ``recent_alerts`` are the rows of the last few batches, where these are
+    known and only part of the table.
+    """
 
     readings: DataFrame
     alerts: DataFrame
     metrics: DataFrame
+    recent_readings: DataFrame | None = None
+    recent_alerts: DataFrame | None = None
 
     def sql(self, query: str) -> DataFrame:
         """Run a query that names the tables. It cannot write, and it leaves no views behind."""
@@ -54,9 +67,12 @@ class Store:
 
     A table starts out as the file ``<name>.parquet`` in ``history``, if there is one. By default
     that is the store's own folder, so a folder of exported tables can be opened as a store.
+    ``history`` may also map the names of some tables to their Parquet paths.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, history: str | Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._history = history or folder
@@ -68,7 +84,9 @@ class Store:
         return self.parquet_table(spec)
 
     def parquet_table(self, spec: TableSpec) -> ParquetTable:
-        return ParquetTable(self.spark, self.path(spec), spec, table_path(self._history, spec))
+        history = self._history
+        first_rows = table_path(history, spec) if isinstance(history, str) else history.get(spec.name)
+        return ParquetTable(self.spark, self.path(spec), spec, first_rows)
 
     def keyed_table(self, spec: TableSpec) -> KeyedTable:
         return KeyedTable(self.spark, self.path(spec), spec)
@@ -93,16 +111,21 @@ class Store:
         unfinished = {
             part.label
             for part in log.parts
-            if covered is not None
-            and part.number > covered
-            and part.label.startswith(BATCH_LABEL_PREFIX)
+            if covered is not None and part.number > covered and is_batch(part)
         }
 
-        def finished(table: ParquetTable) -> DataFrame:
-            parts = [part for part in table.live_parts() if part.label not in unfinished]
-            return table.read(parts).select(*table.spec.columns)
+        def finished(table: ParquetTable) -> list[Part]:
+            return [part for part in table.live_parts() if part.label not in unfinished]
+
+        def whole(table: ParquetTable) -> DataFrame:
+            return table.read(finished(table)).select(*table.spec.columns)
+
+        def recent(table: ParquetTable) -> DataFrame | None:
+            parts = finished(table)
+            batches = list(filter(is_batch, parts))[-RECENT_BATCHES:]
+            return table.read(batches) if 0 < len(batches) < len(parts) else None
 
-        return Snapshot(finished(log), finished(alerts), finished(metrics))
+        return Snapshot(whole(log), whole(alerts), whole(metrics), recent(log), recent(alerts))
 
 
 class DatabaseStore(Store):

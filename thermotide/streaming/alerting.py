@@ -55,7 +55,7 @@ INCIDENTS = TableSpec(
 
 _EVENT = {"id": "bigint", "city": "string", "event_time": TIME_TYPE}
 
-NORMAL_READINGS = TableSpec("normal_readings", _EVENT | {"block": "bigint"})
+RECOVERY_EVENTS = TableSpec("recovery_events", _EVENT | {"block": "bigint", "is_alert": "boolean"})
 
 RECOVERIES = TableSpec(
     "alert_recoveries",
@@ -185,24 +185,25 @@ def start_recoveries(
     watermark that loses late rows. Here new rows of either stream meet only the stored rows of the
     other that are near them, in one ordered pass.
     """
-    recoveries, normal = store.keyed_table(RECOVERIES), store.table(NORMAL_READINGS)
+    recoveries, seen = store.keyed_table(RECOVERIES), store.table(RECOVERY_EVENTS)
     block = floor_div(to_micros("event_time"), micros_in(within)).alias("block")
     events = alerts.select(*_EVENT, block, F.lit(True).alias("is_alert")).union(
         readings.where(~is_extreme("temperature", limits)).select(*_EVENT, block, F.lit(False))
     )
 
     def handle(batch: Batch) -> None:
-        has_history = recoveries.exists()
-        normal.append(batch.rows.where("NOT is_alert"), batch.label)
-        new_alerts, new_readings = batch.rows.where("is_alert"), normal.read_label(batch.label)
-        asking, answering = new_alerts, new_readings
-        if has_history:
-            old_alerts = _near(recoveries.read(), new_readings, -1)
-            asking = new_alerts.unionByName(old_alerts, allowMissingColumns=True)
-            answering = new_readings.unionByName(_near(normal.read(), new_alerts, 1))
-        recoveries.upsert(first_recoveries(asking, answering, within).select("*", block), batch.label)
-
-    return for_each_batch(events, cached(handle), settings)
+        seen.append(batch.rows, batch.label)
+        fresh = seen.read_label(batch.label)
+        asking, answering = fresh.where("is_alert"), fresh.where("NOT is_alert")
+        if recoveries.exists():
+            old_alerts = _near(recoveries.read(), answering, -1)
+            old_readings = _near(seen.read().where("NOT is_alert"), asking, 1)
+            asking = asking.unionByName(old_alerts, allowMissingColumns=True)
+            answering = answering.unionByName(old_readings)
+        found = first_recoveries(asking, answering, within)
+        recoveries.upsert(found.select("*", block), batch.label)
+
+    return for_each_batch(events, handle, settings)
 
 
 def recorded_recoveries(store: Store) -> DataFrame:

@@ -22,7 +22,7 @@ from thermotide.operators.validation import is_accepted, to_storage_types, valid
 from thermotide.schemas import ALERTS, METRICS, POSITION, READINGS, REJECTS, TIME_TYPE, TableSpec
 from thermotide.settings import DEFAULT_LIMITS, AlertLimits, Settings, StreamSettings
 from thermotide.sources.frames import local_frame
-from thermotide.sources.store import Store, Table, open_store
+from thermotide.sources.store import BATCH_LABEL_PREFIX, Store, Table, open_store
 from thermotide.sources.topics import open_topic
 from thermotide.streaming.batches import Batch, Handler, cached, for_each_batch, isolate_failures
 
@@ -81,15 +81,13 @@ class StoreWriter:
         self._rejects, self._log, self._alerts = map(store.table, (REJECTS, READINGS, ALERTS))
         self._averages = Averages(store, self._log)
         self._last_id: int | None = None
+        offset = F.when(is_accepted(), F.col("msg_offset"))
+        self._tallies = [F.min(offset).alias("low"), F.max(offset).alias("high")]
+        self._tallies += count_columns(limits)
 
     def __call__(self, batch: Batch) -> None:
-        offset = F.when(is_accepted(), F.col("msg_offset"))
         # One row for each topic partition or file in the batch.
-        origins = (
-            batch.rows.groupBy("origin")
-            .agg(F.min(offset).alias("low"), F.max(offset).alias("high"), *count_columns(self._limits))
-            .collect()
-        )
+        origins = batch.rows.groupBy("origin").agg(*self._tallies).collect()
         counts = {name: sum(origin[name] for origin in origins) for name in COUNT_NAMES}
         logger.info("batch %d: %s", batch.id, counts)
 
@@ -116,10 +114,18 @@ class StoreWriter:
             first_id = self._log.read_label(batch.label).agg(F.min("id")).first()[0]
             return ids_from_offsets(accepted, spans, first_id - 1)[0]
         if self._last_id is None:
-            self._last_id = highest_id(self._log.read(), self._alerts.read())
+            self._last_id = self._highest_stored_id()
         readings, self._last_id = ids_from_offsets(accepted, spans, self._last_id)
         return readings
 
+    def _highest_stored_id(self) -> int:
+        """After a restart, the last batch's ids let the scans pass over all older files."""
+        tables = [self._log.read(), self._alerts.read()]
+        if (label := self._log.newest_label or "").startswith(BATCH_LABEL_PREFIX):
+            floor = highest_id(self._log.read_label(label))
+            tables = [table.where(F.col("id") >= floor) for table in tables]
+        return highest_id(*tables)
+
 
 def ingest_handler(
     store: Store,
