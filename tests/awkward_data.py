@@ -70,7 +70,8 @@ def _log(rng: random.Random) -> list[tuple]:
             readings.append((city, value, time))
     readings += [(BUSY_CITY, 40, datetime(2024, 3, 10, 2, 30))] * 120
     readings += [(BUSY_CITY, 20, datetime(2024, 2, 1) + timedelta(hours=h)) for h in range(50)]
-    for time in (datetime(1969, 12, 31, 23, 59, 59, 5), datetime(1970, 1, 1, 1), datetime(1500, 3, 1)):
+    just_before_1970 = datetime(1969, 12, 31, 23, 59, 59, 5)
+    for time in (just_before_1970, datetime(1970, 1, 1, 1), datetime(1500, 3, 1)):
         readings += [(BUSY_CITY, -5, time), ("Z", 36, time)]
     readings += [(name, 12, datetime(2024, 3, 7)) for name in STRAYS]
     readings += [("x" * 51, 1, datetime(2024, 3, 7))]
@@ -138,7 +139,8 @@ def _messages(rng: random.Random, log: list[tuple]) -> list[tuple]:
     for index, value in enumerate(values):
         partition = rng.choice([0, 0, 0, 1, 7])
         offsets[partition] += rng.choice([1, 1, 1, 2, 9])
-        sent = datetime(2024, 3, 13, 23) + timedelta(seconds=index * 30 + rng.choice([0, 0, -60, 1]))
+        seconds = index * 30 + rng.choice([0, 0, -60, 1])
+        sent = datetime(2024, 3, 13, 23) + timedelta(seconds=seconds)
         messages.append(message(offsets[partition], value, partition, sent))
     return messages
 

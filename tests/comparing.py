@@ -51,8 +51,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def _plain_rows(table: pa.Table) -> Iterable[tuple]:
-    """Times become text, since Python's own type has no year 0."""
-    columns = (c.cast(pa.string()) if pa.types.is_timestamp(c.type) else c for c in table.columns)
+    """Dates and times become text, since Python's own types end at the years 1 and 9999."""
+    columns = (c.cast(pa.string()) if pa.types.is_temporal(c.type) else c for c in table.columns)
     return zip(*(column.to_pylist() for column in columns), strict=True)
 
 

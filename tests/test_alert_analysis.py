@@ -43,8 +43,12 @@ def test_a_chain_around_the_globe_is_one_area_until_it_breaks_twice(spark):
 def test_a_dense_cluster_among_scattered_cities(spark, tmp_path, name):
     rng = random.Random(0)
     places = [(rng.gauss(60, 0.1), rng.gauss(179.9, 0.2)) for _ in range(100)]
+    places += [(rng.gauss(10, 0.03), rng.gauss(10, 0.03)) for _ in range(30)] + places[:10]
     places += [(rng.uniform(57, 63), rng.uniform(174, 186)) for _ in range(200)]
-    cities = [(f"c{n}", None, north, (east + 180) % 360 - 180, 0) for n, (north, east) in enumerate(places)]
+    cities = [
+        (f"c{number}", None, north, (east + 180) % 360 - 180, 0)
+        for number, (north, east) in enumerate(places)
+    ]
     log = [(n, rng.choice(cities)[0], rng.randrange(36, 46), at(24 * (n % 2))) for n in range(700)]
     tables = {
         "city_catalog": cities,

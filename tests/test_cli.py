@@ -77,6 +77,7 @@ def test_upkeep_commands_work_on_one_store(spark, run, store, small_dir, tmp_pat
         run(command)
     run("expire", "2024-03-07")
     run("refresh-metrics")
+    run("obsolete")
     assert store.read(READINGS).count() < logged == store.dated_table(ARCHIVE).read().count()
     assert rows_of(store.read(METRICS), "city", "avg_temperature") == averages
 

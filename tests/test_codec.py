@@ -69,13 +69,15 @@ def test_the_first_broken_rule_is_the_reason(spark, text, reason):
 def test_fields_of_every_type_in_every_layout(spark):
     rng = random.Random(0)
     values = [None, True, 7, -3, 21.5, 0.001, 1710201600.123456, [1, "a"], {"city": "inner"}]
-    values += ["", "Ashby", "21.5", "NaN", "-Infinity", 'q"\\/\n\t', "Сосна é\N{CYCLONE}", "\x7f "]
+    values += ["", "Ashby", "21.5", "NaN", "-Infinity", 'q"\\/\n\t']
+    values += ["Сосна é\N{CYCLONE}", "\x7f\u2028"]
     layouts = [{}, {}, {"separators": (",", ":")}, {"indent": 2}, {"ensure_ascii": False}]
     texts = []
     for _ in range(3000):
-        numbers = [*values, math.nan, math.inf, -math.inf, 1e300, -0.0, rng.uniform(-99, 99), 10**30]
+        numbers = [*values, math.nan, math.inf, -math.inf, 1e300, -0.0, 10**30]
+        numbers += [rng.uniform(-99, 99), rng.uniform(0, 2e9)] * 10
         fields = [("city", rng.choice(values))]
-        fields += [(name, rng.choice(numbers + [rng.uniform(0, 2e9)] * 20)) for name in ("temperature", "timestamp")]
+        fields += [(name, rng.choice(numbers)) for name in ("temperature", "timestamp")]
         if rng.random() < 0.4:
             fields = rng.sample([*fields, ("City", "other"), ("_corrupt_record", "x")], 3)
         texts.append(json.dumps(dict(fields), **rng.choice(layouts)))

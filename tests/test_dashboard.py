@@ -1,5 +1,6 @@
 """Cards, lists and SQL over a store."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -32,6 +33,20 @@ def test_lists_come_in_the_order_in_which_they_are_shown(spark):
     assert [row.temperature for row in dashboard.recent_trend(log).collect()] == [*range(30, 60)]
 
 
+def test_the_last_batches_narrow_the_scan_without_changing_the_lists(spark, store, monkeypatch):
+    monkeypatch.setattr("thermotide.sources.store.RECENT_BATCHES", 1)
+    log = store.table(READINGS)
+    early = [(n, "A", 1, at(n)) for n in range(40)] + [(40, "clock ahead", 1, at(900))]
+    log.append(frame(spark, READINGS, early), "batch-0")
+    later = [(50 + n, "B", 1, at(30 + n // 2)) for n in range(35)]
+    log.append(frame(spark, READINGS, later), "batch-1")
+    view = store.snapshot()
+    assert dashboard.without_old_rows(view.readings, view.recent_readings, 30).count() == 40
+    assert dashboard.without_old_rows(view.readings, view.recent_readings, 36).count() == 76
+    unaided = replace(view, recent_readings=None)
+    assert rows_of(dashboard.panels(view)) == rows_of(dashboard.panels(unaided))
+
+
 def test_sql_may_have_its_own_tables_braces_comments_and_order(spark, store):
     store.table(READINGS).append(log_of(spark, [("A", n, at()) for n in range(9)]), "one")
     query = """WITH warm AS (SELECT id, '{x}' AS mark FROM raw_weather WHERE temperature > 5)
@@ -43,7 +58,11 @@ def test_sql_may_have_its_own_tables_braces_comments_and_order(spark, store):
 
 @pytest.mark.parametrize(
     "query",
-    ["SELECT wind FROM raw_weather", "SELECT * FROM forecasts", "INSERT INTO raw_weather VALUES (1)"],
+    [
+        "SELECT wind FROM raw_weather",
+        "SELECT * FROM forecasts",
+        "INSERT INTO raw_weather SELECT * FROM raw_weather",
+    ],
 )
 def test_mistakes_and_writes_in_sql_are_errors(store, query):
     with pytest.raises(AnalysisException):

@@ -5,8 +5,6 @@ import random
 from datetime import UTC, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
-
 from tests.building import EPOCH
 from thermotide.functions import temperature, time
 from thermotide.functions.columns import floor_div
@@ -26,7 +24,7 @@ def test_floor_division_goes_down_for_negative_numbers(spark):
 
 
 def test_times_survive_a_daylight_saving_gap_of_the_session_zone(spark):
-    times = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), datetime.max, datetime(1582, 10, 9)]
+    times = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime.min, datetime.max, datetime(1582, 10, 9)]
     micros = [(moment - EPOCH) // timedelta(microseconds=1) for moment in times]
     assert evaluate(spark, time.to_micros("x"), times, "timestamp_ntz") == micros
     assert evaluate(spark, time.from_micros("x"), micros, "bigint") == times
@@ -52,7 +50,7 @@ def test_epoch_seconds_are_cut_to_microseconds_within_the_years_1_to_9999(spark)
 
 def test_constant_times_are_utc(spark):
     noon_in_india = datetime(2024, 3, 10, 12, tzinfo=timezone(timedelta(hours=5.5)))
-    fixed, now = spark.range(1).select(time.time_or_now(noon_in_india), time.time_or_now(None)).first()
+    fixed, now = spark.range(1).select(*map(time.time_or_now, (noon_in_india, None))).first()
     assert fixed == datetime(2024, 3, 10, 6, 30)
     assert abs(now.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=1)
 
@@ -61,7 +59,8 @@ def test_temperatures_are_rounded_from_their_shortest_decimal_form(spark):
     rng = random.Random(0)
     values = [1.005, -2.675, -0.004, 999.994, 0.005, 1e-300]
     values += [rng.randrange(-999_994, 999_995) / 1000 for _ in range(5000)]
-    values += [math.nextafter(rng.randrange(-9999, 9999) / 10 + 0.005, to) for to in (-1e3, 1e3) * 500]
+    halves = [rng.randrange(-9999, 9999) / 10 + 0.005 for _ in range(500)]
+    values += [math.nextafter(half, towards) for half in halves for towards in (-1e3, 1e3)]
     expected = [Decimal(repr(x)).quantize(Decimal("0.01"), ROUND_HALF_UP) for x in values]
     assert evaluate(spark, temperature.stored_temperature("x"), values) == expected
     assert evaluate(spark, temperature.hundredths("x"), values) == [x * 100 for x in expected]
@@ -85,7 +84,8 @@ def test_limits_are_strict_and_can_be_set(spark):
     expected = [None, HEAT_ALERT, None, None, FREEZE_ALERT]
     assert evaluate(spark, temperature.alert_type("x"), values) == expected
     narrow = temperature.alert_type("x", AlertLimits(low=0.1, high=20.3))
-    assert evaluate(spark, narrow, [0.1, 20.3, 0.0, 20.31]) == [None, None, FREEZE_ALERT, HEAT_ALERT]
+    expected = [None, None, FREEZE_ALERT, HEAT_ALERT]
+    assert evaluate(spark, narrow, [0.1, 20.3, 0.0, 20.31]) == expected
 
 
 def test_temperature_texts_are_the_shortest_that_read_back(spark):

@@ -1,5 +1,7 @@
 """The ingest on Parquet and on a database: results, stops, repeats and failures."""
 
+import threading
+import time
 from dataclasses import replace
 
 import pytest
@@ -42,7 +44,8 @@ class Deployment:
     def __init__(self, spark, folder, stream, database=None):
         self.spark, self.folder, self.sent = spark, folder, 0
         topic = TopicSettings(folder=table_path(str(folder), MESSAGES), start="earliest")
-        self.settings = Settings(topic, StoreSettings(str(folder / "store"), None, database), stream)
+        store = StoreSettings(str(folder / "store"), database=database)
+        self.settings = Settings(topic, store, stream)
 
     @property
     def store(self):
@@ -66,7 +69,8 @@ class Deployment:
 
 @pytest.fixture(params=["parquet", "database"])
 def site(request, spark, tmp_path, drain):
-    database = embedded_database(spark, str(tmp_path / "db")) if request.param == "database" else None
+    in_database = request.param == "database"
+    database = embedded_database(spark, str(tmp_path / "db")) if in_database else None
     return Deployment(spark, tmp_path, drain, database)
 
 
@@ -129,6 +133,24 @@ def test_a_skipped_batch_is_recorded_and_its_readings_enter_the_next_averages(si
     assert site.averages() == {"London": 11.633333, "Nairobi": 21.275, "New York": 40.0}
 
 
+def test_a_batch_that_a_stop_interrupts_is_not_skipped(spark, tmp_path, drain):
+    site = Deployment(spark, tmp_path, replace(drain, on_error="skip"))
+    add_file(tmp_path, MESSAGES, [message(0, payload("A", 40))])
+    logged = threading.Event()
+
+    def wait_to_be_cancelled(batch, table):
+        logged.set()
+        spark.range(10**15).where("xxhash64(id) = 0").count()
+
+    query = start_ingest(spark, site.settings, wait_to_be_cancelled)
+    assert logged.wait(timeout=60)
+    while not spark.sparkContext.statusTracker().getActiveJobsIds():
+        time.sleep(0.05)
+    query.stop()
+    site.ingest()
+    assert (site.store.read(FAILED_BATCHES).count(), site.store.read(ALERTS).count()) == (0, 1)
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(site):
     site.ingest(FIRST)
     site.settings = replace(site.settings, stream=site.settings.stream.for_job("anew"))

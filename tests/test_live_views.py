@@ -13,9 +13,23 @@ from tests import awkward_data
 from tests.building import add_file, at, epoch_of, failing_write, rows_of
 from tests.comparing import assert_matches_sql, duck, sql_of
 from thermotide.operators.codec import with_event_time
-from thermotide.plans.common import CHECKED_SENSORS_SQL, exported_topic, report, sensor_replay, unpaced
+from thermotide.plans.common import (
+    CHECKED_SENSORS_SQL,
+    exported_topic,
+    report,
+    sensor_replay,
+    unpaced,
+)
 from thermotide.plans.live import approx_busiest_cities
-from thermotide.schemas import ALERTS, CITY_CATALOG, MESSAGES, READINGS, REJECTS, SENSOR_READINGS
+from thermotide.schemas import (
+    ALERTS,
+    CITY_CATALOG,
+    MESSAGES,
+    POSITION,
+    READINGS,
+    REJECTS,
+    SENSOR_READINGS,
+)
 from thermotide.settings import Settings, StoreSettings
 from thermotide.sources.frames import read_table, stream_table
 from thermotide.streaming import alerting, freshness, quarantine, totals, windows
@@ -24,8 +38,8 @@ from thermotide.streaming.views import VIEWS, start_view
 TABLES = awkward_data.tables()
 
 
-def plain(spec, *hidden):
-    return spec, lambda store: store.read(spec).drop(*hidden)
+def plain(spec, *hidden, stop_after=None):
+    return stop_after or spec, lambda store: store.read(spec).drop(*hidden)
 
 
 def keyed(spec):
@@ -33,7 +47,7 @@ def keyed(spec):
 
 
 def rejects(store):
-    columns = ("msg_partition", "msg_offset", "octet_length(msg_value) value_bytes", "reject_reason")
+    columns = (*POSITION, "octet_length(msg_value) AS value_bytes", "reject_reason")
     return store.read(REJECTS).selectExpr(*columns)
 
 
@@ -43,10 +57,18 @@ CASES = [
     ("hourly", "stream_hourly_windows", *keyed(windows.HOURLY_READINGS)),
     ("batch-counts", "batch_counts", totals.BATCH_COUNTS, totals.recorded_batch_counts),
     ("running-averages", "running_averages", *plain(totals.AVERAGE_SNAPSHOTS, "hundredths")),
-    ("cards", "stream_dashboard_cards", totals.CARD_TOTALS, plain(totals.LIVE_CARDS)[1]),
+    ("cards", "stream_dashboard_cards", *plain(totals.LIVE_CARDS, stop_after=totals.CARD_TOTALS)),
     ("current-conditions", "stream_current_conditions", *keyed(freshness.CURRENT_CONDITIONS)),
-    ("late-readings", "stream_late_readings", freshness.ON_TIME_READINGS, plain(freshness.LATE_READINGS)[1]),
-    ("silent-cities", "stream_silent_cities", freshness.LAST_SEEN, plain(freshness.SILENCE_NOTICES)[1]),
+    (
+        "late-readings",
+        "stream_late_readings",
+        *plain(freshness.LATE_READINGS, stop_after=freshness.ON_TIME_READINGS),
+    ),
+    (
+        "silent-cities",
+        "stream_silent_cities",
+        *plain(freshness.SILENCE_NOTICES, stop_after=freshness.LAST_SEEN),
+    ),
     ("baseline-anomalies", "stream_baseline_anomalies", *plain(alerting.BASELINE_ANOMALIES)),
     ("incidents", "stream_alert_sessions", *keyed(alerting.INCIDENTS)),
     ("recoveries", "stream_alert_recovery", alerting.RECOVERIES, alerting.recorded_recoveries),

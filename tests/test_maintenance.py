@@ -1,7 +1,9 @@
 """What the upkeep jobs leave in the store, also when they stop halfway and run again."""
 
+import shutil
 from collections import Counter
 from datetime import datetime
+from fnmatch import fnmatch
 
 import pytest
 
@@ -85,7 +87,7 @@ def test_rejects_are_recovered_once_and_the_rest_stay(spark, store):
     assert rows_of(store.read(REJECTS)) == [(0, 2, payload("A", "warm"), "missing_temperature")]
 
 
-def test_reconciling_changes_exactly_the_alerts_in_dispute(spark, tmp_path, awkward_dir, as_if_huge):
+def test_reconciling_changes_just_the_disputed_alerts(spark, tmp_path, awkward_dir, as_if_huge):
     store = Store(spark, str(tmp_path), history=awkward_dir)
     before = set(rows_of(store.read(ALERTS), *ALERT_IDENTITY, "id"))
     lacking = {row[:4]: row[4] - row[5] for row in rows_of(reconcile_alerts(store))}
@@ -146,3 +148,30 @@ def test_merged_batches_keep_their_rows_and_are_still_recognised(spark, store):
     Averages(store).catch_up()
     assert len(store.table(READINGS).live_parts()) == 1
     assert (store.read(READINGS).count(), averages(store)) == (2, {"A": 1.5})
+
+
+def test_the_store_works_on_without_its_obsolete_paths(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(retention, "RECENT_BATCHES", 1)
+    log = store.table(READINGS)
+    for number in range(1, 5):
+        log.append(frame(spark, READINGS, [(number, "A", number, at(number))]), f"batch-{number}")
+        Averages(store).catch_up()
+    retention.merge_batches(store, READINGS)
+    retention.expire_readings(store, at(2))
+    apply_corrections(store, frame(spark, CORRECTIONS, [(1, 2, False, 8, at())]))
+
+    patterns = [path.removeprefix("file:") for path in retention.obsolete_paths(store)]
+
+    def obsolete(folder, names):
+        return [n for n in names if any(fnmatch(f"{folder}/{n}", pattern) for pattern in patterns)]
+
+    slim = Store(spark, shutil.copytree(store.folder, f"{tmp_path}/slim", ignore=obsolete))
+    assert [part.label[:7] for part in slim.table(READINGS).parts] == [
+        "batch-4",
+        "merged",
+        "expired",
+        "correct",
+    ]
+    assert rows_of(slim.read(READINGS), "temperature") == [(3,), (4,), (8,)]
+    Averages(slim).recompute()
+    assert averages(slim) == averages(store) == {"A": 4.0}

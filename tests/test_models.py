@@ -116,7 +116,8 @@ def test_days_with_a_strange_shape_rank_above_days_that_are_merely_warm(spark):
             weather = 6 if (city, day) == (1, 3) else rng.gauss(0, 3)
             swing = {(2, 5): -4, (7, 9): 0}.get((city, day), 4)
             for hour in range(24):
-                value = 2 * city + weather + swing * math.sin(hour / 24 * math.tau) + rng.gauss(0, 0.3)
+                cycle = swing * math.sin(hour / 24 * math.tau)
+                value = 2 * city + weather + cycle + rng.gauss(0, 0.3)
                 readings.append((f"c{city}", round(value, 2), at(24 * day + hour)))
     found = rows_of(daily_curve.unusual_city_days(log_of(spark, readings), places=5))
     assert [row[:3] for row in found[:2]] == [(1, "c2", at(120).date()), (2, "c7", at(216).date())]
@@ -175,14 +176,15 @@ def test_faulty_readings_outscore_sound_ones(spark, data_dir, medium_dir):
     found = in_pandas(result)
     assert found.fault_score.between(0, 1).all()
     if data_dir == medium_dir:
-        faulty, sound = (found.fault_score[found.faulty == flag].to_numpy() for flag in (True, False))
+        faulty, sound = (found.fault_score[found.faulty == it].to_numpy() for it in (True, False))
         assert np.mean((np.sign(faulty[:, None] - sound) + 1) / 2) >= 0.9
 
 
 def test_a_forecast_knows_nothing_after_its_last_known_hour(spark, small_dir):
     def first_forecasts(log):
         found = forecast.forecast_hours(log, TRAINING_END)
-        return rows_of(found.where(f"hour_start = TIMESTAMP_NTZ '{TRAINING_END}'"), "city", "forecast")
+        first = found.where(f"hour_start = TIMESTAMP_NTZ '{TRAINING_END}'")
+        return rows_of(first, "city", "forecast")
 
     log = read_table(spark, small_dir, READINGS)
     changed = colder_from(log, datetime(2024, 3, 7, 22)).repartition(5)

@@ -1,7 +1,7 @@
 """Sliced running aggregates and salted joins against brute force, and how evenly they spread."""
 
-import operator
 import random
+from operator import ge, gt, le, lt
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from thermotide.operators.ordered import SLICE_ROWS, highest, lowest, number_row
 from thermotide.sources.frames import local_frame
 
 COLUMNS = {"key": "string", "time": "bigint", "id": "bigint", "value": "bigint"}
-RANGES = {"before": operator.lt, "through": operator.le, "after": operator.gt, "onward": operator.ge}
+RANGES = {"before": lt, "through": le, "after": gt, "onward": ge}
 FOLDS = {total: sum, highest: max, lowest: min}
 
 
@@ -66,7 +66,8 @@ def test_a_whole_table_is_numbered_in_slices(spark, rows, as_if_huge):
 
 @pytest.mark.parametrize("time", ["id", "0L"], ids=["one busy key", "one crowded moment"])
 def test_no_task_gets_a_whole_hot_group(spark, time):
-    table = spark.range(400_000).selectExpr("if(id % 2 = 0, -1, id % 1000) AS key", f"{time} AS t", "id")
+    key = "if(id % 2 = 0, -1, id % 1000) AS key"
+    table = spark.range(400_000).selectExpr(key, f"{time} AS t", "id")
     counted = running(table, ["key"], ["t"], through={"n": total("id")}, ties=True)
     assert largest_share(counted.where("n >= 0")) < 0.3
 
@@ -74,7 +75,8 @@ def test_no_task_gets_a_whole_hot_group(spark, time):
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_salted_and_broadcast_lookups_equal_a_plain_join(spark, rows, how):
     facts = local_frame(spark, [*rows, *[(None, 0, -n, 0) for n in range(1, 40)]], COLUMNS)
-    table = local_frame(spark, [("hot", 1), ("hot", 2), ("a", 3), ("c", 4)], {"key": "string", "x": "int"})
+    entries = [("hot", 1), ("hot", 2), ("a", 3), ("c", 4)]
+    table = local_frame(spark, entries, {"key": "string", "x": "int"})
     expected = rows_of(facts.join(table, "key", how))
     for limit in ("10MB", "20b", "-1"):
         with session_conf(spark, {SLICE_ROWS: "12", "spark.sql.autoBroadcastJoinThreshold": limit}):

@@ -30,7 +30,8 @@ def test_a_label_is_appended_once(spark, store):
 def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, store):
     table = store.table(PAIRS)
     table.replace(frame(spark, PAIRS, [("old", 1)]), "one")
-    failing = spark.range(0, 4, 1, 4).selectExpr("'new' key", "if(id = 3, raise_error('x'), id) value")
+    value = "if(id = 3, raise_error('made-up fault'), id) AS value"
+    failing = spark.range(0, 4, 1, 4).selectExpr("'new' AS key", value)
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.replace(failing, "two")
     assert rows_of(store.read(PAIRS)) == [("old", 1)]

@@ -16,7 +16,7 @@ from thermotide.maintenance.corrections import apply_corrections
 from thermotide.maintenance.load import create_and_load
 from thermotide.maintenance.reconcile import reconcile_alerts
 from thermotide.maintenance.repair import recover_rejects
-from thermotide.maintenance.retention import ARCHIVE, expire_readings, merge_batches
+from thermotide.maintenance.retention import ARCHIVE, expire_readings, merge_batches, obsolete_paths
 from thermotide.operators.dashboard import panels
 from thermotide.plans.catalog import JOBS, summary
 from thermotide.schemas import ALERTS, READINGS, REJECTS
@@ -146,6 +146,11 @@ def _merge_batches(spark: SparkSession, args: Arguments) -> None:
         merge_batches(_store(spark, args), spec)
 
 
+def _obsolete(spark: SparkSession, args: Arguments) -> None:
+    """List the store's files that are no longer needed. It removes nothing."""
+    print(*obsolete_paths(_store(spark, args)), sep="\n")
+
+
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Add the log's new rows to an archive with one folder per event date."""
     store = _store(spark, args)
@@ -177,7 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
         run: Callable[[SparkSession, Arguments], None], *options: argparse.ArgumentParser
     ) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
+        about = run.__doc__
+        added = commands.add_parser(name, help=about, description=about, parents=options)
         added.set_defaults(run=run)
         return added
 
@@ -200,6 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_recover_rejects, store)
     command(_expire, store).add_argument("before", type=datetime.fromisoformat)
     command(_merge_batches, store)
+    command(_obsolete, store)
     command(_archive, store)
     job = command(_job, output)
     job.add_argument("name", choices=JOBS, metavar="NAME")

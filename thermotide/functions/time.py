@@ -79,10 +79,6 @@ def utc_date(time: ColumnLike) -> Column:
     return as_column(time).cast("date")
 
 
-def date_of_micros(micros: ColumnLike) -> Column:
-    return F.date_from_unix_date(floor_div(micros, DAY).cast("int"))
-
-
 def hour_number(time: ColumnLike) -> Column:
     """Whole hours since 1970."""
     return floor_div(to_micros(time), HOUR)
@@ -93,10 +89,6 @@ def hour_start(number: ColumnLike) -> Column:
     return from_micros(as_column(number) * HOUR)
 
 
-def seconds_between(earlier: ColumnLike, later: ColumnLike) -> Column:
-    return whole_div(as_column(later) - as_column(earlier), _microsecond()) / SECOND
-
-
 def time_text(time: ColumnLike) -> Column:
     """A time cut to seconds, like ``2024-03-12 08:05:09``."""
     return F.substring_index(as_column(time).cast("string"), ".", 1)

@@ -1 +1 @@
-"""Batch jobs that change a store. Each is safe to run again; run them while the ingest is stopped."""
+"""Batch jobs that change a store while its ingest is stopped. Each is safe to run again."""

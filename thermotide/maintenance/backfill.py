@@ -37,7 +37,7 @@ def _during_days_of(readings: DataFrame) -> Column:
         runs = [days]
     time = F.col("event_time")
     ranges = (
-        (time >= from_micros(F.lit(run[0] * DAY))) & (time < from_micros(F.lit(run[-1] * DAY + DAY)))
+        time.between(from_micros(F.lit(run[0] * DAY)), from_micros(F.lit((run[-1] + 1) * DAY - 1)))
         for run in runs
     )
     return reduce(or_, ranges, F.lit(False))
@@ -57,8 +57,8 @@ def missing_readings(messages: DataFrame, log: DataFrame) -> DataFrame:
 def backfill(store: Store, messages: DataFrame, limits: AlertLimits = DEFAULT_LIMITS) -> str:
     """Merge the missing readings into the log, the alerts and the averages; return their label.
 
-    They are first noted in ``backfilled_messages``. If a run stops after its log write, the next one
-    would find nothing missing; from the note it still adds their alerts.
+    They are first noted in ``backfilled_messages``. If a run stops after its log write, the next
+    one would find nothing missing; from the note it still adds their alerts.
     """
     notes = store.parquet_table(BACKFILLED)
     write = StoreWriter(store, limits)
@@ -72,4 +72,6 @@ def backfill(store: Store, messages: DataFrame, limits: AlertLimits = DEFAULT_LI
     label = f"backfill-{notes.version + 1}"
     notes.append(missing_readings(messages, store.read(READINGS)), label)
     merge(label)
+    # An empty note leaves the next run nothing to finish.
+    notes.append(notes.read([]), f"{label}-merged")
     return label

@@ -12,8 +12,16 @@ from thermotide.functions.temperature import hundredths
 from thermotide.functions.time import time_literal, utc_date
 from thermotide.maintenance.averages import expired_days
 from thermotide.operators.metrics import average_of_totals
-from thermotide.schemas import EXPIRED_DAYS, READINGS, TableSpec
-from thermotide.sources.store import Store, is_batch
+from thermotide.schemas import (
+    CITY_TOTALS,
+    EXPIRED_DAYS,
+    READINGS,
+    REJECTS,
+    SERVED_TABLES,
+    TableSpec,
+)
+from thermotide.sources.parquet_table import ALL, HISTORY_NUMBER
+from thermotide.sources.store import RECENT_BATCHES, Store, covered_version, is_batch
 
 # The log in one folder per event date; see ``Store.dated_table``.
 ARCHIVE = TableSpec("reading_archive", READINGS.columns, READINGS.key)
@@ -97,3 +105,24 @@ def merge_batches(store: Store, spec: TableSpec) -> None:
     parts = list(filter(is_batch, table.live_parts()))
     if len(parts) > 1:
         table.rewrite(parts, table.read(parts).hint("rebalance"), "merged", changes_totals=False)
+
+
+def obsolete_paths(store: Store) -> list[str]:
+    """The folders and file patterns that rewrites and newer snapshots have made superfluous.
+
+    Nothing is removed here. Once no reader from before those writes is still at work, the paths can
+    go. Of a part whose label must be remembered, only the data files are listed.
+    """
+    counted = covered_version(store.table(CITY_TOTALS))
+    paths = []
+    for spec in (*SERVED_TABLES, REJECTS, CITY_TOTALS):
+        table = store.parquet_table(spec)
+        needed = {*table.live_parts(), *list(filter(is_batch, table.parts))[-RECENT_BATCHES:]}
+        if spec == READINGS and counted is not None:
+            needed.update(part for part in table.parts if part.number > counted)
+        paths += [
+            part.path if is_batch(part) or part.kind == ALL else f"{part.path}/*.parquet"
+            for part in table.parts
+            if part not in needed and part.number != HISTORY_NUMBER
+        ]
+    return paths

@@ -69,7 +69,7 @@ def _mean(summary: Row) -> Point:
 
 
 def _settle(points: DataFrame, centres: Centres, cities: int) -> tuple[Centres, Centres]:
-    """Lloyd's iteration, a pass per step. Gives the centres that form the groups, and their means."""
+    """Lloyd's iteration. Returns the centres that form the groups, and the groups' means."""
     groups = len(centres)
     forming: Centres | None = None
     distances = F.col("distances")

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermotide.functions.columns import whole_div
+from thermotide.functions.columns import clamp, whole_div
 from thermotide.functions.time import DAY, to_micros, utc_date
 from thermotide.operators.quantiles import median_hundredths
 from thermotide.sources.files import materialize
@@ -18,6 +18,9 @@ _SLOT_HOURS = 3
 _SLOTS = 24 // _SLOT_HOURS
 _MIN_SLOTS = 6
 _MIN_DAYS = 5
+# A departure counts as this many degrees at most, so that one error code does not outrank a day
+# that is strange throughout.
+_LARGEST_DEPARTURE = 15.0
 # The distance that 99.9% of normally distributed curves of eight values stay within.
 _NORMAL_DISTANCE = 5.11
 # A variance that every slot is granted, so that flawless data does not make any wobble infinite.
@@ -68,10 +71,11 @@ def _departure_curves(readings: DataFrame) -> DataFrame:
     slot = whole_div(F.hour("event_time"), _SLOT_HOURS).alias("slot")
     same_slot = Window.partitionBy("city", "slot")
     departure = F.col("median") - F.median("median").over(same_slot)
-    curve = [
+    in_slots = (
         F.expr(f"coalesce(max(if(slot = {index}, departure, NULL)), avg(departure)) / 100")
         for index in range(_SLOTS)
-    ]
+    )
+    curve = [clamp(value, -_LARGEST_DEPARTURE, _LARGEST_DEPARTURE) for value in in_slots]
     return (
         readings.groupBy("city", utc_date("event_time").alias("event_date"), slot)
         .agg(median_hundredths().alias("median"), F.count("*").alias("readings"))

@@ -38,7 +38,8 @@ class LinearModel:
 
 def _fitted(names: Iterable[str], weights: np.ndarray, intercept: float) -> LinearModel:
     cut = weights.round(_WEIGHT_DECIMALS).tolist()
-    return LinearModel(dict(zip(names, cut, strict=True)), round(float(intercept), _WEIGHT_DECIMALS))
+    intercept = round(float(intercept), _WEIGHT_DECIMALS)
+    return LinearModel(dict(zip(names, cut, strict=True)), intercept)
 
 
 def fit_linear(examples: DataFrame, label: str, fallback: LinearModel) -> LinearModel:
@@ -57,7 +58,7 @@ def fit_linear(examples: DataFrame, label: str, fallback: LinearModel) -> Linear
 
 
 def fit_logistic(examples: DataFrame, label: str, fallback: LinearModel) -> LinearModel:
-    """MLlib's logistic regression on a boolean label; ``fallback`` if that is scant or one-sided."""
+    """MLlib's logistic regression; ``fallback`` if the boolean labels are scant or one-sided."""
     outcomes = examples.agg(F.count_if(label), F.count_if(~F.col(label))).first()
     if sum(outcomes) < MIN_EXAMPLES or min(outcomes) < MIN_EXAMPLES_PER_OUTCOME:
         return fallback

@@ -71,7 +71,13 @@ def alert_episodes(
         )
         .where(F.isnotnull("readings"))
         .select(
-            "first_id", "city", "alert_type", "opened_at", "cleared_at", "readings", "peak_temperature"
+            "first_id",
+            "city",
+            "alert_type",
+            "opened_at",
+            "cleared_at",
+            "readings",
+            "peak_temperature",
         )
     )
 
@@ -109,7 +115,7 @@ def heat_and_frost_spells(
 def alert_lead_up(
     alerts: DataFrame, readings: DataFrame, span: timedelta = timedelta(hours=3)
 ) -> DataFrame:
-    """What each alert's city measured in the span before it. Alerts and readings are never paired."""
+    """What each alert's city measured in the span before it, without pairing any rows."""
     values = timed(readings, hundredths("temperature").alias("value"))
     both = timed(alerts, "temperature").unionByName(values, allowMissingColumns=True)
     return (

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from thermotide.functions.columns import clamp
 from thermotide.functions.temperature import degrees
 from thermotide.operators.lookup import Lookup
-from thermotide.schemas import (
-    FREEZE_ALERT,
-    HEAT_ALERT,
-    READINGS,
-    TEMPERATURE_TYPE,
-    TIME_TYPE,
-    TableSpec,
-)
+from thermotide.schemas import FREEZE_ALERT, HEAT_ALERT, READINGS, TEMPERATURE_TYPE, TableSpec
 from thermotide.settings import DEFAULT_LIMITS, AlertLimits
 
 BAND_ALERTS = TableSpec(
@@ -35,8 +28,9 @@ def threshold_sweep(
 ) -> DataFrame:
     """The alerts and alerting cities for every pair of whole limits in two inclusive ranges.
 
-    Against whole limits only a temperature's floor and ceiling matter. One pass reduces readings and
-    cities to counts per such class, a few hundred rows, and only those meet the candidate limits.
+    Against whole limits only a temperature's floor and ceiling matter. One pass reduces readings
+    and cities to counts per such class, a few hundred rows, and only those meet the candidate
+    limits.
     """
     temperature = F.col("temperature")
     classes = (
@@ -49,7 +43,7 @@ def threshold_sweep(
         .count()
     )
     per_city = classes.groupBy("city").agg(
-        F.expr("collect_list(struct(floor, ceiling, count AS readings, 0L AS cities))").alias("rows"),
+        F.expr("collect_list(struct(floor, ceiling, count AS readings, 0L AS cities)) AS rows"),
         F.expr(
             "struct(min(floor) AS floor, max(ceiling) AS ceiling, 0L AS readings, 1L AS cities)"
         ).alias("extremes"),
@@ -81,7 +75,7 @@ def threshold_sweep(
 
 def _band_periods(bands: DataFrame) -> DataFrame:
     """Each territory's timeline as periods that do not overlap; the first one has no band."""
-    before_any = bands.select("territory", F.lit(None).cast(TIME_TYPE).alias("valid_from")).distinct()
+    before_any = bands.select("territory").distinct()
     in_force = Window.partitionBy("territory").orderBy(F.asc_nulls_first("valid_from"), "band_id")
     return (
         bands.unionByName(before_any, allowMissingColumns=True)

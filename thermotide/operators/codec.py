@@ -44,8 +44,8 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     JSON object gives three nulls. Nothing raises.
 
     Spark's parser is lenient in two ways: it takes a quoted ``"NaN"`` for a number, and it can keep
-    fields that precede a syntax error. The few messages where either may have happened get a second,
-    strict look; all others are parsed once.
+    fields that precede a syntax error. The few messages where either may have happened get a
+    second, strict look; all others are parsed once.
     """
     text = payload_text()
     options = json_fields.STRICT_JSON | {"columnNameOfCorruptRecord": _DAMAGE}
@@ -131,8 +131,9 @@ def decode_with_repairs(messages: DataFrame) -> DataFrame:
 
     city, temperature, time = (F.col("_found")[name] for name in PAYLOAD)
     epoch = number(time)
+    text = json_fields.unwrap_single_object(payload_text())
     return (
-        messages.withColumn("_text", evaluate_once(json_fields.unwrap_single_object(payload_text())))
+        messages.withColumn("_text", evaluate_once(text))
         .withColumn("_fields", json_fields.typed_fields(F.col("_text")))
         .withColumn("_found", evaluate_once(F.struct(*map(field, PAYLOAD))))
         .select(

@@ -1,8 +1,8 @@
 """Throttle notifications: after one is sent, hold back the like of it for a while.
 
 Whether an alert is sent depends on which one was sent before it, so the sent alerts of a city and
-type form a chain. A group of ordinary size is walked in one step. In a larger one every alert learns
-which would follow it, and the chain is traced by doubling these jumps, fully in parallel.
+type form a chain. A group of ordinary size is walked in one step. In a larger one every alert
+learns which would follow it, and the chain is traced by doubling these jumps, fully in parallel.
 """
 
 from __future__ import annotations
@@ -85,11 +85,11 @@ def _trace(rows: DataFrame, gap: int) -> DataFrame:
         chain = chain.union(reached)
         first_leg = jumps.toDF(*_KEYS, "start", "micros")
         doubled = salted_join(first_leg, jumps, place, "inner")
-        jumps = materialize(doubled.select(*_KEYS, F.col("start").alias("micros"), "target"), "jumps")
+        jumps = materialize(doubled.selectExpr(*_KEYS, "start AS micros", "target"), "jumps")
 
 
 def _moments(rows: DataFrame, gap: int) -> DataFrame:
-    """Per distinct time: its first ``id``, the ``earlier`` alerts and the ``target`` a wait later."""
+    """Per distinct time: its first ``id``, the ``earlier`` alerts and its jump's ``target``."""
     moments = materialize(
         rows.groupBy(*_KEYS, "micros").agg(F.min("id").alias("id"), F.count("*").alias("alerts")),
         "alert-moments",

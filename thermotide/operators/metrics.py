@@ -58,11 +58,12 @@ def mean_of_averages(average: Column) -> Column:
 def total_readings(readings: DataFrame) -> DataFrame:
     """One row: the size of the log, as a number and with thousands commas."""
     count = F.count("*")
-    return readings.agg(count.alias("total_readings"), F.format_number(count, 0).alias("total_text"))
+    text = F.format_number(count, 0)
+    return readings.agg(count.alias("total_readings"), text.alias("total_text"))
 
 
 def global_average(metrics: DataFrame) -> DataFrame:
-    """One row: the mean of the city averages, in which a quiet city weighs as much as a busy one."""
+    """One row: the mean of the city averages, where a quiet city weighs as much as a busy one."""
     mean = mean_of_averages(F.col("avg_temperature"))
     return metrics.agg(mean.alias("global_average"), celsius_text(mean).alias("average_text"))
 

@@ -45,7 +45,8 @@ def match_city_names(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     pattern = ["edits", "left", "right"]
     listed = catalog.select("city")
-    strays = readings.groupBy("city").agg(F.count("*").alias("readings")).join(listed, "city", "anti")
+    logged = readings.groupBy("city").agg(F.count("*").alias("readings"))
+    strays = logged.join(listed, "city", "anti")
     targets = _patterns(listed).groupBy(*pattern).agg(F.min("city").alias("catalog_city"))
     match = F.when(F.isnotnull("catalog_city"), F.struct("edits", "catalog_city"))
     return (

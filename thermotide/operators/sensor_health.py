@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from thermotide.functions.columns import floor_div, whole_div
 from thermotide.functions.temperature import degrees, is_extreme
-from thermotide.functions.time import (
-    HOUR,
-    SECOND,
-    from_micros,
-    micros_in,
-    to_micros,
-)
+from thermotide.functions.time import HOUR, SECOND, from_micros, micros_in, to_micros
 from thermotide.operators.ordered import SLICE, highest, lowest, running, with_slices
 from thermotide.operators.quantiles import daily_medians
 from thermotide.operators.series import timed
@@ -139,7 +133,8 @@ def temperature_spikes(
         after={"next": lowest(F.struct("micros", F.bitwise_not("id"), "temperature"))},
         ties=True,
     )
-    own, previous, following = map(F.col, ("temperature", "previous.temperature", "next.temperature"))
+    own = F.col("temperature")
+    previous, following = F.col("previous.temperature"), F.col("next.temperature")
     reach = micros_in(within)
     is_flanked = (F.expr("micros - previous.micros") <= reach) & (
         F.expr("next.micros - micros") <= reach

@@ -93,8 +93,8 @@ def smoothed_temperature(
     """Per city and distinct time, the mean of all its readings so far, the older ones fading.
 
     Measured from a fixed moment, the weights do not depend on the row that asks, which makes the
-    mean a ratio of running sums. That moment is the start of a block of time, lest weights overflow,
-    and each block opens with one row that sums up the block before it.
+    mean a ratio of running sums. That moment is the start of a block of time, lest weights
+    overflow, and each block opens with one row that sums up the block before it.
     """
     half = micros_in(half_life)
     width = half * _HALF_LIVES_PER_BLOCK
@@ -160,6 +160,7 @@ def time_weighted_average(
     A reading holds until the next one, but no longer than ``longest_hold``.
     """
     start, end, day, held = map(F.col, ("micros", "end", "day", "held"))
+    weighted_sum = F.sum(held * hundredths("temperature"))
 
     def seconds_if(condition: Column) -> Column:
         return F.sum(F.when(condition, held).otherwise(0)) / SECOND
@@ -172,7 +173,7 @@ def time_weighted_average(
         .groupBy("city", F.date_from_unix_date(day.cast("int")).alias("event_date"))
         .agg(
             (F.sum(held) / SECOND).alias("covered_seconds"),
-            (F.sum(held * hundredths("temperature")) / (F.sum(held) * 100)).alias("avg_temperature"),
+            (weighted_sum / (F.sum(held) * 100)).alias("avg_temperature"),
             seconds_if(is_heat("temperature", limits)).alias("heat_seconds"),
             seconds_if(is_freeze("temperature", limits)).alias("freeze_seconds"),
         )

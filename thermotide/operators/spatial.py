@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotide.functions.time import utc_date
-from thermotide.operators.quantiles import daily_medians
+from thermotide.operators.quantiles import daily_medians, with_ranks
 from thermotide.sources.files import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -98,6 +98,41 @@ def _as_other(sites: DataFrame) -> DataFrame:
     return sites.toDF(*(f"to_{name}" for name in sites.columns))
 
 
+def _with_outlooks(reach: DataFrame) -> DataFrame:
+    """One row per site with its ``cells`` in range and a key, ``outlook``, for what it sees.
+
+    Sites with the same key have the same cities in range, themselves included: they see the same
+    cells wholly, or lie at the same spot. A dense cluster thus needs one median, not one per city.
+    """
+    cells = F.sort_array(F.collect_list(F.struct("other_cell", "wholly")))
+    view = F.when(F.bool_and("wholly"), F.to_json(cells)).otherwise(F.to_json(F.array(*_STRIDES)))
+    return reach.groupBy("city", "cell", *_STRIDES).agg(
+        cells.alias("cells"), F.unhex(F.sha2(view, 256)).alias("outlook")
+    )
+
+
+def _values_in_range(grid: Grid, sites: DataFrame, values: DataFrame) -> DataFrame:
+    """Per outlook and date, each distinct ``temperature`` in range with its ``weight``.
+
+    A cell that is wholly in range contributes one count per value instead of one row per city.
+    """
+    day_value = ["event_date", "temperature"]
+    reach = sites.dropDuplicates(["outlook"]).select("outlook", *_STRIDES, F.inline("cells"))
+    per_cell = values.groupBy(F.col("cell").alias("other_cell"), *day_value).count()
+    from_cells = reach.where("wholly").join(per_cell, "other_cell")
+    from_cities = (
+        reach.where("NOT wholly")
+        .join(_as_other(sites), grid.meets_other())
+        .join(values.select(F.col("city").alias("to_city"), *day_value), "to_city")
+    )
+    return (
+        from_cells.select("outlook", *day_value, "count")
+        .union(from_cities.select("outlook", *day_value, F.lit(1)))
+        .groupBy("outlook", *day_value)
+        .agg(F.sum("count").alias("weight"))
+    )
+
+
 def neighbour_deviation(
     readings: DataFrame,
     catalog: DataFrame,
@@ -106,43 +141,44 @@ def neighbour_deviation(
 ) -> DataFrame:
     """How far each city's daily median lies from the median of its neighbours' medians.
 
-    A cell that is wholly in range contributes one count per distinct value instead of one row per
-    city. That includes the city itself, which is taken out again with a weight of -1.
+    The three middle values of all cities in range are found first. Leaving one city out moves the
+    median by one place at most, so these three give every city's answer.
     """
     grid = Grid(range_km)
-    sites = grid.sites(catalog)
-    reach = materialize(grid.cells_in_range(sites), "cells-in-range")
+    sites = materialize(_with_outlooks(grid.cells_in_range(grid.sites(catalog))), "sites")
     medians = materialize(
-        daily_medians(readings).join(sites, "city").select("city", "cell", "event_date", "median"),
+        daily_medians(readings)
+        .join(sites, "city")
+        .select("city", "cell", "outlook", "event_date", F.col("median").alias("temperature")),
         "daily-medians",
     )
-    day_value = ["event_date", "median"]
-
-    per_cell = medians.groupBy(F.col("cell").alias("other_cell"), *day_value).count()
-    from_cells = reach.where("wholly").join(per_cell, "other_cell")
-    from_cities = (
-        reach.where("NOT wholly")
-        .join(_as_other(sites), grid.meets_other())
-        .join(medians.select(F.col("city").alias("to_city"), *day_value), "to_city")
-    )
-    weights = (
-        from_cells.select("city", *day_value, F.col("count").alias("weight"))
-        .union(from_cities.select("city", *day_value, F.lit(1)))
-        .union(medians.select("city", *day_value, F.lit(-1)))
-        .groupBy("city", *day_value)
-        .agg(F.sum("weight").alias("weight"), (F.min("weight") < 0).alias("is_own"))
+    group = ["outlook", "event_date"]
+    middles = [
+        F.expr(f"min(temperature) FILTER (WHERE at_or_below >= readings div 2 + {step})")
+        for step in range(3)
+    ]
+    in_range = (
+        with_ranks(_values_in_range(grid, sites, medians), group)
+        .groupBy(*group, (F.col("readings") - 1).alias("neighbours"))
+        .agg(F.array(*middles).alias("middles"))
+        .where(F.col("neighbours") >= min_neighbours)
     )
-    own = F.max(F.when(F.col("is_own"), F.col("median")))
-    theirs = F.percentile("median", 0.5, F.col("weight"))
-    return (
-        weights.groupBy("city", "event_date")
-        .agg(
-            F.sum("weight").alias("neighbours"),
-            (own / 100).alias("city_median"),
-            (theirs / 100).alias("neighbour_median"),
-            ((own - theirs) / 100).alias("deviation"),
-        )
-        .where(F.isnotnull("city_median") & (F.col("neighbours") >= min_neighbours))
+
+    own = F.col("temperature")
+
+    def without_own(place: Column) -> Column:
+        value = F.get("middles", place)
+        return F.when(value < own, value).otherwise(F.get("middles", place + 1))
+
+    upper_place = (1 - F.col("neighbours") % 2).cast("int")
+    theirs = (without_own(F.lit(0)) + without_own(upper_place)) / 2
+    return medians.join(in_range, group).select(
+        "city",
+        "event_date",
+        "neighbours",
+        (own / 100).alias("city_median"),
+        (theirs / 100).alias("neighbour_median"),
+        ((own - theirs) / 100).alias("deviation"),
     )
 
 
@@ -173,8 +209,8 @@ def alert_areas(
 ) -> DataFrame:
     """Group the cities that share an alert type on a UTC date into areas of chained neighbours.
 
-    An area is named after its first city. Two cells are linked as soon as one pair of their alerting
-    cities is in range; a semi join stops looking at that pair.
+    An area is named after its first city. Two cells are linked as soon as one pair of their
+    alerting cities is in range; a semi join stops looking at that pair.
     """
     grid = Grid(range_km)
     sites = grid.sites(catalog)

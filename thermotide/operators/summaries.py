@@ -36,7 +36,9 @@ DAILY_SUMMARY = TableSpec(
     key=("city", "local_date"),
 )
 
-DISTINCT_READINGS = TableSpec("distinct_readings", {**READINGS.columns, "copies": "bigint"}, ("id",))
+DISTINCT_READINGS = TableSpec(
+    "distinct_readings", {**READINGS.columns, "copies": "bigint"}, key=("id",)
+)
 
 
 def with_territory(rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from thermotide.schemas import MAX_TEXT_LENGTH, TIME_TYPE, TableSpec
 from thermotide.settings import DatabaseSettings
+from thermotide.sources.files import is_local_mode
 from thermotide.sources.frames import empty_frame
 
 LEDGER = "write_ledger"
@@ -31,10 +32,10 @@ _LEDGER_COLUMNS = """
 
 
 def embedded_database(spark: SparkSession, folder: str) -> DatabaseSettings:
-    """A Derby database in ``folder``, for trials. Only one process can open it: use local mode."""
+    """A Derby database in a local ``folder``, for trials. Only one process can open it."""
     location = urlparse(folder)
-    if location.scheme not in ("", "file"):
-        raise ValueError(f"an embedded database cannot live in {folder}; configure a server")
+    if location.scheme not in ("", "file") or not is_local_mode(spark):
+        raise ValueError("executors on a cluster cannot reach an embedded database; use a server")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{location.path}.log")
     return DatabaseSettings(f"jdbc:derby:{location.path};create=true", max_connections=4)
 
@@ -63,12 +64,14 @@ class Transaction:
             result = statement.executeQuery()
             return result.getObject(1) if result.next() else None
 
+    def stored_name(self, name: str) -> str:
+        """A table's or column's name in the case in which the database keeps it."""
+        return name.upper() if self._connection.getMetaData().storesUpperCaseIdentifiers() else name
+
     def has_table(self, name: str) -> bool:
         connection = self._connection
-        about = connection.getMetaData()
-        stored_name = name.upper() if about.storesUpperCaseIdentifiers() else name
-        found = about.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)
-        with closing(found):
+        place = (connection.getCatalog(), connection.getSchema(), self.stored_name(name))
+        with closing(connection.getMetaData().getTables(*place, None)) as found:
             return found.next()
 
 
@@ -259,6 +262,8 @@ class DatabaseTable:
             *(F.col(name).cast(kind) for name, kind in self.spec.columns.items()),
             F.lit(attempt).cast("bigint").alias("attempt"),
         )
+        with self._database.transaction() as sql:
+            staged = staged.toDF(*map(sql.stored_name, staged.columns))
         options = self._database.spark_options(self._staging)
         staged.write.format("jdbc").options(**options).mode("append").save()
         return attempt

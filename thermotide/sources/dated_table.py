@@ -42,7 +42,7 @@ class DatedTable:
         )
 
     def _possible_matches(self, rows: DataFrame) -> DataFrame:
-        """The stored rows on the dates of ``rows`` and within the range of their last key column."""
+        """The stored rows on the dates of ``rows``, in the range of their last key column."""
         name = self.spec.key[-1]
         dates, low, high = rows.agg(
             # One value per calendar day.
@@ -51,4 +51,5 @@ class DatedTable:
             F.max(name).cast("string"),
         ).first()
         bounds = (F.lit(text).cast(self.spec.columns[name]) for text in (low, high))
-        return self.read().where(F.unix_date("event_date").isin(dates) & F.col(name).between(*bounds))
+        on_dates = self.read().where(F.unix_date("event_date").isin(dates))
+        return on_dates.where(F.col(name).between(*bounds))

@@ -79,12 +79,16 @@ class Folder:
             stream.close()
 
 
+def is_local_mode(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the cluster's shared checkpoint folder, which every executor can reach."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+        if not is_local_mode(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that the whole cluster shares")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="thermotide-"))
         root = spark.sparkContext.getCheckpointDir()

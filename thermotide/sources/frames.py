@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -28,9 +29,10 @@ def stream_files(
 ) -> DataFrame:
     """Stream the Parquet file or folder tree at ``path`` in place, following new files."""
     options = {"recursiveFileLookup": "true", **(options or {})}
-    parent, name = path.rstrip("/").rsplit("/", 1)
+    parent, name = posixpath.split(path.rstrip("/"))
     # Spark streams a single file only if the path is a pattern, hence the braces.
-    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}/{{{name}}}")
+    pattern = posixpath.join(parent, f"{{{name}}}")
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
 def stream_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:

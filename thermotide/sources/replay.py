@@ -41,7 +41,7 @@ class Replay:
 
     @classmethod
     def of_topic(cls, messages: DataFrame, deliveries: int, folder: str) -> Replay:
-        """Deliver each partition's messages in the order of their offsets, in about equal shares."""
+        """Deliver each partition's messages in offset order, in about equal shares."""
         shares = [part / deliveries for part in range(1, deliveries + 1)]
         # One row per partition.
         ends = messages.groupBy("msg_partition").agg(
@@ -62,7 +62,7 @@ class Replay:
         self._folder.rename(f"waiting/delivery={number}", f"inbox/delivery-{number}")
 
     def feed(self, query: StreamingQuery, deliveries: int | None = None) -> None:
-        """Give a running query the waiting deliveries, or some of them, one by one; then stop it."""
+        """Give a running query all or some waiting deliveries, one by one; then stop it."""
         count = len(self.waiting) if deliveries is None else min(deliveries, len(self.waiting))
         try:
             query.processAllAvailable()

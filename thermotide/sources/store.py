@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermotide.schemas import ALERTS, METRICS, READINGS, SERVED_TABLES, TableSpec
+from thermotide.schemas import SERVED_TABLES, TableSpec
 from thermotide.settings import DatabaseSettings, StoreSettings
 from thermotide.sources.database import Database, DatabaseTable
 from thermotide.sources.dated_table import DatedTable
@@ -56,7 +56,8 @@ class Snapshot:
 
     def sql(self, query: str) -> DataFrame:
         """Run a query that names the tables. It cannot write, and it leaves no views behind."""
-        frames = {READINGS.name: self.readings, ALERTS.name: self.alerts, METRICS.name: self.metrics}
+        names = (spec.name for spec in SERVED_TABLES)
+        frames = dict(zip(names, (self.readings, self.alerts, self.metrics), strict=True))
         tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
         body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
         return self.readings.sparkSession.sql(f"WITH {tables} (\n{body}\n)", **frames)
@@ -85,8 +86,9 @@ class Store:
 
     def parquet_table(self, spec: TableSpec) -> ParquetTable:
         history = self._history
-        first_rows = table_path(history, spec) if isinstance(history, str) else history.get(spec.name)
-        return ParquetTable(self.spark, self.path(spec), spec, first_rows)
+        if isinstance(history, str):
+            history = {spec.name: table_path(history, spec)}
+        return ParquetTable(self.spark, self.path(spec), spec, history.get(spec.name))
 
     def keyed_table(self, spec: TableSpec) -> KeyedTable:
         return KeyedTable(self.spark, self.path(spec), spec)

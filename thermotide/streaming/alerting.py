@@ -89,7 +89,7 @@ def start_alerts(
 
 
 def hourly_baselines(history: DataFrame, min_readings: int = 10) -> DataFrame:
-    """Each city's mean and standard deviation per UTC hour of the day, where they mean something."""
+    """Each city's mean and standard deviation per UTC hour of the day, given enough readings."""
     value = hundredths("temperature")
     return (
         history.groupBy("city", F.hour("event_time").alias("hour"))

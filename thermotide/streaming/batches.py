@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ class Batch:
     rows: DataFrame
     id: int
     label: str
+    is_stopping: Callable[[], bool] = lambda: False
 
 
 Handler = Callable[[Batch], None]
@@ -38,7 +39,7 @@ def start_query(writer: DataStreamWriter, settings: StreamSettings) -> Streaming
     if settings.drain:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{settings.trigger_seconds * 1000:.0f} milliseconds")
+        writer = writer.trigger(processingTime=f"{settings.trigger_seconds:.3f} seconds")
     return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
@@ -50,7 +51,12 @@ def for_each_batch(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("cannot tell which stream is running; leave PYSPARK_PIN_THREAD on")
-        handler(Batch(rows, batch_id, f"{BATCH_LABEL_PREFIX}{query_id}-{batch_id}"))
+
+        def is_stopping() -> bool:
+            query = stream.sparkSession.streams.get(query_id)
+            return query is None or not query.isActive
+
+        handler(Batch(rows, batch_id, f"{BATCH_LABEL_PREFIX}{query_id}-{batch_id}", is_stopping))
 
     return start_query(stream.writeStream.outputMode(output_mode).foreachBatch(handle), settings)
 
@@ -88,7 +94,7 @@ def per_delivery(handler: Handler) -> Handler:
     def handle(batch: Batch) -> None:
         for (number,) in sorted(batch.rows.select("batch_id").distinct().collect()):
             rows = batch.rows.where(F.col("batch_id") == number)
-            handler(Batch(rows, number, f"{batch.label}-{number}"))
+            handler(replace(batch, rows=rows, id=number, label=f"{batch.label}-{number}"))
 
     return handle
 
@@ -100,6 +106,9 @@ def isolate_failures(handler: Handler, record: Callable[[Batch, Exception], None
         try:
             handler(batch)
         except Exception as error:
+            if batch.is_stopping():
+                # Stopping the stream cancels its jobs. That batch is to be done again, not lost.
+                raise
             logger.error("skipping the rest of batch %d: %s", batch.id, error)
             record(batch, error)
 

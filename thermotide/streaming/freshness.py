@@ -43,7 +43,10 @@ SILENCE_NOTICES = TableSpec(
 
 
 def start_current_conditions(
-    readings: DataFrame, store: Store, settings: StreamSettings, limits: AlertLimits = DEFAULT_LIMITS
+    readings: DataFrame,
+    store: Store,
+    settings: StreamSettings,
+    limits: AlertLimits = DEFAULT_LIMITS,
 ) -> StreamingQuery:
     """Keep each city's newest reading and its alert state. The state is one row per city."""
     newest = (
@@ -65,8 +68,8 @@ def start_late_split(
     """Write each valid reading to ``on_time_readings`` or to ``late_readings``.
 
     A reading is late if it lies more than ``allowance`` behind the clock, the newest event time of
-    all earlier deliveries. The reading that sets the clock is always on time, so after a restart the
-    clock is found again in that table.
+    all earlier deliveries. The reading that sets the clock is always on time, so after a restart
+    the clock is found again in that table.
     """
     on_time, late = store.table(ON_TIME_READINGS), store.table(LATE_READINGS)
     micros = to_micros("event_time")
@@ -78,7 +81,8 @@ def start_late_split(
             clock = on_time.read().where(F.col("batch_id") < batch.id).agg(F.max(micros)).first()[0]
         now = F.lit(clock).cast("bigint")
         is_late = (now - micros > micros_in(allowance)).eqNullSafe(True)
-        next_clock, any_late = batch.rows.agg(F.greatest(F.max(micros), now), F.bool_or(is_late)).first()
+        newest = F.greatest(F.max(micros), now)
+        next_clock, any_late = batch.rows.agg(newest, F.bool_or(is_late)).first()
         on_time.append(batch.rows.where(~is_late), batch.label)
         if any_late:
             behind = batch.rows.where(is_late).withColumn("seconds_behind", (now - micros) / SECOND)

@@ -20,7 +20,7 @@ from thermotide.operators.codec import decode_readings, wire_format, with_event_
 from thermotide.operators.ids import OffsetSpan, highest_id, ids_from_offsets
 from thermotide.operators.validation import is_accepted, to_storage_types, validate_readings
 from thermotide.schemas import ALERTS, METRICS, POSITION, READINGS, REJECTS, TIME_TYPE, TableSpec
-from thermotide.settings import DEFAULT_LIMITS, AlertLimits, Settings, StreamSettings
+from thermotide.settings import DEFAULT_LIMITS, AlertLimits, Settings
 from thermotide.sources.frames import local_frame
 from thermotide.sources.store import BATCH_LABEL_PREFIX, Store, Table, open_store
 from thermotide.sources.topics import open_topic
@@ -99,7 +99,8 @@ class StoreWriter:
         readings = self._with_ids(batch, spans)
         self._append(self._log, to_storage_types(readings), batch)
         if counts["heat_alerts"] or counts["freeze_alerts"]:
-            self._append(self._alerts, to_storage_types(label_alerts(readings, self._limits)), batch)
+            alerts = label_alerts(readings, self._limits)
+            self._append(self._alerts, to_storage_types(alerts), batch)
         self._averages.catch_up()
         self._after_write(batch, METRICS)
 

@@ -47,7 +47,10 @@ FREQUENT_CITIES = TableSpec("frequent_cities", {"city": "string", "estimate": "b
 
 
 def start_batch_counts(
-    readings: DataFrame, store: Store, settings: StreamSettings, limits: AlertLimits = DEFAULT_LIMITS
+    readings: DataFrame,
+    store: Store,
+    settings: StreamSettings,
+    limits: AlertLimits = DEFAULT_LIMITS,
 ) -> StreamingQuery:
     """Record what each trigger brings of each ``batch_id``."""
     table = store.table(BATCH_COUNTS)
@@ -74,7 +77,8 @@ def start_running_averages(
     snapshots = store.parquet_table(AVERAGE_SNAPSHOTS)
 
     def handle(batch: Batch) -> None:
-        before = snapshots.read(snapshots.parts[-1:]) if snapshots.exists() else city_totals(history)
+        last = snapshots.parts[-1:]
+        before = snapshots.read(last) if last else city_totals(history)
         totals = add_totals(city_totals(batch.rows), before)
         snapshot = totals.select(F.lit(batch.id).alias("batch_id"), "*", average_of_totals())
         snapshots.append(snapshot, batch.label)
@@ -83,7 +87,10 @@ def start_running_averages(
 
 
 def start_live_cards(
-    readings: DataFrame, store: Store, settings: StreamSettings, limits: AlertLimits = DEFAULT_LIMITS
+    readings: DataFrame,
+    store: Store,
+    settings: StreamSettings,
+    limits: AlertLimits = DEFAULT_LIMITS,
 ) -> StreamingQuery:
     """After each delivery with a valid row, append the dashboard's cards as one row."""
     totals, cards = store.table(CARD_TOTALS), store.table(LIVE_CARDS)
@@ -112,16 +119,18 @@ def start_frequent_cities(
 
     def handle(batch: Batch) -> None:
         if not summary.holds(batch.label):
-            summary.replace(add_to_frequent_cities(summary.read(), batch.rows, counters), batch.label)
+            merged = add_to_frequent_cities(summary.read(), batch.rows, counters)
+            summary.replace(merged, batch.label)
 
     return for_each_batch(readings.select("city"), handle, settings)
 
 
 def busiest_cities(store: Store, one_in: int = 1000) -> DataFrame:
-    """The tracked cities that sent at least one in so many rows. The window sees only the counters."""
+    """The cities that sent at least one in so many rows. The window sees only the counters."""
     all_readings = F.max(F.when(F.isnull("city"), F.col("estimate"))).over(Window.partitionBy())
     return (
         store.read(FREQUENT_CITIES)
-        .select("city", F.col("estimate").alias("estimated_readings"), all_readings.alias("all_readings"))
-        .where(F.isnotnull("city") & (F.col("estimated_readings") * one_in >= F.col("all_readings")))
+        .withColumn("all_readings", all_readings)
+        .where(F.isnotnull("city") & (F.col("estimate") * one_in >= F.col("all_readings")))
+        .withColumnRenamed("estimate", "estimated_readings")
     )

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from thermotide.operators.codec import decode_readings, with_event_time
-from thermotide.schemas import ALERTS, CITY_CATALOG, READINGS, SENSOR_READINGS, TableSpec
+from thermotide.schemas import ALERTS, CITY_CATALOG, READINGS, SENSOR_READINGS, TableSpec, ddl
 from thermotide.settings import AlertLimits, Settings, StreamSettings
-from thermotide.sources.frames import read_table, stream_table
+from thermotide.sources.frames import read_table, stream_files, stream_table, table_path
 from thermotide.sources.store import Store, open_store
 from thermotide.sources.topics import Topic, open_topic
 from thermotide.streaming import alerting, freshness, quarantine, totals, windows
@@ -36,7 +36,9 @@ class _Inputs:
         return stream_table(self.store.spark, self.data_dir, spec)
 
     def deliveries(self) -> DataFrame:
-        return with_event_time(self.files(SENSOR_READINGS))
+        """Without a rate limit, which could cut a delivery in two."""
+        path, schema = table_path(self.data_dir, SENSOR_READINGS), ddl(SENSOR_READINGS.columns)
+        return with_event_time(stream_files(self.store.spark, path, schema))
 
     def catalog(self) -> DataFrame:
         return read_table(self.store.spark, self.data_dir, CITY_CATALOG)

@@ -47,7 +47,9 @@ ALERT_RATES = TableSpec(
 )
 
 
-def start_hourly_table(readings: DataFrame, store: Store, settings: StreamSettings) -> StreamingQuery:
+def start_hourly_table(
+    readings: DataFrame, store: Store, settings: StreamSettings
+) -> StreamingQuery:
     """Keep one row per city and UTC hour up to date, however late a reading comes.
 
     No hour is ever closed, so the state grows with the table; on a cluster, choose Spark's RocksDB
@@ -63,7 +65,8 @@ def start_hourly_table(readings: DataFrame, store: Store, settings: StreamSettin
             F.avg("temperature").alias("avg_temperature"),
         )
     )
-    return for_each_batch(hours, upsert_into(store.keyed_table(HOURLY_READINGS)), settings, "update")
+    table = store.keyed_table(HOURLY_READINGS)
+    return for_each_batch(hours, upsert_into(table), settings, "update")
 
 
 def start_final_hours(
