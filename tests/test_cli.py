@@ -51,6 +51,14 @@ def test_senseless_settings_are_refused(build):
         build()
 
 
+def test_a_misspelt_setting_is_named(tmp_path, capsys):
+    settings = tmp_path / "settings.toml"
+    settings.write_text('topic = { folder = "x", strat = "earliest" }')
+    with pytest.raises(SystemExit):
+        cli.main(["ingest", "--settings", str(settings)])
+    assert "strat" in capsys.readouterr().err
+
+
 def test_publish_ingest_monitor_and_look(spark, run, store, small_dir, capsys):
     run("publish", f"{small_dir}/raw_weather.parquet", "--follow")
     run("ingest")

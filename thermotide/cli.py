@@ -17,7 +17,7 @@ from thermotide.maintenance.load import create_and_load
 from thermotide.maintenance.reconcile import reconcile_alerts
 from thermotide.maintenance.repair import recover_rejects
 from thermotide.maintenance.retention import ARCHIVE, expire_readings, merge_batches, obsolete_paths
-from thermotide.operators.dashboard import panels
+from thermotide.operators.dashboard import panels, sections
 from thermotide.plans.catalog import JOBS, summary
 from thermotide.schemas import ALERTS, READINGS, REJECTS
 from thermotide.session import build_session
@@ -36,6 +36,13 @@ Arguments = argparse.Namespace
 HEALTH_INTERVAL_SECONDS = 30
 
 
+def _settings(path: str) -> Settings:
+    try:
+        return Settings.load(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _store(spark: SparkSession, args: Arguments) -> Store:
     return open_store(spark, args.settings.store) if args.settings else Store(spark, args.store)
 
@@ -85,12 +92,15 @@ def _end_to_end(spark: SparkSession, args: Arguments) -> None:
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
-    """Show the dashboard's cards and panels."""
+    """Show the dashboard's cards and panels, once or every so many seconds."""
+    if args.output:
+        _put_out(panels(_store(spark, args).snapshot()), args)
+        return
     while True:
-        shown = panels(_store(spark, args).snapshot())
-        # The one panel that grows with the data comes last.
-        _put_out(shown.orderBy(shown["panel"] == "city_averages", "panel", "place"), args)
-        if args.every is None or args.output:
+        for title, rows in sections(_store(spark, args).snapshot()).items():
+            print(title)
+            _put_out(rows, args)
+        if args.every is None:
             return
         time.sleep(args.every)
 
@@ -167,7 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    settings_option = {"type": Settings.load, "metavar": "FILE", "help": "settings in TOML"}
+    settings_option = {"type": _settings, "metavar": "FILE", "help": "settings in TOML"}
     settings = argparse.ArgumentParser(add_help=False)
     settings.add_argument("--settings", required=True, **settings_option)
     store = argparse.ArgumentParser(add_help=False)

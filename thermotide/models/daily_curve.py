@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from thermotide.functions.columns import clamp, whole_div
 from thermotide.functions.time import DAY, to_micros, utc_date
 from thermotide.operators.quantiles import median_hundredths
+from thermotide.operators.top import top_list, with_places
 from thermotide.sources.files import materialize
 
 _SLOT_HOURS = 3
@@ -75,7 +76,7 @@ def _departure_curves(readings: DataFrame) -> DataFrame:
         F.expr(f"coalesce(max(if(slot = {index}, departure, NULL)), avg(departure)) / 100")
         for index in range(_SLOTS)
     )
-    curve = [clamp(value, -_LARGEST_DEPARTURE, _LARGEST_DEPARTURE) for value in in_slots]
+    curve = F.transform("departures", lambda d: clamp(d, -_LARGEST_DEPARTURE, _LARGEST_DEPARTURE))
     return (
         readings.groupBy("city", utc_date("event_time").alias("event_date"), slot)
         .agg(median_hundredths().alias("median"), F.count("*").alias("readings"))
@@ -86,9 +87,10 @@ def _departure_curves(readings: DataFrame) -> DataFrame:
         .agg(
             F.sum("readings").alias("readings"),
             F.count("*").alias("slots"),
-            F.array(*curve).alias("curve"),
+            F.array(*in_slots).alias("departures"),
         )
         .where(F.col("slots") >= _MIN_SLOTS)
+        .withColumn("curve", curve)
     )
 
 
@@ -119,7 +121,7 @@ def unusual_city_days(readings: DataFrame, places: int = 100) -> DataFrame:
 
     worst = F.array_max(
         F.transform(
-            "curve",
+            "departures",
             lambda value, slot: F.struct(
                 F.abs(value).alias("size"),
                 (slot * _SLOT_HOURS).alias("odd_hour"),
@@ -127,18 +129,13 @@ def unusual_city_days(readings: DataFrame, places: int = 100) -> DataFrame:
             ),
         )
     )
-    order = (F.desc("score"), "city", "event_date")
-    return (
-        curves.withColumn("score", score)
-        .orderBy(*order)
-        .limit(places)
-        .select(
-            F.row_number().over(Window.orderBy(*order)).alias("place"),
-            "city",
-            "event_date",
-            "readings",
-            "score",
-            worst["odd_hour"].alias("odd_hour"),
-            worst["departure"].alias("departure"),
-        )
+    scored = curves.withColumn("score", score)
+    return with_places(top_list(scored, [-F.col("score"), "city", "event_date"], places)).select(
+        "place",
+        "city",
+        "event_date",
+        "readings",
+        "score",
+        worst["odd_hour"].alias("odd_hour"),
+        worst["departure"].alias("departure"),
     )

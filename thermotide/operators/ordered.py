@@ -126,7 +126,11 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def _window(
-    partition: Sequence[str], order: Sequence[str], backwards: bool, inclusive: bool, ties: bool
+    partition: Sequence[ColumnLike],
+    order: Sequence[str],
+    backwards: bool,
+    inclusive: bool,
+    ties: bool,
 ) -> WindowSpec:
     # Later rows are reached by sorting backwards: a frame that is open at its end costs Spark
     # quadratic time.
@@ -170,7 +174,7 @@ def running(
         for name, fold in (folds or {}).items()
     ]
 
-    def within(partition: Sequence[str]) -> dict[str, Column]:
+    def within(partition: Sequence[ColumnLike]) -> dict[str, Column]:
         return {
             out.name: out.fold.aggregate(out.fold.value).over(
                 _window(partition, order, out.backwards, out.inclusive, ties)
@@ -180,7 +184,8 @@ def running(
 
     sliced = _cut_groups(rows, keys, order, rows if sample_from is None else sample_from)
     if sliced is None:
-        return rows.withColumns(within(keys))
+        # Every group fits one slice. A constant partition spares Spark's warning about none.
+        return rows.withColumns(within(keys or [F.isnull(order[0])]))
 
     # Rows on a cut are all tied. They take their whole answer from the per-slice aggregates and
     # so need not meet in one task.

@@ -11,6 +11,7 @@ from thermotide.functions.columns import whole_div
 from thermotide.functions.time import hour_number, hour_start, utc_date
 from thermotide.operators.quantiles import percentile, percentile_name, value_counts, with_ranks
 from thermotide.operators.summaries import TOTAL_LABEL
+from thermotide.operators.top import top_list
 from thermotide.schemas import TEMPERATURE_TYPE, TableSpec
 
 DAILY_SKETCHES = TableSpec(
@@ -90,16 +91,12 @@ def add_to_frequent_cities(summary: DataFrame, rows: DataFrame, counters: int) -
     cut into batches (Agarwal et al., "Mergeable Summaries", 2012).
     """
     counts = rows.where(F.isnotnull("city")).rollup("city").agg(F.count("*").alias("estimate"))
-    order = (F.desc("estimate"), F.asc_nulls_first("city"))
-    kept = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = counts.unionByName(summary).groupBy("city").agg(F.sum("estimate").alias("estimate"))
     # The total comes first, then the cities that keep a counter, then the best of the rest.
-    first_dropped = F.when(F.isnotnull("city"), F.nth_value("estimate", counters + 2).over(kept))
+    best_dropped = F.coalesce(F.get("rows", counters + 1)["estimate"], F.lit(0))
     return (
-        counts.unionByName(summary)
-        .groupBy("city")
-        .agg(F.sum("estimate").alias("estimate"))
-        .orderBy(*order)
-        .limit(counters + 2)
-        .withColumn("estimate", F.col("estimate") - F.coalesce(first_dropped, F.lit(0)))
+        top_list(merged, [-F.col("estimate"), "city"], counters + 2)
+        .select(F.inline("rows"), best_dropped.alias("dropped"))
+        .selectExpr("city", "estimate - if(city IS NULL, 0, dropped) AS estimate")
         .where("estimate > 0")
     )

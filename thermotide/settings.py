@@ -127,5 +127,8 @@ class Settings:
 def _database(section: dict[str, Any]) -> DatabaseSettings:
     """``password_env`` names an environment variable, which keeps the secret out of the file."""
     if "password_env" in section:
-        section["password"] = os.environ[section.pop("password_env")]
+        variable = section.pop("password_env")
+        if variable not in os.environ:
+            raise ValueError(f"the environment variable {variable} is not set")
+        section["password"] = os.environ[variable]
     return DatabaseSettings(**section)

@@ -198,15 +198,16 @@ class DatabaseTable:
             with self._database.transaction() as sql:
                 low = sql.value(f"SELECT MIN(id) FROM {name}") if first_id is None else first_id
                 high = sql.value(f"SELECT MAX(id) FROM {name}") if last_id is None else last_id
+                options["partitionColumn"] = sql.stored_name("id")
             if low is None or high is None or low > high:
                 return empty_frame(self.spark, self.spec.columns)
             options |= {
                 "dbtable": f"(SELECT * FROM {name} WHERE id BETWEEN {low} AND {high}) chosen",
-                "partitionColumn": "id",
                 "lowerBound": str(low),
                 "upperBound": str(high),
             }
         rows = self.spark.read.format("jdbc").options(**options).load()
+        rows = rows.toDF(*map(str.lower, rows.columns))
         return rows.select(*(F.col(c).cast(to).alias(c) for c, to in self.spec.columns.items()))
 
     def read_label(self, label: str) -> DataFrame:

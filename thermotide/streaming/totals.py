@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -126,11 +126,11 @@ def start_frequent_cities(
 
 
 def busiest_cities(store: Store, one_in: int = 1000) -> DataFrame:
-    """The cities that sent at least one in so many rows. The window sees only the counters."""
-    all_readings = F.max(F.when(F.isnull("city"), F.col("estimate"))).over(Window.partitionBy())
+    """The tracked cities that sent at least one in so many rows."""
+    summary = store.read(FREQUENT_CITIES)
+    total = summary.where(F.isnull("city")).select("estimate")
     return (
-        store.read(FREQUENT_CITIES)
-        .withColumn("all_readings", all_readings)
+        summary.withColumn("all_readings", total.scalar())
         .where(F.isnotnull("city") & (F.col("estimate") * one_in >= F.col("all_readings")))
         .withColumnRenamed("estimate", "estimated_readings")
     )
