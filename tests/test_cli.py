@@ -86,11 +86,17 @@ def test_upkeep_commands_work_on_one_store(spark, run, store, small_dir, tmp_pat
     run("expire", "2024-03-07")
     run("refresh-metrics")
     run("obsolete")
+    for table in cli.DERIVED_TABLES:
+        run("rebuild", table)
     assert store.read(READINGS).count() < logged == store.dated_table(ARCHIVE).read().count()
     assert rows_of(store.read(METRICS), "city", "avg_temperature") == averages
 
 
-def test_a_ready_made_job_writes_its_whole_result(spark, small_dir, tmp_path):
+def test_a_report_reads_a_store_and_writes_its_whole_result(spark, run, store, small_dir, tmp_path):
     output = str(tmp_path / "gaps")
-    cli.main(["job", "reporting_gaps", small_dir, "--output", output], spark)
+    command = ["job", "reporting_gaps", store.folder, "--output", output]
+    with pytest.raises(FileNotFoundError, match="no table raw_weather"):
+        cli.main(command, spark)
+    run("load", small_dir)
+    cli.main(command, spark)
     assert_matches_sql(spark.read.parquet(output), sql_of("reporting_gaps"), small_dir)

@@ -8,7 +8,7 @@ from fnmatch import fnmatch
 import pytest
 
 from tests.building import at, failing_write, frame, log_of, message, payload, rows_of
-from thermotide.maintenance import load, retention
+from thermotide.maintenance import derived, load, retention
 from thermotide.maintenance.averages import Averages
 from thermotide.maintenance.backfill import backfill
 from thermotide.maintenance.corrections import apply_corrections
@@ -135,6 +135,13 @@ def test_expiry_counts_each_reading_once_whenever_it_stops(spark, tmp_path, awkw
     assert averages(store) == {row[0]: row[-1] for row in original}
 
 
+def test_a_rerun_replaces_the_daily_summary(spark, store):
+    for number in (1, 2):
+        store.table(READINGS).append(frame(spark, READINGS, [(number, "A", 1, at())]), str(number))
+        summary = derived.rebuild_daily_summary(store)
+        assert rows_of(summary, "city", "readings") == [("A", number)]
+
+
 def test_merged_batches_keep_their_rows_and_are_still_recognised(spark, store):
     def deliver(number):
         rows = frame(spark, READINGS, [(number, "A", number, at())])

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import at, files_under, frame, rows_of, write_tables
@@ -79,6 +80,29 @@ def test_a_rewrite_replaces_just_the_given_parts_and_never_touches_history(spark
     assert files_under(history) == before
 
 
+def test_a_table_remembers_its_history(spark, tmp_path):
+    history = write_tables(tmp_path / "history", {READINGS.name: [(1, "A", 1, at())]})
+    folder = str(tmp_path / "a store, with ü")
+    later = frame(spark, READINGS, [(2, "B", 2, at())])
+    Store(spark, folder, history).table(READINGS).append(later, "later")
+    assert rows_of(Store(spark, folder).read(READINGS), "id") == [(1,), (2,)]
+
+
+def test_a_write_that_finished_but_reported_an_error_is_not_repeated(spark, store, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_and_fail(writer, path):
+        write(writer, path)
+        raise OSError("made-up lost reply")
+
+    table = store.table(PAIRS)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost reply"):
+        patch.setattr(DataFrameWriter, "parquet", write_and_fail)
+        table.append(frame(spark, PAIRS, [("a", 1)]), "one")
+    table.append(frame(spark, PAIRS, [("a", 1)]), "one")
+    assert rows_of(store.read(PAIRS)) == [("a", 1)]
+
+
 def test_upserts_and_deletions_survive_folding(spark, store, monkeypatch):
     monkeypatch.setattr(keyed_table, "FOLD_AFTER", 2)
     batches = [[("a", 1), ("b", 1)], [("a", 2), ("c", 1)], [("b", None)], [("c", None)], [("b", 5)]]

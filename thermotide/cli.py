@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermotide.maintenance import derived
 from thermotide.maintenance.averages import Averages
 from thermotide.maintenance.backfill import backfill
 from thermotide.maintenance.corrections import apply_corrections
@@ -21,7 +22,7 @@ from thermotide.operators.dashboard import panels, sections
 from thermotide.plans.catalog import JOBS, summary
 from thermotide.schemas import ALERTS, READINGS, REJECTS
 from thermotide.session import build_session
-from thermotide.settings import Settings
+from thermotide.settings import DEFAULT_LIMITS, AlertLimits, Settings
 from thermotide.sources.frames import FILE_RATE_LIMIT, stream_files
 from thermotide.sources.store import Store, open_store
 from thermotide.sources.topics import open_topic
@@ -35,6 +36,13 @@ Arguments = argparse.Namespace
 
 HEALTH_INTERVAL_SECONDS = 30
 
+DERIVED_TABLES: dict[str, Callable[[Store, AlertLimits], DataFrame]] = {
+    "daily-summary": derived.rebuild_daily_summary,
+    "territory-alerts": derived.rebuild_territory_alerts,
+    "distinct-readings": lambda store, _: derived.rebuild_distinct_readings(store),
+    "daily-sketches": lambda store, _: derived.rebuild_daily_sketches(store),
+}
+
 
 def _settings(path: str) -> Settings:
     try:
@@ -167,6 +175,12 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
     store.dated_table(ARCHIVE).add_missing(store.read(READINGS))
 
 
+def _rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Replace a table that is derived from the log."""
+    limits = args.settings.limits if args.settings else DEFAULT_LIMITS
+    DERIVED_TABLES[args.table](_store(spark, args), limits)
+
+
 def _job(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job over a folder of exported tables; --help lists them."""
     _put_out(JOBS[args.name](spark, args.data), args)
@@ -218,6 +232,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_merge_batches, store)
     command(_obsolete, store)
     command(_archive, store)
+    command(_rebuild, store).add_argument("table", choices=DERIVED_TABLES)
     job = command(_job, output)
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("data", metavar="FOLDER")

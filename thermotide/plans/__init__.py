@@ -2,7 +2,7 @@
 
 Each public function takes ``(spark, data_dir)`` and returns a DataFrame. ``data_dir`` is only read.
 A job that writes or streams does so in a new store under ``spark.checkpoint.dir`` and returns what
-it finds there afterwards.
+it finds there afterwards. A job that only reports on the log also takes the folder of a live store.
 
 The ``*_SQL`` constant beside a job states the same result in plain DuckDB SQL, written for clarity
 and not for speed. The tests compare the two.

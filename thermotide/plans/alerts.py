@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermotide.maintenance.derived import rebuild_territory_alerts
 from thermotide.operators import alert_history, alert_rules, cooldown, spatial
-from thermotide.plans.common import NEIGHBOURS_SQL, new_store, report
-from thermotide.schemas import ALERT_BANDS, ALERTS, CITY_CATALOG, READINGS
-from thermotide.sources.frames import read_table
+from thermotide.plans.common import NEIGHBOURS_SQL, input_table, new_store, report
+from thermotide.schemas import ALERTS, CITY_CATALOG, READINGS
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts and alerting cities that each candidate pair of limits would have produced."""
-    return alert_rules.threshold_sweep(read_table(spark, data_dir, READINGS))
+    return alert_rules.threshold_sweep(input_table(spark, data_dir, READINGS))
 
 
 THRESHOLD_SWEEP_SQL = """
@@ -27,10 +27,7 @@ GROUP BY ALL
 
 def relabel_by_territory_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a new alert table from the log, under the limits in force in each territory."""
-    inputs = (read_table(spark, data_dir, spec) for spec in (READINGS, CITY_CATALOG, ALERT_BANDS))
-    table = new_store(spark).table(alert_rules.BAND_ALERTS)
-    table.replace(alert_rules.relabel_by_bands(*inputs), "from-log")
-    return report(table.read())
+    return report(rebuild_territory_alerts(new_store(spark, history=data_dir)))
 
 
 RELABEL_BY_TERRITORY_BANDS_SQL = """
@@ -49,7 +46,7 @@ FROM banded WHERE temperature > high OR temperature < low
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes that open and clear without flapping at the limit; open ones are truly active."""
-    return report(alert_history.alert_episodes(read_table(spark, data_dir, READINGS)))
+    return report(alert_history.alert_episodes(input_table(spark, data_dir, READINGS)))
 
 
 ALERT_EPISODES_SQL = """
@@ -78,7 +75,7 @@ FROM states WHERE is_open GROUP BY city, alert_type, clearings
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications that go out if each city and alert type gets at most one in six hours."""
-    return cooldown.alert_cooldown(read_table(spark, data_dir, ALERTS))
+    return cooldown.alert_cooldown(input_table(spark, data_dir, ALERTS))
 
 
 ALERT_COOLDOWN_SQL = """
@@ -99,7 +96,7 @@ GROUP BY city, alert_type, sent_at
 
 def alert_lead_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each alert's city measured in the three hours before it."""
-    alerts, readings = (read_table(spark, data_dir, spec) for spec in (ALERTS, READINGS))
+    alerts, readings = (input_table(spark, data_dir, spec) for spec in (ALERTS, READINGS))
     return report(alert_history.alert_lead_up(alerts, readings))
 
 
@@ -115,7 +112,7 @@ GROUP BY a.id, a.city, a.temperature
 
 def heat_and_frost_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat waves and frost spells: three or more days in a row beyond a limit."""
-    return report(alert_history.heat_and_frost_spells(read_table(spark, data_dir, READINGS)))
+    return report(alert_history.heat_and_frost_spells(input_table(spark, data_dir, READINGS)))
 
 
 HEAT_AND_FROST_SPELLS_SQL = """
@@ -134,7 +131,7 @@ FROM extreme GROUP BY city, spell_type, spell HAVING spell_days >= 3
 
 def alert_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's alerting cities in connected areas, so that one event is reported once."""
-    alerts, catalog = (read_table(spark, data_dir, spec) for spec in (ALERTS, CITY_CATALOG))
+    alerts, catalog = (input_table(spark, data_dir, spec) for spec in (ALERTS, CITY_CATALOG))
     return spatial.alert_areas(alerts, catalog)
 
 

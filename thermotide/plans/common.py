@@ -16,6 +16,14 @@ from thermotide.sources.replay import Replay
 from thermotide.sources.store import Store
 
 
+def input_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """A table that must exist, from a folder of exported tables or from a live store."""
+    table = Store(spark, data_dir).table(spec)
+    if not table.exists():
+        raise FileNotFoundError(f"there is no table {spec.name} in {data_dir}")
+    return table.read().select(*spec.columns)
+
+
 def new_store(spark: SparkSession, history: str | Mapping[str, str] | None = None) -> Store:
     """An empty store, or one that starts as the exported tables in ``history``."""
     return Store(spark, scratch_folder(spark, "store"), history)

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotide.functions.temperature import hundredths
-from thermotide.maintenance import backfill, corrections, load, reconcile, retention
+from thermotide.maintenance import backfill, corrections, derived, load, reconcile, retention
 from thermotide.maintenance.averages import Averages
 from thermotide.operators.audits import metrics_drift
 from thermotide.operators.metrics import average_of_totals
-from thermotide.operators.summaries import DISTINCT_READINGS, distinct_readings
 from thermotide.plans.common import (
     ALERT_TYPE_SQL,
     CHECKED_MESSAGES_SQL,
@@ -184,9 +183,7 @@ FROM corrected GROUP BY city
 
 def dedupe_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the log without resent readings."""
-    table = new_store(spark).table(DISTINCT_READINGS)
-    table.replace(distinct_readings(read_table(spark, data_dir, READINGS)), "from-log")
-    return report(table.read())
+    return report(derived.rebuild_distinct_readings(new_store(spark, history=data_dir)))
 
 
 DEDUPE_LOG_SQL = """

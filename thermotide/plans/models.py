@@ -7,49 +7,49 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.models import climate, daily_curve, faults, forecast, freeze, network_index
+from thermotide.plans.common import input_table
 from thermotide.schemas import READINGS, REVIEWS
-from thermotide.sources.frames import read_table
 
 TRAINING_END = datetime(2024, 3, 8)
 
 
 def network_temperature_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily global average that does not depend on which cities happened to report."""
-    return network_index.network_temperature_index(read_table(spark, data_dir, READINGS))
+    return network_index.network_temperature_index(input_table(spark, data_dir, READINGS))
 
 
 def climate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities grouped into five climates."""
-    return climate.climate_groups(read_table(spark, data_dir, READINGS))
+    return climate.climate_groups(input_table(spark, data_dir, READINGS))
 
 
 def daily_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's cycle of day and night, as a level, a cosine and a sine."""
-    return daily_curve.daily_cycle_fit(read_table(spark, data_dir, READINGS))
+    return daily_curve.daily_cycle_fit(input_table(spark, data_dir, READINGS))
 
 
 def unusual_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred city days whose temperature curve is strangest."""
-    return daily_curve.unusual_city_days(read_table(spark, data_dir, READINGS))
+    return daily_curve.unusual_city_days(input_table(spark, data_dir, READINGS))
 
 
 def forecast_three_hours_ahead(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAINING_END
 ) -> DataFrame:
     """Forecasts of each city's temperature three hours ahead, next to what was measured."""
-    return forecast.forecast_hours(read_table(spark, data_dir, READINGS), train_before)
+    return forecast.forecast_hours(input_table(spark, data_dir, READINGS), train_before)
 
 
 def freeze_risk_next_day(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAINING_END
 ) -> DataFrame:
     """Each city's chance of a freeze on the next day, next to whether it came."""
-    return freeze.freeze_risk(read_table(spark, data_dir, READINGS), train_before.date())
+    return freeze.freeze_risk(input_table(spark, data_dir, READINGS), train_before.date())
 
 
 def faulty_reading_scores(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAINING_END
 ) -> DataFrame:
     """How likely each newer reading is a sensor fault, learnt from verdicts on older ones."""
-    readings, verdicts = (read_table(spark, data_dir, spec) for spec in (READINGS, REVIEWS))
+    readings, verdicts = (input_table(spark, data_dir, spec) for spec in (READINGS, REVIEWS))
     return faults.fault_scores(readings, verdicts, train_before)

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.operators import names, sensor_health, spatial
-from thermotide.plans.common import DAILY_MEDIANS_SQL, NEIGHBOURS_SQL, report
+from thermotide.plans.common import DAILY_MEDIANS_SQL, NEIGHBOURS_SQL, input_table, report
 from thermotide.schemas import CITY_CATALOG, READINGS
-from thermotide.sources.frames import read_table
 
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far each city's readings arrive out of order."""
-    return sensor_health.out_of_order_arrivals(read_table(spark, data_dir, READINGS))
+    return sensor_health.out_of_order_arrivals(input_table(spark, data_dir, READINGS))
 
 
 OUT_OF_ORDER_ARRIVALS_SQL = """
@@ -29,7 +28,7 @@ FROM arrivals GROUP BY city
 
 def match_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitored city that each stray spelling in the log stands for."""
-    readings, catalog = (read_table(spark, data_dir, spec) for spec in (READINGS, CITY_CATALOG))
+    readings, catalog = (input_table(spark, data_dir, spec) for spec in (READINGS, CITY_CATALOG))
     return names.match_city_names(readings, catalog)
 
 
@@ -56,7 +55,7 @@ QUALIFY row_number() OVER (PARTITION BY city ORDER BY edits, catalog_city) = 1
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages: stretches of more than six hours in which a city sent nothing."""
-    return sensor_health.reporting_gaps(read_table(spark, data_dir, READINGS))
+    return sensor_health.reporting_gaps(input_table(spark, data_dir, READINGS))
 
 
 REPORTING_GAPS_SQL = """
@@ -68,7 +67,7 @@ FROM raw_weather QUALIFY gap_seconds > 6 * 3600
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least six equal readings that last three hours or more."""
-    return report(sensor_health.stuck_sensor_runs(read_table(spark, data_dir, READINGS)))
+    return report(sensor_health.stuck_sensor_runs(input_table(spark, data_dir, READINGS)))
 
 
 STUCK_SENSOR_RUNS_SQL = """
@@ -86,7 +85,7 @@ HAVING readings >= 6 AND ended_at >= started_at + INTERVAL 3 HOUR
 
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lone readings that jump away from their neighbours in time, and their false alerts."""
-    return report(sensor_health.temperature_spikes(read_table(spark, data_dir, READINGS)))
+    return report(sensor_health.temperature_spikes(input_table(spark, data_dir, READINGS)))
 
 
 TEMPERATURE_SPIKES_SQL = """
@@ -111,7 +110,7 @@ WHERE (temperature > earlier + 10 AND temperature > later + 10)
 
 def neighbour_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily median against those of the cities within 50 km."""
-    readings, catalog = (read_table(spark, data_dir, spec) for spec in (READINGS, CITY_CATALOG))
+    readings, catalog = (input_table(spark, data_dir, spec) for spec in (READINGS, CITY_CATALOG))
     return spatial.neighbour_deviation(readings, catalog)
 
 
@@ -127,7 +126,7 @@ GROUP BY own.city, own.event_date, own.median HAVING count(*) >= 2
 
 def calibration_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each city's temperature level changed most."""
-    return sensor_health.calibration_shift(read_table(spark, data_dir, READINGS))
+    return sensor_health.calibration_shift(input_table(spark, data_dir, READINGS))
 
 
 CALIBRATION_SHIFT_SQL = f"""

@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermotide.maintenance import derived
 from thermotide.operators import quantiles, sensor_health, series, sketches, summaries
-from thermotide.plans.common import DAILY_MEDIANS_SQL, new_store, report
+from thermotide.plans.common import DAILY_MEDIANS_SQL, input_table, new_store, report
 from thermotide.schemas import CITY_CATALOG, READINGS
-from thermotide.sources.frames import read_table
 
 
 def daily_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily weather table: each city's low, high and mean for its own local day."""
-    readings, catalog = (read_table(spark, data_dir, spec) for spec in (READINGS, CITY_CATALOG))
-    table = new_store(spark).table(summaries.DAILY_SUMMARY)
-    table.replace(summaries.daily_city_summary(readings, catalog), "from-log")
-    return report(table.read())
+    return report(derived.rebuild_daily_summary(new_store(spark, history=data_dir)))
 
 
 DAILY_CITY_SUMMARY_SQL = """
@@ -31,7 +28,7 @@ FROM raw_weather LEFT JOIN city_catalog USING (city) GROUP BY ALL
 
 def rolling_24h_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its city's mean, low and high over the last 24 hours."""
-    return series.rolling_average(read_table(spark, data_dir, READINGS))
+    return series.rolling_average(input_table(spark, data_dir, READINGS))
 
 
 ROLLING_24H_AVERAGE_SQL = """
@@ -55,7 +52,7 @@ steps AS (
 
 def time_weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means and the time in heat or frost, weighted by how long each reading held."""
-    return series.time_weighted_average(read_table(spark, data_dir, READINGS))
+    return series.time_weighted_average(input_table(spark, data_dir, READINGS))
 
 
 TIME_WEIGHTED_AVERAGE_SQL = f"""
@@ -76,7 +73,7 @@ FROM holds WHERE held > 0 GROUP BY ALL
 
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's temperature on the full hours, bridging gaps of up to six hours."""
-    return series.resample(read_table(spark, data_dir, READINGS))
+    return series.resample(input_table(spark, data_dir, READINGS))
 
 
 HOURLY_RESAMPLE_SQL = f"""
@@ -99,7 +96,7 @@ WHERE grid_time = event_time OR (
 
 def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running city average in which older readings fade with a six-hour half-life."""
-    return series.smoothed_temperature(read_table(spark, data_dir, READINGS))
+    return series.smoothed_temperature(input_table(spark, data_dir, READINGS))
 
 
 SMOOTHED_TEMPERATURE_SQL = """
@@ -115,7 +112,7 @@ SELECT city, event_time, sum(weight * value) / sum(weight) AS smoothed FROM weig
 
 def city_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of each city's temperatures, and its outliers."""
-    return report(quantiles.city_percentiles(read_table(spark, data_dir, READINGS)))
+    return report(quantiles.city_percentiles(input_table(spark, data_dir, READINGS)))
 
 
 CITY_PERCENTILES_SQL = """
@@ -139,7 +136,7 @@ FROM raw_weather JOIN marks USING (city) GROUP BY ALL
 
 def territory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global average broken down by territory and day."""
-    readings, catalog = (read_table(spark, data_dir, spec) for spec in (READINGS, CITY_CATALOG))
+    readings, catalog = (input_table(spark, data_dir, spec) for spec in (READINGS, CITY_CATALOG))
     return summaries.territory_rollup(readings, catalog)
 
 
@@ -162,7 +159,7 @@ FROM cities GROUP BY area, day
 
 def daily_extreme_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hottest and the five coldest cities of each day."""
-    return summaries.daily_extreme_cities(read_table(spark, data_dir, READINGS))
+    return summaries.daily_extreme_cities(input_table(spark, data_dir, READINGS))
 
 
 DAILY_EXTREME_CITIES_SQL = f"""
@@ -178,7 +175,7 @@ WHERE readings >= 6 QUALIFY place <= 5
 
 def record_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that set a new all-time high or low for their city."""
-    return report(sensor_health.record_readings(read_table(spark, data_dir, READINGS)))
+    return report(sensor_health.record_readings(input_table(spark, data_dir, READINGS)))
 
 
 RECORD_READINGS_SQL = """
@@ -197,7 +194,7 @@ FROM so_far WHERE temperature > high OR temperature < low
 
 def trend_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history thinned to four readings per city and day, peaks and troughs included."""
-    return report(summaries.trend_chart_points(read_table(spark, data_dir, READINGS)))
+    return report(summaries.trend_chart_points(input_table(spark, data_dir, READINGS)))
 
 
 TREND_CHART_POINTS_SQL = """
@@ -213,16 +210,15 @@ QUALIFY is_first OR is_last OR is_min OR is_max
 
 def approx_daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a small sketch per day; estimate the daily and the overall percentiles from them."""
-    table = new_store(spark).table(sketches.DAILY_SKETCHES)
-    table.replace(sketches.daily_sketches(read_table(spark, data_dir, READINGS)), "from-log")
-    return report(sketches.sketch_percentiles(table.read()))
+    written = derived.rebuild_daily_sketches(new_store(spark, history=data_dir))
+    return report(sketches.sketch_percentiles(written))
 
 
 def approx_reporting_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many cities reported in each hour, and in the 24 hours that end with it."""
-    return sketches.reporting_cities(read_table(spark, data_dir, READINGS))
+    return sketches.reporting_cities(input_table(spark, data_dir, READINGS))
 
 
 def sample_readings_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 20 readings per city."""
-    return report(summaries.sample_per_city(read_table(spark, data_dir, READINGS)))
+    return report(summaries.sample_per_city(input_table(spark, data_dir, READINGS)))

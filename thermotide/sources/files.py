@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,17 +34,17 @@ class Folder:
 
     def folders_holding(self, name: str) -> list[str]:
         """The names of the subfolders that have a file of this name."""
-        return self._names_in(self._files.globStatus(self._child(f"*/{name}")))
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(self._path_class(f"{literal_path}/*/{name}"))
+        # Fetched as one text, since a call to the JVM per entry would be far slower.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return re.findall(rf"/([^/]+)/{re.escape(name)}[,}}]", listing)
 
     def names(self) -> list[str]:
         """The names of the files and folders in this one."""
-        return self._names_in(self._files.globStatus(self._child("*")))
-
-    def _names_in(self, statuses) -> list[str]:
-        """A listing is fetched as one text; a call to the JVM per entry would be far slower."""
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-        return re.findall(rf"{re.escape(self.path)}/([^/,}}]+)", listing)
+        found = self._files.listStatus(self._child("")) if self.exists() else []
+        return [status.getPath().getName() for status in found]
 
     def claim(self, name: str) -> str:
         """The path for a new subfolder; it is an error if one of this name exists."""
@@ -58,25 +59,20 @@ class Folder:
         self._files.delete(self._child(name), True)
 
     def rename(self, name: str, new_name: str) -> None:
-        if self.exists(new_name) or not self._files.rename(
-            self._child(name), self._child(new_name)
-        ):
+        source, target = self._child(name), self._child(new_name)
+        if self.exists(new_name) or not self._files.rename(source, target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a file; it is an error if one of this name exists."""
-        stream = self._files.create(self._child(name), False)
-        try:
+        """Create a file, which appears whole; it is an error if one of this name exists."""
+        draft = f"{name}-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._child(draft), False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        self.rename(draft, name)
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
 
 def is_local_mode(spark: SparkSession) -> bool:

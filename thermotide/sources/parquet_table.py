@@ -24,6 +24,7 @@ from thermotide.schemas import TableSpec, ddl
 from thermotide.sources.files import Folder
 from thermotide.sources.frames import empty_frame
 
+# The kinds of write: append rows, replace all, rewrite some parts, or merely rearrange some.
 ADD, ALL, FIX, TIDY = "add", "all", "fix", "tidy"
 HISTORY_NUMBER = 0
 
@@ -32,6 +33,7 @@ KEPT_SNAPSHOTS = 120
 
 _FOLDER_NAME = rf"(\d{{8,}})-({ADD}|{ALL}|{FIX}|{TIDY})-([\w.-]+)"
 _REPLACES = "_REPLACES"
+_HISTORY = "_HISTORY"
 
 
 @dataclass(frozen=True, order=True)
@@ -49,7 +51,7 @@ class ParquetTable:
     """The table as it was when this object was made, plus what is written through it.
 
     A table has one writer at a time and any number of readers. ``history`` is existing Parquet data
-    that serves as the table's first rows and stays untouched.
+    that serves as a new table's first rows and stays untouched; the first write notes where it is.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, history: str | None = None):
@@ -59,8 +61,17 @@ class ParquetTable:
         self._own_snapshots: deque[str] = deque()
         self._next_number: int | None = None
         self.parts = sorted(filter(None, map(self._part, self._folder.folders_holding("_SUCCESS"))))
-        if history is not None and Folder(spark, history).exists():
-            self.parts.insert(0, Part(HISTORY_NUMBER, ALL, "history", history))
+        self._history = self._find_history(history)
+        if self._history:
+            self.parts.insert(0, Part(HISTORY_NUMBER, ALL, "history", self._history))
+
+    def _find_history(self, offered: str | None) -> str | None:
+        if self._folder.exists(_HISTORY):
+            return self._folder.read_text(_HISTORY)
+        if offered is None or self.parts:
+            return None
+        folder = Folder(self.spark, offered)
+        return folder.path if folder.exists() else None
 
     def _part(self, name: str) -> Part | None:
         if not (match := re.fullmatch(_FOLDER_NAME, name)):
@@ -159,21 +170,29 @@ class ParquetTable:
         name = f"{self._take_number():08d}-{kind}-{label}"
         if not re.fullmatch(_FOLDER_NAME, name, re.ASCII):
             raise ValueError(f"label {label!r} cannot be part of a folder name")
+        if self._history and not self._folder.exists(_HISTORY):
+            self._folder.write_text(_HISTORY, self._history)
         path = self._folder.claim(name)
         if kind in (FIX, TIDY):
             listed = " ".join(str(part.number) for part in replaces)
             self._folder.write_text(f"{name}/{_REPLACES}", listed)
+        writer = self._typed(rows).write.mode("append")
+        try:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        finally:
+            # Whatever Spark reports, readers go by the file, and so must this object.
+            if self._folder.exists(f"{name}/_SUCCESS"):
+                self.parts.append(self._part(name))
+        return name
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
         absent = self.spec.lineage.keys() - set(rows.columns)
-        typed = rows.selectExpr(
+        return rows.selectExpr(
             *(
-                f"CAST({'NULL' if column in absent else f'`{column}`'} AS {to}) AS `{column}`"
-                for column, to in self.spec.stored_columns.items()
+                f"CAST({'NULL' if name in absent else f'`{name}`'} AS {kind}) AS `{name}`"
+                for name, kind in self.spec.stored_columns.items()
             )
         )
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").parquet(path)
-        self.parts.append(self._part(name))
-        return name
 
     def _take_number(self) -> int:
         """A number above those of all earlier writes, unfinished ones included."""

@@ -22,6 +22,7 @@ Table = ParquetTable | DatabaseTable
 # The labels of all writes that streams make start like this.
 BATCH_LABEL_PREFIX = "batch-"
 
+# Enough batches to fill the dashboard's lists, and more than a restart delivers again.
 RECENT_BATCHES = 30
 
 
