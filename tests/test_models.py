@@ -124,34 +124,9 @@ def test_days_with_a_strange_shape_rank_above_days_that_are_merely_warm(spark):
     assert len(found) == 5 and found[1][4] > 3 * found[2][4]
 
 
-FORECAST_HOURS_SQL = """
-WITH hourly AS (
-    SELECT city, date_trunc('hour', event_time) AS hour_start, median(temperature::DOUBLE) AS value
-    FROM raw_weather GROUP BY ALL
-)
-SELECT city, a.hour_start, a.value AS actual, b.value AS last_known
-FROM hourly a JOIN hourly b USING (city)
-WHERE a.hour_start = b.hour_start + INTERVAL 3 HOUR AND a.hour_start >= TIMESTAMP '2024-03-08'
-"""
-
-FREEZE_DAYS_SQL = """
-WITH daily AS (
-    SELECT city, event_time::DATE AS event_date, min(temperature) < 0 AS froze
-    FROM raw_weather GROUP BY ALL
-)
-SELECT city, a.event_date, a.froze, b.froze AS froze_before FROM daily a JOIN daily b USING (city)
-WHERE a.event_date = b.event_date + 1 AND a.event_date >= DATE '2024-03-08'
-"""
-
-SCORED_READINGS_SQL = """
-SELECT id, faulty FROM raw_weather LEFT JOIN reading_reviews ON id = reading_id
-WHERE event_time >= TIMESTAMP '2024-03-08'
-"""
-
-
 def test_forecasts_beat_the_last_known_value(spark, data_dir, medium_dir):
     result = models.forecast_three_hours_ahead(spark, data_dir)
-    assert_matches_sql(result.drop("forecast"), FORECAST_HOURS_SQL, data_dir)
+    assert_matches_sql(result.drop("forecast"), models.FORECAST_HOURS_SQL, data_dir)
     found = in_pandas(result)
     assert np.isfinite(found.forecast).all()
     if data_dir == medium_dir:
@@ -161,7 +136,7 @@ def test_forecasts_beat_the_last_known_value(spark, data_dir, medium_dir):
 
 def test_freeze_risks_beat_a_constant_and_yesterday(spark, data_dir, medium_dir):
     result = models.freeze_risk_next_day(spark, data_dir)
-    assert_matches_sql(result.drop("risk"), FREEZE_DAYS_SQL, data_dir)
+    assert_matches_sql(result.drop("risk"), models.FREEZE_DAYS_SQL, data_dir)
     found = in_pandas(result)
     assert found.risk.between(0, 1).all()
     if data_dir == medium_dir:
@@ -172,7 +147,7 @@ def test_freeze_risks_beat_a_constant_and_yesterday(spark, data_dir, medium_dir)
 
 def test_faulty_readings_outscore_sound_ones(spark, data_dir, medium_dir):
     result = models.faulty_reading_scores(spark, data_dir)
-    assert_matches_sql(result.drop("fault_score"), SCORED_READINGS_SQL, data_dir)
+    assert_matches_sql(result.drop("fault_score"), models.SCORED_READINGS_SQL, data_dir)
     found = in_pandas(result)
     assert found.fault_score.between(0, 1).all()
     if data_dir == medium_dir:

@@ -115,7 +115,7 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a query over raw_weather, weather_alerts and weather_metrics."""
-    _put_out(_store(spark, args).snapshot().sql(args.query), args)
+    _put_out(_store(spark, args).snapshot().sql(args.query, args.time_column), args)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -221,7 +221,9 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--data", metavar="FOLDER", help="the catalog and the followed tables")
     command(_end_to_end, settings, output).add_argument("readings")
     command(_dashboard, store, output).add_argument("--every", type=float, metavar="SECONDS")
-    command(_sql, store, output).add_argument("query")
+    sql = command(_sql, store, output)
+    sql.add_argument("query")
+    sql.add_argument("--time-column", default="event_time", help="the query's name for event_time")
     command(_load, store).add_argument("exported", nargs="?")
     command(_refresh_metrics, store)
     command(_backfill, settings)

@@ -28,6 +28,29 @@ def daily_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_curve.daily_cycle_fit(input_table(spark, data_dir, READINGS))
 
 
+# Each term is the slope of what the other term leaves unexplained.
+DAILY_CYCLE_FIT_SQL = """
+WITH terms AS (
+    SELECT city, temperature::DOUBLE AS t, 2 * pi() * epoch_us(event_time::TIME) / 86400e6 AS x,
+           cos(x) AS c, sin(x) AS s
+    FROM raw_weather QUALIFY count(DISTINCT hour(event_time)) OVER (PARTITION BY city) >= 6
+),
+separated AS (
+    SELECT *, c - s * regr_slope(c, s) OVER (PARTITION BY city) AS c_alone,
+           s - c * regr_slope(s, c) OVER (PARTITION BY city) AS s_alone
+    FROM terms
+),
+fitted AS (
+    SELECT *, regr_slope(t, c_alone) OVER (PARTITION BY city) AS cos_term,
+           regr_slope(t, s_alone) OVER (PARTITION BY city) AS sin_term
+    FROM separated
+)
+SELECT city, count(*) AS readings, avg(t - cos_term * c - sin_term * s) AS base_level,
+       cos_term, sin_term, stddev_pop(t - cos_term * c - sin_term * s) AS rmse
+FROM fitted GROUP BY city, cos_term, sin_term
+"""
+
+
 def unusual_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred city days whose temperature curve is strangest."""
     return daily_curve.unusual_city_days(input_table(spark, data_dir, READINGS))
@@ -40,6 +63,18 @@ def forecast_three_hours_ahead(
     return forecast.forecast_hours(input_table(spark, data_dir, READINGS), train_before)
 
 
+# All columns but the prediction.
+FORECAST_HOURS_SQL = """
+WITH hourly AS (
+    SELECT city, date_trunc('hour', event_time) AS hour_start, median(temperature::DOUBLE) AS value
+    FROM raw_weather GROUP BY ALL
+)
+SELECT city, a.hour_start, a.value AS actual, b.value AS last_known
+FROM hourly a JOIN hourly b USING (city)
+WHERE a.hour_start = b.hour_start + INTERVAL 3 HOUR AND a.hour_start >= TIMESTAMP '2024-03-08'
+"""
+
+
 def freeze_risk_next_day(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAINING_END
 ) -> DataFrame:
@@ -47,9 +82,27 @@ def freeze_risk_next_day(
     return freeze.freeze_risk(input_table(spark, data_dir, READINGS), train_before.date())
 
 
+# All columns but the prediction.
+FREEZE_DAYS_SQL = """
+WITH daily AS (
+    SELECT city, event_time::DATE AS event_date, min(temperature) < 0 AS froze
+    FROM raw_weather GROUP BY ALL
+)
+SELECT city, a.event_date, a.froze, b.froze AS froze_before FROM daily a JOIN daily b USING (city)
+WHERE a.event_date = b.event_date + 1 AND a.event_date >= DATE '2024-03-08'
+"""
+
+
 def faulty_reading_scores(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAINING_END
 ) -> DataFrame:
     """How likely each newer reading is a sensor fault, learnt from verdicts on older ones."""
     readings, verdicts = (input_table(spark, data_dir, spec) for spec in (READINGS, REVIEWS))
     return faults.fault_scores(readings, verdicts, train_before)
+
+
+# All columns but the prediction.
+SCORED_READINGS_SQL = """
+SELECT id, faulty FROM raw_weather LEFT JOIN reading_reviews ON id = reading_id
+WHERE event_time >= TIMESTAMP '2024-03-08'
+"""

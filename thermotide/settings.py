@@ -51,13 +51,18 @@ class TopicSettings:
 
 @dataclass(frozen=True)
 class DatabaseSettings:
-    """A JDBC database. ``options`` go to Spark's JDBC source and to every connection."""
+    """A JDBC database. ``options`` go to Spark's JDBC source and to every connection.
+
+    ``time_column`` is what the log and the alert table call ``event_time`` there, for a database
+    whose tables already exist or have other readers.
+    """
 
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     require_tls: bool = False
     max_connections: int = 8
+    time_column: str = "event_time"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 

@@ -32,12 +32,15 @@ _LEDGER_COLUMNS = """
 
 
 def embedded_database(spark: SparkSession, folder: str) -> DatabaseSettings:
-    """A Derby database in a local ``folder``, for trials. Only one process can open it."""
-    location = urlparse(folder)
-    if location.scheme not in ("", "file") or not is_local_mode(spark):
+    """A Derby database for trials, in ``folder`` if that is on this machine and else in memory."""
+    if not is_local_mode(spark):
         raise ValueError("executors on a cluster cannot reach an embedded database; use a server")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{location.path}.log")
-    return DatabaseSettings(f"jdbc:derby:{location.path};create=true", max_connections=4)
+    location = urlparse(folder)
+    on_disk = location.scheme in ("", "file")
+    if on_disk:
+        spark._jvm.System.setProperty("derby.stream.error.file", f"{location.path}.log")
+    kind = "directory" if on_disk else "memory"
+    return DatabaseSettings(f"jdbc:derby:{kind}:{location.path};create=true", max_connections=4)
 
 
 class Transaction:
@@ -122,11 +125,17 @@ class Database:
         loaded = jvm.Thread.currentThread().getContextClassLoader().loadClass(class_name)
         return loaded.newInstance().connect(self.settings.url, properties)
 
+    def columns_of(self, spec: TableSpec) -> dict[str, str]:
+        """A table's Spark types under the names that its columns have here."""
+        renamed = {"event_time": self.settings.time_column}
+        return {renamed.get(name, name): kind for name, kind in spec.columns.items()}
+
     def column_definitions(self, spec: TableSpec, keyed: bool) -> str:
         # Derby measures text in UTF-16 units, of which one character may take two.
         text = f"VARCHAR({MAX_TEXT_LENGTH * (2 if self._is_derby else 1)})"
         types = {"string": text, TIME_TYPE: "TIMESTAMP"}
-        lines = [f"{name} {types.get(kind, kind)} NOT NULL" for name, kind in spec.columns.items()]
+        columns = self.columns_of(spec)
+        lines = [f"{name} {types.get(kind, kind)} NOT NULL" for name, kind in columns.items()]
         if keyed:
             key = list(spec.key)
             if self._is_derby and "city" in key:
@@ -144,6 +153,7 @@ class DatabaseTable:
         self.spark = database.spark
         self.spec = spec
         self._database = database
+        self._columns = ", ".join(database.columns_of(spec))
         self._staging = f"{spec.name}_staging"
 
     def exists(self) -> bool:
@@ -193,22 +203,19 @@ class DatabaseTable:
         name = self.spec.name
         if not self.exists():
             return empty_frame(self.spark, self.spec.columns)
-        options = self._database.spark_options(name)
+        query, ranges = f"SELECT {self._columns} FROM {name}", {}
         if "id" in self.spec.columns:
             with self._database.transaction() as sql:
                 low = sql.value(f"SELECT MIN(id) FROM {name}") if first_id is None else first_id
                 high = sql.value(f"SELECT MAX(id) FROM {name}") if last_id is None else last_id
-                options["partitionColumn"] = sql.stored_name("id")
+                id_column = sql.stored_name("id")
             if low is None or high is None or low > high:
                 return empty_frame(self.spark, self.spec.columns)
-            options |= {
-                "dbtable": f"(SELECT * FROM {name} WHERE id BETWEEN {low} AND {high}) chosen",
-                "lowerBound": str(low),
-                "upperBound": str(high),
-            }
-        rows = self.spark.read.format("jdbc").options(**options).load()
-        rows = rows.toDF(*map(str.lower, rows.columns))
-        return rows.select(*(F.col(c).cast(to).alias(c) for c, to in self.spec.columns.items()))
+            query += f" WHERE id BETWEEN {low} AND {high}"
+            ranges = {"partitionColumn": id_column, "lowerBound": low, "upperBound": high}
+        options = self._database.spark_options(f"({query}) chosen") | ranges
+        rows = self.spark.read.format("jdbc").options(**options).load().toDF(*self.spec.columns)
+        return rows.select(*(F.col(name).cast(kind) for name, kind in self.spec.columns.items()))
 
     def read_label(self, label: str) -> DataFrame:
         """The rows in the range of ids that was written under this label."""
@@ -237,7 +244,7 @@ class DatabaseTable:
     def _write(self, rows: DataFrame, label: str, replace: bool) -> None:
         self.create()
         attempt = self._stage(rows)
-        name, columns = self.spec.name, ", ".join(self.spec.columns)
+        name, columns = self.spec.name, self._columns
         staged = f"FROM {self._staging} WHERE attempt = {attempt}"
         entry = {"table_name": name, "write_number": self.version + 1, "label": label}
         with self._database.transaction() as sql:
@@ -261,10 +268,11 @@ class DatabaseTable:
         attempt = uuid.uuid4().int >> 65
         staged = rows.select(
             *(F.col(name).cast(kind) for name, kind in self.spec.columns.items()),
-            F.lit(attempt).cast("bigint").alias("attempt"),
+            F.lit(attempt).cast("bigint"),
         )
         with self._database.transaction() as sql:
-            staged = staged.toDF(*map(sql.stored_name, staged.columns))
+            names = (*self._database.columns_of(self.spec), "attempt")
+            staged = staged.toDF(*map(sql.stored_name, names))
         options = self._database.spark_options(self._staging)
         staged.write.format("jdbc").options(**options).mode("append").save()
         return attempt

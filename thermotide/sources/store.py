@@ -55,10 +55,15 @@ class Snapshot:
     recent_readings: DataFrame | None = None
     recent_alerts: DataFrame | None = None
 
-    def sql(self, query: str) -> DataFrame:
-        """Run a query that names the tables. It cannot write, and it leaves no views behind."""
-        names = (spec.name for spec in SERVED_TABLES)
-        frames = dict(zip(names, (self.readings, self.alerts, self.metrics), strict=True))
+    def sql(self, query: str, time_column: str = "event_time") -> DataFrame:
+        """Run a query that names the tables. It cannot write, and it leaves no views behind.
+
+        ``time_column`` is the name under which the query expects ``event_time``.
+        """
+        served = zip(SERVED_TABLES, (self.readings, self.alerts, self.metrics), strict=True)
+        frames = {
+            spec.name: frame.withColumnRenamed("event_time", time_column) for spec, frame in served
+        }
         tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
         body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
         return self.readings.sparkSession.sql(f"WITH {tables} (\n{body}\n)", **frames)
