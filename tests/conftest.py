@@ -23,7 +23,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # No result may depend on the zone. In this one, 2024-03-10 02:30 does not exist.
+            # A database store needs this; see the README.
+            "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
+            # No result may depend on the session's zone. In this one, 2024-03-10 02:30 does not
+            # exist.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

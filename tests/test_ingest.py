@@ -140,12 +140,11 @@ def test_a_batch_that_a_stop_interrupts_is_not_skipped(spark, tmp_path, drain):
 
     def wait_to_be_cancelled(batch, table):
         logged.set()
-        spark.range(10**15).where("xxhash64(id) = 0").count()
+        spark.range(1).selectExpr("java_method('java.lang.Thread', 'sleep', 60000L)").collect()
 
     query = start_ingest(spark, site.settings, wait_to_be_cancelled)
     assert logged.wait(timeout=60)
-    while not spark.sparkContext.statusTracker().getActiveJobsIds():
-        time.sleep(0.05)
+    time.sleep(1)
     query.stop()
     site.ingest()
     assert (site.store.read(FAILED_BATCHES).count(), site.store.read(ALERTS).count()) == (0, 1)
@@ -175,7 +174,7 @@ def test_history_stays_and_new_ids_lie_above_those_of_both_tables(spark, tmp_pat
 
 def test_a_batch_is_added_to_the_averages_without_reading_the_history(site, monkeypatch):
     site.ingest(FIRST)
-    monkeypatch.delattr("thermotide.maintenance.averages.Averages._all_time_totals")
+    monkeypatch.delattr("thermotide.streaming.averages.Averages._all_time_totals")
     site.ingest(SECOND)
     assert site.averages()["Nairobi"] == 30.033333
 

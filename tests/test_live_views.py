@@ -13,14 +13,9 @@ from tests import awkward_data
 from tests.building import add_file, at, epoch_of, failing_write, rows_of
 from tests.comparing import assert_matches_sql, duck, sql_of
 from thermotide.operators.codec import with_event_time
-from thermotide.plans.common import (
-    CHECKED_SENSORS_SQL,
-    exported_topic,
-    report,
-    sensor_replay,
-    unpaced,
-)
+from thermotide.plans.common import exported_topic, report, sensor_replay, unpaced
 from thermotide.plans.live import approx_busiest_cities
+from thermotide.plans.shared_sql import CHECKED_SENSORS_SQL
 from thermotide.schemas import (
     ALERTS,
     CITY_CATALOG,

@@ -9,7 +9,6 @@ import pytest
 
 from tests.building import at, failing_write, frame, log_of, message, payload, rows_of
 from thermotide.maintenance import derived, load, retention
-from thermotide.maintenance.averages import Averages
 from thermotide.maintenance.backfill import backfill
 from thermotide.maintenance.corrections import apply_corrections
 from thermotide.maintenance.reconcile import reconcile_alerts
@@ -28,6 +27,7 @@ from thermotide.schemas import (
 )
 from thermotide.sources.database import embedded_database
 from thermotide.sources.store import DatabaseStore, Store
+from thermotide.streaming.averages import Averages
 
 
 def averages(store):

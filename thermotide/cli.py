@@ -11,7 +11,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.maintenance import derived
-from thermotide.maintenance.averages import Averages
 from thermotide.maintenance.backfill import backfill
 from thermotide.maintenance.corrections import apply_corrections
 from thermotide.maintenance.load import create_and_load
@@ -26,9 +25,10 @@ from thermotide.settings import DEFAULT_LIMITS, AlertLimits, Settings
 from thermotide.sources.frames import FILE_RATE_LIMIT, stream_files
 from thermotide.sources.store import Store, open_store
 from thermotide.sources.topics import open_topic
+from thermotide.streaming.averages import Averages
 from thermotide.streaming.end_to_end import run_end_to_end
 from thermotide.streaming.feeds import publish_readings, start_monitor
-from thermotide.streaming.health import HealthRecorder
+from thermotide.streaming.health import STREAM_HEALTH, HealthRecorder
 from thermotide.streaming.ingest import start_ingest
 from thermotide.streaming.views import VIEWS, start_view
 
@@ -160,7 +160,7 @@ def _expire(spark: SparkSession, args: Arguments) -> None:
 
 def _merge_batches(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the ingest's many small batches as a few large files."""
-    for spec in (READINGS, ALERTS, REJECTS):
+    for spec in (READINGS, ALERTS, REJECTS, STREAM_HEALTH):
         merge_batches(_store(spark, args), spec)
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.maintenance.averages import Averages
 from thermotide.schemas import READINGS
 from thermotide.sources.files import materialize
 from thermotide.sources.store import Store
+from thermotide.streaming.averages import Averages
 
 
 def final_corrections(corrections: DataFrame) -> DataFrame:

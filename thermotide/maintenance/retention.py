@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from thermotide.functions.temperature import hundredths
 from thermotide.functions.time import time_literal, utc_date
-from thermotide.maintenance.averages import expired_days
 from thermotide.operators.metrics import average_of_totals
-from thermotide.schemas import (
-    CITY_TOTALS,
-    EXPIRED_DAYS,
-    READINGS,
-    REJECTS,
-    SERVED_TABLES,
-    TableSpec,
-)
+from thermotide.schemas import CITY_TOTALS, EXPIRED_DAYS, READINGS, TableSpec
+from thermotide.sources.files import Folder
 from thermotide.sources.parquet_table import ALL, HISTORY_NUMBER
-from thermotide.sources.store import RECENT_BATCHES, Store, covered_version, is_batch
+from thermotide.sources.store import (
+    BATCH_LABEL_PREFIX,
+    RECENT_BATCHES,
+    Store,
+    covered_version,
+    is_batch,
+)
+from thermotide.streaming.averages import expired_days
 
 # The log in one folder per event date; see ``Store.dated_table``.
 ARCHIVE = TableSpec("reading_archive", READINGS.columns, READINGS.key)
@@ -115,10 +115,12 @@ def obsolete_paths(store: Store) -> list[str]:
     """
     counted = covered_version(store.table(CITY_TOTALS))
     paths = []
-    for spec in (*SERVED_TABLES, REJECTS, CITY_TOTALS):
-        table = store.parquet_table(spec)
-        needed = {*table.live_parts(), *list(filter(is_batch, table.parts))[-RECENT_BATCHES:]}
-        if spec == READINGS and counted is not None:
+    # Which version of the summaries counts is up to the log, so all of them stay.
+    for name in sorted(set(Folder(store.spark, store.folder).names()) - {EXPIRED_DAYS.name}):
+        table = store.parquet_table(TableSpec(name, {}))
+        streamed = [part for part in table.parts if part.label.startswith(BATCH_LABEL_PREFIX)]
+        needed = {*table.live_parts(), *streamed[-RECENT_BATCHES:]}
+        if name == READINGS.name and counted is not None:
             needed.update(part for part in table.parts if part.number > counted)
         paths += [
             part.path if is_batch(part) or part.kind == ALL else f"{part.path}/*.parquet"

@@ -55,7 +55,7 @@ def _with_usual_values(rows: DataFrame, readings: DataFrame) -> DataFrame:
     slot = whole_div(F.hour("event_time"), 3).alias("slot")
     medians = readings.groupBy("city", slot).agg((median_hundredths() / 100).alias("usual"))
     usual = Lookup(materialize(medians, "usual-values"), ["city", "slot"])
-    return usual.attach_to(rows.select("*", slot))
+    return usual.attach_to(rows.select("*", slot), sample_from=readings.select("city", slot))
 
 
 def _features() -> dict[str, Column]:

@@ -21,14 +21,21 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Join with the rows of each crowded key dealt over as many lanes as they need.
 
     Only the crowded keys' rows of ``table`` are copied, once per lane. ``how`` is ``left``,
-    ``inner``, ``semi`` or ``anti``.
+    ``inner``, ``semi`` or ``anti``. ``sample_from`` is a cheaper DataFrame in which the same keys
+    are crowded, to sample in place of ``rows``.
     """
     keys = list(keys)
-    marks = slice_marks(rows, keys, ())
+    marks = slice_marks(rows if sample_from is None else sample_from, keys, ())
     if marks is None:
         return rows.join(table, keys, how)
     # At most one row per slice. It is fetched so that both sides agree on the lanes.
@@ -70,8 +77,10 @@ class Lookup:
         size = self._table.agg(F.sum(row_bytes)).first()[0] or 0
         return size <= _broadcast_limit(self._table.sparkSession)
 
-    def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
+    def attach_to(
+        self, rows: DataFrame, how: str = "left", sample_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``rows`` to the table. The arguments are those of ``salted_join``."""
         if self._fits_broadcast:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        return salted_join(rows, self._table, self._keys, how)
+        return salted_join(rows, self._table, self._keys, how, sample_from)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from thermotide.functions.temperature import celsius_text, exact_average, hundredths
 from thermotide.functions.time import time_or_now
 
+# The length of the dashboard's alert list, and so the highest number that its card shows.
 ACTIVE_ALERT_CAP = 20
 
 
@@ -70,9 +71,9 @@ def global_average(metrics: DataFrame) -> DataFrame:
 
 def active_alerts(alerts: DataFrame, cap: int | None = ACTIVE_ALERT_CAP) -> DataFrame:
     """One row: the length of the dashboard's alert list. Without a ``cap``, all alerts count."""
-    listed = alerts.select() if cap is None else alerts.select().limit(cap)
     count = F.count("*")
-    return listed.agg(count.alias("active_alerts"), (count > 0).alias("has_alerts"))
+    listed = count if cap is None else F.least(count, F.lit(cap))
+    return alerts.agg(listed.alias("active_alerts"), (count > 0).alias("has_alerts"))
 
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:

@@ -174,18 +174,20 @@ def running(
         for name, fold in (folds or {}).items()
     ]
 
-    def within(partition: Sequence[ColumnLike]) -> dict[str, Column]:
-        return {
+    def within(table: DataFrame, partition: Sequence[ColumnLike]) -> DataFrame:
+        results = {
             out.name: out.fold.aggregate(out.fold.value).over(
                 _window(partition, order, out.backwards, out.inclusive, ties)
             )
             for out in outputs
         }
+        # Left to itself, Spark would compute the aggregates' inputs first and shuffle them too.
+        return table.repartition(*partition).withColumns(results)
 
     sliced = _cut_groups(rows, keys, order, rows if sample_from is None else sample_from)
     if sliced is None:
         # Every group fits one slice. A constant partition spares Spark's warning about none.
-        return rows.withColumns(within(keys or [F.isnull(order[0])]))
+        return within(rows, keys or [F.isnull(order[0])])
 
     # Rows on a cut are all tied. They take their whole answer from the per-slice aggregates and
     # so need not meet in one task.
@@ -197,7 +199,7 @@ def running(
         partition.append("_lane")
 
     return (
-        sliced.withColumns(within(partition))
+        within(sliced, partition)
         .join(F.broadcast(_carried_over(sliced, keys, outputs)), [*keys, SLICE], "left")
         .select(
             *rows.columns,

@@ -5,6 +5,7 @@ All run in time linear in the rows, after one sort, and split a busy city over m
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from thermotide.functions.columns import clamp, floor_div
 from thermotide.functions.temperature import hundredths, is_freeze, is_heat
 from thermotide.functions.time import DAY, SECOND, from_micros, micros_in, to_micros
-from thermotide.operators.ordered import highest, lowest, running, total
+from thermotide.operators.ordered import Fold, highest, lowest, running, total
 from thermotide.settings import DEFAULT_LIMITS, AlertLimits
 
 # Within this many half-lives weights fit a double; beyond them they vanish far below its precision.
@@ -46,7 +47,7 @@ def trailing_figures(rows: DataFrame, span: timedelta, include_own_time: bool) -
         .drop("micros")
     )
 
-    def folds(part: str, of: Column) -> dict:
+    def folds(part: str, of: Column) -> dict[str, Fold]:
         return {
             f"{part}_count": total(of.isNotNull().cast("int")),
             f"{part}_sum": total(of),
@@ -98,26 +99,32 @@ def smoothed_temperature(
     """
     half = micros_in(half_life)
     width = half * _HALF_LIVES_PER_BLOCK
-    value = F.col("temperature").cast("double")
-    phase = F.pmod("micros", F.lit(width))
-    rows = timed(readings, "temperature").select(
-        "city",
-        floor_div("micros", width).alias("block"),
-        phase.alias("phase"),
-        "id",
-        value.alias("value"),
-        F.pow(F.lit(2.0), phase / half).alias("weight"),
-    )
-    weighted = F.col("weight") * F.col("value")
-    openers = rows.groupBy("city", (F.col("block") + 1).alias("block")).agg(
+
+    def in_blocks(log: DataFrame) -> DataFrame:
+        return timed(log, "temperature").select(
+            "city",
+            floor_div("micros", width).alias("block"),
+            F.pmod("micros", F.lit(width)).alias("phase"),
+            "id",
+            F.col("temperature").cast("double").alias("value"),
+            F.lit(None).cast("double").alias("opening_weight"),
+        )
+
+    weight = F.coalesce("opening_weight", F.exp(F.col("phase") * (math.log(2) / half)))
+    weighted = weight * F.col("value")
+    # The log's last block opens no other, so it need not be summed up.
+    last_block = readings.agg(floor_div(to_micros(F.max("event_time")), width)).first()[0] or 0
+    earlier = readings.where(F.col("event_time") < from_micros(F.lit(last_block * width)))
+    rows, summed = in_blocks(readings), in_blocks(earlier)
+    openers = summed.groupBy("city", (F.col("block") + 1).alias("block")).agg(
         F.lit(-1).alias("phase"),
         F.lit(None).alias("id"),
-        clamp(F.sum(weighted) / F.sum("weight"), F.min("value"), F.max("value")).alias("value"),
-        (F.sum("weight") * 0.5**_HALF_LIVES_PER_BLOCK).alias("weight"),
+        clamp(F.sum(weighted) / F.sum(weight), F.min("value"), F.max("value")).alias("value"),
+        (F.sum(weight) * 0.5**_HALF_LIVES_PER_BLOCK).alias("opening_weight"),
     )
     so_far = {
         "weighted_sum": total(weighted),
-        "weight_sum": total("weight"),
+        "weight_sum": total(weight),
         "low": lowest("value"),
         "high": highest("value"),
         "last": highest(F.struct("phase", "id")),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.maintenance.derived import rebuild_territory_alerts
 from thermotide.operators import alert_history, alert_rules, cooldown, spatial
-from thermotide.plans.common import NEIGHBOURS_SQL, input_table, new_store, report
+from thermotide.plans.common import input_table, new_store, report
+from thermotide.plans.shared_sql import NEIGHBOURS_SQL
 from thermotide.schemas import ALERTS, CITY_CATALOG, READINGS
 
 

@@ -57,86 +57,3 @@ def report(rows: DataFrame) -> DataFrame:
     """``rows`` with their decimals as doubles, which charting and notebook tools expect."""
     decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
     return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
-
-
-def _epoch_time_sql(micros: str) -> str:
-    return f"""CASE WHEN {micros} >= -62135596800e6 AND {micros} < 253402300800e6
-        THEN make_timestamp(trunc({micros})::BIGINT) END"""
-
-
-EPOCH_TIME_SQL = _epoch_time_sql("epoch_seconds * 1e6")
-
-MILLISECOND_TIME_SQL = _epoch_time_sql("epoch_seconds * 1e3")
-
-STORED_SQL = "TRY_CAST(temperature::VARCHAR AS DECIMAL(5, 2))"
-
-ALERT_TYPE_SQL = """CASE WHEN temperature > 35 THEN 'Extreme Heat Alert'
-    WHEN temperature < 0 THEN 'Freeze Alert' END"""
-
-REJECT_REASON_SQL = f"""CASE
-    WHEN city IS NULL THEN 'missing_city'
-    WHEN length(city) > 50 THEN 'city_too_long'
-    WHEN temperature IS NULL THEN 'missing_temperature'
-    WHEN {STORED_SQL} IS NULL THEN 'temperature_out_of_range'
-    WHEN event_time IS NULL THEN 'missing_timestamp' END"""
-
-_CHECKED_SQL = f"""
-timed AS (SELECT *, {EPOCH_TIME_SQL} AS event_time FROM decoded),
-checked AS MATERIALIZED (
-    SELECT *, {STORED_SQL} AS stored, {ALERT_TYPE_SQL} AS alert_type,
-           {REJECT_REASON_SQL} AS reject_reason
-    FROM timed
-),
-valid AS (SELECT * FROM checked WHERE reject_reason IS NULL)"""
-
-
-def json_number_sql(value: str) -> str:
-    return f"""CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-        THEN ({value})::VARCHAR::DOUBLE END"""
-
-
-# Both define the tables `checked`, with every row and its reject_reason, and `valid`.
-CHECKED_SENSORS_SQL = f"decoded AS (FROM sensor_readings), {_CHECKED_SQL}"
-
-CHECKED_MESSAGES_SQL = f"""
-payloads AS MATERIALIZED (
-    SELECT *, TRY_CAST(TRY(decode(msg_value)) AS JSON) AS doc FROM weather_messages
-),
-decoded AS MATERIALIZED (
-    SELECT *, doc ->> '$.city' AS city,
-           {json_number_sql("json_extract(doc, '$.temperature')")} AS temperature,
-           {json_number_sql("json_extract(doc, '$.timestamp')")} AS epoch_seconds
-    FROM payloads
-), {_CHECKED_SQL}"""
-
-
-def six_decimal_mean_sql(value: str) -> str:
-    """The exact mean of a decimal column, halves away from zero."""
-    total, count = f"(sum({value}) * 1000000)::HUGEINT", f"nullif(count({value}), 0)"
-    return f"(sign({total}) * ((2 * abs({total}) + {count}) // (2 * {count})))::BIGINT * 0.000001"
-
-
-def one_decimal_mean_sql(value: str) -> str:
-    """The mean of a six-decimal column, halves to even; 0 over no rows."""
-    tenths = f"(sum({value}) * 1000000)::HUGEINT / (count({value}) * 100000)"
-    return f"coalesce(round_even({tenths}, 0) / 10, 0)"
-
-
-DAILY_MEDIANS_SQL = """
-medians AS (
-    SELECT city, event_time::DATE AS event_date, count(*) AS readings,
-           median((temperature * 100)::INT) / 100 AS median
-    FROM raw_weather GROUP BY ALL
-)"""
-
-# Defines `sites`, the cities with a position, and `near`, their pairs within 50 km.
-NEIGHBOURS_SQL = """
-sites AS (
-    SELECT city, radians(latitude) AS north, radians(longitude) AS east FROM city_catalog
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
-),
-near AS MATERIALIZED (
-    SELECT a.city, b.city AS neighbour FROM sites a JOIN sites b ON a.city != b.city
-    WHERE 2 * 6371 * asin(sqrt(least(1, sin((a.north - b.north) / 2) ^ 2
-          + cos(a.north) * cos(b.north) * sin((a.east - b.east) / 2) ^ 2))) <= 50
-)"""

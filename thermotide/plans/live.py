@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.operators.codec import decode_readings, with_event_time
 from thermotide.plans.common import (
-    CHECKED_MESSAGES_SQL,
-    CHECKED_SENSORS_SQL,
     draining,
     new_store,
-    one_decimal_mean_sql,
     report,
     sensor_replay,
     sensor_stream,
-    six_decimal_mean_sql,
     unpaced,
 )
+from thermotide.plans.shared_sql import (
+    CHECKED_MESSAGES_SQL,
+    CHECKED_SENSORS_SQL,
+    one_decimal_mean_sql,
+    six_decimal_mean_sql,
+)
 from thermotide.schemas import ALERTS, CITY_CATALOG, MESSAGES, READINGS
 from thermotide.settings import Settings, StoreSettings, TopicSettings
 from thermotide.sources.frames import read_table, stream_table

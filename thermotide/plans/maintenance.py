@@ -10,16 +10,10 @@ from pyspark.sql import functions as F
 
 from thermotide.functions.temperature import hundredths
 from thermotide.maintenance import backfill, corrections, derived, load, reconcile, retention
-from thermotide.maintenance.averages import Averages
 from thermotide.operators.audits import metrics_drift
 from thermotide.operators.metrics import average_of_totals
-from thermotide.plans.common import (
-    ALERT_TYPE_SQL,
-    CHECKED_MESSAGES_SQL,
-    new_store,
-    report,
-    six_decimal_mean_sql,
-)
+from thermotide.plans.common import new_store, report
+from thermotide.plans.shared_sql import ALERT_TYPE_SQL, CHECKED_MESSAGES_SQL, six_decimal_mean_sql
 from thermotide.schemas import (
     ALERTS,
     CITY_TOTALS,
@@ -32,6 +26,7 @@ from thermotide.schemas import (
 )
 from thermotide.sources.frames import read_table
 from thermotide.sources.store import Store
+from thermotide.streaming.averages import Averages
 
 
 def _inventory(store: Store, spec: TableSpec, value: str, time: str) -> DataFrame:

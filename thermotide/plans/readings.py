@@ -9,15 +9,14 @@ from thermotide.functions.temperature import hundredths
 from thermotide.functions.time import utc_date
 from thermotide.operators import alerts, codec, validation
 from thermotide.plans.common import (
-    CHECKED_SENSORS_SQL,
     draining,
     new_store,
     report,
     sensor_replay,
     sensor_stream,
-    six_decimal_mean_sql,
     unpaced,
 )
+from thermotide.plans.shared_sql import CHECKED_SENSORS_SQL, six_decimal_mean_sql
 from thermotide.schemas import ALERTS, READINGS, SENSOR_READINGS
 from thermotide.sources.frames import read_table, stream_table
 from thermotide.streaming import totals

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.operators import names, sensor_health, spatial
-from thermotide.plans.common import DAILY_MEDIANS_SQL, NEIGHBOURS_SQL, input_table, report
+from thermotide.plans.common import input_table, report
+from thermotide.plans.shared_sql import DAILY_MEDIANS_SQL, NEIGHBOURS_SQL
 from thermotide.schemas import CITY_CATALOG, READINGS
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.maintenance import derived
 from thermotide.operators import quantiles, sensor_health, series, sketches, summaries
-from thermotide.plans.common import DAILY_MEDIANS_SQL, input_table, new_store, report
+from thermotide.plans.common import input_table, new_store, report
+from thermotide.plans.shared_sql import DAILY_MEDIANS_SQL
 from thermotide.schemas import CITY_CATALOG, READINGS
 
 

@@ -9,6 +9,7 @@ so they keep their keys and column types.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -22,6 +23,8 @@ from thermotide.settings import DatabaseSettings
 from thermotide.sources.files import is_local_mode
 from thermotide.sources.frames import empty_frame
 
+logger = logging.getLogger(__name__)
+
 LEDGER = "write_ledger"
 
 _LEDGER_COLUMNS = """
@@ -85,6 +88,12 @@ class Database:
         self.spark = spark
         self.settings = settings
         self._is_derby = settings.url.startswith("jdbc:derby:")
+        zone = spark._jvm.java.util.TimeZone.getDefault()
+        if zone.getRawOffset() or zone.useDaylightTime():
+            logger.warning(
+                "JDBC may shift times by the JVM's zone, %s; run Spark with -Duser.timezone=UTC",
+                zone.getID(),
+            )
 
     @property
     def properties(self) -> dict[str, str]:
@@ -94,13 +103,12 @@ class Database:
             given |= {"ssl": "true", "sslmode": "require"}
         return {k: v for k, v in given.items() if v is not None} | dict(settings.options)
 
-    def spark_options(self, table: str) -> dict[str, str]:
+    def spark_options(self) -> dict[str, str]:
         defaults = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
         if self._is_derby:
             # Derby ignores trailing spaces when it compares text, so Spark does the filtering.
             defaults["pushDownPredicate"] = "false"
-        limit = {"numPartitions": str(self.settings.max_connections)}
-        return defaults | limit | self.properties | {"url": self.settings.url, "dbtable": table}
+        return defaults | {"numPartitions": str(self.settings.max_connections)} | self.properties
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -146,6 +154,13 @@ class Database:
         return ", ".join(lines)
 
 
+def _id_ranges(low: int, high: int, count: int) -> list[str]:
+    """Conditions for near-equal ranges. Unlike Spark's own, each is one closed scan of the key."""
+    step = (high - low) // count + 1
+    starts = range(low, high + 1, step)
+    return [f"id BETWEEN {start} AND {min(start + step - 1, high)}" for start in starts]
+
+
 class DatabaseTable:
     """One served table, with the same reads and writes as a ``ParquetTable``."""
 
@@ -203,18 +218,20 @@ class DatabaseTable:
         name = self.spec.name
         if not self.exists():
             return empty_frame(self.spark, self.spec.columns)
-        query, ranges = f"SELECT {self._columns} FROM {name}", {}
+        ranges = ["1 = 1"]
         if "id" in self.spec.columns:
             with self._database.transaction() as sql:
                 low = sql.value(f"SELECT MIN(id) FROM {name}") if first_id is None else first_id
                 high = sql.value(f"SELECT MAX(id) FROM {name}") if last_id is None else last_id
-                id_column = sql.stored_name("id")
             if low is None or high is None or low > high:
                 return empty_frame(self.spark, self.spec.columns)
-            query += f" WHERE id BETWEEN {low} AND {high}"
-            ranges = {"partitionColumn": id_column, "lowerBound": low, "upperBound": high}
-        options = self._database.spark_options(f"({query}) chosen") | ranges
-        rows = self.spark.read.format("jdbc").options(**options).load().toDF(*self.spec.columns)
+            ranges = _id_ranges(low, high, self._database.settings.max_connections)
+        rows = self.spark.read.jdbc(
+            self._database.settings.url,
+            f"(SELECT {self._columns} FROM {name}) chosen",
+            predicates=ranges,
+            properties=self._database.spark_options(),
+        ).toDF(*self.spec.columns)
         return rows.select(*(F.col(name).cast(kind) for name, kind in self.spec.columns.items()))
 
     def read_label(self, label: str) -> DataFrame:
@@ -273,6 +290,6 @@ class DatabaseTable:
         with self._database.transaction() as sql:
             names = (*self._database.columns_of(self.spec), "attempt")
             staged = staged.toDF(*map(sql.stored_name, names))
-        options = self._database.spark_options(self._staging)
-        staged.write.format("jdbc").options(**options).mode("append").save()
+        url, options = self._database.settings.url, self._database.spark_options()
+        staged.write.jdbc(url, self._staging, "append", options)
         return attempt

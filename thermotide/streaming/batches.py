@@ -35,6 +35,10 @@ class Batch:
 Handler = Callable[[Batch], None]
 
 
+def batch_label(query_id: str, batch_id: int) -> str:
+    return f"{BATCH_LABEL_PREFIX}{query_id}-{batch_id}"
+
+
 def start_query(writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
     if settings.drain:
         writer = writer.trigger(availableNow=True)
@@ -56,7 +60,7 @@ def for_each_batch(
             query = stream.sparkSession.streams.get(query_id)
             return query is None or not query.isActive
 
-        handler(Batch(rows, batch_id, f"{BATCH_LABEL_PREFIX}{query_id}-{batch_id}", is_stopping))
+        handler(Batch(rows, batch_id, batch_label(query_id, batch_id), is_stopping))
 
     return start_query(stream.writeStream.outputMode(output_mode).foreachBatch(handle), settings)
 

@@ -13,6 +13,7 @@ from thermotide.schemas import TIME_TYPE, TableSpec
 from thermotide.settings import DEFAULT_TRIGGER_SECONDS
 from thermotide.sources.frames import local_frame
 from thermotide.sources.store import Store
+from thermotide.streaming.batches import batch_label
 
 STREAM_HEALTH = TableSpec(
     "stream_health",
@@ -79,7 +80,8 @@ class HealthRecorder:
         ]
         if rows:
             frame = local_frame(self._table.spark, rows, STREAM_HEALTH.columns)
-            self._table.append(frame.coalesce(1), f"{self._query.id}-{self._last_batch}")
+            label = batch_label(self._query.id, self._last_batch)
+            self._table.append(frame.coalesce(1), label)
 
     def _take(self, report: dict[str, Any]) -> tuple:
         self._last_batch = report["batchId"]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermotide.functions.time import utc_now
-from thermotide.maintenance.averages import Averages
 from thermotide.operators.alerts import COUNT_NAMES, count_columns, label_alerts
 from thermotide.operators.codec import decode_readings, wire_format, with_event_time
 from thermotide.operators.ids import OffsetSpan, highest_id, ids_from_offsets
@@ -24,6 +23,7 @@ from thermotide.settings import DEFAULT_LIMITS, AlertLimits, Settings
 from thermotide.sources.frames import local_frame
 from thermotide.sources.store import BATCH_LABEL_PREFIX, Store, Table, open_store
 from thermotide.sources.topics import open_topic
+from thermotide.streaming.averages import Averages
 from thermotide.streaming.batches import Batch, Handler, cached, for_each_batch, isolate_failures
 
 logger = logging.getLogger(__name__)
