@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceReader,
     DataSourceWriter,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
@@ -45,6 +46,13 @@ def kafka_stand_in() -> type[DataSource]:
             offsets = range(start["offset"], end["offset"])
             return iter([(None, values[n], self.file.name, 0, n, now, 0) for n in offsets])
 
+    class WholeTopic(DataSourceReader):
+        def __init__(self, file):
+            self.stream = Reader(file)
+
+        def read(self, partition):
+            return self.stream.read(self.stream.initialOffset())[0]
+
     class Kafka(DataSource):
         @classmethod
         def name(cls):
@@ -59,6 +67,9 @@ def kafka_stand_in() -> type[DataSource]:
         def writer(self, schema, overwrite):
             return Writer(file_of(self.options, "topic"))
 
+        def reader(self, schema):
+            return WholeTopic(file_of(self.options, "subscribe"))
+
         def simpleStreamReader(self, schema):
             return Reader(file_of(self.options, "subscribe"))
 

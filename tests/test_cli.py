@@ -63,6 +63,7 @@ def test_publish_ingest_monitor_and_look(spark, run, store, small_dir, capsys):
     run("publish", f"{small_dir}/raw_weather.parquet", "--follow")
     run("ingest")
     run("monitor")
+    run("monitor", "--console")
     run("follow", "hourly")
     sent = spark.read.parquet(f"{small_dir}/raw_weather.parquet").count()
     assert rows_of(store.read(STREAM_HEALTH), "input_rows") == [(sent,)]

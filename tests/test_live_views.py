@@ -6,6 +6,7 @@ writing the view's table, so Spark delivers that batch again.
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -166,6 +167,14 @@ def test_a_closed_hour_is_final_and_leaves_the_state(spark, store, tmp_path):
     assert states[-1].numRowsTotal == 2
 
 
+def test_a_stream_may_have_its_own_number_of_partitions(spark, store, drain, awkward_dir):
+    readings = with_event_time(stream_table(spark, awkward_dir, SENSOR_READINGS))
+    query = freshness.start_current_conditions(readings, store, replace(drain, partitions=3))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_few_counters_find_the_busy_cities_among_many(spark, store, drain, tmp_path):
     rng, counters, sent = random.Random(0), 20, Counter()
     for burst in ("early", "middle", None):

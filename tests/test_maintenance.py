@@ -9,7 +9,7 @@ import pytest
 
 from tests.building import at, failing_write, frame, log_of, message, payload, rows_of
 from thermotide.maintenance import derived, load, retention
-from thermotide.maintenance.backfill import backfill
+from thermotide.maintenance.backfill import backfill, missing_readings
 from thermotide.maintenance.corrections import apply_corrections
 from thermotide.maintenance.reconcile import reconcile_alerts
 from thermotide.maintenance.repair import RECOVERED_READINGS, recover_rejects
@@ -70,6 +70,15 @@ def test_a_backfill_that_stopped_after_its_log_write_still_adds_the_alerts(spark
     assert versions(store) == before
 
 
+@pytest.mark.parametrize("days", [3, 40])
+def test_a_backfill_finds_logged_readings_at_the_edges_of_scattered_days(spark, days):
+    times = [at(48 * day) for day in range(days)]
+    times += [at(48 * day + 24, microseconds=-1) for day in range(days)]
+    topic = frame(spark, MESSAGES, [message(n, payload("A", 1, t)) for n, t in enumerate(times)])
+    log = log_of(spark, [("A", 1, time) for time in times if time != times[2]])
+    assert rows_of(missing_readings(topic, log), "event_time") == [(times[2],)]
+
+
 def test_rejects_are_recovered_once_and_the_rest_stay(spark, store):
     def reject(offset, value):
         rows = frame(spark, REJECTS, [(0, offset, value, "missing_temperature")])

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thermotide.functions.columns import ColumnLike, as_column
+from thermotide.session import SHUFFLE_PARTITIONS
 
 # Session setting that fixes the rows per slice, in place of the size derived from the input.
 SLICE_ROWS = "spark.thermotide.sliceRows"
@@ -68,7 +69,7 @@ def slice_marks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """About one sampled row for each full slice of a group; None if all rows fit one slice."""
     conf = rows.sparkSession.conf
     count = rows.count()
-    slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * int(conf.get(SHUFFLE_PARTITIONS))
     slice_rows = int(conf.get(SLICE_ROWS, None) or max(_MIN_SLICE_ROWS, count // slices))
     if count <= slice_rows:
         return None

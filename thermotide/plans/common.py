@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from thermotide.operators.codec import with_event_time
 from thermotide.schemas import MESSAGES, SENSOR_READINGS
 from thermotide.settings import StreamSettings, TopicSettings
-from thermotide.sources.files import scratch_folder
+from thermotide.sources.files import is_local_mode, scratch_folder
 from thermotide.sources.frames import read_table, stream_table, table_path
 from thermotide.sources.replay import Replay
 from thermotide.sources.store import Store
@@ -39,6 +40,13 @@ def unpaced(store: Store) -> StreamSettings:
     return StreamSettings(f"{store.folder}/checkpoints", trigger_seconds=0)
 
 
+def stateful(spark: SparkSession, settings: StreamSettings) -> StreamSettings:
+    """On a single machine, state partitions beyond one per core only add work to every trigger."""
+    if not is_local_mode(spark):
+        return settings
+    return replace(settings, partitions=spark.sparkContext.defaultParallelism)
+
+
 def exported_topic(data_dir: str) -> TopicSettings:
     return TopicSettings(folder=table_path(data_dir, MESSAGES), start="earliest")
 

@@ -11,6 +11,7 @@ from thermotide.plans.common import (
     report,
     sensor_replay,
     sensor_stream,
+    stateful,
     unpaced,
 )
 from thermotide.plans.shared_sql import (
@@ -54,7 +55,7 @@ def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly table per city, straight from the topic; late readings update their hour."""
     store = new_store(spark)
     readings = decode_readings(stream_table(spark, data_dir, MESSAGES))
-    windows.start_hourly_table(readings, store, draining(store)).awaitTermination()
+    windows.start_hourly_table(readings, store, stateful(spark, draining(store))).awaitTermination()
     return store.keyed_table(windows.HOURLY_READINGS).read()
 
 
@@ -81,7 +82,8 @@ def stream_final_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's hours, put out once when they close, in bounded memory."""
     store = new_store(spark)
     replay = sensor_replay(store, data_dir)
-    replay.feed(windows.start_final_hours(with_event_time(replay.stream()), store, unpaced(store)))
+    settings = stateful(spark, unpaced(store))
+    replay.feed(windows.start_final_hours(with_event_time(replay.stream()), store, settings))
     return store.read(windows.FINAL_HOURS)
 
 
@@ -143,8 +145,8 @@ FROM numbered GROUP BY city, alert_type, incident
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's newest reading and alert state."""
     store = new_store(spark)
-    readings = sensor_stream(spark, data_dir)
-    freshness.start_current_conditions(readings, store, draining(store)).awaitTermination()
+    readings, settings = sensor_stream(spark, data_dir), stateful(spark, draining(store))
+    freshness.start_current_conditions(readings, store, settings).awaitTermination()
     return store.keyed_table(freshness.CURRENT_CONDITIONS).read()
 
 

@@ -87,12 +87,16 @@ class StreamSettings:
     With ``drain`` it works off what is waiting and ends; otherwise it triggers every
     ``trigger_seconds``. ``on_error`` tells the ingest to ``"stop"`` at a failed write, so that a
     restart retries the batch, or to record it and ``"skip"`` the rest of the batch.
+
+    Every partition of a stateful stream saves its state at every trigger, however little it holds.
+    ``partitions`` gives the stream a number of its own, which is fixed at its first start.
     """
 
     checkpoint: str
     trigger_seconds: float = DEFAULT_TRIGGER_SECONDS
     drain: bool = False
     on_error: str = "stop"
+    partitions: int | None = None
 
     def __post_init__(self) -> None:
         if self.on_error not in ERROR_POLICIES:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from thermotide.session import SHUFFLE_PARTITIONS
 from thermotide.settings import StreamSettings
 from thermotide.sources.keyed_table import KeyedTable
 from thermotide.sources.store import BATCH_LABEL_PREFIX, Table
@@ -39,12 +40,23 @@ def batch_label(query_id: str, batch_id: int) -> str:
     return f"{BATCH_LABEL_PREFIX}{query_id}-{batch_id}"
 
 
-def start_query(writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
+) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", settings.checkpoint)
     if settings.drain:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.trigger_seconds:.3f} seconds")
-    return writer.option("checkpointLocation", settings.checkpoint).start()
+    if settings.partitions is None:
+        return writer.start()
+    # A query copies the session's settings when it starts.
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, settings.partitions)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def for_each_batch(
@@ -62,7 +74,8 @@ def for_each_batch(
 
         handler(Batch(rows, batch_id, batch_label(query_id, batch_id), is_stopping))
 
-    return start_query(stream.writeStream.outputMode(output_mode).foreachBatch(handle), settings)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return start_query(stream.sparkSession, writer, settings)
 
 
 def cached(handler: Handler) -> Handler:
