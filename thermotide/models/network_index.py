@@ -114,6 +114,7 @@ def network_temperature_index(readings: DataFrame) -> DataFrame:
         .withColumn("mean", F.expr("hundredths / (readings * 100)"))
         .groupBy("city")
         .agg(
+            # One entry per calendar day.
             F.sort_array(F.collect_list(F.struct("day", "mean"))).alias("days"),
             F.avg("mean").alias("level"),
         ),

@@ -42,6 +42,7 @@ def threshold_sweep(
         )
         .count()
     )
+    # A city has at most one class for each candidate limit.
     per_city = classes.groupBy("city").agg(
         F.expr("collect_list(struct(floor, ceiling, count AS readings, 0L AS cities)) AS rows"),
         F.expr(

@@ -28,6 +28,8 @@ def alert_cooldown(
     alerts: DataFrame, wait: timedelta = timedelta(hours=6), max_walked: int = MAX_WALKED_ALERTS
 ) -> DataFrame:
     """The alerts that are sent, each with the number ``suppressed`` before the next sent one."""
+    if wait <= timedelta(0):
+        raise ValueError("the wait must be longer than zero")
     rows, gap = timed(alerts, "alert_type"), micros_in(wait)
     large = materialize(
         rows.groupBy(*_KEYS).count().where(F.col("count") > max_walked), "large-alert-groups"
@@ -50,7 +52,10 @@ def alert_cooldown(
 
 
 def _walk(rows: DataFrame, gap: int) -> DataFrame:
-    """The sent alerts, with the number of ``earlier`` alerts and the group's ``count``."""
+    """The sent alerts, with the number of ``earlier`` alerts and the group's ``count``.
+
+    Only groups that were counted and found small enough may come here.
+    """
 
     def step(sent: Column, alert: Column) -> Column:
         too_soon = alert["micros"] < F.try_element_at(sent, F.lit(-1))["micros"] + gap

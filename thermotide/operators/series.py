@@ -1,6 +1,6 @@
 """Each city's readings as a time series: rolling, smoothed, resampled and weighted by time.
 
-All run in time linear in the rows, after one sort, and split a busy city over many tasks.
+Apart from sorting, all take time linear in the rows, and they split a busy city over many tasks.
 """
 
 from __future__ import annotations
@@ -58,6 +58,7 @@ def trailing_figures(rows: DataFrame, span: timedelta, include_own_time: bool) -
     own_block = {"through" if include_own_time else "before": folds("new", F.when(lag == 0, value))}
     block_before = folds("old", F.when(lag == 1, value))
     count = F.expr("coalesce(new_count, 0) + old_count")
+    value_sum = F.expr("coalesce(new_sum, 0) + coalesce(old_sum, 0)")
     return (
         running(copies, ["city", "block"], ["phase"], ties=True, onward=block_before, **own_block)
         .where(lag == 0)
@@ -65,9 +66,7 @@ def trailing_figures(rows: DataFrame, span: timedelta, include_own_time: bool) -
         .select(
             *rows.columns,
             count.alias("readings"),
-            F.try_divide(F.expr("coalesce(new_sum, 0) + coalesce(old_sum, 0)"), count * 100).alias(
-                "mean"
-            ),
+            F.try_divide(value_sum, count * 100).alias("mean"),
             (F.least("new_low", "old_low") / 100).alias("low"),
             (F.greatest("new_high", "old_high") / 100).alias("high"),
         )

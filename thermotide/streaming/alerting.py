@@ -150,6 +150,7 @@ def start_incidents(
             ),
             quiet,
             F.bool_or(~is_stored).alias("changed"),
+            # Stored incidents lie more than a quiet time apart, so there are few to absorb.
             F.collect_list(F.when(is_stored, F.col("started_at"))).alias("old_starts"),
         )
         changes = (
