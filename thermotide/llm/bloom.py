@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.columns import ColumnLike
-from thermotide.llm.tasks import Columns, per_batch
+from thermotide.llm.tasks import per_batch
+from thermotide.operators.tiles import Columns
 
 # A block is one cache line: eight 64-bit words, in each of which a key sets one bit.
 _WORDS = 8

@@ -1,28 +1,33 @@
 """Find and cut the passages that training texts share with the items of a benchmark.
 
 The items' words go into a generalised suffix automaton, which is broadcast. Each text is streamed
-through it while the length of the longest match is tracked; the corpus is never shuffled. A match
-counts once it reaches the *length limit* in words, or the *coverage limit* as a share of an item.
+through it while the length of the longest match is tracked; clean texts are never shuffled. A
+match counts once it reaches the *length limit* in words, or the *coverage limit* as a share of an item.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.functions.columns import evaluate_once
 from thermotide.llm.arrays import Lists
+from thermotide.llm.bloom import sparse_join
 from thermotide.llm.rows import unwrap, wrap
 from thermotide.llm.segments import merge_spans, replace_spans
 from thermotide.llm.suffix_automaton import NO_STATE, SuffixAutomaton
-from thermotide.llm.tasks import Columns, per_batch, pieces, text_or_empty, with_fields
+from thermotide.llm.tasks import per_batch, pieces, text_or_empty, with_fields
 from thermotide.llm.words import ALPHANUMERIC, run_hashes, split_words
+from thermotide.operators.tiles import Columns
 from thermotide.sources.files import materialize
 
 _SPANS = "array<struct<start: long, end: long>>"
@@ -127,9 +132,11 @@ def _scan(index: BenchmarkIndex, texts: pa.Array, spans: pa.Array, items: pa.Arr
         for column in (spans, items)
     )
     for text, new_spans, new_items in index.search(words.hashes):
-        spans[text] = merge_spans(spans[text] + new_spans)
-        # Of items that share an id, the best covered comes last and stays.
-        items[text] = list(dict(sorted(items[text] + new_items)).items())
+        spans[text] += new_spans
+        items[text] += new_items
+    spans = list(map(merge_spans, spans))
+    # Of items that share an id, the best covered comes last and stays.
+    items = [list(dict(sorted(row)).items()) for row in items]
     places = [words.character_spans(text, row) for text, row in enumerate(spans)]
     return {
         "n_words": words.hashes.sizes,
@@ -152,7 +159,8 @@ def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(block == number) for number in range(count)]
 
 
-def _scanned(block: DataFrame, limits: MatchLimits, *columns: Column) -> Column:
+def _scanned(block: DataFrame, limits: MatchLimits, text: Column, earlier: Column) -> Column:
+    """The results for a text, given a block of items and the matches of ``earlier`` blocks."""
     fetched = block.toArrow()
     index = BenchmarkIndex(fetched["item_id"].to_pylist(), fetched["text"].combine_chunks(), limits)
     shared = block.sparkSession.sparkContext.broadcast(index)
@@ -161,7 +169,26 @@ def _scanned(block: DataFrame, limits: MatchLimits, *columns: Column) -> Column:
         for piece in pieces(texts):
             yield _scan(shared.value, texts[piece], spans[piece], items[piece])
 
-    return per_batch(block.sparkSession, scan, _SCANNED)(*columns)
+    so_far = (F.coalesce(earlier[name], F.array()) for name in ("word_spans", "items"))
+    return per_batch(block.sparkSession, scan, _SCANNED)(text, *so_far)
+
+
+def _no_matches() -> Column:
+    return F.lit(None).cast(f"struct<word_spans: {_SPANS}, items: {_ITEMS}>")
+
+
+def _matches_by_text(
+    documents: DataFrame, text: Column, blocks: list[DataFrame], limits: MatchLimits
+) -> DataFrame:
+    """The digest of each text that matches one of the blocks, and its matches with all of them."""
+    found = []
+    for block in blocks:
+        scanned = evaluate_once(_scanned(block, limits, text, _no_matches())).alias("found")
+        hit = documents.select(F.sha2(text, 256).alias("digest"), scanned).where("found.n_hit > 0")
+        hit = hit.select("digest", "found.word_spans", "found.items").distinct()
+        found.append(materialize(hit, "block-matches"))
+    together = (F.flatten(F.collect_list(name)).alias(name) for name in ("word_spans", "items"))
+    return reduce(DataFrame.union, found).groupBy("digest").agg(F.struct(*together))
 
 
 def with_benchmark_overlap(
@@ -187,19 +214,20 @@ def with_benchmark_overlap(
     empty benchmark gives no matches, and no documents give no rows.
 
     An automaton takes about 100 times the size of its items in each worker. A benchmark beyond
-    ``block_bytes`` is therefore searched block by block, with one pass over the corpus for each.
+    ``block_bytes`` is therefore searched block by block, with one read of the corpus for each;
+    only the matches are stored in between.
     """
     items = benchmark.select(
         text_or_empty("item_id").alias("item_id"), text_or_empty("text").alias("text")
     ).distinct()
-    so_far = F.array().cast(_SPANS), F.array().cast(_ITEMS)
-    for number, block in enumerate(_blocks(items, block_bytes)):
-        if number:
-            documents = materialize(documents, "benchmark-overlap")
-            so_far = F.col("word_spans"), F.col("items")
-        found = _scanned(block, limits, text_or_empty(text_column), *so_far)
-        documents = with_fields(documents, found)
-    return documents
+    text, (*others, last) = text_or_empty(text_column), _blocks(items, block_bytes)
+    if not others:
+        return with_fields(documents, _scanned(last, limits, text, _no_matches()))
+    digest, earlier = (f"_{uuid.uuid4().hex}" for _ in range(2))
+    matches = _matches_by_text(documents, text, others, limits).toDF(digest, earlier)
+    keyed = documents.withColumn(digest, F.sha2(text, 256))
+    carried = sparse_join(keyed, materialize(matches, "matches"), digest, "left").drop(digest)
+    return with_fields(carried, _scanned(last, limits, text, F.col(earlier))).drop(earlier)
 
 
 def decontaminate(

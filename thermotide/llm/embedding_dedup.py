@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.llm.components import connected_components, unite
-from thermotide.llm.tasks import Columns, map_tiles
+from thermotide.operators.components import connected_components, unite
+from thermotide.operators.tiles import Columns, map_tiles
 from thermotide.sources.files import materialize
 
 _LEVELS = 127

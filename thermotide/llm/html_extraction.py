@@ -33,7 +33,8 @@ from thermotide.llm.html_tokens import (
     read_tokens,
 )
 from thermotide.llm.segments import best_segment
-from thermotide.llm.tasks import Columns, map_batches, text_or_empty, with_text_results
+from thermotide.llm.tasks import text_or_empty, with_text_results
+from thermotide.operators.tiles import Columns, map_batches
 
 # A token's zone and kind.
 Feature = tuple[str, str]

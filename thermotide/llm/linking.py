@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.llm.arrays import ranges
-from thermotide.llm.components import unite
-from thermotide.llm.tasks import Columns, map_tiles
+from thermotide.operators.components import unite
+from thermotide.operators.tiles import Columns, map_tiles
 from thermotide.sources.files import materialize
 
 # Tells for row numbers ``left[i]`` and ``right[i]`` whether they are similar; ``left`` is sorted.

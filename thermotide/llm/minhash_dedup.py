@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from thermotide.llm import superminhash
 from thermotide.llm.arrays import Lists, mix
 from thermotide.llm.bloom import sparse_join
-from thermotide.llm.components import connected_components
 from thermotide.llm.linking import PairTest, spanning_links
 from thermotide.llm.rows import unwrap, wrap
 from thermotide.llm.superminhash import SLOTS
-from thermotide.llm.tasks import Columns, pieces, text_or_empty, with_text_results
+from thermotide.llm.tasks import pieces, text_or_empty, with_text_results
 from thermotide.llm.words import BETWEEN_SPACES, shingle_sets, split_words
+from thermotide.operators.components import connected_components
+from thermotide.operators.tiles import Columns
 from thermotide.sources.files import materialize
 
 _SIGNED = "n_shingles long, fingerprint binary, bands array<long>, sketch binary"
@@ -188,7 +189,7 @@ def near_duplicates(
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none, is
     linked with nothing and is kept. So is a row without an id, whose ``component_id`` is null. Ids
-    are integers; rows that repeat one count as one document and get the same component. Texts of any
+    are integers; a repeated row gets the same result each time. Texts of any
     length are read whole, other columns are ignored, and no rows give no rows.
     """
     texts = documents.select(

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.columns import whole_div
-from thermotide.llm.tasks import Columns, map_tiles, text_or_empty
+from thermotide.llm.tasks import text_or_empty
 from thermotide.llm.tokenizer import Tokenizer
+from thermotide.operators.tiles import Columns, map_tiles
 from thermotide.sources.files import materialize
 
 # A bin's id is its pool's number times this, plus its number within the pool.

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from thermotide.functions.columns import ColumnLike, as_column, whole_div
 from thermotide.llm.rows import unwrap, wrap
-from thermotide.llm.tasks import Columns, per_batch
+from thermotide.llm.tasks import per_batch
 from thermotide.operators.ordered import row_count, running, total
+from thermotide.operators.tiles import Columns
 from thermotide.sources.files import materialize
 
 

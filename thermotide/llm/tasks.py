@@ -1,12 +1,9 @@
-"""Run NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
+"""Compute columns from texts with NumPy and Arrow, on pieces of bounded size."""
 
 from __future__ import annotations
 
-import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from pathlib import Path
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from thermotide.functions.columns import ColumnLike, as_column, evaluate_once
-from thermotide.sources.files import is_local_mode
-
-# Columns by name, each as an Arrow array, a NumPy array or a list.
-Columns = Mapping[str, Any]
+from thermotide.operators.tiles import Columns, let_workers_import_this_package
 
 # Texts are worked on in pieces of about this size, so that temporary arrays stay in the CPU cache.
 PIECE_BYTES = 1 << 20
@@ -45,7 +39,7 @@ def per_batch(
 
     ``compute`` gets one Arrow array per argument and yields the results of consecutive rows.
     """
-    _let_workers_import_this_package(spark)
+    let_workers_import_this_package(spark)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -75,54 +69,3 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     rows = rows.withColumn(name, evaluate_once(struct))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
-def map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """The rows of ``schema`` that ``work`` makes from the batches of each partition."""
-    _let_workers_import_this_package(rows.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.record_batch(dict(columns), schema=arrow_schema)
-
-    return rows.mapInArrow(evaluate, schema)
-
-
-def map_tiles(
-    rows: DataFrame,
-    order: Sequence[ColumnLike],
-    work: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
-    schema: str,
-) -> DataFrame:
-    """Bring together the rows of each ``tile``, a long, and hand ``work`` many tiles at a time.
-
-    ``work`` gets a batch and its bounds: tile ``i`` is the rows ``bounds[i]:bounds[i + 1]``, sorted
-    by ``order``. A tile is held in memory, so the caller must keep each one small.
-    """
-
-    def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rest = None
-        for batch in batches:
-            batch = batch if rest is None else pa.concat_batches([rest, batch])
-            tiles = batch["tile"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, tiles[1:] != tiles[:-1]])
-            rest = batch[starts[-1] :]
-            if len(starts) > 1:
-                yield from work(batch[: starts[-1]], starts)
-        if rest is not None:
-            yield from work(rest, np.array([0, len(rest)]))
-
-    ordered = rows.repartition("tile").sortWithinPartitions("tile", *order)
-    return map_batches(ordered, whole_tiles, schema)
-
-
-def _let_workers_import_this_package(spark: SparkSession) -> None:
-    """On one machine, workers use the caller's copy. A cluster needs the package installed."""
-    if is_local_mode(spark):
-        environment = spark.sparkContext.environment
-        paths = [str(Path(__file__).resolve().parents[2])]
-        paths += environment.get("PYTHONPATH", "").split(os.pathsep)
-        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))

@@ -13,7 +13,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from thermotide.llm.tasks import Columns, with_text_results
+from thermotide.llm.tasks import with_text_results
+from thermotide.operators.tiles import Columns
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 

@@ -1,8 +1,10 @@
 """Find toxic passages as high-scoring segments of a text's words, and score documents by them.
 
 Each word has the log-odds of coming from toxic rather than clean text, smoothed by a Dirichlet
-prior. Words that do not tell the two apart share one slightly negative score. A linear scan finds
-all maximal segments. Since the scores are log-likelihood ratios, the segments of a clean text follow
+prior. Words that do not tell the two apart by themselves are pooled by stem, so that rare
+inflections support each other; what is still not telling shares one slightly negative score.
+
+A linear scan finds all maximal segments. Since the scores are log-likelihood ratios, the segments of a clean text follow
 the extreme-value law of Karlin and Altschul (1990, 1993) with scale 1: among ``n`` words, at most
 ``K * n * exp(-S)`` reach a score of ``S`` on average, where ``K`` is the share of positive words in
 toxic text. That gives each passage a p-value which allows for the length of its document, and the
@@ -25,8 +27,9 @@ from pyspark.sql import functions as F
 from thermotide.llm import superminhash
 from thermotide.llm.arrays import Lists
 from thermotide.llm.segments import Segment, maximal_segments
-from thermotide.llm.tasks import Columns, map_batches, pieces, text_or_empty, with_text_results
+from thermotide.llm.tasks import pieces, text_or_empty, with_text_results
 from thermotide.llm.words import ALPHANUMERIC, Words, shingle_sets, split_words
+from thermotide.operators.tiles import Columns, map_batches
 from thermotide.sources.files import materialize
 
 _SCORED = """
@@ -34,6 +37,7 @@ _SCORED = """
     passages array<struct<start: long, end: long, log_odds: double, p_value: double>>
 """
 _COUNTS = ("toxic_uses", "clean_uses", "toxic_texts", "clean_texts")
+_STEM_BYTES = 6
 
 # Until labels say otherwise, a document is even odds at a p-value of about 0.002.
 _PRIOR_CURVE = np.array([-4.0, 2.0])
@@ -42,7 +46,7 @@ _PRIOR_CURVE_WEIGHT = 0.05
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of telling ``words`` with their ``log_odds``; all others score ``background``.
+    """The keys of telling ``words`` and stems with their ``log_odds``; others score ``background``.
 
     ``hit_rate`` is the constant K of the extreme-value law, ``max_p_value`` the significance that a
     passage needs, and ``curve`` the intercept and slope of the logistic curve.
@@ -65,9 +69,14 @@ class ToxicityModel:
             for start, end, score in maximal_segments(steps.tolist())
         ]
 
+    def _entries(self, words: Words) -> np.ndarray:
+        """For each word, its place in ``log_odds``, else that of its stem, else -1."""
+        keys, known = (words.hashes.values, words.beginnings(_STEM_BYTES)), pa.array(self.words)
+        return pc.coalesce(*(pc.index_in(key, known) for key in keys)).fill_null(-1).to_numpy()
+
     def score(self, texts: pa.Array) -> Columns:
         words = _words(texts)
-        entries = pc.index_in(words.hashes.values, pa.array(self.words)).fill_null(-1).to_numpy()
+        entries = self._entries(words)
         telling = np.flatnonzero(entries >= 0)
         by_text = Lists(telling, np.searchsorted(telling, words.hashes.bounds))
         evidence, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
@@ -143,13 +152,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for piece in pieces(batch["text"], 4 << 20):
             rows = batch[piece]
-            words, uses = _words(rows["text"]).hashes.distinct()
+            found = _words(rows["text"])
+            words, uses = found.hashes.distinct()
             distinct, entry = np.unique(words.values, return_inverse=True)
             weight = np.repeat(rows["weight"].to_numpy(), words.sizes)
             toxic = weight * np.repeat(rows["toxic"].to_numpy(zero_copy_only=False), words.sizes)
             amounts = (toxic * uses, (weight - toxic) * uses, toxic, weight - toxic)
             sums = {name: np.bincount(entry, each) for name, each in zip(_COUNTS, amounts)}
-            yield {"word": distinct.view(np.int64), **sums}
+            first_uses = pc.index_in(distinct, pa.array(found.hashes.values)).to_numpy()
+            stems = found.beginnings(_STEM_BYTES)[first_uses]
+            yield {"word": distinct.view(np.int64), "stem": stems.view(np.int64), **sums}
 
 
 def _surprise(toxic_share: float) -> Column:
@@ -166,16 +178,17 @@ def _fit_words(
     examples: DataFrame, prior: float, min_surprise: float, max_words: int, max_p_value: float
 ) -> ToxicityModel:
     sums = [F.sum(name).alias(name) for name in _COUNTS]
-    schema = ", ".join(["word long", *(f"{name} double" for name in _COUNTS)])
-    counts = map_batches(examples, _count_words, schema).groupBy("word").agg(*sums)
+    schema = ", ".join(["word long", "stem long", *(f"{name} double" for name in _COUNTS)])
+    counts = map_batches(examples, _count_words, schema).groupBy("word", "stem").agg(*sums)
     counts = materialize(counts, "word-counts")
     total = counts.agg(*sums).first()
     if not total.toxic_uses or not total.clean_uses:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0, 0.0, max_p_value)
 
     surprise = _surprise(total.toxic_texts / (total.toxic_texts + total.clean_texts))
-    telling = counts.where(surprise >= min_surprise).orderBy(surprise.desc(), "word")
-    telling = telling.limit(max_words).toArrow()
+    stems = counts.where(surprise < min_surprise).groupBy(F.col("stem").alias("word")).agg(*sums)
+    telling = counts.drop("stem").unionByName(stems).where(surprise >= min_surprise)
+    telling = telling.orderBy(surprise.desc(), "word").limit(max_words).toArrow()
 
     def shares(name: str) -> np.ndarray:
         """Posterior means for the telling words and, last, for all other words together."""
@@ -224,7 +237,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` labelled documents, picked by a hash.
 
-    A word is telling if the G statistic of the toxic and clean texts that it occurs in reaches
+    A word or stem is telling if the G statistic of the toxic and clean texts that it occurs in reaches
     ``min_surprise``; the model keeps the ``max_words`` most telling. ``prior`` is the Dirichlet
     pseudo-count per word, shared by the two classes in proportion to their size.
 

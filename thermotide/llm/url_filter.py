@@ -61,14 +61,14 @@ def _unescaped(text: Column) -> Column:
 
 def _follow(segments: Column, segment: Column) -> Column:
     up = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-    down = F.array_append(segments, segment)
-    return F.when(segment.isin("", "."), segments).when(segment == "..", up).otherwise(down)
+    return F.when(segment == "..", up).otherwise(F.array_append(segments, segment))
 
 
 def _canonical(parts: Column) -> Column:
     host = F.regexp_replace(parts["host"], r"(?s)^(?:.*@)?(?:www\.)?|\.?(?::(?:80|443)?)?\z", "")
-    segments = F.split(_unescaped(parts["path"]), "/")
-    path = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), _follow), "/")
+    segments = F.array_remove(F.array_remove(F.split(_unescaped(parts["path"]), "/"), ""), ".")
+    resolved = F.aggregate(segments, F.array().cast("array<string>"), _follow)
+    path = F.array_join(F.when(F.array_contains(segments, ".."), resolved).otherwise(segments), "/")
     parameters = F.split(_unescaped(parts["query"]), "&")
     telling = F.filter(parameters, lambda each: (each != "") & ~each.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(telling), "&"), F.lit(""))

@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from thermotide.llm import warc_format
 from thermotide.llm.bloom import sparse_join
-from thermotide.llm.tasks import PIECE_BYTES, Columns, map_batches, pieces, text_or_empty
+from thermotide.llm.tasks import PIECE_BYTES, pieces, text_or_empty
+from thermotide.operators.tiles import Columns, map_batches
 from thermotide.sources.files import Folder, materialize
 
 RESPONSE, REVISIT = "response", "revisit"

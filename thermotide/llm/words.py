@@ -38,6 +38,10 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
 
+    def beginnings(self, size: int) -> np.ndarray:
+        """The first ``size`` bytes of each word, eight at most, as a number."""
+        return _bytes_at(self.data, self.starts, np.minimum(self.ends - self.starts, size))
+
     def character_spans(self, text: int, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
         """Turn non-empty spans of one text's words into spans of its code points."""
         if not spans:
@@ -63,16 +67,19 @@ def split_words(texts: pa.Array, folding: bytes) -> Words:
     return Words(hashes, data, text_starts, starts, ends)
 
 
-def _hash_words(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _bytes_at(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many bytes, but eight at most, from each start as a number."""
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
+def _hash_words(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     lengths = ends - starts
-    head = eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-    hashes = mix(head + lengths.astype(np.uint64) * _ODD)
+    hashes = mix(_bytes_at(data, starts, lengths) + lengths.astype(np.uint64) * _ODD)
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT_WORD, 8):
         left = lengths[longer] - done
-        more = eight_bytes_at[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-        hashes[longer] = mix(hashes[longer] ^ more)
+        hashes[longer] = mix(hashes[longer] ^ _bytes_at(data, starts[longer] + done, left))
         longer = longer[left > 8]
     for word in longer:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
