@@ -2,7 +2,7 @@
 
 Only a document longer than a sequence is cut. Its pieces, and all other documents, are dealt by a
 hash into pools of bounded size, so that every pool gets its share of a crowded source or cluster.
-Each pool is packed by itself, longest piece first. Its bins are ordered by the room they have left
+Each pool is packed by itself, hardest piece first. Its bins are ordered by the room they have left
 and carry bitmaps of the sources and duplicate clusters they hold. A binary search finds the
 tightest bin with enough room, and the search goes on to its successors until one is compatible.
 """
@@ -30,6 +30,11 @@ from thermotide.sources.files import materialize
 
 # A bin's id is its pool's number times this, plus its number within the pool.
 _IDS_PER_POOL = 1 << 24
+# A piece that conflicts with something in every bin counts as longer by this share of a bin.
+_CONFLICT_WEIGHT = 0.3
+
+# A length, a source's bit and a cluster's bit. A zero in place of a bit conflicts with nothing.
+Piece = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
@@ -57,10 +62,8 @@ class _Bin:
     per_source: Counter = field(default_factory=Counter)
 
 
-def best_fit(
-    pieces: Iterable[tuple[int, int, int]], rules: PackingRules
-) -> Iterator[tuple[int, int]]:
-    """The bin number and offset for each (length, source bit, cluster bit); a zero bit means none.
+def best_fit(pieces: Iterable[Piece], rules: PackingRules) -> Iterator[tuple[int, int]]:
+    """The bin number and the offset in that bin for each piece, in the order given.
 
     Each piece goes to the compatible bin with the least room, the oldest of equals, or a new one.
     """
@@ -92,13 +95,36 @@ def _bits(values: pa.Array) -> list[int]:
     return [bits.get(value, 0) for value in values]
 
 
-def _pack_pools(batch: pa.RecordBatch, bounds: np.ndarray, rules: PackingRules) -> Iterator[Columns]:
+def _hardest_first(pieces: list[Piece], rules: PackingRules) -> list[int]:
+    """An order by length plus conflicts, after the surrogate weights of Muritiba et al. (2010).
+
+    By length alone, the short pieces of a crowded source would come last and each need a new bin.
+    """
+    sharing = [piece for piece in pieces if piece[0] < rules.capacity]
+    bins = max(1, sum(length for length, _, _ in sharing) / rules.capacity)
+    per_source = Counter(source for _, source, _ in sharing if source)
+    per_cluster = Counter(cluster for _, _, cluster in sharing if cluster)
+
+    def difficulty(index: int) -> float:
+        length, source, cluster = pieces[index]
+        bins_blocked = max(per_source[source] / rules.max_per_source, per_cluster[cluster])
+        return length / rules.capacity + _CONFLICT_WEIGHT * bins_blocked / bins
+
+    return sorted(range(len(pieces)), key=difficulty, reverse=True)
+
+
+def _pack_pools(
+    batch: pa.RecordBatch, bounds: np.ndarray, rules: PackingRules
+) -> Iterator[Columns]:
     for start, end in pairwise(bounds):
         pool = batch[start:end]
-        pieces = zip(pool["n_tokens"].to_pylist(), _bits(pool["source"]), _bits(pool["cluster"]))
-        numbers, offsets = np.array(list(best_fit(pieces, rules))).T
-        placed = {"bin_id": pool["tile"].to_numpy() * _IDS_PER_POOL + numbers, "bin_offset": offsets}
-        yield dict(zip(pool.column_names, pool.columns)) | placed
+        pieces = [*zip(pool["n_tokens"].to_pylist(), _bits(pool["source"]), _bits(pool["cluster"]))]
+        order = _hardest_first(pieces, rules)
+        numbers, offsets = np.array([*best_fit((pieces[index] for index in order), rules)]).T
+        yield dict(zip(pool.column_names, pool.take(order).columns)) | {
+            "bin_id": pool["tile"].to_numpy() * _IDS_PER_POOL + numbers,
+            "bin_offset": offsets,
+        }
 
 
 def pack(
@@ -113,7 +139,7 @@ def pack(
 
     The columns are the integer id, ``source`` and ``cluster`` as text, the piece's ``token_start``
     in its document and its ``n_tokens``, and its ``bin_id`` and ``bin_offset``. Bin ids have gaps.
-    The result does not depend on how the input is partitioned; equal lengths are taken by id.
+    The result does not depend on how the input is partitioned; equal pieces are taken by id.
 
     A null source or cluster conflicts with nothing. A document whose length is null or not positive
     has one row with no tokens and a null bin. Repeated rows are each packed, and a null id is passed
