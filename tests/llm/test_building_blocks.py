@@ -139,7 +139,9 @@ def test_the_bloom_filter_admits_all_its_keys_and_few_others(spark):
 def test_a_sparse_join_is_exact_even_with_an_overfull_filter(spark, how):
     rows = table(spark, "id long", [(key,) for key in [None, 7, 7, *range(900)]])
     listed = table(spark, "id long, note long", [(key, key) for key in [None, *range(0, 900, 7)]])
-    assert rows_of(sparse_join(rows, listed, "id", how, 64)) == rows_of(rows.join(listed, "id", how))
+    assert rows_of(sparse_join(rows, listed, "id", how, 64)) == rows_of(
+        rows.join(listed, "id", how)
+    )
 
 
 def test_a_tile_stays_whole_across_arrow_batches(spark):

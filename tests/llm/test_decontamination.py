@@ -39,11 +39,15 @@ def test_hits_and_items_are_those_of_a_search_for_every_window(spark, limits, bl
     rng = random.Random(0)
 
     def babble(count):
-        return "".join(rng.choice("aAbé") + rng.choice([" ", ", ", "_", "\n"]) for _ in range(count))
+        return "".join(
+            rng.choice("aAbé") + rng.choice([" ", ", ", "_", "\n"]) for _ in range(count)
+        )
 
     items = [babble(count) for count in (4, 5, 6, 9, 10, 11, 30, 60, 200, 300)]
     items += [items[6], items[8][30:90], "É", "?!", "", None]
-    texts = [babble(rng.randrange(60)) + rng.choice(items[:13])[rng.randrange(9) :] for _ in range(80)]
+    texts = [
+        babble(rng.randrange(60)) + rng.choice(items[:13])[rng.randrange(9) :] for _ in range(80)
+    ]
     texts += [babble(count) for count in range(40)] + [None, "..."]
     found = with_benchmark_overlap(
         numbered(spark, texts), numbered(spark, items, ITEMS), limits, block_bytes=block_bytes

@@ -16,7 +16,9 @@ VECTORS = "vec_id long, embedding array<double>, label int"
 def clustered(count, dimensions):
     """Vectors around a few centres, with many cosines close to 0.98 on either side."""
     rng = np.random.default_rng(0)
-    centres = rng.normal(size=(12, dimensions))[rng.integers(12, size=count) * (np.arange(count) % 2)]
+    centres = rng.normal(size=(12, dimensions))[
+        rng.integers(12, size=count) * (np.arange(count) % 2)
+    ]
     noise = rng.normal(size=centres.shape) * rng.choice([0, 0.1, 0.14, 0.2, 1], size=(count, 1))
     return (centres + noise) * rng.choice([1, 1, 1e-3, 50], size=(count, 1))
 

@@ -38,11 +38,15 @@ LAYOUTS = {
 
 def made_up_page(rng, layout):
     title, noise, talk = (" ".join(prose(rng, count)) for count in (rng.randint(1, 6), 12, 150))
-    blocks = [" ".join(prose(rng, count)) + " <&>" for count in (60, rng.randint(1, 40), 30)] + ["End."]
+    blocks = [
+        " ".join(prose(rng, count)) + " <&>" for count in (60, rng.randint(1, 40), 30)
+    ] + ["End."]
     first, *rest = (f"<p>\n {html.escape(block)}</p>" for block in blocks)
     links = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(rng, 20))
     body = LAYOUTS[layout].format(
-        title=title, first=first, rest="".join(rest), noise=noise, talk=talk, links=f"<ul>{links}</ul>"
+        title=title, first=first, rest="".join(
+            rest
+        ), noise=noise, talk=talk, links=f"<ul>{links}</ul>"
     )
     head = f"<!DOCTYPE html><head><title>{noise}</title><style>p {{ margin: 0 }}</style></head>"
     return f"{head}<body>{body}</body>", "\n".join([title, *blocks])
@@ -67,15 +71,26 @@ def test_held_out_pages_give_exactly_their_article(model, layout):
 
 
 def test_words_score_positive_and_tags_negative(model):
-    assert all((weight > 0) == (kind in (WORDS, LINK_WORDS)) for (_, kind), weight in model.weights.items())
+    assert all(
+        (weight > 0) == (kind in (WORDS, LINK_WORDS)) for (_, kind), weight in model.weights.items()
+    )
 
 
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<article><p>un<b>broken</b> <i>words</i>,\t\n here<br>next<p>open", "unbroken words, here\nnext\nopen"),
-        ("<article>&lt;p&gt; &#233;&#xE9;&eacute; &amp;amp; &amp &nope; 1 < 2", "<p> ééé &amp; & &nope; 1 < 2"),
-        ("<p><a href='/'>Linked words</a> open this longer block of plain text", "Linked words open this longer block of plain text"),
+        (
+            "<article><p>un<b>broken</b> <i>words</i>,\t\n here<br>next<p>open",
+            "unbroken words, here\nnext\nopen",
+        ),
+        (
+            "<article>&lt;p&gt; &#233;&#xE9;&eacute; &amp;amp; &amp &nope; 1 < 2",
+            "<p> ééé &amp; & &nope; 1 < 2",
+        ),
+        (
+            "<p><a href='/'>Linked words</a> open this longer block of plain text",
+            "Linked words open this longer block of plain text",
+        ),
         ("<article><p class=ad>buy<p>kept<ul><li>one<li>two</ul></b></div>", "kept\none\ntwo"),
         ("<article>cut off in a <a href='x", "cut off in a"),
         (f"<article>&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
@@ -95,7 +110,9 @@ def test_labels_teach_what_the_prior_gets_wrong(spark):
         return "".join(f"<div>{line}</div>" for line in lines), "\n".join(lines)
 
     rng = random.Random(0)
-    model = fit_content_model(table(spark, "html string, text string", [poem(rng) for _ in range(20)]))
+    model = fit_content_model(
+        table(spark, "html string, text string", [poem(rng) for _ in range(20)])
+    )
     page, text = poem(rng)
     assert model.main_text(page) == text != ContentModel().main_text(page)
 

@@ -23,12 +23,16 @@ from thermotide.llm.tokenizer import Tokenizer
 
 @pytest.fixture(scope="module")
 def texts(medium_dir):
-    return duck(medium_dir).sql("SELECT doc_id, coalesce(text, '') FROM documents ORDER BY 1").fetchall()
+    return duck(medium_dir).sql(
+        "SELECT doc_id, coalesce(text, '') FROM documents ORDER BY 1"
+    ).fetchall()
 
 
 @pytest.fixture(scope="module")
 def pages(medium_dir):
-    return duck(medium_dir).sql("SELECT page_id, coalesce(html, '') FROM pages ORDER BY 1").fetchall()
+    return duck(medium_dir).sql(
+        "SELECT page_id, coalesce(html, '') FROM pages ORDER BY 1"
+    ).fetchall()
 
 
 @pytest.mark.parametrize(
@@ -65,7 +69,9 @@ def test_the_secret_report_sums_up_the_shapes(spark, medium_dir, texts):
     found = sorted(jobs.document_secrets(spark, medium_dir).collect())
     for row, (id, text) in zip(found, texts, strict=True):
         shapes = by_plain_patterns(text)
-        counts, listed = Counter(kind for kind, *_ in shapes), [":".join(map(str, s)) for s in shapes]
+        counts, listed = Counter(kind for kind, *_ in shapes), [
+            ":".join(map(str, s)) for s in shapes
+        ]
         digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row[:5] == (id, counts["assign"], counts["access"], counts["hex"], digest)
         assert set(listed) <= set(row.spans.split(","))
@@ -91,10 +97,14 @@ def test_packing_places_every_token_with_little_padding(spark, medium_dir, texts
     placed, tokenizer = jobs.packed_documents(spark, medium_dir), Tokenizer()
     counts = rows_of(placed.groupBy("doc_id").sum("n_tokens"))
     assert counts == [(id, len(tokenizer.encode(text))) for id, text in texts]
-    assert sum(count for _, count in counts) > 0.97 * 2048 * placed.select("bin_id").distinct().count()
+    assert sum(
+        count for _, count in counts
+    ) > 0.97 * 2048 * placed.select("bin_id").distinct().count()
 
 
-def test_toxicity_is_right_on_the_held_out_fifth_whose_labels_it_never_sees(spark, medium_dir, tmp_path):
+def test_toxicity_is_right_on_the_held_out_fifth_whose_labels_it_never_sees(
+    spark, medium_dir, tmp_path
+):
     labels = jobs.corpus_table(spark, medium_dir, "labels")
     scored = jobs.document_toxicity(spark, medium_dir)
     outcomes = rows_of(scored.where("held_out").join(labels, "doc_id"), "predicted", "toxic")

@@ -25,7 +25,9 @@ def by_all_pairs(texts, length):
         if one and 100 * len(one & other) >= 80 * len(one | other)
     ]
     smallest = smallest_reachable(range(len(texts)), links)
-    return [(id, len(shingles), smallest[id], smallest[id] == id) for id, shingles in enumerate(sets)]
+    return [
+        (id, len(shingles), smallest[id], smallest[id] == id) for id, shingles in enumerate(sets)
+    ]
 
 
 def tangled_texts():

@@ -69,9 +69,13 @@ def test_sequences_decode_to_the_documents(spark):
     texts = [" ".join(prose(rng, rng.randrange(90))) for _ in range(40)]
     texts += [None, "", "<|endoftext|> \N{CYCLONE}", "a" * 300_000, " " * 9_000 + "x"]
     rows = [(id, text, f"s{id % 7}") for id, text in enumerate(texts)]
-    documents = with_clashes(table(spark, "doc_id long, text string, source string", rows), "cluster")
+    documents = with_clashes(
+        table(spark, "doc_id long, text string, source string", rows), "cluster"
+    )
     placements = pack_texts(documents, tokenizer, PackingRules(capacity=128))
-    sequences = {row.bin_id: row for row in packed_sequences(placements, documents, tokenizer).collect()}
+    sequences = {
+        row.bin_id: row for row in packed_sequences(placements, documents, tokenizer).collect()
+    }
     tokens = defaultdict(list)
     for piece in placements.orderBy("token_start").collect():
         sequence = sequences[piece.bin_id]
@@ -84,7 +88,9 @@ def test_sequences_decode_to_the_documents(spark):
 def test_nulls_conflict_with_nothing_and_repeated_rows_with_each_other(spark):
     rows = [(1, 3, None, None), (None, 3, None, None), (2, 4, "a", 7), (2, 4, "a", 7)]
     rows += [(3, None, "a", 7), (4, 0, None, None), (5, -1, None, None)]
-    placed = pack(with_clashes(table(spark, LENGTHS, rows), "bin_id", "length"), PackingRules(10, 9))
+    placed = pack(
+        with_clashes(table(spark, LENGTHS, rows), "bin_id", "length"), PackingRules(10, 9)
+    )
     assert rows_of(placed, "doc_id", "n_tokens", "bin_id") == [
         (1, 3, 0),
         (2, 4, 0),

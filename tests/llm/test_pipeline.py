@@ -36,7 +36,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     folder = export(spark, tmp_path, rows, labels, [(1, " ".join(question)), (2, None)])
 
     redacted = texts[220].replace("hunter2hunter2", "[REDACTED]")
-    effects = [(toxic, {}), ({200, 201}, {}), ({210}, {211: "before  after"}), ((), {220: redacted})]
+    effects = [
+        (toxic, {}), ({200, 201}, {}), ({210}, {211: "before  after"}), ((), {220: redacted})
+    ]
     clashes = ("predicted", "kept", "items", "findings", "old_length", "n_tokens", "cluster")
     docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"), *clashes)
     for (name, stage), (dropped, changed) in zip(corpus_pipeline.STAGES[:-1], effects, strict=True):

@@ -60,7 +60,9 @@ def test_a_range_in_any_dimension_skips_most_written_shards(spark, tmp_path):
     rows, path = table(spark, METADATA, skewed(6000)), str(tmp_path / "shards")
     manifest = write_shards(with_shards(rows, DIMENSIONS, 48), DIMENSIONS, path).collect()
     assert sum(shard.rows for shard in manifest) == 6000
-    for name, (low, high) in {"source": ("s02", "s03"), "quality": (0.9, 1), "size": (0, 90)}.items():
+    for name, (low, high) in {
+        "source": ("s02", "s03"), "quality": (0.9, 1), "size": (0, 90)
+    }.items():
         needed = [s for s in manifest if s.lowest[name] <= high and s.highest[name] >= low]
         assert len(needed) <= 20
         found = read_shards(spark, path, {name: (low, high)})

@@ -22,7 +22,10 @@ def insulting(rng, words):
 
 def examples(rng, count):
     lengths = [rng.choice([8, 60, 300, 900]) for _ in range(count)]
-    words = [insulting(rng, prose(rng, n)) if id % 5 == 0 else prose(rng, n) for id, n in enumerate(lengths)]
+    words = [
+        insulting(rng, prose(rng, n)) if id % 5 == 0 else prose(rng, n)
+        for id, n in enumerate(lengths)
+    ]
     return [(" ".join(each), int(id % 5 == 0)) for id, each in enumerate(words)]
 
 
@@ -61,7 +64,9 @@ def test_a_crowd_of_copies_of_one_toxic_text_does_not_taint_its_harmless_words(s
     rng = random.Random(3)
     harmless = prose(rng, 200)
     rant = insulting(rng, list(harmless))
-    model = fitted(spark, examples(rng, 300) + [(" ".join(edited(rng, rant, 3)), 1) for _ in range(200)])
+    model = fitted(
+        spark, examples(rng, 300) + [(" ".join(edited(rng, rant, 3)), 1) for _ in range(200)]
+    )
     texts = [" ".join(harmless), " ".join(insulting(rng, prose(rng, 200)))]
     found = with_toxicity(numbered(spark, texts), model)
     assert rows_of(found, "doc_id", "predicted") == [(0, 0), (1, 1)]
@@ -71,9 +76,14 @@ def test_rare_inflections_of_an_insult_support_each_other(spark):
     rng = random.Random(4)
 
     def inflected(labelled):
-        return [(re.sub("|".join(INSULTS), lambda word: word[0] + str(rng.random())[2:], text), label) for text, label in labelled]
-
-    model, (texts, labels) = fitted(spark, inflected(examples(rng, 200))), zip(*inflected(examples(rng, 50)))
+        return [
+            (re.sub("|".join(INSULTS), lambda word: word[0] + str(rng.random())[2:], text), label)
+            for text, label in labelled
+        ]
+
+    model, (texts, labels) = fitted(spark, inflected(examples(rng, 200))), zip(
+        *inflected(examples(rng, 50))
+    )
     found = with_toxicity(numbered(spark, texts), model)
     assert rows_of(found, "doc_id", "predicted") == list(enumerate(labels))
 

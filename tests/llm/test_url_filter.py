@@ -64,7 +64,9 @@ def test_the_longest_fitting_rule_comes_before_the_list(spark):
 def test_long_and_repeated_rows_and_clashing_columns(spark):
     long = "http://a.example/" + "segment/" * 5_000 + "x" * 500_000
     pages = table(spark, URLS, [(1, long), (1, long), (None, long + "y")])
-    found = with_url_verdicts(corpus.with_clashes(pages, "host", "listed"), pages.where("page_id = 1"))
+    found = with_url_verdicts(
+        corpus.with_clashes(pages, "host", "listed"), pages.where("page_id = 1")
+    )
     assert rows_of(found, "page_id", "listed") == [(1, True), (1, True), (None, False)]
     corpus.assert_clashes_carried(found)
 

@@ -76,7 +76,9 @@ def test_a_revisit_names_its_response_in_well_formed_headers(spark, tmp_path):
 
 
 def test_huge_pages_repeated_rows_and_missing_ids(spark, tmp_path):
-    rows = [(1, "u", "x" * (17 << 20)), (2, "u", "a"), (2, "u", "a"), (None, "u", "a"), (None, "u", "b")]
+    rows = [
+        (1, "u", "x" * (17 << 20)), (2, "u", "a"), (2, "u", "a"), (None, "u", "a"), (None, "u", "b")
+    ]
     found = round_trip(table(spark, PAGES, rows), tmp_path / "a")
     assert rows_of(found, "page_id", "payload_bytes", "record_type", "refers_to") == [
         (1, 17 << 20, "response", None),
@@ -96,7 +98,10 @@ def test_two_crawls_merge_into_archives_without_repeats(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("damage", "complaint"),
-    [(lambda data: data.replace(b"hello", b"jello"), "damaged"), (lambda data: data[:-7], "ends within")],
+    [
+        (lambda data: data.replace(b"hello", b"jello"), "damaged"),
+        (lambda data: data[:-7], "ends within"),
+    ],
 )
 def test_a_damaged_archive_is_an_error(spark, tmp_path, damage, complaint):
     write_archives(table(spark, PAGES, [(1, "u", "hello")]), str(tmp_path / "a"))

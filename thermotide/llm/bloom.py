@@ -75,8 +75,8 @@ def sparse_join(
     """An exact join for wide ``rows`` of which few have a match in the narrow ``table``.
 
     Only rows that pass a Bloom filter of the table's keys are shuffled, into a hash join that
-    removes the false positives; adaptive execution splits the partition of a frequent key. The table
-    is read three times and, for a left join, the rows twice, so both should be stored tables.
+    removes the false positives; adaptive execution splits the partition of a frequent key. The
+    table is read three times and, for a left join, the rows twice, so both should be stored tables.
     """
     possible = BlockedBloomFilter(table, key, max_bytes=max_filter_bytes).might_contain(key)
     joined = rows.where(possible).join(table.hint("shuffle_hash"), key, how)

@@ -1,8 +1,8 @@
 """Find and cut the passages that training texts share with the items of a benchmark.
 
 The items' words go into a generalised suffix automaton, which is broadcast. Each text is streamed
-through it while the length of the longest match is tracked; clean texts are never shuffled. A
-match counts once it reaches the *length limit* in words, or the *coverage limit* as a share of an item.
+through it while the length of the longest match is tracked; clean texts are never shuffled. A match
+counts once it reaches the *length limit* in words, or the *coverage limit* as a share of an item.
 """
 
 from __future__ import annotations
@@ -205,7 +205,7 @@ def with_benchmark_overlap(
 
     - ``n_words``, and ``n_hit``, the words that lie in a match;
     - ``word_spans`` and ``spans``, the merged matches in words and in code points, end exclusive;
-    - ``items``, each matched ``item_id`` as text and in text order, with its ``coverage``: the share
+    - ``items``, each matched ``item_id``, sorted as text, with its ``coverage``: the share
       of its windows that occur, a window being a run of its words just long enough to count;
     - ``cut_text``, the text without the spans, or null if it has none.
 

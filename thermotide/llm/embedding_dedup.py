@@ -112,7 +112,9 @@ def _tiles(classes: DataFrame, block_rows: int, block_values: int) -> DataFrame:
     """Each distinct vector once for every block of its label and length."""
     classes = classes.withColumn("length", F.size("vector"))
     per_block = F.least(F.lit(block_rows), F.ceil(block_values / F.col("length")))
-    counts = classes.groupBy("label", "length").agg(F.ceil(F.count("*") / per_block).alias("blocks"))
+    counts = classes.groupBy("label", "length").agg(
+        F.ceil(F.count("*") / per_block).alias("blocks")
+    )
     block, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
     tile = F.xxhash64("label", "length", F.least(block, other), F.greatest(block, other))
     return (

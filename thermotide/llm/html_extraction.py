@@ -59,8 +59,8 @@ def _prior_chance(zone: str, kind: str) -> float:
 class ContentModel:
     """For each feature, how many labelled tokens were content and how many there were.
 
-    A tag that is never content outweighs ``tag_cost`` words that always are. The prior chances count
-    as much as ``prior_tokens`` labelled tokens, so an empty model works too.
+    A tag that is never content outweighs ``tag_cost`` words that always are. The prior chances
+    count as much as ``prior_tokens`` labelled tokens, so an empty model works too.
     """
 
     counts: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
@@ -107,7 +107,9 @@ def _labelled_region(tokens: list[Token], main_text: str) -> range:
     if start == end:
         return range(0)
     blocks = list(lines)
-    inside = [i for i, token in enumerate(tokens) if blocks[start] <= token.block <= blocks[end - 1]]
+    inside = [
+        i for i, token in enumerate(tokens) if blocks[start] <= token.block <= blocks[end - 1]
+    ]
 
     def only_wraps(index: int) -> bool:
         return 0 <= index < len(tokens) and tokens[index].zone == MARKED and not tokens[index].words
@@ -145,8 +147,8 @@ def fit_content_model(
 ) -> ContentModel:
     """Learn from pages whose main text, one block per line, is known.
 
-    Rows without a page or a text teach nothing, and no rows give the prior model. Each task hands on
-    one row per feature, of which there are a few hundred.
+    Rows without a page or a text teach nothing, and no rows give the prior model. Each task hands
+    on one row per feature, of which there are a few hundred.
     """
     pairs = labelled.where(F.isnotnull(text_column)).select(
         text_or_empty(html_column).alias("html"), text_or_empty(text_column).alias("text")
@@ -162,12 +164,15 @@ def _declared_texts(pages: pa.Array) -> Columns:
 
 
 def self_labelled_pages(
-    pages: DataFrame, sample_pages: int = 5_000, id_column: str = "page_id", html_column: str = "html"
+    pages: DataFrame,
+    sample_pages: int = 5_000,
+    id_column: str = "page_id",
+    html_column: str = "html",
 ) -> DataFrame:
-    """``html`` and ``text`` of pages whose authors have marked their content, as with ``<article>``.
+    """``html`` and ``text`` of the pages that mark their own content, as with ``<article>``.
 
-    They serve as labelled pages where nobody has labelled any by hand. About ``sample_pages`` pages,
-    picked by a hash of their id, are looked at.
+    They serve as labelled pages where nobody has labelled any by hand. About ``sample_pages``
+    pages, picked by a hash of their id, are looked at.
     """
     sample = pages.where(F.pmod(F.xxhash64(id_column), F.lit(pages.count() or 1)) < sample_pages)
     sample = sample.select(F.col(html_column).alias("html"))
@@ -177,9 +182,9 @@ def self_labelled_pages(
 def with_main_text(pages: DataFrame, model: ContentModel, html_column: str = "html") -> DataFrame:
     """``pages`` with their main ``text`` and its code points, ``n_chars``, without a shuffle.
 
-    Menus, page headers, footers, sidebars, notices, adverts, forms and reader comments are left out,
-    also where they interrupt the article. Character references are decoded, white space within a
-    block becomes one space, and blocks are joined by a line break; ``<br>`` ends a block.
+    Menus, page headers, footers, sidebars, notices, adverts, forms and reader comments are left
+    out, also where they interrupt the article. Character references are decoded, white space within
+    a block becomes one space, and blocks are joined by a line break; ``<br>`` ends a block.
 
     A page is read whole, whatever its size or nesting. One that is null or has no content gives an
     empty text; of two equally good stretches the first is taken. Each row is handled by itself,

@@ -28,7 +28,8 @@ INLINE_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    """aside audio button canvas dialog footer label menu nav object select svg template
+    video""".split()
 )
 
 # Words in class names, ids and roles that tell what an element is for.

@@ -186,7 +186,8 @@ WITH RECURSIVE texts AS (
     FROM documents
 ), sets AS MATERIALIZED (
     SELECT doc_id, if(len(words) < 2, words, list_distinct(
-        list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1]))) AS shingles
+        list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])
+    )) AS shingles
     FROM texts
 ), elements AS MATERIALIZED (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
@@ -200,5 +201,6 @@ WITH RECURSIVE texts AS (
     SELECT reach.doc_id, other FROM reach JOIN links ON links.doc_id = reached
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
 """

@@ -30,7 +30,9 @@ Comparer = Callable[[pa.Array], PairTest]
 _ANCHORS = 16
 
 
-def _unite_similar(batch: pa.RecordBatch, bounds: np.ndarray, compare: Comparer) -> Iterator[Columns]:
+def _unite_similar(
+    batch: pa.RecordBatch, bounds: np.ndarray, compare: Comparer
+) -> Iterator[Columns]:
     """Link each row to the first row of its tile that it is connected with.
 
     The first rows of all tiles are compared with the rest of their tiles, then the second rows, and

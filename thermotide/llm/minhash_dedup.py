@@ -43,8 +43,8 @@ class MinHashSettings:
     """What counts as a near duplicate, and how the search is spread.
 
     ``miss_chance`` bounds the probability that banding overlooks a pair exactly at the threshold;
-    the bands follow from it. ``block_rows`` and ``block_bytes`` size the work of one tile and do not
-    change which pairs are linked.
+    the bands follow from it. ``block_rows`` and ``block_bytes`` size the work of one tile and do
+    not change which pairs are linked.
     """
 
     shingle_words: int = 5
@@ -69,7 +69,7 @@ class MinHashSettings:
 
     @property
     def max_differing_slots(self) -> int:
-        """Sketches of a pair at the threshold exceed this with a third of ``miss_chance`` at most."""
+        """The sketches of a pair at the threshold exceed this with a third of ``miss_chance``."""
         differs, tail = (1 - self.threshold) * 3 / 4, 0.0
         for count in range(SLOTS, 0, -1):
             tail += math.comb(SLOTS, count) * differs**count * (1 - differs) ** (SLOTS - count)

@@ -142,8 +142,8 @@ def pack(
     The result does not depend on how the input is partitioned; equal pieces are taken by id.
 
     A null source or cluster conflicts with nothing. A document whose length is null or not positive
-    has one row with no tokens and a null bin. Repeated rows are each packed, and a null id is passed
-    through. Other columns are ignored, and no rows give no rows.
+    has one row with no tokens and a null bin. Repeated rows are each packed, and a null id is
+    passed through. Other columns are ignored, and no rows give no rows.
     """
     lengths = documents.select(
         F.col(id_column).cast("long").alias("id"),
@@ -204,11 +204,12 @@ def packed_sequences(
     plans = placements.where(F.isnotnull("bin_id")).groupBy(id_column).agg(places.alias("places"))
     texts = documents.select(id_column, F.col(text_column).alias("text")).join(plans, id_column)
     piece = F.slice("tokens", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    parts = F.collect_list(F.struct("bin_offset", piece.alias("ids")))
     return (
         tokenizer.with_tokens(texts)
         .select("tokens", F.inline("places"))
         .groupBy("bin_id")
-        .agg(F.sort_array(F.collect_list(F.struct("bin_offset", piece.alias("ids")))).alias("parts"))
+        .agg(F.sort_array(parts).alias("parts"))
         .select(
             "bin_id",
             F.flatten("parts.ids").alias("tokens"),

@@ -19,7 +19,7 @@ def wrap(rows: DataFrame, **working: ColumnLike) -> DataFrame:
 
 
 def unwrap(wrapped: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
-    """The packed columns, with ``results`` in the place of those of the same names, or after them."""
+    """The packed columns and the ``results``, which replace columns of the same names."""
     names = wrapped.schema[_ROW].dataType.names
     columns = {name.lower(): F.col(_ROW)[name].alias(name) for name in names}
     columns |= {name.lower(): value.alias(name) for name, value in (results or {}).items()}

@@ -157,4 +157,5 @@ def read_shards(
     for name, (low, high) in ranges.items():
         manifest = manifest.where((manifest.lowest[name] <= high) & (manifest.highest[name] >= low))
         rows = rows.where(F.col(name).between(low, high))
-    return rows.where(F.col("shard").isin([row.shard for row in manifest.select("shard").collect()]))
+    needed = [row.shard for row in manifest.select("shard").collect()]
+    return rows.where(F.col("shard").isin(needed))

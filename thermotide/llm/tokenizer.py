@@ -74,7 +74,7 @@ class Tokenizer:
 
 
 def _without_long_runs(text: str) -> Iterator[str]:
-    """``text``, cut only inside huge words or huge gaps, which would take quadratic time to merge."""
+    """``text``, cut only inside huge words or gaps, which would take quadratic time to merge."""
     start = 0
     for end in range(_LONG_RUN, len(text), _LONG_RUN):
         stretch = text[end - _LONG_RUN : end]

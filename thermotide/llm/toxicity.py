@@ -4,11 +4,12 @@ Each word has the log-odds of coming from toxic rather than clean text, smoothed
 prior. Words that do not tell the two apart by themselves are pooled by stem, so that rare
 inflections support each other; what is still not telling shares one slightly negative score.
 
-A linear scan finds all maximal segments. Since the scores are log-likelihood ratios, the segments of a clean text follow
-the extreme-value law of Karlin and Altschul (1990, 1993) with scale 1: among ``n`` words, at most
-``K * n * exp(-S)`` reach a score of ``S`` on average, where ``K`` is the share of positive words in
-toxic text. That gives each passage a p-value which allows for the length of its document, and the
-sum of the significant passages one for the document. A logistic curve turns it into a probability.
+A linear scan finds all maximal segments. Since the scores are log-likelihood ratios, the segments
+of a clean text follow the extreme-value law of Karlin and Altschul (1990, 1993) with scale 1: among
+``n`` words, at most ``K * n * exp(-S)`` reach a score of ``S`` on average, where ``K`` is the share
+of positive words in toxic text. That gives each passage a p-value which allows for the length of
+its document, and the sum of the significant passages one for the document. A logistic curve turns
+it into a probability.
 """
 
 from __future__ import annotations
@@ -237,9 +238,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` labelled documents, picked by a hash.
 
-    A word or stem is telling if the G statistic of the toxic and clean texts that it occurs in reaches
-    ``min_surprise``; the model keeps the ``max_words`` most telling. ``prior`` is the Dirichlet
-    pseudo-count per word, shared by the two classes in proportion to their size.
+    A word or stem is telling if the G statistic of the toxic and clean texts that it occurs in
+    reaches ``min_surprise``; the model keeps the ``max_words`` most telling. ``prior`` is the
+    Dirichlet pseudo-count per word, shared by the two classes in proportion to their size.
 
     Labels that are null or have no document are ignored. An id counts once, and as toxic if any of
     its labels is non-zero. Without words of both classes no word is telling, and all documents get
@@ -260,9 +261,12 @@ def with_toxicity(
     """``documents`` with their ``score``, ``predicted``, ``evidence`` and ``passages``.
 
     ``score`` is the probability that the text is toxic, and ``predicted`` is 1 from 0.5 on.
-    ``evidence`` is ``-ln p`` against the text being clean. ``passages`` are all significant segments
-    in code points, end exclusive. Only the text is used, and all of it; a null or empty one has no
-    evidence. Each row is scored by itself, and input columns of these names are replaced.
+    ``evidence`` is ``-ln p`` against the text being clean. ``passages`` are all significant
+    segments in code points, end exclusive. Only the text is used, and all of it; a null or empty
+    one has no evidence. Each row is scored by itself, and input columns of these names are
+    replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return with_text_results(documents, text_column, lambda texts: shared.value.score(texts), _SCORED)
+    return with_text_results(
+        documents, text_column, lambda texts: shared.value.score(texts), _SCORED
+    )

@@ -1,7 +1,7 @@
 """Allow or block URLs by a few host and path rules, and by a blocklist of any size.
 
-The blocklist's canonical URLs go into a blocked Bloom filter. Most rows are cleared by it where they
-lie; only possible hits are shuffled, into an exact hash join that removes the false positives.
+The blocklist's canonical URLs go into a blocked Bloom filter. Most rows are cleared by it where
+they lie; only possible hits are shuffled, into an exact hash join that removes the false positives.
 """
 
 from __future__ import annotations
@@ -101,13 +101,13 @@ def with_url_verdicts(
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, and the path from there to a
     ``?`` or ``#``. The longest rule that fits decides, a blocking one among equals. Without a rule,
     a URL is blocked if it is ``listed``: if a ``url`` of ``blocklist`` has the same canonical form.
-    That form lacks the scheme, user, ``www.``, default port, fragment, tracking parameters, needless
-    escapes, dot segments and extra slashes, and has its parameters sorted. The verdicts are exact
-    whatever ``max_filter_bytes`` is; a smaller filter only sends more rows into the join.
+    That form lacks the scheme, user, ``www.``, default port, fragment, tracking parameters,
+    needless escapes, dot segments and extra slashes, and has its parameters sorted. The verdicts
+    are exact whatever ``max_filter_bytes`` is; a smaller filter only sends more rows into the join.
 
     A URL that is null or has no ``://`` has an empty host and path and no canonical form; it is
-    allowed, and on the list it blocks nothing. Repeats on the list do no harm, and repeated rows are
-    each judged. Input columns of the six names are replaced, and no rows give no rows.
+    allowed, and on the list it blocks nothing. Repeats on the list do no harm, and repeated rows
+    are each judged. Input columns of the six names are replaced, and no rows give no rows.
     """
     listed = _with_canonical(blocklist, "url").select("canonical_url").dropna().distinct()
     listed = materialize(listed.withColumn("listed", F.lit(True)), "blocklist")

@@ -38,7 +38,7 @@ def encode_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
 
 
 def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lower-case name, and the block of each record of a plain or gzipped archive."""
+    """The fields, by lower-case name, and block of each record of a plain or gzipped archive."""
     stream: BinaryIO = io.BytesIO(archive)
     if archive.startswith(b"\x1f\x8b"):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), _READ_BUFFER_BYTES)

@@ -30,7 +30,7 @@ ALPHANUMERIC = _folding(bytes(byte for byte in range(128) if not chr(byte).isaln
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: one list of ``hashes`` per text, and each word's place in ``data``."""
+    """The words of some texts: one list of ``hashes`` per text, and their places in ``data``."""
 
     hashes: Lists
     data: bytes
