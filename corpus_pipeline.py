@@ -4,10 +4,10 @@ Toxic documents go, then all but one of each group of near duplicates. Benchmark
 secrets are taken out, and what is left is packed. Each stage's result is written to the shared
 checkpoint folder and read back by the next, so a lost executor costs only the running stage.
 
-The first four stages return the columns they are given, with ``n_chars`` following any change to the
-text. A document that gives a stage no cause passes it unchanged, also if its text or any other
-column is null or empty. Texts are read whole, and no documents give no rows. Rows that repeat an id
-count as one document and share its fate.
+The first four stages return the columns they are given, with ``n_chars`` following any change to
+the text. A document that gives a stage no cause passes it unchanged, also if its text or any other
+column is null or empty. Texts are read whole, and no documents give no rows. A repeated row counts
+as one document, and all its copies share its fate.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in a folder that also has ``labels`` and ``benchmark``."""
+    """Apply all stages to the ``documents`` in a folder with ``labels`` and ``benchmark``."""
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
