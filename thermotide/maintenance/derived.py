@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from thermotide.operators import alert_rules, sketches, summaries
+from thermotide.operators import alert_rules, sketches, summaries, units
 from thermotide.schemas import ALERT_BANDS, CITY_CATALOG, READINGS, TableSpec
 from thermotide.settings import DEFAULT_LIMITS, AlertLimits
 from thermotide.sources.store import Store, covering_label
@@ -46,3 +46,12 @@ def rebuild_distinct_readings(store: Store) -> DataFrame:
 def rebuild_daily_sketches(store: Store) -> DataFrame:
     """A small summary of each date's temperatures, from which percentiles can be estimated."""
     return _rebuild(store, sketches.DAILY_SKETCHES, sketches.daily_sketches)
+
+
+def rebuild_proposed_corrections(store: Store) -> DataFrame:
+    """Edits that would turn readings sent in Fahrenheit into Celsius. The log stays as it is."""
+    return _rebuild(
+        store,
+        units.PROPOSED_CORRECTIONS,
+        lambda log: units.as_corrections(units.fahrenheit_spells(log)),
+    )

@@ -1,27 +1,38 @@
 """Relate cities to those near them.
 
 Cities are points in space, so neither the poles nor longitude 180 are special. Space is cut into
-cubic cells so small that any two cities in one cell are neighbours. Work is done on whole cells
-wherever possible; cities are compared one to one only in cells that a city's range cuts through.
+cubic cells so small that any two cities in one cell are neighbours. The cities of a cell go to one
+task together with the cities around it, so no pair of cities ever becomes a row. A crowded cell is
+dealt over several lanes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.time import utc_date
-from thermotide.operators.quantiles import daily_medians, with_ranks
+from thermotide.operators import proximity
+from thermotide.operators.components import connected_components
+from thermotide.operators.lookup import Lookup
+from thermotide.operators.quantiles import daily_medians
+from thermotide.operators.tiles import Columns, map_tiles
 from thermotide.sources.files import materialize
 
 EARTH_RADIUS_KM = 6371.0
 NEIGHBOUR_RANGE_KM = 50.0
+HAS_POSITION = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+
+# About so many cities of a cell ask in one tile.
+LANE_CITIES = 2_048
 
 # What one step along each axis adds to a cell's number.
 _STRIDES = {"x": 1 << 42, "y": 1 << 21, "z": 1}
@@ -42,18 +53,12 @@ class Grid:
         """The range as a straight line."""
         return 2 * EARTH_RADIUS_KM * math.sin(self.range_km / (2 * EARTH_RADIUS_KM))
 
-    def _in_range(self, along_axis: str) -> Column:
-        """Whether a distance is in range, given as SQL for its part along any axis ``{0}``."""
-        parts = (F.expr(along_axis.format(axis)) for axis in _STRIDES)
-        return sum(part * part for part in parts) <= self.chord**2
-
-    def sites(self, catalog: DataFrame) -> DataFrame:
-        """The cities with a possible position, with ``x``, ``y``, ``z`` and their ``cell``."""
+    def _positions(self, catalog: DataFrame) -> DataFrame:
         north, east = F.radians("latitude"), F.radians("longitude")
         side = self.chord / math.sqrt(3) * (1 - 1e-9)
         cell = sum(F.floor(F.col(axis) / side) * stride for axis, stride in _STRIDES.items())
         return (
-            catalog.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+            catalog.where(HAS_POSITION)
             .select(
                 "city",
                 (EARTH_RADIUS_KM * F.cos(north) * F.cos(east)).alias("x"),
@@ -63,74 +68,72 @@ class Grid:
             .withColumn("cell", cell)
         )
 
-    def cells_in_range(self, sites: DataFrame) -> DataFrame:
-        """Each site with every ``other_cell``, its own too, that may hold a neighbour.
+    def sites(self, catalog: DataFrame) -> DataFrame:
+        """The cities with a possible position, with ``x``, ``y``, ``z`` and their ``cell``.
 
-        ``wholly`` says that all the cell's cities are in range. A site gets at most 125 rows.
+        ``reach`` lists the cells, at most 125 with its own, that may hold a neighbour.
         """
+        positions = self._positions(catalog)
         shifts = [
             sum(step * stride for step, stride in zip(steps, _STRIDES.values(), strict=True))
             for steps in product(range(-2, 3), repeat=3)
         ]
-        boxes = sites.groupBy(F.col("cell").alias("other_cell")).agg(
+        boxes = positions.groupBy(F.col("cell").alias("other_cell")).agg(
+            F.ceil(F.count("*") / LANE_CITIES).alias("lanes"),
             *(F.min(axis).alias(f"min_{axis}") for axis in _STRIDES),
             *(F.max(axis).alias(f"max_{axis}") for axis in _STRIDES),
         )
         around = boxes.withColumn("shift", F.explode(F.lit(np.array(shifts)))).withColumn(
             "cell", F.expr("other_cell + shift")
         )
+        gaps = (F.expr(f"greatest(min_{a} - {a}, {a} - max_{a}, 0D)") for a in _STRIDES)
         return (
-            sites.join(around, "cell")
-            .where(self._in_range("greatest(min_{0} - {0}, {0} - max_{0}, 0D)"))
-            .select(
-                *sites.columns,
-                "other_cell",
-                self._in_range("greatest({0} - min_{0}, max_{0} - {0})").alias("wholly"),
-            )
+            Lookup(around, ["cell"])
+            .attach_to(positions, "inner")
+            .where(sum(gap * gap for gap in gaps) <= self.chord**2)
+            .groupBy(*positions.columns)
+            .agg(F.collect_list(F.struct("other_cell", "lanes")).alias("reach"))
         )
 
-    def meets_other(self) -> Column:
-        """The condition that joins ``cells_in_range`` to sites whose columns begin with ``to_``."""
-        return (F.col("other_cell") == F.col("to_cell")) & self._in_range("{0} - to_{0}")
 
+def into_tiles(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Copy rows of sites to a ``tile`` for each lane of each cell in reach; in one, a row ``asks``.
 
-def _as_other(sites: DataFrame) -> DataFrame:
-    return sites.toDF(*(f"to_{name}" for name in sites.columns))
+    Only rows with equal ``keys`` share a tile.
+    """
+    own_lane = F.pmod(F.xxhash64("city"), "lanes") == F.col("lane")
+    return (
+        rows.select("*", F.inline("reach"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        .withColumn("tile", F.xxhash64("other_cell", "lane", *keys))
+        .withColumn("asks", own_lane & (F.col("other_cell") == F.col("cell")))
+        .drop("reach", "lanes", "lane")
+    )
 
 
-def _with_outlooks(reach: DataFrame) -> DataFrame:
-    """One row per site with its ``cells`` in range and a key, ``outlook``, for what it sees.
+def positions_of(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([batch[axis].to_numpy() for axis in _STRIDES])
 
-    Sites with the same key have the same cities in range, themselves included: they see the same
-    cells wholly, or lie at the same spot. A dense cluster thus needs one median, not one per city.
-    """
-    cells = F.sort_array(F.collect_list(F.struct("other_cell", "wholly")))
-    view = F.when(F.bool_and("wholly"), F.to_json(cells)).otherwise(F.to_json(F.array(*_STRIDES)))
-    return reach.groupBy("city", "cell", *_STRIDES).agg(
-        cells.alias("cells"), F.unhex(F.sha2(view, 256)).alias("outlook")
-    )
 
+def askers_and_members(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """For each tile in which somebody asks, those rows and all rows; the askers must come first."""
+    asks = batch["asks"].to_numpy(zero_copy_only=False)
+    counts = np.add.reduceat(asks, bounds[:-1], dtype=np.int64).tolist()
+    for (start, end), count in zip(pairwise(bounds.tolist()), counts):
+        if count:
+            yield slice(start, start + count), slice(start, end)
 
-def _values_in_range(grid: Grid, sites: DataFrame, values: DataFrame) -> DataFrame:
-    """Per outlook and date, each distinct ``temperature`` in range with its ``weight``.
 
-    A cell that is wholly in range contributes one count per value instead of one row per city.
-    """
-    day_value = ["event_date", "temperature"]
-    reach = sites.dropDuplicates(["outlook"]).select("outlook", *_STRIDES, F.inline("cells"))
-    per_cell = values.groupBy(F.col("cell").alias("other_cell"), *day_value).count()
-    from_cells = reach.where("wholly").join(per_cell, "other_cell")
-    from_cities = (
-        reach.where("NOT wholly")
-        .join(_as_other(sites), grid.meets_other())
-        .join(values.select(F.col("city").alias("to_city"), *day_value), "to_city")
-    )
-    return (
-        from_cells.select("outlook", *day_value, "count")
-        .union(from_cities.select("outlook", *day_value, F.lit(1)))
-        .groupBy("outlook", *day_value)
-        .agg(F.sum("count").alias("weight"))
-    )
+def _middles(batch: pa.RecordBatch, bounds: np.ndarray, chord: float) -> Iterator[Columns]:
+    positions, values = positions_of(batch), batch["median"].to_numpy()
+    counts, middles = np.zeros(len(batch), dtype=np.int64), np.zeros((len(batch), 3))
+    for askers, members in askers_and_members(batch, bounds):
+        counts[askers], middles[askers] = proximity.middles_in_range(
+            positions[askers], positions[members], values[members], chord
+        )
+    asked = np.flatnonzero(counts)
+    own = {name: batch[name].take(asked) for name in ("city", "event_date", "median")}
+    yield own | {"neighbours": counts[asked] - 1, "middles": list(middles[asked])}
 
 
 def neighbour_deviation(
@@ -145,26 +148,14 @@ def neighbour_deviation(
     median by one place at most, so these three give every city's answer.
     """
     grid = Grid(range_km)
-    sites = materialize(_with_outlooks(grid.cells_in_range(grid.sites(catalog))), "sites")
-    medians = materialize(
-        daily_medians(readings)
-        .join(sites, "city")
-        .select("city", "cell", "outlook", "event_date", F.col("median").alias("temperature")),
-        "daily-medians",
+    medians = daily_medians(readings).drop("readings").join(grid.sites(catalog), "city")
+    in_range = map_tiles(
+        into_tiles(medians, ["event_date"]).drop("cell", "other_cell"),
+        [F.desc("asks")],
+        partial(_middles, chord=grid.chord),
+        "city string, event_date date, median double, neighbours long, middles array<double>",
     )
-    group = ["outlook", "event_date"]
-    middles = [
-        F.expr(f"min(temperature) FILTER (WHERE at_or_below >= readings div 2 + {step})")
-        for step in range(3)
-    ]
-    in_range = (
-        with_ranks(_values_in_range(grid, sites, medians), group)
-        .groupBy(*group, (F.col("readings") - 1).alias("neighbours"))
-        .agg(F.array(*middles).alias("middles"))
-        .where(F.col("neighbours") >= min_neighbours)
-    )
-
-    own = F.col("temperature")
+    own = F.col("median")
 
     def without_own(place: Column) -> Column:
         value = F.get("middles", place)
@@ -172,7 +163,7 @@ def neighbour_deviation(
 
     upper_place = (1 - F.col("neighbours") % 2).cast("int")
     theirs = (without_own(F.lit(0)) + without_own(upper_place)) / 2
-    return medians.join(in_range, group).select(
+    return in_range.where(F.col("neighbours") >= min_neighbours).select(
         "city",
         "event_date",
         "neighbours",
@@ -182,26 +173,16 @@ def neighbour_deviation(
     )
 
 
-def _connect_cells(links: DataFrame, keys: list[str]) -> DataFrame:
-    """For each linked ``cell`` of a group, the lowest cell that it is connected to, its ``root``.
-
-    A group's graph is bounded by geometry and not by the data: at 50 km, the whole Earth's surface
-    has under a million cells, each with a few dozen others in range.
-    """
-
-    # Nested, so that it is sent to the executors by value and they need not have this package.
-    def connect(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        cells, ends = np.unique(group[["cell", "other_cell"]].to_numpy(), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(cells))
-        while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
-            np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({**dict(zip(keys, key)), "cell": cells, "root": cells[root]})
-
-    schema = links.select(*keys, "cell", F.col("cell").alias("root")).schema
-    return links.groupBy(*keys).applyInPandas(connect, schema)
+def _cell_links(batch: pa.RecordBatch, bounds: np.ndarray, chord: float) -> Iterator[Columns]:
+    positions, nodes = positions_of(batch), batch["node"].to_numpy()
+    links = {"node": [], "other": []}
+    for askers, members in askers_and_members(batch, bounds):
+        reached = proximity.groups_in_range(
+            positions[askers], positions[members], nodes[members], chord
+        )
+        links["node"] += [nodes[askers.start]] * len(reached)
+        links["other"] += reached.tolist()
+    yield links
 
 
 def alert_areas(
@@ -210,32 +191,29 @@ def alert_areas(
     """Group the cities that share an alert type on a UTC date into areas of chained neighbours.
 
     An area is named after its first city. Two cells are linked as soon as one pair of their
-    alerting cities is in range; a semi join stops looking at that pair.
+    alerting cities is in range. Each task connects the cells it has, and their labels are then
+    merged.
     """
-    grid = Grid(range_km)
-    sites = grid.sites(catalog)
-    event = ["event_date", "alert_type"]
+    grid, event = Grid(range_km), ["event_date", "alert_type"]
     alerting = materialize(
         alerts.select(utc_date("event_time").alias("event_date"), "alert_type", "city")
         .distinct()
-        .join(sites, "city"),
+        .join(grid.sites(catalog), "city")
+        .withColumn("node", F.xxhash64(*event, "cell")),
         "alerting-cities",
     )
-    reach = grid.cells_in_range(sites).where("other_cell > cell").select("city", "other_cell")
-    same_event = [F.col(name) == F.col(f"to_{name}") for name in event]
-    links = (
-        alerting.join(reach, "city")
-        .join(_as_other(alerting), [*same_event, grid.meets_other()], "semi")
-        .select(*event, "cell", "other_cell")
-        .distinct()
+    tiles = into_tiles(alerting, event).where("other_cell <= cell")
+    links = map_tiles(
+        tiles.select("tile", "asks", "node", *_STRIDES),
+        [F.desc("asks")],
+        partial(_cell_links, chord=grid.chord),
+        "node long, other long",
     )
-    area = Window.partitionBy(*event, F.coalesce("root", "cell"))
-    cells = (
-        alerting.groupBy(*event, "cell")
-        .agg(F.min("city").alias("first_city"), F.count("*").alias("cities"))
-        .join(_connect_cells(links, event), [*event, "cell"], "left")
-        .withColumns(
-            {"area_name": F.min("first_city").over(area), "area_cities": F.sum("cities").over(area)}
-        )
+    labelled = Lookup(connected_components(links), ["node"]).attach_to(
+        alerting.select(*event, "city", "node")
+    )
+    areas = labelled.groupBy("component").agg(
+        F.min("city").alias("area_name"), F.count("*").alias("area_cities")
     )
-    return alerting.join(cells, [*event, "cell"]).select(*event, "city", "area_name", "area_cities")
+    named = Lookup(materialize(areas, "areas"), ["component"]).attach_to(labelled)
+    return named.select(*event, "city", "area_name", "area_cities")

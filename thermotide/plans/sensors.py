@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermotide.operators import names, sensor_health, spatial
-from thermotide.plans.common import input_table, report
+from thermotide.operators import interpolation, names, sensor_health, spatial, units
+from thermotide.plans.common import input_table, new_store, report
 from thermotide.plans.shared_sql import DAILY_MEDIANS_SQL, NEIGHBOURS_SQL
 from thermotide.schemas import CITY_CATALOG, READINGS
+from thermotide.sources.files import materialize
 
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +143,61 @@ FROM sides a JOIN sides b USING (city, shift_date)
 WHERE a.is_before AND NOT b.is_before AND a.n >= 3 AND b.n >= 3
 QUALIFY row_number() OVER (PARTITION BY city ORDER BY round(a.error + b.error, 8), shift_date) = 1
 """
+
+
+def fahrenheit_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that a city sent in Fahrenheit; corrections for them are written too."""
+    spells = materialize(units.fahrenheit_spells(input_table(spark, data_dir, READINGS)), "spells")
+    proposals = new_store(spark).table(units.PROPOSED_CORRECTIONS)
+    proposals.replace(units.as_corrections(spells), "fahrenheit")
+    return report(spells)
+
+
+FAHRENHEIT_SPELLS_SQL = """
+WITH judged AS (
+    SELECT *, (temperature * 100)::INT AS sent, round((sent - 3200) / 1.8) AS meant,
+           median(sent) OVER (PARTITION BY city) AS level,
+           abs(sent - level) > 2000 AND abs(meant - level) <= 2000 AS suspect
+    FROM raw_weather
+),
+runs AS (
+    SELECT *, count(*) FILTER (NOT suspect) OVER (PARTITION BY city ORDER BY event_time, id) AS run
+    FROM judged QUALIFY suspect
+)
+SELECT id, city, event_time, temperature::DOUBLE AS temperature,
+       meant / 100 AS corrected_temperature,
+       min(event_time) OVER spell AS spell_start, max(event_time) OVER spell AS spell_end,
+       count(*) OVER spell AS spell_readings
+FROM runs WINDOW spell AS (PARTITION BY city, run) QUALIFY spell_start < spell_end
+"""
+
+
+def fill_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for the hours that a city missed, from what the cities within 50 km measured."""
+    readings, catalog = (input_table(spark, data_dir, spec) for spec in (READINGS, CITY_CATALOG))
+    return interpolation.fill_outages(readings, catalog)
+
+
+FILL_OUTAGES_SQL = f"""
+WITH {NEIGHBOURS_SQL},
+hourly AS MATERIALIZED (
+    SELECT city, date_trunc('hour', event_time) AS hour_start,
+           median((temperature * 100)::INT) AS value
+    FROM raw_weather GROUP BY ALL
+),
+offers AS MATERIALIZED (
+    SELECT near.city, neighbour, donor.hour_start, donor.value AS offered, own.value AS measured
+    FROM near JOIN hourly donor ON donor.city = neighbour
+    LEFT JOIN hourly own ON own.city = near.city AND own.hour_start = donor.hour_start
+),
+offsets AS (
+    SELECT city, neighbour, median(measured - offered) AS shift FROM offers
+    GROUP BY ALL HAVING count(measured) >= 24
+),
+spans AS (
+    SELECT city, min(hour_start) AS opens, max(hour_start) AS closes FROM hourly GROUP BY city
+)
+SELECT city, hour_start, count(*) AS donors, median(offered + shift) / 100 AS estimate
+FROM offers JOIN offsets USING (city, neighbour) JOIN spans USING (city)
+WHERE measured IS NULL AND hour_start > opens AND hour_start < closes GROUP BY ALL
+"""

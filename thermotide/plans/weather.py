@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.maintenance import derived
-from thermotide.operators import quantiles, sensor_health, series, sketches, summaries
+from thermotide.operators import (
+    interpolation,
+    quantiles,
+    sensor_health,
+    series,
+    sketches,
+    summaries,
+)
 from thermotide.plans.common import input_table, new_store, report
 from thermotide.plans.shared_sql import DAILY_MEDIANS_SQL
 from thermotide.schemas import CITY_CATALOG, READINGS
@@ -223,3 +230,30 @@ def approx_reporting_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_readings_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 20 readings per city."""
     return report(summaries.sample_per_city(input_table(spark, data_dir, READINGS)))
+
+
+def daily_temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A half-degree grid of daily temperatures, interpolated from the cities within 50 km."""
+    readings, catalog = (input_table(spark, data_dir, spec) for spec in (READINGS, CITY_CATALOG))
+    return interpolation.daily_temperature_map(readings, catalog)
+
+
+DAILY_TEMPERATURE_MAP_SQL = f"""
+WITH {DAILY_MEDIANS_SQL},
+bands AS MATERIALIZED (
+    SELECT city, radians(latitude) AS north, longitude, grid_row::INT AS grid_row,
+           radians(grid_row / 2 - 89.75) AS grid_north
+    FROM city_catalog JOIN range(360) lines (grid_row) ON abs(grid_row / 2 - 89.75 - latitude) < 1
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+sources AS MATERIALIZED (
+    SELECT city, grid_row, grid_column::INT AS grid_column,
+           2 * 6371 * asin(sqrt(least(1, sin((north - grid_north) / 2) ^ 2 + cos(north)
+               * cos(grid_north) * sin(radians(grid_column / 2 - 179.75 - longitude) / 2) ^ 2
+           ))) AS km
+    FROM bands, range(720) lines (grid_column) WHERE km <= 50
+)
+SELECT event_date, grid_row, grid_column, count(*) AS cities,
+       sum(median / greatest(km, 1) ^ 2) / sum(1 / greatest(km, 1) ^ 2) AS temperature
+FROM medians JOIN sources USING (city) GROUP BY ALL
+"""
