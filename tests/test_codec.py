@@ -66,6 +66,25 @@ def test_the_first_broken_rule_is_the_reason(spark, text, reason):
     assert checked.first().reject_reason == reason
 
 
+def test_a_numeric_city_keeps_its_spelling_and_odd_infinities_are_malformed(spark):
+    nothing = (None, None, None)
+    expected = {
+        '{"city":1.50,"temperature":1}': ("1.50", 1.0, None),
+        '{"city" : 1e3 ,"timestamp":2}': ("1e3", None, 2.0),
+        '{"city":NaN}': ("NaN", None, None),
+        '{"\\u0063ity":-0}': ("-0", None, None),
+        '{"a":"{\\"city\\":3","city":12345678.90,"b":[{"city":4.0}]}': ("12345678.90", None, None),
+        '{"city":"1.50","b":{"city":1.5}}': ("1.50", None, None),
+        '{"city":"+INF","temperature":-Infinity}': ("+INF", -math.inf, None),
+        '{"city":"A","temperature":+INF,"timestamp":1}': nothing,
+        '{"city":"A","temperature":1,"timestamp":+Infinity}': nothing,
+        '{"city":"A","temperature":1,"timestamp":1,"b":[-INF]}': nothing,
+    }
+    parsed = codec.parse_payloads(topic_of(spark, expected))
+    found = rows_of(parsed, "msg_offset", "city", "temperature", "epoch_seconds")
+    assert [row[1:] for row in found] == list(expected.values())
+
+
 def test_fields_of_every_type_in_every_layout(spark):
     rng = random.Random(0)
     values = [None, True, 7, -3, 21.5, 0.001, 1710201600.123456, [1, "a"], {"city": "inner"}]

@@ -21,7 +21,6 @@ from thermotide.functions.time import (
 from thermotide.schemas import PAYLOAD, POSITION, TIME_TYPE, ddl
 
 _DAMAGE = "_corrupt_record"
-_NUMERIC_CITY = r'"city"\s*:\s*(-?[0-9][-+0-9.eE]*)'
 _QUOTED_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -30,11 +29,9 @@ def payload_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
-def _city_as_sent(city: Column, text: Column) -> Column:
-    """Undo the exponent notation that Spark gives a long fractional number in the city field."""
-    sent = F.nullif(F.regexp_extract(text, _NUMERIC_CITY, 1), F.lit(""))
-    is_rewritten = city.contains("E") & (sent.try_cast("double") == city.try_cast("double"))
-    return F.when(is_rewritten, sent).otherwise(city)
+def _may_be_number(city: Column) -> Column:
+    """Spark respells a number that it reads as text: 1.50 as 1.5, and a bare NaN with quotes."""
+    return F.substring(city, 1, 1).isin(*'0123456789-"').eqNullSafe(True)
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
@@ -43,9 +40,9 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     A field that is absent or of the wrong type is null and spares the others; a message that is no
     JSON object gives three nulls. Nothing raises.
 
-    Spark's parser is lenient in two ways: it takes a quoted ``"NaN"`` for a number, and it can keep
-    fields that precede a syntax error. The few messages where either may have happened get a
-    second, strict look; all others are parsed once.
+    Spark's parser is lenient: it takes a quoted ``"NaN"`` and a bare ``+INF`` for numbers, respells
+    a numeric city, and can keep fields that precede a syntax error. The few messages where any of
+    this may have happened get a second, strict look; all others are parsed once.
     """
     text = payload_text()
     options = json_fields.STRICT_JSON | {"columnNameOfCorruptRecord": _DAMAGE}
@@ -60,8 +57,10 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
         return F.when(~is_special(name) | ~json_fields.is_string_field(strict, name), parsed[name])
 
     in_doubt = parsed[_DAMAGE].isNotNull() | is_special("temperature") | is_special("timestamp")
+    in_doubt |= json_fields.may_have_odd_infinity(text)
+    as_written = F.when(_may_be_number(parsed["city"]), json_fields.bare_value(text, "city"))
     reading = F.struct(
-        _city_as_sent(parsed["city"], text).alias("city"),
+        F.coalesce(as_written, parsed["city"]).alias("city"),
         number("temperature").alias("temperature"),
         number("timestamp").alias("epoch_seconds"),
     )
