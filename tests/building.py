@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -129,12 +131,28 @@ def session_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def rows_opened() -> Iterator[Counter]:
+    """For each Parquet table, the rows in the files that the block asks it to read."""
+    read, counts = ParquetTable.read, Counter()
+
+    def counting(table: ParquetTable, *args: object, **options: object) -> DataFrame:
+        rows = read(table, *args, **options)
+        files = (unquote(urlparse(file).path) for file in rows.inputFiles())
+        counts[table.spec.name] += sum(pq.read_metadata(file).num_rows for file in files)
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ParquetTable, "read", counting)
+        yield counts
+
+
 @contextmanager
 def failing_write(spec: TableSpec, *, when_done: bool = False) -> Iterator[None]:
     """Expect the block to stop at its first write to this Parquet table, or right after it."""
     write = ParquetTable._write
 
-    def failing(table: ParquetTable, *args: object) -> str:
+    def failing(table: ParquetTable, *args: object) -> None:
         if table.spec.name != spec.name:
             return write(table, *args)
         if when_done:

@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 
 from tests.building import at, frame, log_of, rows_of
 from thermotide.operators import dashboard, metrics
-from thermotide.schemas import ALERTS, HEAT_ALERT, METRICS, READINGS
+from thermotide.schemas import ALERTS, HEAT_ALERT, METRICS, READINGS, SERVED_TABLES
 from thermotide.sources.store import Store
+from thermotide.streaming.averages import Averages
 
 
 @pytest.mark.parametrize(
@@ -40,10 +41,15 @@ def test_the_last_batches_narrow_the_scan_without_changing_the_lists(spark, stor
     log.append(frame(spark, READINGS, early), "batch-0")
     later = [(50 + n, "B", 1, at(30 + n // 2)) for n in range(35)]
     log.append(frame(spark, READINGS, later), "batch-1")
+    Averages(store).catch_up()
     view = store.snapshot()
-    assert dashboard.without_old_rows(view.readings, view.recent_readings, 30).count() == 40
-    assert dashboard.without_old_rows(view.readings, view.recent_readings, 36).count() == 76
-    unaided = replace(view, recent_readings=None)
+    assert [view.newest_readings(count).count() for count in (30, 36)] == [40, 76]
+    unaided = replace(
+        view,
+        newest_readings=lambda count: view.readings,
+        log_size=lambda: view.readings.selectExpr("1 AS readings"),
+    )
+    assert not any(READINGS.name in file for file in view.log_size().inputFiles())
     assert rows_of(dashboard.panels(view)) == rows_of(dashboard.panels(unaided))
 
 
@@ -62,6 +68,10 @@ def test_sql_may_have_its_own_tables_braces_comments_and_order(spark, store):
         "SELECT wind FROM raw_weather",
         "SELECT * FROM forecasts",
         "INSERT INTO raw_weather SELECT * FROM raw_weather",
+        "WITH old AS (FROM raw_weather) INSERT INTO raw_weather SELECT * FROM old",
+        "/* SHOW */ DROP VIEW raw_weather",
+        "CREATE TABLE copy USING parquet AS SELECT * FROM raw_weather",
+        "EXECUTE IMMEDIATE 'DROP VIEW raw_weather'",
     ],
 )
 def test_mistakes_and_writes_in_sql_are_errors(store, query):
@@ -69,6 +79,16 @@ def test_mistakes_and_writes_in_sql_are_errors(store, query):
         store.snapshot().sql(query)
 
 
+def test_statements_that_only_look_are_run_as_written(spark, store):
+    store.table(READINGS).append(log_of(spark, [("A", 1, at())]), "one")
+    sql = store.snapshot().sql
+    assert sql("SELECT count(*) FROM raw_weather; -- total").collect() == [(1,)]
+    assert "FileScan" in sql("EXPLAIN SELECT * FROM raw_weather").first().plan
+    assert [row.col_name for row in sql("DESCRIBE raw_weather").collect()] == list(READINGS.columns)
+    assert rows_of(sql("SHOW TABLES"), "tableName") == [(spec.name,) for spec in SERVED_TABLES]
+    assert spark.catalog.listTables("global_temp") == []
+
+
 def test_a_damaged_table_is_an_error_and_not_an_empty_dashboard(spark, tmp_path):
     Path(tmp_path, "raw_weather.parquet").write_text("made-up bytes in place of a Parquet file")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -5,8 +5,18 @@ import time
 from dataclasses import replace
 
 import pytest
-
-from tests.building import add_file, at, frame, message, payload, rows_of, write_tables
+from pyspark.sql import DataFrameWriter
+
+from tests.building import (
+    add_file,
+    at,
+    frame,
+    message,
+    payload,
+    rows_of,
+    session_conf,
+    write_tables,
+)
 from tests.comparing import assert_matches_sql
 from thermotide.operators import dashboard
 from thermotide.plans import ingest as jobs
@@ -22,11 +32,13 @@ from thermotide.schemas import (
     SERVED_TABLES,
 )
 from thermotide.settings import AlertLimits, Settings, StoreSettings, TopicSettings
+from thermotide.sources import parquet_table
 from thermotide.sources.database import embedded_database
 from thermotide.sources.frames import read_table, table_path
-from thermotide.sources.store import open_store
-from thermotide.streaming.health import offsets_behind
-from thermotide.streaming.ingest import FAILED_BATCHES, start_ingest
+from thermotide.sources.store import Store, open_store
+from thermotide.streaming.batches import Batch, batch_label
+from thermotide.streaming.health import STREAM_HEALTH, HealthRecorder, offsets_behind
+from thermotide.streaming.ingest import FAILED_BATCHES, StoreWriter, check_messages, start_ingest
 
 FIRST = [payload("Nairobi", 20.0), payload("Nairobi", 35.0, at(1)), payload("London", 0.0, at(2))]
 SECOND = [
@@ -200,16 +212,88 @@ def test_the_restart_rehearsal_stops_once_and_stores_each_message_once(
     assert stored.select("id").distinct().count() == stored.count()
 
 
+def test_a_stop_within_the_very_first_batch_shows_nothing_of_it(site):
+    with pytest.raises(Exception, match="made-up outage"):
+        site.ingest([payload("A", 40), payload("A", 20)], fail_after=READINGS)
+    assert rows_of(dashboard.cards(site.store.snapshot())) == [(0, "0", 0.0, "0.0 C", 0, False)]
+    site.ingest()
+    assert rows_of(dashboard.cards(site.store.snapshot())) == [(2, "2", 30.0, "30.0 C", 1, True)]
+
+
+def numbered_batch(spark, number):
+    values = [payload("A", 10, at(number)), payload("A", 40, at(number)), "made-up damage"]
+    messages = frame(spark, MESSAGES, [message(3 * number + n, v) for n, v in enumerate(values)])
+    return Batch(check_messages(messages.coalesce(1)), number, batch_label("stream", number))
+
+
+def test_the_ingest_merges_as_it_runs_and_readers_see_each_batch_once(spark, store, monkeypatch):
+    monkeypatch.setattr(parquet_table, "MERGE_FAN_IN", 2)
+    seen, parquet = [], DataFrameWriter.parquet
+
+    def look_while_merging(writer, path):
+        if path.endswith("-merged") and READINGS.name in path:
+            view = store.snapshot()
+            seen.append(
+                (dashboard.cards(view).first()[0], view.readings.count(), view.alerts.count())
+            )
+            if len(seen) == 2:
+                parquet(
+                    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False), path
+                )
+                raise OSError("made-up outage")
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", look_while_merging)
+    write = StoreWriter(Store(spark, store.folder, keep_minutes=0))
+    with pytest.raises(OSError, match="made-up outage"):
+        for number in range(4):
+            write(numbered_batch(spark, number))
+    write = StoreWriter(store)
+    for number in (3, 0, 4):
+        write(numbered_batch(spark, number))
+
+    assert seen == [(4, 4, 2), (8, 8, 4), (8, 8, 4)]
+    assert rows_of(store.read(READINGS), "id") == [(id,) for id in range(1, 11)]
+    assert rows_of(store.read(ALERTS), "id") == [(id,) for id in range(2, 11, 2)]
+    assert rows_of(store.read(METRICS), "avg_temperature") == [(25.0,)]
+    assert store.read(REJECTS).count() == 5
+    assert [len(store.read(spec).inputFiles()) for spec in (READINGS, ALERTS, REJECTS)] == [2, 2, 2]
+
+
+def test_the_merging_rehearsal_stores_each_message_once_in_one_file(spark, small_dir):
+    stored = jobs.merge_small_batches(spark, small_dir, batches=10)
+    assert_matches_sql(stored.drop("id", "log_files"), jobs.MERGED_READINGS_SQL, small_dir)
+    assert stored.select("id").distinct().count() == stored.where("log_files = 1").count()
+
+
 def test_the_health_report_accounts_for_every_message(spark, awkward_dir):
-    triggers = sorted(stream_health_report(spark, awkward_dir, batches=3).collect())
-    left = read_table(spark, awkward_dir, MESSAGES).count()
-    assert [trigger.batch_id for trigger in triggers] == [0, 1, 2]
+    report = stream_health_report(spark, awkward_dir, 3, delivery_seconds=1, trigger_seconds=1)
+    triggers = sorted(report.collect())
+    messages, history = (read_table(spark, awkward_dir, spec) for spec in (MESSAGES, READINGS))
+    left, valid = messages.count(), check_messages(messages).where("reject_reason IS NULL")
     for trigger in triggers:
         left -= trigger.input_rows
-        assert trigger.backlog_rows == left
+        assert 0 <= trigger.backlog_rows <= left
         assert 0 < trigger.write_seconds <= trigger.duration_seconds
-        assert trigger.keeps_up == (trigger.duration_seconds <= 5)
-    assert left == 0
+        assert trigger.keeps_up == (trigger.duration_seconds <= 1)
+    assert (left, triggers[-1].log_rows) == (0, history.count() + valid.count())
+
+
+def test_health_covers_more_triggers_than_spark_remembers(spark, tmp_path, drain):
+    site = Deployment(spark, tmp_path, drain)
+    for offset, value in enumerate(SECOND):
+        add_file(tmp_path, MESSAGES, [message(offset, value)])
+    topic = replace(site.settings.topic, options={"maxFilesPerTrigger": "1"})
+    with (
+        session_conf(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}),
+        HealthRecorder(site.store, delivered_by=lambda moment: 4) as health,
+    ):
+        query = start_ingest(spark, replace(site.settings, topic=topic))
+        query.awaitTermination()
+        health.record(query)
+    recorded = site.store.read(STREAM_HEALTH)
+    assert len(query.recentProgress) <= 2 and max(rows_of(recorded, "log_rows")) == (3,)
+    assert rows_of(recorded, "batch_id", "backlog_rows") == [(0, 3), (1, 2), (2, 1), (3, 0)]
 
 
 def test_the_backlog_on_kafka_comes_from_its_offsets():

@@ -11,15 +11,25 @@ from dataclasses import replace
 import pytest
 
 from tests import awkward_data
-from tests.building import add_file, at, epoch_of, failing_write, rows_of
+from tests.building import (
+    add_file,
+    at,
+    epoch_of,
+    failing_write,
+    message,
+    payload,
+    rows_of,
+    rows_opened,
+)
 from tests.comparing import assert_matches_sql, duck, sql_of
 from thermotide.operators.codec import with_event_time
-from thermotide.plans.common import exported_topic, report, sensor_replay, unpaced
+from thermotide.plans.common import exported_topic, report
 from thermotide.plans.live import approx_busiest_cities
-from thermotide.plans.shared_sql import CHECKED_SENSORS_SQL
+from thermotide.plans.shared_sql import CHECKED_MESSAGES_SQL, CHECKED_SENSORS_SQL
 from thermotide.schemas import (
     ALERTS,
     CITY_CATALOG,
+    HEAT_ALERT,
     MESSAGES,
     POSITION,
     READINGS,
@@ -27,9 +37,10 @@ from thermotide.schemas import (
     SENSOR_READINGS,
 )
 from thermotide.settings import Settings, StoreSettings
+from thermotide.sources import parquet_table
 from thermotide.sources.frames import read_table, stream_table
 from thermotide.streaming import alerting, freshness, quarantine, totals, windows
-from thermotide.streaming.views import VIEWS, start_view
+from thermotide.streaming.views import start_view
 
 TABLES = awkward_data.tables()
 
@@ -51,6 +62,7 @@ def rejects(store):
 CASES = [
     ("quarantine", "quarantine_messages", REJECTS, rejects),
     ("hourly", "stream_hourly_windows", *keyed(windows.HOURLY_READINGS)),
+    ("final-hours", "stream_final_hours", *plain(windows.FINAL_HOURS)),
     ("batch-counts", "batch_counts", totals.BATCH_COUNTS, totals.recorded_batch_counts),
     ("running-averages", "running_averages", *plain(totals.AVERAGE_SNAPSHOTS, "hundredths")),
     ("cards", "stream_dashboard_cards", *plain(totals.LIVE_CARDS, stop_after=totals.CARD_TOTALS)),
@@ -91,7 +103,8 @@ def run_in_pieces(folder, start, stop_after):
 
 
 @pytest.fixture
-def run_view(spark, store, drain, tmp_path):
+def run_view(spark, store, drain, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet_table, "MERGE_FAN_IN", 2)
     folder = tmp_path / "input"
     settings = Settings(exported_topic(str(folder)), StoreSettings(store.folder), drain)
 
@@ -131,12 +144,51 @@ def test_alerts_keep_unique_ids_across_restarts(store, run_view, awkward_dir):
     assert [(len(ids),)] == [(len(set(ids)),)] == duck(awkward_dir).sql(due).fetchall()
 
 
-@pytest.mark.parametrize("view", ["final-hours", "alert-rates", "busiest-cities"])
-def test_the_other_views_run_on_the_topic(spark, store, drain, awkward_dir, view):
-    settings = Settings(exported_topic(awkward_dir), StoreSettings(store.folder), drain)
-    query = start_view(spark, view, settings, awkward_dir)
-    query.awaitTermination()
-    assert view in VIEWS and query.recentProgress[0].numInputRows > 0
+def test_a_batch_without_alerts_writes_nothing(spark, store, drain, tmp_path):
+    add_file(tmp_path, MESSAGES, [message(0, payload("A", 20))])
+    settings = Settings(exported_topic(str(tmp_path)), StoreSettings(store.folder), drain)
+    start_view(spark, "alerts", settings).awaitTermination()
+    assert not store.table(ALERTS).exists()
+
+
+def test_a_rate_limit_loses_no_rows(spark, store, drain, awkward_dir):
+    topic = replace(exported_topic(awkward_dir), options={"maxBytesPerTrigger": "1"})
+    for view in ("final-hours", "alert-rates", "busiest-cities"):
+        query = start_view(
+            spark, view, Settings(topic, StoreSettings(store.folder), drain), awkward_dir
+        )
+        query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert_matches_sql(store.read(windows.FINAL_HOURS), sql_of("stream_final_hours"), awkward_dir)
+    counts = f"""WITH {CHECKED_MESSAGES_SQL}
+                 SELECT count(*) - count(reject_reason), count(city) FROM checked"""
+    [(valid, named)] = duck(awkward_dir).sql(counts).fetchall()
+    assert rows_of(
+        store.keyed_table(windows.ALERT_RATES).read().groupBy().sum("readings")
+    ) == [(6 * valid,)]
+    assert totals.busiest_cities(store).first().all_readings == named
+
+
+@pytest.mark.parametrize("view", ["hourly", "incidents", "recoveries"])
+def test_a_small_batch_reads_as_much_on_ten_times_the_history(spark, drain, tmp_path, view):
+    def rows_read(days):
+        folder = tmp_path / str(days)
+        settings = Settings(
+            exported_topic(str(folder)), StoreSettings(f"{folder}/store"), drain.for_job(days)
+        )
+
+        def run(hours):
+            add_file(folder, MESSAGES, [message(hour, payload("A", 1, at(hour))) for hour in hours])
+            add_file(folder, ALERTS, [(hour, "A", 40, HEAT_ALERT, at(hour)) for hour in hours])
+            add_file(folder, READINGS, [(hour, "A", 20, at(hour)) for hour in hours])
+            start_view(spark, view, settings, str(folder)).awaitTermination()
+
+        run(range(-24 * days, 0, 3))
+        with rows_opened() as counts:
+            run([-1, 1])
+        return counts.total()
+
+    assert 0 < rows_read(days=3) == rows_read(days=30)
 
 
 def test_alert_rates_add_up_over_pieces(spark, store, drain, tmp_path, awkward_dir):
@@ -150,21 +202,29 @@ def test_alert_rates_add_up_over_pieces(spark, store, drain, tmp_path, awkward_d
     assert_matches_sql(rates, sql_of("stream_sliding_alert_rate"), awkward_dir)
 
 
-def test_a_closed_hour_is_final_and_leaves_the_state(spark, store, tmp_path):
+@pytest.mark.parametrize("at_once", [1, 3])
+def test_a_closed_hour_is_final_and_is_forgotten(spark, store, drain, tmp_path, at_once):
     deliveries = [
         [(10, at(0.5)), (0, at(2, microseconds=-1))],
         [(20, at(0.9)), (0, at(2))],
         [(99, at(0.9)), (0, at(1))],
     ]
-    rows = [(n, "A", t, epoch_of(time)) for n, batch in enumerate(deliveries) for t, time in batch]
-    add_file(tmp_path, SENSOR_READINGS, rows)
-    replay = sensor_replay(store, str(tmp_path))
-    for closed in ([], [("A", at(0), 2, 15.0)], [("A", at(0), 2, 15.0)]):
-        query = windows.start_final_hours(with_event_time(replay.stream()), store, unpaced(store))
-        replay.feed(query, deliveries=1)
+
+    def deliver(*numbers):
+        rows = [(n, "A", value, epoch_of(time)) for n in numbers for value, time in deliveries[n]]
+        add_file(tmp_path, SENSOR_READINGS, rows)
+        readings = with_event_time(stream_table(spark, str(tmp_path), SENSOR_READINGS))
+        windows.start_final_hours(readings, store, drain).awaitTermination()
+
+    for first in range(0, 3, at_once):
+        deliver(*range(first, first + at_once))
+        closed = [("A", at(0), 2, 15.0)] if first + at_once > 1 else []
         assert rows_of(store.read(windows.FINAL_HOURS)) == closed
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    assert states[-1].numRowsTotal == 2
+    assert rows_of(store.read(windows.OPEN_HOURS), "hour_start", "readings") == [
+        (at(1), 2), (at(2), 1)
+    ]
+    with pytest.raises(Exception, match="came after delivery 2"):
+        deliver(2)
 
 
 def test_a_stream_may_have_its_own_number_of_partitions(spark, store, drain, awkward_dir):

@@ -7,12 +7,24 @@ from fnmatch import fnmatch
 
 import pytest
 
-from tests.building import at, failing_write, frame, log_of, message, payload, rows_of
+from tests.building import (
+    at,
+    failing_write,
+    files_under,
+    frame,
+    log_of,
+    message,
+    payload,
+    rows_of,
+    write_tables,
+)
 from thermotide.maintenance import derived, load, retention
 from thermotide.maintenance.backfill import backfill, missing_readings
 from thermotide.maintenance.corrections import apply_corrections
 from thermotide.maintenance.reconcile import reconcile_alerts
 from thermotide.maintenance.repair import RECOVERED_READINGS, recover_rejects
+from thermotide.maintenance.upkeep import UPKEEP_RUNS, run_upkeep
+from thermotide.operators import dashboard
 from thermotide.operators.audits import ALERT_IDENTITY
 from thermotide.schemas import (
     ALERTS,
@@ -28,6 +40,8 @@ from thermotide.schemas import (
 from thermotide.sources.database import embedded_database
 from thermotide.sources.store import DatabaseStore, Store
 from thermotide.streaming.averages import Averages
+from thermotide.streaming.batches import Batch
+from thermotide.streaming.ingest import StoreWriter, check_messages
 
 
 def averages(store):
@@ -61,6 +75,7 @@ def test_a_backfill_that_stopped_after_its_log_write_still_adds_the_alerts(spark
     topic = frame(spark, MESSAGES, [message(*numbered) for numbered in enumerate(values)])
     with failing_write(ALERTS):
         backfill(store, topic)
+    assert rows_of(store.snapshot().readings, "id") == [(1,)]
     backfill(store, topic)
     assert rows_of(store.read(READINGS), "id", "temperature") == [(1, 1.01), (2, 35), (3, 35)]
     assert rows_of(store.read(ALERTS), "id", "alert_type") == [(2, HEAT_ALERT), (3, HEAT_ALERT)]
@@ -160,14 +175,16 @@ def test_merged_batches_keep_their_rows_and_are_still_recognised(spark, store):
     Averages(store).catch_up()
     deliver(2)
     retention.merge_batches(store, READINGS)
+    assert store.snapshot().readings.count() == 1
+    Averages(store).catch_up()
+    retention.merge_batches(store, READINGS)
     deliver(2)
     Averages(store).catch_up()
     assert len(store.table(READINGS).live_parts()) == 1
     assert (store.read(READINGS).count(), averages(store)) == (2, {"A": 1.5})
 
 
-def test_the_store_works_on_without_its_obsolete_paths(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(retention, "RECENT_BATCHES", 1)
+def test_the_store_works_on_without_its_obsolete_paths(spark, store, tmp_path):
     log = store.table(READINGS)
     for number in range(1, 5):
         log.append(frame(spark, READINGS, [(number, "A", number, at(number))]), f"batch-{number}")
@@ -182,12 +199,65 @@ def test_the_store_works_on_without_its_obsolete_paths(spark, store, tmp_path, m
         return [n for n in names if any(fnmatch(f"{folder}/{n}", pattern) for pattern in patterns)]
 
     slim = Store(spark, shutil.copytree(store.folder, f"{tmp_path}/slim", ignore=obsolete))
-    assert [part.label[:7] for part in slim.table(READINGS).parts] == [
-        "batch-4",
-        "merged",
-        "expired",
-        "correct",
+    assert [part.label for part in slim.table(READINGS).finished_writes()] == [
+        "corrected", "batch-4"
     ]
+    assert slim.table(READINGS).holds("batch-1")
     assert rows_of(slim.read(READINGS), "temperature") == [(3,), (4,), (8,)]
     Averages(slim).recompute()
     assert averages(slim) == averages(store) == {"A": 4.0}
+
+
+def test_a_backfill_that_stopped_in_a_database_stays_hidden(spark, store, tmp_path):
+    store = DatabaseStore(spark, store.folder, embedded_database(spark, str(tmp_path / "db")))
+    topic = frame(spark, MESSAGES, [message(0, payload("A", 40))])
+    with failing_write(CITY_TOTALS):
+        backfill(store, topic)
+    assert rows_of(dashboard.cards(store.snapshot())) == [(0, "0", 0.0, "0.0 C", 0, False)]
+    backfill(store, topic)
+    assert rows_of(dashboard.cards(store.snapshot())) == [(1, "1", 40.0, "40.0 C", 1, True)]
+
+
+def test_upkeep_rewrites_only_the_files_that_it_changes(spark, tmp_path):
+    log = [(id, "A", 40, at(id)) for id in range(100)]
+    alerts = [(id, "A", 40, HEAT_ALERT, at(id)) for id in range(100)]
+    history = write_tables(tmp_path / "old", {READINGS.name: log, ALERTS.name: alerts}, files=20)
+    before, store = files_under(history), Store(spark, str(tmp_path / "store"), history)
+
+    def rows_last_written(spec):
+        return store.table(spec).read(store.table(spec).live_parts()[-1:]).count()
+
+    apply_corrections(store, frame(spark, CORRECTIONS, [(1, 7, False, 20, at())]))
+    assert rows_last_written(READINGS) == 5
+    retention.expire_readings(store, at(1))
+    assert rows_last_written(READINGS) == 4
+    reconcile_alerts(store)
+    assert rows_last_written(ALERTS) == 4
+    assert [store.read(spec).count() for spec in (READINGS, ALERTS)] == [99, 99]
+    assert files_under(history) == before
+
+
+def test_no_upkeep_job_undoes_another(spark, store):
+    sent = [(40, 0), (10, 30), (85, 31), (50, 32), (36, 33), (38, 34), (-7, 1)]
+    topic = [message(n, payload("A", value, at(hour))) for n, (value, hour) in enumerate(sent)]
+    # The last one names an id that has not been given out yet.
+    edits = [(1, 3, False, 20, at()), (2, 4, True, None, at())], [(3, 6, True, None, at())]
+
+    for number, messages in enumerate([topic[:4], topic[4:5]]):
+        StoreWriter(store)(
+            Batch(check_messages(frame(spark, MESSAGES, messages)), 0, f"batch-{number}")
+        )
+        apply_corrections(store, frame(spark, CORRECTIONS, edits[0]))
+    for _ in range(2):
+        corrections = frame(spark, CORRECTIONS, edits[0] + edits[1])
+        before = versions(store)
+        run_upkeep(store, corrections, frame(spark, MESSAGES, topic), expire_before=at(24))
+        assert rows_of(store.read(READINGS), "id", "temperature") == [
+            (2, 10), (3, 20), (5, 36), (7, 38)
+        ]
+        assert rows_of(store.read(ALERTS), "id", "temperature") == [(1, 40), (5, 36), (7, 38)]
+        assert rows_of(dashboard.cards(store.snapshot())) == [(4, "4", 28.8, "28.8 C", 3, True)]
+    assert versions(store) == before
+    assert [run[1:] for run in rows_of(store.read(UPKEEP_RUNS))] == [
+        (1, 1, 2, 2, 1, 0), (1, 0, 0, 2, 1, 0)
+    ]

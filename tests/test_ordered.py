@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import rows_of, session_conf
-from thermotide.operators.ids import OffsetSpan, ids_from_offsets
+from thermotide.operators.ids import describe_runs, ids_from_runs, in_runs
 from thermotide.operators.lookup import Lookup
 from thermotide.operators.ordered import SLICE_ROWS, highest, lowest, number_rows, running, total
 from thermotide.sources.frames import local_frame
@@ -91,13 +91,12 @@ def test_a_lookup_that_is_too_large_to_broadcast_spreads_the_hot_key(spark):
 
 
 @pytest.mark.parametrize(
-    ("offsets", "ids"),
-    [([10, 11, 14], [101, 102, 105]), ([10, 11, 2**62], [101, 102, 103])],
-    ids=["small holes stay as gaps", "huge holes are closed"],
+    "offsets", [[10, 11, 12, 14], [10, 11, 2**40, 2**62]], ids=["dense", "sparse"]
 )
-def test_ids_follow_origin_and_offset(spark, offsets, ids):
-    positions = [(0, offset) for offset in offsets] + [(3, 0)]
-    table = local_frame(spark, positions[::-1], {"origin": "int", "msg_offset": "bigint"})
-    spans = [OffsetSpan(3, 0, 0, 1), OffsetSpan(0, offsets[0], offsets[-1], 3)]
-    numbered, last = ids_from_offsets(table, spans, base=100)
-    assert [row[2] for row in rows_of(numbered)] == [*ids, last] and last == ids[-1] + 1
+@pytest.mark.parametrize("order", [[1, 0, 3, 2], [0, 3, 1, 2]], ids=["apart", "interleaved"])
+def test_ids_follow_origin_and_offset_without_gaps(spark, offsets, order):
+    positions = [(0, offsets[index]) for index in order] + [(3, 0), (3, 1)]
+    table = local_frame(spark, positions, {"origin": "int", "msg_offset": "bigint"}).coalesce(3)
+    rows = in_runs(table, F.col("msg_offset") != 0)
+    numbered = ids_from_runs(rows, describe_runs(rows), base=100)
+    assert [row[2] for row in rows_of(numbered, "origin", "msg_offset", "id")] == [*range(101, 106)]

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import at, files_under, frame, rows_of, write_tables
+from thermotide.plans.catalog import JOBS
 from thermotide.schemas import READINGS, TableSpec
-from thermotide.sources import keyed_table, parquet_table
+from thermotide.sources import parquet_table
 from thermotide.sources.files import Folder, scratch_folder
+from thermotide.sources.parquet_table import files_of
+from thermotide.sources.parts import Part
 from thermotide.sources.store import Store
 
 PAIRS = TableSpec("pairs", {"key": "string", "value": "bigint"}, key=("key",))
@@ -56,28 +59,69 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):
     assert (rows_of(opened), rows_of(store.read(PAIRS))) == ([("a", 1)], [("a", 2)])
 
 
-def test_a_writer_removes_only_its_own_old_snapshots(spark, store, monkeypatch):
-    monkeypatch.setattr(parquet_table, "KEPT_SNAPSHOTS", 2)
+def test_a_snapshot_stays_for_its_age_and_only_own_ones_are_removed(spark, store, monkeypatch):
+    clock = SimpleNamespace(monotonic=lambda: 0)
+    monkeypatch.setattr(parquet_table, "time", clock)
+
+    def labels():
+        return [part.label for part in store.table(PAIRS).finished_writes()]
+
     store.table(PAIRS).replace(frame(spark, PAIRS, [("a", 0)]), "earlier-run")
-    table = store.table(PAIRS)
-    for number in range(1, 5):
+    table = Store(spark, store.folder, keep_minutes=5).table(PAIRS)
+    for number, second in enumerate([0, 0, 100, 299, 299], start=1):
+        clock.monotonic = lambda second=second: second
         table.replace(frame(spark, PAIRS, [("a", number)]), f"v{number}")
-    assert [part.label for part in store.table(PAIRS).parts] == ["earlier-run", "v3", "v4"]
+    assert labels() == ["v5", "v4", "v3", "v2", "v1", "earlier-run"]
+    clock.monotonic = lambda: 400
+    table.replace(frame(spark, PAIRS, [("a", 6)]), "v6")
+    assert labels() == ["v6", "v5", "v4", "v3", "earlier-run"]
     with pytest.raises(KeyError):
         Folder(spark, store.path(PAIRS)).discard("00000001-all-earlier-run")
 
 
-def test_a_rewrite_replaces_just_the_given_parts_and_never_touches_history(spark, tmp_path):
-    history = write_tables(tmp_path / "history", {READINGS.name: [(1, "A", 1, at())]})
+def test_a_rewrite_replaces_just_the_given_files_and_never_touches_history(spark, tmp_path):
+    rows, folder = [(id, "A", 1, at()) for id in range(6)], tmp_path / "it's 100% ü"
+    history = write_tables(folder / "history", {READINGS.name: rows[:3]}, files=3)
     before = files_under(history)
-    store = Store(spark, str(tmp_path / "store"), history)
-    log = store.parquet_table(READINGS)
-    log.append(frame(spark, READINGS, [(2, "B", 2, at())]), "later")
-    parts = log.parts_of(log.read_with_files().where("city = 'A'"))
-    log.rewrite(parts, log.read(parts).withColumn("city", F.lit("C")), "renamed")
-    assert [part.label for part in store.table(READINGS).live_parts()] == ["later", "renamed"]
-    assert rows_of(store.read(READINGS), "id", "city") == [(1, "C"), (2, "B")]
-    assert files_under(history) == before
+    store = Store(spark, str(folder / "store"), history)
+    store.table(READINGS).append(frame(spark, READINGS, rows[3:]), "later")
+    for ids in ((0, 3), (3, 4, 5)):
+        log = store.parquet_table(READINGS)
+        files = files_of(log.read_with_files().where(F.col("id").isin(*ids)))
+        log.rewrite(files, log.read_files(files).withColumn("city", F.expr("city || '+'")), "edit")
+    assert rows_of(store.read(READINGS), "id", "city") == [
+        *enumerate(["A+", "A", "A", "A++", "A+", "A+"])
+    ]
+    assert "later" not in [part.label for part in store.table(READINGS).live_parts()]
+    assert store.table(READINGS).holds("later") and files_under(history) == before
+
+
+def test_merging_in_tiers_keeps_few_parts_and_rewrites_a_row_rarely(spark, store, monkeypatch):
+    table, rewritten, most_parts = store.table(PAIRS), 0, 0
+    monkeypatch.setattr(table, "_bytes_in", lambda name: 1)
+    for number in range(4000):
+        table._contents = table._contents.after(Part(2 * number, "add", f"batch-{number}", 1))
+        if due := table.due_for_merging():
+            merged = Part(2 * number + 1, "tidy", "merged", sum(part.batches for part in due))
+            table._contents = table._contents.after(merged, due)
+            rewritten += merged.batches
+        most_parts = max(most_parts, len(table.live_parts()))
+    assert most_parts <= 28 and rewritten <= 3 * 4000 and len(table._contents.labels) == 2
+    assert [
+        table.holds(f"batch-{number}") for number in (0, 2500, 3999, 4000)
+    ] == [True] * 3 + [False]
+    assert not table.holds("batch-other-0")
+
+
+def test_a_history_or_data_folder_that_is_not_there_is_an_error(spark, tmp_path):
+    typo = str(tmp_path / "histroy")
+    for history in (typo, str(tmp_path), {READINGS.name: typo}):
+        with pytest.raises(FileNotFoundError):
+            Store(spark, str(tmp_path / "store"), history)
+    reading = ("scan_history", "city_averages", "audit_metrics_drift")
+    for name in (*reading, "replace_metrics", "dedupe_log", "daily_city_summary"):
+        with pytest.raises(FileNotFoundError):
+            JOBS[name](spark, typo)
 
 
 def test_a_table_remembers_its_history(spark, tmp_path):
@@ -104,12 +148,14 @@ def test_a_write_that_finished_but_reported_an_error_is_not_repeated(spark, stor
 
 
 def test_upserts_and_deletions_survive_folding(spark, store, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FOLD_AFTER", 2)
+    monkeypatch.setattr(parquet_table, "MERGE_FAN_IN", 2)
     batches = [[("a", 1), ("b", 1)], [("a", 2), ("c", 1)], [("b", None)], [("c", None)], [("b", 5)]]
+    batches += [[("a", None)], [("d", 1)]]
     for number, rows in [*enumerate(batches), (0, batches[0])]:
         changes = frame(spark, PAIRS, rows).withColumn("deleted", F.isnull("value"))
-        store.keyed_table(PAIRS).upsert(changes, f"upsert-{number}")
-    assert rows_of(store.keyed_table(PAIRS).read()) == [("a", 2), ("b", 5)]
+        store.keyed_table(PAIRS).upsert(changes, f"batch-{number}")
+    assert rows_of(store.keyed_table(PAIRS).read()) == [("b", 5), ("d", 1)]
+    assert [part.batches for part in store.table(PAIRS).live_parts()] == [4, 2, 1]
 
 
 def test_late_rows_join_their_date_and_other_dates_stay_untouched(spark, store):

@@ -17,6 +17,7 @@ from thermotide.maintenance.load import create_and_load
 from thermotide.maintenance.reconcile import reconcile_alerts
 from thermotide.maintenance.repair import recover_rejects
 from thermotide.maintenance.retention import ARCHIVE, expire_readings, merge_batches, obsolete_paths
+from thermotide.maintenance.upkeep import run_upkeep
 from thermotide.operators.dashboard import panels, sections
 from thermotide.plans.catalog import JOBS, summary
 from thermotide.schemas import ALERTS, READINGS, REJECTS
@@ -41,6 +42,7 @@ DERIVED_TABLES: dict[str, Callable[[Store, AlertLimits], DataFrame]] = {
     "territory-alerts": derived.rebuild_territory_alerts,
     "distinct-readings": lambda store, _: derived.rebuild_distinct_readings(store),
     "daily-sketches": lambda store, _: derived.rebuild_daily_sketches(store),
+    "proposed-corrections": lambda store, _: derived.rebuild_proposed_corrections(store),
 }
 
 
@@ -64,12 +66,11 @@ def _put_out(result: DataFrame, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the store, and record how each trigger went."""
-    query = start_ingest(spark, args.settings)
-    health = HealthRecorder(query, _store(spark, args), args.settings.stream.trigger_seconds)
-    finished = False
-    while not finished:
-        finished = query.awaitTermination(HEALTH_INTERVAL_SECONDS)
-        health.record()
+    with HealthRecorder(_store(spark, args), args.settings.stream.trigger_seconds) as health:
+        query, finished = start_ingest(spark, args.settings), False
+        while not finished:
+            finished = query.awaitTermination(HEALTH_INTERVAL_SECONDS)
+            health.record(query)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -158,8 +159,15 @@ def _expire(spark: SparkSession, args: Arguments) -> None:
     expire_readings(_store(spark, args), args.before)
 
 
+def _upkeep(spark: SparkSession, args: Arguments) -> None:
+    """Correct, expire, backfill, reconcile and audit; show the cities whose average is off."""
+    edits, topic = spark.read.parquet(args.corrections), open_topic(spark, args.settings.topic)
+    report = run_upkeep(_store(spark, args), edits, topic.read(), args.before, args.settings.limits)
+    _put_out(report.drifted_cities, args)
+
+
 def _merge_batches(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the ingest's many small batches as a few large files."""
+    """Merge the small batches that a stopped ingest has not merged yet."""
     for spec in (READINGS, ALERTS, REJECTS, STREAM_HEALTH):
         merge_batches(_store(spark, args), spec)
 
@@ -231,6 +239,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_correct, store, output).add_argument("corrections")
     command(_recover_rejects, store)
     command(_expire, store).add_argument("before", type=datetime.fromisoformat)
+    upkeep = command(_upkeep, settings, output)
+    upkeep.add_argument("corrections")
+    upkeep.add_argument("before", type=datetime.fromisoformat, help="the cut-off for expiry")
     command(_merge_batches, store)
     command(_obsolete, store)
     command(_archive, store)

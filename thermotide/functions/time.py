@@ -79,6 +79,11 @@ def utc_date(time: ColumnLike) -> Column:
     return as_column(time).cast("date")
 
 
+def day_number(time: ColumnLike) -> Column:
+    """Whole days since 1970."""
+    return F.unix_date(utc_date(time))
+
+
 def hour_number(time: ColumnLike) -> Column:
     """Whole hours since 1970."""
     return floor_div(to_micros(time), HOUR)

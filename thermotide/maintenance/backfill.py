@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import groupby
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.temperature import stored_temperature
-from thermotide.functions.time import DAY, from_micros, utc_date
+from thermotide.maintenance.corrections import readings_as_logged
+from thermotide.maintenance.retention import has_expired
 from thermotide.operators.codec import decode_readings
+from thermotide.operators.days import days_of, during
 from thermotide.operators.lookup import salted_join
 from thermotide.operators.validation import valid_readings, validate_readings
-from thermotide.schemas import READINGS, TableSpec
+from thermotide.schemas import TableSpec
 from thermotide.settings import DEFAULT_LIMITS, AlertLimits
 from thermotide.sources.files import materialize
+from thermotide.sources.parts import BATCH_LABEL_PREFIX
 from thermotide.sources.store import Store
 from thermotide.streaming.batches import Batch
 from thermotide.streaming.ingest import StoreWriter
@@ -24,24 +23,6 @@ from thermotide.streaming.quarantine import ACCEPTED_READINGS
 
 BACKFILLED = TableSpec("backfilled_messages", ACCEPTED_READINGS.columns)
 
-_MAX_TIME_RANGES = 32
-
-
-def _during_days_of(readings: DataFrame) -> Column:
-    """A filter on ``event_time`` that passes all days of ``readings`` and that a scan can use."""
-    # One value per calendar day.
-    found = readings.select(F.unix_date(utc_date("event_time"))).distinct().collect()
-    days = sorted(day for (day,) in found)
-    runs = [[day for _, day in run] for _, run in groupby(enumerate(days), lambda p: p[1] - p[0])]
-    if len(runs) > _MAX_TIME_RANGES:
-        runs = [days]
-    time = F.col("event_time")
-    ranges = (
-        time.between(from_micros(F.lit(run[0] * DAY)), from_micros(F.lit((run[-1] + 1) * DAY - 1)))
-        for run in runs
-    )
-    return reduce(or_, ranges, F.lit(False))
-
 
 def missing_readings(messages: DataFrame, log: DataFrame) -> DataFrame:
     """The valid messages whose city, stored temperature and time are in no log row."""
@@ -49,7 +30,7 @@ def missing_readings(messages: DataFrame, log: DataFrame) -> DataFrame:
         valid_readings(decode_readings(messages)).select(*BACKFILLED.columns), "replayed-readings"
     )
     stored = stored_temperature("temperature").alias("stored")
-    logged = log.where(_during_days_of(readings)).select("city", "event_time", stored).distinct()
+    logged = log.where(during(days_of(readings))).select("city", "event_time", stored).distinct()
     missing = salted_join(readings.select("*", stored), logged, logged.columns, "anti")
     return missing.select(*BACKFILLED.columns)
 
@@ -57,8 +38,11 @@ def missing_readings(messages: DataFrame, log: DataFrame) -> DataFrame:
 def backfill(store: Store, messages: DataFrame, limits: AlertLimits = DEFAULT_LIMITS) -> str:
     """Merge the missing readings into the log, the alerts and the averages; return their label.
 
-    They are first noted in ``backfilled_messages``. If a run stops after its log write, the next
-    one would find nothing missing; from the note it still adds their alerts.
+    Readings that were corrected or removed are not missing, and neither is any from before the
+    log's expiry cut-off.
+
+    The missing ones are first noted in ``backfilled_messages``. If a run stops after its log
+    write, the next one would find nothing missing; from the note it still adds their alerts.
     """
     notes = store.parquet_table(BACKFILLED)
     write = StoreWriter(store, limits)
@@ -68,9 +52,10 @@ def backfill(store: Store, messages: DataFrame, limits: AlertLimits = DEFAULT_LI
         write(Batch(checked.withColumn("origin", F.col("msg_partition")), notes.version, label))
 
     if notes.exists():
-        merge(notes.newest_label)
-    label = f"backfill-{notes.version + 1}"
-    notes.append(missing_readings(messages, store.read(READINGS)), label)
+        merge(notes.newest_label())
+    label = f"{BATCH_LABEL_PREFIX}backfill-{notes.version + 1}"
+    missing = missing_readings(messages, readings_as_logged(store))
+    notes.append(missing.where(~has_expired(store)), label)
     merge(label)
     # An empty note leaves the next run nothing to finish.
     notes.append(notes.read([]), f"{label}-merged")

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.schemas import READINGS
+from thermotide.functions.time import utc_now
+from thermotide.schemas import CORRECTIONS, READINGS, TableSpec
 from thermotide.sources.files import materialize
+from thermotide.sources.frames import local_frame
+from thermotide.sources.parquet_table import files_of
 from thermotide.sources.store import Store
 from thermotide.streaming.averages import Averages
 
+# Edited and removed readings as they were first logged.
+CORRECTED_ORIGINALS = TableSpec("corrected_originals", READINGS.columns)
+
+# No sequence gets this far, so a correction for such an id is a slip and reserves nothing.
+_IMPLAUSIBLE_ID = 1 << 62
+
 
 def final_corrections(corrections: DataFrame) -> DataFrame:
     """Each reading's last finished correction: ``id``, ``is_removal`` and ``new_temperature``."""
@@ -25,24 +37,42 @@ def final_corrections(corrections: DataFrame) -> DataFrame:
 def apply_corrections(store: Store, corrections: DataFrame) -> DataFrame:
     """Correct the log, keeping its ids, and refresh the averages. Return the edits that applied.
 
-    Only the parts of the log that hold a corrected reading are written again. Corrections that are
-    already in effect cause no write.
+    Only the files that hold a corrected reading are written again. Corrections that are already in
+    effect cause no write. An id that a correction names is never given to a later reading, even if
+    the log does not have it any more.
     """
-    log = store.parquet_table(READINGS)
+    log, originals = map(store.parquet_table, (READINGS, CORRECTED_ORIGINALS))
+    named = corrections.where(F.col("reading_id") < _IMPLAUSIBLE_ID).agg(F.max("reading_id"))
+    log.reserve_ids(named.first()[0] or 0)
     applied = materialize(
         log.read_with_files()
         .join(final_corrections(corrections), "id")
-        .select("id", "city", "temperature", "new_temperature", "is_removal", "file"),
+        .select(*READINGS.columns, "new_temperature", "is_removal", "file"),
         "applied-corrections",
     )
     changes = applied.where("is_removal OR new_temperature != temperature")
-    if parts := log.parts_of(changes):
+    if files := files_of(changes):
+        originals.append(changes.join(originals.read(), "id", "anti"), uuid.uuid4().hex)
         corrected = (
-            log.read(parts)
+            log.read_files(files)
             .join(changes.select("id", "is_removal", "new_temperature"), "id", "left")
             .where("is_removal IS NOT TRUE")
             .withColumn("temperature", F.coalesce("new_temperature", "temperature"))
         )
-        log.rewrite(parts, corrected, "corrected")
+        log.rewrite(files, corrected, "corrected")
     Averages(store, log).catch_up()
     return applied.drop("file")
+
+
+def remove_readings(store: Store, ids: Iterable[int]) -> DataFrame:
+    """``apply_corrections`` for a few deletions."""
+    removals = [(number, id, True, None, utc_now()) for number, id in enumerate(ids)]
+    return apply_corrections(store, local_frame(store.spark, removals, CORRECTIONS.columns))
+
+
+def readings_as_logged(store: Store) -> DataFrame:
+    """The log as it would be had no correction been applied."""
+    log, originals = store.read(READINGS), store.table(CORRECTED_ORIGINALS)
+    if not originals.exists():
+        return log
+    return log.join(originals.read(), "id", "anti").unionByName(originals.read())

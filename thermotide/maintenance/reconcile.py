@@ -5,24 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.maintenance.retention import has_expired
 from thermotide.operators.audits import ALERT_IDENTITY, alert_differences, due_and_stored_alerts
-from thermotide.operators.ids import assign_ids, highest_id
+from thermotide.operators.ids import assign_ids
 from thermotide.operators.lookup import Lookup
 from thermotide.operators.ordered import number_rows
 from thermotide.schemas import ALERTS, READINGS
 from thermotide.settings import DEFAULT_LIMITS, AlertLimits
 from thermotide.sources.files import materialize
+from thermotide.sources.parquet_table import files_of
 from thermotide.sources.store import Store
 
 
 def reconcile_alerts(store: Store, limits: AlertLimits = DEFAULT_LIMITS) -> DataFrame:
     """Add lost alerts and remove surplus ones, in one write. Return the differences found.
 
-    Of doubled alerts, those with the lowest ids stay. Added ones get ids above all existing ids.
-    Only the parts of the table that lose a row are written again.
+    Of doubled alerts, those with the lowest ids stay. Added ones get ids that were never used.
+    Only the files that lose a row are written again. Alerts from before the log's expiry cut-off
+    stay as they are, since their readings cannot be looked up any more.
     """
     table, log = store.parquet_table(ALERTS), store.read(READINGS)
-    both = due_and_stored_alerts(log, table.read(), limits)
+    both = due_and_stored_alerts(log, table.read(), limits).where(~has_expired(store))
     differences = materialize(alert_differences(both), "alert-differences")
     if differences.isEmpty():
         return differences
@@ -37,9 +40,9 @@ def reconcile_alerts(store: Store, limits: AlertLimits = DEFAULT_LIMITS) -> Data
     )
     surplus = unmatched.where("NOT is_due").select("id")
     lost = unmatched.where("is_due").withColumnRenamed("id", "reading_id")
-    added = assign_ids(lost, highest_id(log, table.read()), ["reading_id"])
+    added = assign_ids(lost, store.highest_id(), ["reading_id"])
 
-    parts = table.parts_of(table.read_with_files().join(surplus, "id", "semi"))
-    kept = table.read(parts).join(surplus, "id", "anti")
-    table.rewrite(parts, kept.unionByName(added.select(*ALERTS.columns)), "reconciled")
+    files = files_of(table.read_with_files().join(surplus, "id", "semi"))
+    kept = table.read_files(files).join(surplus, "id", "anti")
+    table.rewrite(files, kept.unionByName(added.select(*ALERTS.columns)), "reconciled")
     return differences

@@ -11,21 +11,18 @@ from pyspark.sql import functions as F
 from thermotide.functions.temperature import hundredths
 from thermotide.functions.time import time_literal, utc_date
 from thermotide.operators.metrics import average_of_totals
-from thermotide.schemas import CITY_TOTALS, EXPIRED_DAYS, READINGS, TableSpec
+from thermotide.schemas import EXPIRED_DAYS, METRICS, READINGS, SERVED_TABLES, TIME_TYPE, TableSpec
 from thermotide.sources.files import Folder
-from thermotide.sources.parquet_table import ALL, HISTORY_NUMBER
-from thermotide.sources.store import (
-    BATCH_LABEL_PREFIX,
-    RECENT_BATCHES,
-    Store,
-    covered_version,
-    is_batch,
-)
-from thermotide.streaming.averages import expired_days
+from thermotide.sources.parquet_table import files_of
+from thermotide.sources.parts import HISTORY_NUMBER
+from thermotide.sources.store import Store, unfinished_batches
 
 # The log in one folder per event date; see ``Store.dated_table``.
 ARCHIVE = TableSpec("reading_archive", READINGS.columns, READINGS.key)
 
+# One row: the time before which the log no longer answers for single readings.
+EXPIRY_CUTOFF = TableSpec("expiry_cutoff", {"before": TIME_TYPE})
+
 
 def _as_summaries(readings: DataFrame) -> DataFrame:
     """Each reading as a summary of itself alone."""
@@ -48,26 +45,36 @@ def _combined_figures() -> list[Column]:
     ]
 
 
+def has_expired(store: Store) -> Column:
+    """Whether an ``event_time`` lies before the latest cut-off that the store was expired to."""
+    table = store.table(EXPIRY_CUTOFF)
+    if not table.exists():
+        return F.lit(False)
+    return F.col("event_time") < time_literal(table.read().first().before)
+
+
 def expire_readings(store: Store, before: datetime) -> None:
     """Fold the readings from before a time into one summary per city and UTC date, and drop them.
 
-    The all-time averages go on covering them. Only the parts of the log that hold such readings are
-    written again, and that write is what puts the new summaries into effect.
+    The all-time averages go on covering them. Only the files that hold such readings are written
+    again, and that write is what puts the new summaries into effect. The cut-off is noted first, so
+    that other jobs never take an expired reading for a missing one.
     """
-    log = store.parquet_table(READINGS)
+    log, cutoff = map(store.parquet_table, (READINGS, EXPIRY_CUTOFF))
+    latest = F.greatest(F.max("before"), time_literal(before)).alias("before")
+    cutoff.replace(cutoff.read().agg(latest), "expired")
     is_old = F.col("event_time") < time_literal(before)
-    parts = log.parts_of(log.read_with_files().where(is_old))
-    if not parts:
+    if not (files := files_of(log.read_with_files().where(is_old))):
         return
-    rows, label = log.read(parts), f"expired-{uuid.uuid4().hex}"
+    rows, label = log.read_files(files), f"expired-{uuid.uuid4().hex}"
     summaries = (
         _as_summaries(rows.where(is_old))
-        .unionByName(expired_days(store, log))
+        .unionByName(store.expired_days(log))
         .groupBy(*EXPIRED_DAYS.key)
         .agg(*_combined_figures())
     )
     store.parquet_table(EXPIRED_DAYS).replace(summaries, label)
-    log.rewrite(parts, rows.where(~is_old), label, changes_totals=False)
+    log.rewrite(files, rows.where(~is_old), label, changes_totals=False)
 
 
 def all_time_figures(store: Store) -> DataFrame:
@@ -75,7 +82,7 @@ def all_time_figures(store: Store) -> DataFrame:
     log = store.table(READINGS)
     folded = F.col("folded")
     return (
-        expired_days(store, log)
+        store.expired_days(log)
         .withColumn("folded", F.lit(True))
         .unionByName(_as_summaries(log.read()).withColumn("folded", F.lit(False)))
         .groupBy("city")
@@ -97,34 +104,32 @@ def all_time_figures(store: Store) -> DataFrame:
 
 
 def merge_batches(store: Store, spec: TableSpec) -> None:
-    """Rewrite a table's many small stream batches as one part of well-sized files.
+    """Rewrite all of a table's small stream batches as one part of well-sized files.
 
-    Parts that were merged or loaded earlier are left alone, so a run costs only what is new.
+    A running stream does this by itself, a few batches at a time. Large parts are left alone.
     """
     table = store.parquet_table(spec)
-    parts = list(filter(is_batch, table.live_parts()))
-    if len(parts) > 1:
-        table.rewrite(parts, table.read(parts).hint("rebalance"), "merged", changes_totals=False)
+    parts = table.small_batches()
+    if spec in SERVED_TABLES:
+        # A batch that a stop left unfinished must stay apart, or readers would see half of it.
+        unfinished = unfinished_batches(store.parquet_table(READINGS), store.table(METRICS))
+        parts = [part for part in parts if part.label not in unfinished]
+    table.merge(parts)
 
 
 def obsolete_paths(store: Store) -> list[str]:
-    """The folders and file patterns that rewrites and newer snapshots have made superfluous.
+    """The folders and files that merges, rewrites and newer snapshots have made superfluous.
 
     Nothing is removed here. Once no reader from before those writes is still at work, the paths can
-    go. Of a part whose label must be remembered, only the data files are listed.
+    go. A table's last batch is not listed, since a restart may need it.
     """
-    counted = covered_version(store.table(CITY_TOTALS))
     paths = []
     # Which version of the summaries counts is up to the log, so all of them stay.
     for name in sorted(set(Folder(store.spark, store.folder).names()) - {EXPIRED_DAYS.name}):
         table = store.parquet_table(TableSpec(name, {}))
-        streamed = [part for part in table.parts if part.label.startswith(BATCH_LABEL_PREFIX)]
-        needed = {*table.live_parts(), *streamed[-RECENT_BATCHES:]}
-        if name == READINGS.name and counted is not None:
-            needed.update(part for part in table.parts if part.number > counted)
-        paths += [
-            part.path if is_batch(part) or part.kind == ALL else f"{part.path}/*.parquet"
-            for part in table.parts
-            if part not in needed and part.number != HISTORY_NUMBER
-        ]
-    return paths
+        written = list(table.finished_writes())
+        own = [part for part in table.live_parts() if part.number != HISTORY_NUMBER]
+        needed = {part.number for part in own + [part for part in written if part.is_batch][:1]}
+        paths += [table.path_of(part) for part in written if part.number not in needed]
+        paths += [f"{table.path_of(part)}/{file}" for part in own for file in part.dropped]
+    return sorted(paths)

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from thermotide.functions.temperature import degrees, exact_average
 from thermotide.operators.alerts import label_alerts
 from thermotide.operators.lookup import Lookup
-from thermotide.operators.metrics import total_columns
+from thermotide.operators.metrics import add_totals, total_columns
 from thermotide.settings import DEFAULT_LIMITS, AlertLimits
 
 ALERT_IDENTITY = ["city", "event_time", "temperature", "alert_type"]
 
 
-def metrics_drift(readings: DataFrame, metrics: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """For each city in either table, how its published average compares with the log's."""
+def metrics_drift(
+    readings: DataFrame, metrics: DataFrame, expired: DataFrame, tolerance: float = 0.005
+) -> DataFrame:
+    """For each city in any table, how its published average compares with that of its readings.
+
+    ``expired`` has the totals of the readings that have left the log.
+    """
     published_at = Lookup(metrics.select("city", "last_updated"), ["city"])
     is_new = F.expr("last_updated IS NULL OR event_time > last_updated")
     logged = (
@@ -23,6 +28,7 @@ def metrics_drift(readings: DataFrame, metrics: DataFrame, tolerance: float = 0.
         .groupBy("city")
         .agg(*total_columns(), F.count_if(is_new).alias("readings_since"))
     )
+    logged = add_totals(logged, expired.withColumn("readings_since", F.lit(0)))
     stored, actual = F.col("avg_temperature"), exact_average("hundredths", "readings")
     finding = (
         F.when(stored.isNull(), "missing")
@@ -39,14 +45,16 @@ def metrics_drift(readings: DataFrame, metrics: DataFrame, tolerance: float = 0.
     )
 
 
+def decidable_alerts(alerts: DataFrame, limits: AlertLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Without those stored exactly at a limit: after rounding, nothing says if they were due."""
+    return alerts.where(~F.col("temperature").isin(degrees(limits.low), degrees(limits.high)))
+
+
 def due_and_stored_alerts(
     readings: DataFrame, alerts: DataFrame, limits: AlertLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """The alerts that the log calls for (``is_due``) and those in the table, with their ids.
-
-    Alerts stored exactly at a limit are left out: after rounding, nothing says if they were due.
-    """
-    decidable = alerts.where(~F.col("temperature").isin(degrees(limits.low), degrees(limits.high)))
+    """The alerts that the log calls for (``is_due``) and the table's decidable ones, with ids."""
+    decidable = decidable_alerts(alerts, limits)
     due = label_alerts(readings, limits).select(*ALERT_IDENTITY, "id", F.lit(True).alias("is_due"))
     return due.union(decidable.select(*ALERT_IDENTITY, "id", F.lit(False)))
 

@@ -3,36 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from thermotide.operators.ordered import number_rows
 from thermotide.schemas import POSITION
 from thermotide.sources.frames import local_frame
 
-# Offsets stand in for a count only while that uses up no more than this many ids per row.
-_MAX_IDS_PER_ROW = 16
+_ARRIVAL = ("origin", "msg_offset")
 
 
-@dataclass(frozen=True, order=True)
-class OffsetSpan:
-    """The rows that one partition or file contributes to a batch."""
-
-    origin: int | str
-    first_offset: int
-    last_offset: int
-    rows: int
-
-
-def highest_id(*tables: DataFrame) -> int:
-    """The highest ``id`` in any of the tables; 0 if all are empty."""
-    ids = tables[0].select("id")
-    for table in tables[1:]:
-        ids = ids.union(table.select("id"))
-    return ids.agg(F.max("id")).first()[0] or 0
+def highest_id(rows: DataFrame) -> int:
+    """The highest ``id``; 0 if there are no rows."""
+    return rows.agg(F.max("id")).first()[0] or 0
 
 
 def assign_ids(rows: DataFrame, base: int = 0, order: Sequence[str] = tuple(POSITION)) -> DataFrame:
@@ -40,25 +25,39 @@ def assign_ids(rows: DataFrame, base: int = 0, order: Sequence[str] = tuple(POSI
     return number_rows(rows, order, "id").withColumn("id", F.col("id") + base)
 
 
-def ids_from_offsets(
-    rows: DataFrame, spans: Sequence[OffsetSpan], base: int
-) -> tuple[DataFrame, int]:
-    """Add an ``id`` from base + 1 that rises with ``origin`` and ``msg_offset``; give the last too.
+def in_runs(rows: DataFrame, needs_id: Column) -> DataFrame:
+    """Let each task count off its rows by ``origin`` and ``msg_offset``. Cache the result.
+
+    The rows that one ``task`` has of one origin, and that need an id, are a *run*.
+    """
+    ordered = rows.withColumn("needs_id", needs_id).sortWithinPartitions("needs_id", *_ARRIVAL)
+    return ordered.withColumns(
+        {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    )
+
+
+def describe_runs(rows: DataFrame, *figures: Column) -> list[Row]:
+    """The runs of ``in_runs`` with some more aggregates; a few rows per task."""
+    offsets = F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")
+    places = F.min("place").alias("place"), F.count("*").alias("rows")
+    return rows.groupBy("needs_id", "origin", "task").agg(*offsets, *places, *figures).collect()
+
+
+def ids_from_runs(rows: DataFrame, runs: Sequence[Row], base: int) -> DataFrame:
+    """The rows that need an id, numbered as ``assign_ids`` would along origin and offset.
 
-    Each origin's offsets are shifted into a range of their own, which takes no shuffle. Holes in
-    the offsets become gaps in the ids; where they would be most of the range, rows are counted off
-    instead. The broadcast has one row per origin.
+    Tasks usually read separate ranges of offsets. Then each run is merely shifted to its place,
+    which takes no shuffle; the broadcast has one row per run.
     """
-    spans = sorted(spans)
-    widths = (span.last_offset - span.first_offset + 1 for span in spans)
-    *first_ids, end = accumulate(widths, initial=base + 1)
-    count = sum(span.rows for span in spans)
-    if end - base > _MAX_IDS_PER_ROW * count:
-        return assign_ids(rows, base, ("origin", "msg_offset")), base + count
+    rows = rows.where("needs_id")
+    runs = sorted((run for run in runs if run.needs_id), key=lambda run: (run.origin, run.low))
+    if any(a.origin == b.origin and a.high >= b.low for a, b in pairwise(runs)):
+        return assign_ids(rows, base, (*_ARRIVAL, "place"))
+    first_ids = accumulate((run.rows for run in runs), initial=base + 1)
     shifts = local_frame(
         rows.sparkSession,
-        [(span.origin, first - span.first_offset) for span, first in zip(spans, first_ids)],
-        {"origin": dict(rows.dtypes)["origin"], "shift": "bigint"},
+        [(run.origin, run.task, first - run.place) for run, first in zip(runs, first_ids)],
+        {"origin": dict(rows.dtypes)["origin"], "task": "int", "shift": "bigint"},
     )
-    shifted = rows.join(F.broadcast(shifts), "origin")
-    return shifted.select(*rows.columns, F.expr("msg_offset + shift").alias("id")), end - 1
+    shifted = rows.join(F.broadcast(shifts), ["origin", "task"])
+    return shifted.select(*rows.columns, F.expr("place + shift").alias("id"))

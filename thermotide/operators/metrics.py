@@ -56,11 +56,11 @@ def mean_of_averages(average: Column) -> Column:
     return F.coalesce(F.bround(mean, 1).cast("double"), F.lit(0.0))
 
 
-def total_readings(readings: DataFrame) -> DataFrame:
-    """One row: the size of the log, as a number and with thousands commas."""
-    count = F.count("*")
+def total_readings(counts: DataFrame) -> DataFrame:
+    """One row: the sum of ``readings``, as a number and with thousands commas."""
+    count = F.coalesce(F.sum("readings"), F.lit(0))
     text = F.format_number(count, 0)
-    return readings.agg(count.alias("total_readings"), text.alias("total_text"))
+    return counts.agg(count.alias("total_readings"), text.alias("total_text"))
 
 
 def global_average(metrics: DataFrame) -> DataFrame:
@@ -71,9 +71,8 @@ def global_average(metrics: DataFrame) -> DataFrame:
 
 def active_alerts(alerts: DataFrame, cap: int | None = ACTIVE_ALERT_CAP) -> DataFrame:
     """One row: the length of the dashboard's alert list. Without a ``cap``, all alerts count."""
-    count = F.count("*")
-    listed = count if cap is None else F.least(count, F.lit(cap))
-    return alerts.agg(listed.alias("active_alerts"), (count > 0).alias("has_alerts"))
+    count, listed = F.count("*"), alerts if cap is None else alerts.limit(cap)
+    return listed.agg(count.alias("active_alerts"), (count > 0).alias("has_alerts"))
 
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:

@@ -9,20 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotide.operators.codec import with_event_time
-from thermotide.schemas import MESSAGES, SENSOR_READINGS
-from thermotide.settings import StreamSettings, TopicSettings
+from thermotide.schemas import MESSAGES, SENSOR_READINGS, TableSpec
+from thermotide.settings import DatabaseSettings, StreamSettings, TopicSettings
+from thermotide.sources.database import embedded_database
 from thermotide.sources.files import is_local_mode, scratch_folder
 from thermotide.sources.frames import read_table, stream_table, table_path
 from thermotide.sources.replay import Replay
-from thermotide.sources.store import Store
+from thermotide.sources.store import DatabaseStore, Store
 
 
-def input_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A table that must exist, from a folder of exported tables or from a live store."""
-    table = Store(spark, data_dir).table(spec)
-    if not table.exists():
+def store_with(spark: SparkSession, data_dir: str, spec: TableSpec) -> Store:
+    """A folder of exported tables or a live store, which must have this table."""
+    store = Store(spark, data_dir)
+    if not store.table(spec).exists():
         raise FileNotFoundError(f"there is no table {spec.name} in {data_dir}")
-    return table.read().select(*spec.columns)
+    return store
+
+
+def input_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    return store_with(spark, data_dir, spec).read(spec)
 
 
 def new_store(spark: SparkSession, history: str | Mapping[str, str] | None = None) -> Store:
@@ -30,6 +35,12 @@ def new_store(spark: SparkSession, history: str | Mapping[str, str] | None = Non
     return Store(spark, scratch_folder(spark, "store"), history)
 
 
+def database_store(spark: SparkSession, database: DatabaseSettings | None) -> DatabaseStore:
+    """A store on ``database``, or else on a new embedded one, which only local mode can reach."""
+    folder = scratch_folder(spark, "store")
+    return DatabaseStore(spark, folder, database or embedded_database(spark, f"{folder}-database"))
+
+
 def draining(store: Store) -> StreamSettings:
     """Settings for a stream that works off its input and ends."""
     return StreamSettings(f"{store.folder}/checkpoints", drain=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.operators.codec import decode_readings, with_event_time
@@ -21,7 +23,7 @@ from thermotide.plans.shared_sql import (
     six_decimal_mean_sql,
 )
 from thermotide.schemas import ALERTS, CITY_CATALOG, MESSAGES, READINGS
-from thermotide.settings import Settings, StoreSettings, TopicSettings
+from thermotide.settings import DEFAULT_TRIGGER_SECONDS, Settings, StoreSettings, TopicSettings
 from thermotide.sources.frames import read_table, stream_table
 from thermotide.sources.replay import Replay
 from thermotide.streaming import alerting, freshness, health, totals, windows
@@ -55,7 +57,7 @@ def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly table per city, straight from the topic; late readings update their hour."""
     store = new_store(spark)
     readings = decode_readings(stream_table(spark, data_dir, MESSAGES))
-    windows.start_hourly_table(readings, store, stateful(spark, draining(store))).awaitTermination()
+    windows.start_hourly_table(readings, store, draining(store)).awaitTermination()
     return store.keyed_table(windows.HOURLY_READINGS).read()
 
 
@@ -82,8 +84,7 @@ def stream_final_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's hours, put out once when they close, in bounded memory."""
     store = new_store(spark)
     replay = sensor_replay(store, data_dir)
-    settings = stateful(spark, unpaced(store))
-    replay.feed(windows.start_final_hours(with_event_time(replay.stream()), store, settings))
+    replay.feed(windows.start_final_hours(with_event_time(replay.stream()), store, unpaced(store)))
     return store.read(windows.FINAL_HOURS)
 
 
@@ -233,15 +234,26 @@ GROUP BY a.id, a.city, a.event_time
 """
 
 
-def stream_health_report(spark: SparkSession, data_dir: str, batches: int = 5) -> DataFrame:
-    """Let the ingest catch up on the topic; list each trigger's rates, backlog and duration."""
-    store = new_store(spark)
+def stream_health_report(
+    spark: SparkSession,
+    data_dir: str,
+    deliveries: int = 8,
+    delivery_seconds: float = 2.0,
+    trigger_seconds: float = DEFAULT_TRIGGER_SECONDS,
+) -> DataFrame:
+    """Feed the topic steadily to the ingest, on its history; list how each trigger kept up."""
+    store = new_store(spark, history=data_dir)
     messages = read_table(spark, data_dir, MESSAGES)
-    replay = Replay.of_topic(messages, batches, f"{store.folder}/replay")
-    topic = TopicSettings(folder=replay.inbox, start="earliest")
-    query = start_ingest(spark, Settings(topic, StoreSettings(store.folder), unpaced(store)))
-    replay.feed(query)
-    health.HealthRecorder(query, store, rows_offered=messages.count()).record()
+    replay = Replay.of_topic(messages, deliveries, f"{store.folder}/replay")
+    settings = Settings(
+        TopicSettings(folder=replay.inbox, start="earliest"),
+        StoreSettings(store.folder, history=data_dir),
+        replace(unpaced(store), trigger_seconds=trigger_seconds),
+    )
+    with health.HealthRecorder(store, trigger_seconds, replay.delivered_by) as recorder:
+        query = start_ingest(spark, settings)
+        replay.pace(query, delivery_seconds)
+        recorder.record(query)
     return store.read(health.STREAM_HEALTH).drop("query_id")
 
 

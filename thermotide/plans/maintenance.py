@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from thermotide.functions.temperature import hundredths
 from thermotide.maintenance import backfill, corrections, derived, load, reconcile, retention
-from thermotide.operators.audits import metrics_drift
+from thermotide.maintenance.upkeep import audit_metrics, run_upkeep
+from thermotide.operators.audits import decidable_alerts
 from thermotide.operators.metrics import average_of_totals
-from thermotide.plans.common import new_store, report
+from thermotide.plans.common import new_store, report, store_with
 from thermotide.plans.shared_sql import ALERT_TYPE_SQL, CHECKED_MESSAGES_SQL, six_decimal_mean_sql
 from thermotide.schemas import (
     ALERTS,
@@ -88,8 +89,7 @@ FROM raw_weather GROUP BY city
 
 def audit_metrics_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the published city averages have fallen behind the log."""
-    store = Store(spark, data_dir)
-    return report(metrics_drift(store.read(READINGS), store.read(METRICS)))
+    return report(audit_metrics(store_with(spark, data_dir, READINGS)))
 
 
 AUDIT_METRICS_DRIFT_SQL = f"""
@@ -158,12 +158,15 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(cities.select("city", *counts, average_of_totals()).fillna(0, counts))
 
 
-APPLY_CORRECTIONS_SQL = f"""
-WITH last_edits AS (
+_LAST_EDITS_SQL = """
+last_edits AS (
     SELECT DISTINCT ON (reading_id) reading_id AS id, is_removal, temperature AS edited
     FROM reading_corrections WHERE is_removal OR temperature IS NOT NULL
     ORDER BY reading_id, issued_at DESC, correction_id DESC
-),
+)"""
+
+APPLY_CORRECTIONS_SQL = f"""
+WITH {_LAST_EDITS_SQL},
 corrected AS (
     SELECT city, is_removal,
            CASE WHEN is_removal IS NOT TRUE THEN coalesce(edited, temperature) END AS kept
@@ -230,3 +233,48 @@ SELECT city, count(DISTINCT event_time::DATE) FILTER (is_old) AS summary_days,
        ({six_decimal_mean_sql("temperature")})::DOUBLE AS avg_temperature
 FROM (SELECT *, event_time < TIMESTAMP '2024-03-07' AS is_old FROM raw_weather) GROUP BY city
 """
+
+
+def store_upkeep_cycle(
+    spark: SparkSession, data_dir: str, expire_before: datetime = datetime(2024, 3, 13)
+) -> DataFrame:
+    """Correct, expire, backfill, reconcile and audit one store; report what each city has then."""
+    store = new_store(spark, history=data_dir)
+    edits, messages = (read_table(spark, data_dir, spec) for spec in (CORRECTIONS, MESSAGES))
+    run_upkeep(store, edits, messages, expire_before)
+    alerts = decidable_alerts(store.read(ALERTS)).groupBy("city").count()
+    return report(
+        retention.all_time_figures(store)
+        .drop("avg_temperature")
+        .join(alerts, "city", "left")
+        .join(store.read(METRICS), "city", "left")
+        .selectExpr(
+            "city",
+            "folded_readings AS expired_readings",
+            "kept_readings",
+            "coalesce(count, 0) AS alerts",
+            "avg_temperature",
+        )
+    )
+
+
+STORE_UPKEEP_CYCLE_SQL = f"""
+WITH {CHECKED_MESSAGES_SQL}, {_LAST_EDITS_SQL},
+readings AS (
+    SELECT city, coalesce(edited, temperature) AS value, event_time < '2024-03-13' AS is_old
+    FROM raw_weather LEFT JOIN last_edits USING (id) WHERE is_removal IS NOT TRUE
+    UNION ALL
+    SELECT city, stored, false
+    FROM valid ANTI JOIN (SELECT city, temperature AS stored, event_time FROM raw_weather)
+    USING (city, stored, event_time) WHERE event_time >= '2024-03-13'
+),
+old_alerts AS (
+    SELECT city, count(*) AS kept FROM weather_alerts
+    WHERE event_time < '2024-03-13' AND temperature NOT IN (0, 35) GROUP BY city
+)
+SELECT city, count(*) FILTER (is_old) AS expired_readings,
+       count(*) FILTER (NOT is_old) AS kept_readings,
+       count(*) FILTER (NOT is_old AND value NOT BETWEEN 0 AND 35) + coalesce(kept, 0) AS alerts,
+       ({six_decimal_mean_sql("value")})::DOUBLE AS avg_temperature
+FROM readings LEFT JOIN old_alerts USING (city) GROUP BY city, kept
+"""

@@ -20,13 +20,15 @@ class TableSpec:
     """A table's name, its columns with their Spark types, and its unique key.
 
     ``lineage`` names optional columns that say where a row came from. Parquet tables keep them
-    when the writer has them; readers of the table's business columns never see them.
+    when the writer has them; readers of the table's business columns never see them. A table
+    that is ``dated_by`` a time column is stored by day, so that some days can be read alone.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     lineage: Mapping[str, str] = field(default_factory=dict)
+    dated_by: str | None = None
 
     @property
     def stored_columns(self) -> dict[str, str]:

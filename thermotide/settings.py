@@ -9,6 +9,7 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 DEFAULT_TRIGGER_SECONDS = 5.0
+DEFAULT_KEEP_MINUTES = 60.0
 ERROR_POLICIES = ("stop", "skip")
 
 
@@ -73,11 +74,15 @@ class StoreSettings:
     ``history`` is a folder of exported ``<table>.parquet`` files that the store starts from
     without copying or changing them. With a ``database``, the three served tables live there and
     ``folder`` holds only side tables such as the rejects.
+
+    A running job removes the snapshots and small batches that it wrote ``keep_minutes`` after it
+    has replaced them. No query on the store should run longer than that.
     """
 
     folder: str
     history: str | None = None
     database: DatabaseSettings | None = None
+    keep_minutes: float = DEFAULT_KEEP_MINUTES
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from thermotide.schemas import MAX_TEXT_LENGTH, TIME_TYPE, TableSpec
 from thermotide.settings import DatabaseSettings
 from thermotide.sources.files import is_local_mode
-from thermotide.sources.frames import empty_frame
+from thermotide.sources.frames import empty_frame, fetched
 
 logger = logging.getLogger(__name__)
 
@@ -170,6 +170,7 @@ class DatabaseTable:
         self._database = database
         self._columns = ", ".join(database.columns_of(spec))
         self._staging = f"{spec.name}_staging"
+        self._newest_first = f"{database.settings.time_column} DESC, id DESC"
 
     def exists(self) -> bool:
         with self._database.transaction() as sql:
@@ -186,6 +187,8 @@ class DatabaseTable:
             for name, columns in definitions.items():
                 if not sql.has_table(name):
                     sql.execute(f"CREATE TABLE {name} ({columns})")
+                    if name == self.spec.name and "event_time" in self.spec.columns:
+                        sql.execute(f"CREATE INDEX {name}_newest ON {name} ({self._newest_first})")
             if not sql.has_table(LEDGER):
                 sql.execute(f"CREATE TABLE {LEDGER} ({_LEDGER_COLUMNS})")
                 sql.execute(f"CREATE INDEX {LEDGER}_label ON {LEDGER} (table_name, label)")
@@ -204,9 +207,31 @@ class DatabaseTable:
     def version(self) -> int:
         return self._from_ledger("MAX(write_number)") or 0
 
-    @property
-    def newest_label(self) -> str | None:
-        return self._from_ledger("label", "ORDER BY write_number DESC")
+    def newest_label(self, prefix: str = "") -> str | None:
+        return self._from_ledger(
+            "label", "AND label LIKE ? ORDER BY write_number DESC", f"{prefix}%"
+        )
+
+    def _aggregate(self, what: str, rest: str = "") -> int | None:
+        with self._database.transaction() as sql:
+            if not sql.has_table(self.spec.name):
+                return None
+            return sql.value(f"SELECT {what} FROM {self.spec.name} {rest}")
+
+    def highest_id(self) -> int:
+        """The highest ``id`` that the table holds or the ledger has seen; 0 if none is higher."""
+        return max(0, self._aggregate("MAX(id)") or 0, self._from_ledger("MAX(last_id)") or 0)
+
+    def count(self, last_id: int) -> int:
+        """The rows up to an id, as counted by the database."""
+        return self._aggregate("COUNT(*)", f"WHERE id <= {last_id}") or 0
+
+    def newest(self, count: int, last_id: int) -> DataFrame:
+        """Of the rows up to an id, the newest few, as picked by the database."""
+        if not count or not self.exists():
+            return empty_frame(self.spark, self.spec.columns)
+        first = f"ORDER BY {self._newest_first} FETCH FIRST {count} ROWS ONLY"
+        return fetched(self._select(f"WHERE id <= {last_id} {first}", ["1 = 1"]))
 
     def first_id_since(self, version: int, label_prefix: str = "") -> int | None:
         """The lowest id written after ``version`` under a label that starts like this."""
@@ -215,20 +240,20 @@ class DatabaseTable:
 
     def read(self, first_id: int | None = None, last_id: int | None = None) -> DataFrame:
         """The rows present now, in parallel ranges of ids. A missing table is empty and typed."""
-        name = self.spec.name
         if not self.exists():
             return empty_frame(self.spark, self.spec.columns)
-        ranges = ["1 = 1"]
-        if "id" in self.spec.columns:
-            with self._database.transaction() as sql:
-                low = sql.value(f"SELECT MIN(id) FROM {name}") if first_id is None else first_id
-                high = sql.value(f"SELECT MAX(id) FROM {name}") if last_id is None else last_id
-            if low is None or high is None or low > high:
-                return empty_frame(self.spark, self.spec.columns)
-            ranges = _id_ranges(low, high, self._database.settings.max_connections)
+        if "id" not in self.spec.columns:
+            return self._select("", ["1 = 1"])
+        low = self._aggregate("MIN(id)") if first_id is None else first_id
+        high = self._aggregate("MAX(id)") if last_id is None else last_id
+        if low is None or high is None or low > high:
+            return empty_frame(self.spark, self.spec.columns)
+        return self._select("", _id_ranges(low, high, self._database.settings.max_connections))
+
+    def _select(self, choice: str, ranges: list[str]) -> DataFrame:
         rows = self.spark.read.jdbc(
             self._database.settings.url,
-            f"(SELECT {self._columns} FROM {name}) chosen",
+            f"(SELECT {self._columns} FROM {self.spec.name} {choice}) chosen",
             predicates=ranges,
             properties=self._database.spark_options(),
         ).toDF(*self.spec.columns)
@@ -254,6 +279,12 @@ class DatabaseTable:
         if not self.holds(label):
             self._write(rows, label, replace=False)
 
+    def append_batch(self, rows: DataFrame, label: str) -> None:
+        self.append(rows, label)
+
+    def merge_due(self) -> None:
+        """A database has no small files to merge."""
+
     def replace(self, rows: DataFrame, label: str) -> None:
         """Exchange all rows in one transaction."""
         self._write(rows, label, replace=True)

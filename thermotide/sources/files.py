@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from contextlib import closing
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(path)
         self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._made: set[str] = set()
@@ -32,19 +33,18 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
-    def folders_holding(self, name: str) -> list[str]:
-        """The names of the subfolders that have a file of this name."""
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        found = self._files.globStatus(self._path_class(f"{literal_path}/*/{name}"))
+    def names(self, name: str = "") -> list[str]:
+        """The names of the files and folders in this one, or in a subfolder."""
+        if not self.exists(name):
+            return []
         # Fetched as one text, since a call to the JVM per entry would be far slower.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-        return re.findall(rf"/([^/]+)/{re.escape(name)}[,}}]", listing)
+        found = self._files.listStatus(self._child(name))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return [path.rpartition("/")[2] for path in re.split(r",(?=[\w+.-]+:/)", listing) if path]
 
-    def names(self) -> list[str]:
-        """The names of the files and folders in this one."""
-        found = self._files.listStatus(self._child("")) if self.exists() else []
-        return [status.getPath().getName() for status in found]
+    def bytes_in(self, name: str) -> int:
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def claim(self, name: str) -> str:
         """The path for a new subfolder; it is an error if one of this name exists."""
@@ -53,6 +53,9 @@ class Folder:
         self._made.add(name)
         return f"{self.path}/{name}"
 
+    def has_claimed(self, name: str) -> bool:
+        return name in self._made
+
     def discard(self, name: str) -> None:
         """Remove a subfolder that this very object claimed. Nothing else can be removed."""
         self._made.remove(name)
@@ -80,14 +83,18 @@ def is_local_mode(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+@cache
+def _single_machine_scratch() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='thermotide-')}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the cluster's shared checkpoint folder, which every executor can reach."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local_mode(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that the whole cluster shares")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="thermotide-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = _single_machine_scratch()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,3 +53,18 @@ def local_frame(
         return empty_frame(spark, columns)
     values = {name: list(column) for name, column in zip(columns, zip(*rows), strict=True)}
     return spark.createDataFrame(pa.table(values), ddl(columns))
+
+
+def fetched(rows: DataFrame) -> DataFrame:
+    """A small result, computed now and held in memory, so that its source may change."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once however often the block uses them."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Container, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermotide.schemas import TableSpec
 from thermotide.sources.parquet_table import ParquetTable
-
-# Upserts after which the table is rewritten with one version of each row.
-FOLD_AFTER = 100
+from thermotide.sources.parts import Part
 
 
 class KeyedTable:
     """A table with one row per key.
 
-    An upsert appends just the changed rows, so its cost follows the batch and not the table.
-    Reading keeps the newest of a key's versions, of which there are at most ``FOLD_AFTER``.
+    An upsert appends just the changed rows, and reading keeps the newest of a key's versions. The
+    upserts of a stream are folded together as they are merged, the recent ones often and the old
+    ones rarely. So the cost of an upsert follows the batch, and a key has only a few versions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, keep_minutes: float):
         self.spec = spec
         versioned = replace(spec, lineage={"revision": "bigint", "deleted": "boolean"})
-        self._table = ParquetTable(spark, path, versioned)
+        self._table = ParquetTable(spark, path, versioned, keep_minutes=keep_minutes)
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -32,21 +32,32 @@ class KeyedTable:
     def holds(self, label: str) -> bool:
         return self._table.holds(label)
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the scan."""
-        rows = self._table.read()
-        if len(self._table.live_parts()) > 1:
-            newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("revision"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.where(~F.col("deleted").eqNullSafe(True)).select(*self.spec.columns)
+    def read(self, days: Container[int] | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows; of a dated table, those on the given ``days`` since 1970.
+
+        ``where`` reaches the scan. Whenever it and ``days`` admit a version of a row, they must
+        admit the later versions too.
+        """
+        parts = self._table.live_parts()
+        versions = self._table.read(parts, days)
+        rows = self._newest(versions if where is None else versions.where(where), parts)
+        return rows.where(~_is_deleted()).select(*self.spec.columns)
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Apply one row per changed key, once per label. A true ``deleted`` removes the key."""
-        if self.holds(label):
-            return
-        if len(self._table.live_parts()) >= FOLD_AFTER:
-            self._table.replace(self._next_revision(self.read()), "folded")
-        self._table.append(self._next_revision(changes), label)
-
-    def _next_revision(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("revision", F.lit(self._table.version + 1))
+        self._table.append(changes.withColumn("revision", F.lit(self._table.version + 1)), label)
+        if parts := self._table.due_for_merging():
+            folded = self._newest(self._table.read(parts), parts)
+            # A deletion has to be remembered while an older part may still hold the row.
+            is_all = parts == self._table.live_parts()
+            self._table.merge(parts, folded.where(~_is_deleted()) if is_all else folded)
+
+    def _newest(self, versions: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        if len(parts) < 2:
+            return versions
+        newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("revision"))
+        return versions.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+
+
+def _is_deleted() -> Column:
+    return F.col("deleted").eqNullSafe(True)

@@ -4,186 +4,322 @@ Every write is an ordinary Spark write into a new, numbered subfolder, and count
 its ``_SUCCESS`` file there. So a write appears whole or not at all, on object stores too, and no
 file is ever overwritten:
 
-    raw_weather/00000001-add-batch-…-0/     appended rows
-    raw_weather/00000002-add-batch-…-1/
-    raw_weather/00000003-fix-corrections/   stands in for the folders listed in its _REPLACES
+    raw_weather/00000009-tidy-merged/       stands in for eight small batches
+    raw_weather/00000010-add-batch-…-8/     appended rows
+    raw_weather/00000011-fix-corrected/     stands in for some files of earlier folders
     weather_metrics/00000007-all-log-3/     stands in for everything before it
+
+A write that stands in for others lists the table's parts in its ``_CONTENTS`` file. Opening a table
+reads the newest such list and adds the appends since, so older folders are never looked into.
 """
 
 from __future__ import annotations
 
+import math
+import posixpath
 import re
-from collections import deque
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import time
+from collections import defaultdict, deque
+from collections.abc import Callable, Collection, Container, Iterable, Iterator, Sequence
+from dataclasses import replace
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermotide.functions.time import day_number
 from thermotide.schemas import TableSpec, ddl
+from thermotide.settings import DEFAULT_KEEP_MINUTES
 from thermotide.sources.files import Folder
 from thermotide.sources.frames import empty_frame
-
-# The kinds of write: append rows, replace all, rewrite some parts, or merely rearrange some.
-ADD, ALL, FIX, TIDY = "add", "all", "fix", "tidy"
-HISTORY_NUMBER = 0
-
-# Replaced snapshots that a writer leaves in place for readers that are still at work.
-KEPT_SNAPSHOTS = 120
-
-_FOLDER_NAME = rf"(\d{{8,}})-({ADD}|{ALL}|{FIX}|{TIDY})-([\w.-]+)"
-_REPLACES = "_REPLACES"
+from thermotide.sources.parts import (
+    ADD,
+    ALL,
+    FIX,
+    FOLDER_NAME,
+    HISTORY_NUMBER,
+    TIDY,
+    Contents,
+    Part,
+)
+
+# So many parts of about equal age are merged into one, which leaves a few dozen of a million.
+MERGE_FAN_IN = 8
+# A part of this size is not worth merging again. That also bounds how long a merge takes.
+LARGE_PART_BYTES = 1 << 30
+_MERGED_FILE_BYTES = 128 << 20
+
+_CONTENTS = "_CONTENTS"
 _HISTORY = "_HISTORY"
 
 
-@dataclass(frozen=True, order=True)
-class Part:
-    """The folder of one finished write."""
-
-    number: int
-    kind: str
-    label: str
-    path: str
-    replaces: frozenset[int] = frozenset()
-
-
 class ParquetTable:
     """The table as it was when this object was made, plus what is written through it.
 
     A table has one writer at a time and any number of readers. ``history`` is existing Parquet data
     that serves as a new table's first rows and stays untouched; the first write notes where it is.
+    A folder that this object wrote is removed ``keep_minutes`` after it has been superseded, which
+    is therefore how long a reader may take.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, history: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        history: str | None = None,
+        keep_minutes: float = DEFAULT_KEEP_MINUTES,
+    ):
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
-        self._own_snapshots: deque[str] = deque()
-        self._next_number: int | None = None
-        self.parts = sorted(filter(None, map(self._part, self._folder.folders_holding("_SUCCESS"))))
-        self._history = self._find_history(history)
-        if self._history:
-            self.parts.insert(0, Part(HISTORY_NUMBER, ALL, "history", self._history))
-
-    def _find_history(self, offered: str | None) -> str | None:
-        if self._folder.exists(_HISTORY):
-            return self._folder.read_text(_HISTORY)
-        if offered is None or self.parts:
-            return None
-        folder = Folder(self.spark, offered)
-        return folder.path if folder.exists() else None
+        self._keep_seconds = keep_minutes * 60
+        self._superseded: deque[tuple[float, Part]] = deque()
+        self._bytes_in, self._names_in = cache(self._folder.bytes_in), cache(self._folder.names)
+        names = self._folder.names()
+        # Unfinished writes included.
+        self._begun = sorted(filter(None, map(Part.named, names)))
+        self._history = self._folder.read_text(_HISTORY) if _HISTORY in names else None
+        if history and not self._history and not any(self.finished_writes()):
+            offered = Folder(spark, history)
+            self._history = offered.path if offered.exists() else None
+        self._contents = self._find_contents()
+
+    def _find_contents(self) -> Contents:
+        history = Part(HISTORY_NUMBER, ALL, "history")
+        contents, appended = Contents.only(history) if self._history else Contents(), []
+        for part in self.finished_writes():
+            if part.kind == ADD:
+                appended.append(part)
+                continue
+            listing = f"{part.name}/{_CONTENTS}"
+            if part.kind == ALL and not self._folder.exists(listing):
+                contents = Contents.only(part)
+            else:
+                contents = Contents.from_json(self._folder.read_text(listing))
+            break
+        return replace(contents, live=(*contents.live, *reversed(appended)))
+
+    def finished_writes(self) -> Iterator[Part]:
+        """All folders that are still there, newest first, superseded ones too."""
+        return filter(self._is_finished, reversed(self._begun))
+
+    def _is_finished(self, part: Part) -> bool:
+        return self._folder.exists(f"{part.name}/_SUCCESS")
+
+    def path_of(self, part: Part) -> str:
+        if part.number == HISTORY_NUMBER:
+            return self._history
+        return f"{self._folder.path}/{part.name}"
 
-    def _part(self, name: str) -> Part | None:
-        if not (match := re.fullmatch(_FOLDER_NAME, name)):
-            return None
-        number, kind, label = match.groups()
-        listed = self._folder.read_text(f"{name}/{_REPLACES}") if kind in (FIX, TIDY) else ""
-        replaces = frozenset(map(int, listed.split()))
-        return Part(int(number), kind, label, f"{self._folder.path}/{name}", replaces)
+    def live_parts(self) -> list[Part]:
+        """The parts that no later write stands in for, oldest first."""
+        return list(self._contents.live)
 
     def exists(self) -> bool:
-        return bool(self.parts)
+        return bool(self._contents.live)
 
     def holds(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(part.label == label for part in reversed(self.parts))
+        """Whether a write with this label has finished, or its stream has been merged beyond it."""
+        return self._contents.holds(label)
 
     @property
     def version(self) -> int:
-        """The number of the newest write."""
-        return self.parts[-1].number if self.parts else 0
+        """The number of the newest write that did more than rearrange rows."""
+        appended = (part.number for part in self._contents.live if part.kind == ADD)
+        return max([self._contents.settled, *appended])
 
-    @property
-    def newest_label(self) -> str | None:
-        return self.parts[-1].label if self.parts else None
+    def newest_label(self, prefix: str = "") -> str | None:
+        labels = (part.label for part in reversed(self._contents.live))
+        return next((label for label in labels if label.startswith(prefix)), None)
 
-    def live_parts(self) -> list[Part]:
-        """The parts that no later write stands in for."""
-        live: list[Part] = []
-        for part in self.parts:
-            if part.kind == ALL:
-                live = []
-            elif part.replaces:
-                live = [older for older in live if older.number not in part.replaces]
-            live.append(part)
-        return live
-
-    def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
-        """The table's rows, or those of some parts. A missing table is empty and typed."""
-        paths = [part.path for part in (self.live_parts() if parts is None else parts)]
+    def highest_id(self) -> int:
+        """The highest ``id`` that the table has ever held; 0 if none is higher.
+
+        The newest part is asked first. Its answer lets the scan pass over nearly all other files.
+        """
+        highest, live = self._contents.highest_id, self._contents.live
+        for parts in filter(None, (live[-1:], live[:-1])):
+            higher = self.read(parts).where(F.col("id") > highest)
+            highest = higher.agg(F.max("id")).first()[0] or highest
+        return highest
+
+    def read(
+        self, parts: Iterable[Part] | None = None, days: Container[int] | None = None
+    ) -> DataFrame:
+        """The table's rows, or those of some parts. A missing table is empty and typed.
+
+        Of a dated table, only the folders of the given ``days`` since 1970 are opened.
+        """
+        parts = self._contents.live if parts is None else list(parts)
+        paths = list(map(self.path_of, parts))
+        if self.spec.dated_by:
+            paths = [
+                f"{self.path_of(part)}/{name}"
+                for part in parts
+                for name in self._names_in(part.name)
+                if name.startswith("day=") and (days is None or int(name[4:]) in days)
+            ]
         if not paths:
             return empty_frame(self.spark, self.spec.stored_columns)
-        return self.spark.read.schema(ddl(self.spec.stored_columns)).parquet(*paths)
+        rows = self.spark.read.schema(ddl(self.spec.stored_columns)).parquet(*paths)
+        dropped = frozenset().union(*(part.dropped for part in parts))
+        return rows.where(~_is_among(dropped)) if dropped else rows
 
     def read_label(self, label: str) -> DataFrame:
-        """The rows as they were written under this label."""
-        return self.read(part for part in self.parts if part.label == label)
+        """The rows as they were written under this label, as long as their folder is there."""
+        return self.read(filter(self._is_finished, (p for p in self._begun if p.label == label)))
 
     def read_with_files(self) -> DataFrame:
         """The table's rows, each with the ``file`` that holds it."""
         file = F.col("_metadata.file_path") if self.exists() else F.lit("")
         return self.read().withColumn("file", file)
 
-    def parts_of(self, rows: DataFrame) -> list[Part]:
-        """The live parts to which the files of ``rows`` belong. Only file names are collected."""
-        files = rows.select("file").distinct().collect()
-        matches = (re.search(rf"/{_FOLDER_NAME}/[^/]+$", file) for (file,) in files)
-        numbers = {int(match[1]) if match else HISTORY_NUMBER for match in matches}
-        return [part for part in self.live_parts() if part.number in numbers]
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some files, as ``read_with_files`` names them."""
+        by_part = self._by_part(files)
+        rows = self.read(by_part)
+        return rows.where(_is_among(set().union(*by_part.values()))) if files else rows
+
+    def _by_part(self, files: Iterable[str]) -> dict[Part, set[str]]:
+        """The table's own files go by name, so that it can be moved; the history's by path."""
+        live, by_part = {part.number: part for part in self._contents.live}, defaultdict(set)
+        for file in files:
+            own = re.search(rf"/{FOLDER_NAME}/[^/]+$", file)
+            part = live[int(own[1]) if own else HISTORY_NUMBER]
+            by_part[part].add(posixpath.basename(file) if own else file)
+        return by_part
+
+    def appends_since(self, version: int) -> list[Part] | None:
+        """The parts appended after ``version``; None if they are not all that has changed."""
+        if self._contents.settled > version:
+            return None
+        return [part for part in self._contents.live if part.kind == ADD and part.number > version]
 
     def appended_since(self, version: int) -> DataFrame | None:
-        """The rows appended after ``version``; None if rows were also changed or replaced."""
-        later = [part for part in self.parts if part.number > version]
-        if any(part.kind in (ALL, FIX) for part in later):
-            return None
-        return self.read(part for part in later if part.kind == ADD)
+        """The rows of ``appends_since``."""
+        parts = self.appends_since(version)
+        return None if parts is None else self.read(parts)
 
     def create(self) -> None:
         """Write the table with its declared columns and no rows, unless it exists."""
         if not self.exists():
-            self._write(self.read(), ADD, "created")
+            self.append(self.read(), "created")
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a write with this label has finished before."""
         if not self.holds(label):
-            self._write(rows, ADD, label)
+            self._write(rows, ADD, label, self._contents.after)
+
+    def append_batch(self, rows: DataFrame, label: str) -> None:
+        """Append, and keep the number of parts small however long the stream runs."""
+        self.append(rows, label)
+        self.merge_due()
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._own_snapshots.append(self._write(rows, ALL, label))
-        if len(self._own_snapshots) > KEPT_SNAPSHOTS:
-            oldest = self._own_snapshots.popleft()
-            self.parts.remove(self._part(oldest))
-            self._folder.discard(oldest)
+        change = partial(self._with_ids_noted().after, gone=self._contents.live)
+        self._write(rows, ALL, label, change)
 
     def rewrite(
-        self, parts: Sequence[Part], rows: DataFrame, label: str, *, changes_totals: bool = True
+        self, files: Collection[str], rows: DataFrame, label: str, *, changes_totals: bool = True
     ) -> None:
-        """Put ``rows`` in the place of some parts and leave the others as they are.
+        """Put ``rows`` in the place of some files and leave the others as they are.
 
-        Clear ``changes_totals`` if rows are only moved, so that running sums over the table stay
-        valid.
+        Clear ``changes_totals`` if running sums over the table are to stay valid.
         """
-        self._write(rows, FIX if changes_totals else TIDY, label, parts)
-
-    def _write(self, rows: DataFrame, kind: str, label: str, replaces: Sequence[Part] = ()) -> str:
-        name = f"{self._take_number():08d}-{kind}-{label}"
-        if not re.fullmatch(_FOLDER_NAME, name, re.ASCII):
+        dropped = self._by_part(files)
+        present = self._by_part(self.read(dropped).inputFiles())
+        gone = [part for part, names in dropped.items() if present[part] <= names | part.dropped]
+        change = partial(self._with_ids_noted().after, gone=gone, dropped=dropped)
+        self._write(rows, FIX if changes_totals else TIDY, label, change)
+
+    def reserve_ids(self, highest: int) -> None:
+        """Count the ids up to ``highest`` as used."""
+        if highest > self.highest_id():
+            noted = replace(self._contents, highest_id=highest)
+            self._write(self.read([]), TIDY, "ids-reserved", noted.after)
+
+    def _with_ids_noted(self) -> Contents:
+        has_ids = self.spec.key == ("id",)
+        return replace(self._contents, highest_id=self.highest_id()) if has_ids else self._contents
+
+    def small_batches(self) -> list[Part]:
+        """The parts that hold stream batches and are worth merging, oldest first."""
+        streamed = (part for part in self._contents.live if part.batches)
+        return [part for part in streamed if self._bytes_in(part.name) < LARGE_PART_BYTES]
+
+    def due_for_merging(self) -> list[Part]:
+        """The newest small parts, once ``MERGE_FAN_IN`` of them hold equally many batches.
+
+        Like the carry of a counter this may reach older, larger parts too, so a row is written
+        again only each time the number of batches has grown by that factor.
+        """
+        waiting, due, batches = self.small_batches(), [], 0
+        for first in reversed(range(len(waiting))):
+            batches += waiting[first].batches
+            if batches >= MERGE_FAN_IN * waiting[first].batches:
+                due = waiting[first:]
+        return due
+
+    def merge_due(self) -> None:
+        self.merge(self.due_for_merging())
+
+    def merge(self, parts: Sequence[Part], rows: DataFrame | None = None) -> None:
+        """Write some parts, or ``rows`` that mean the same, as one part of well-sized files."""
+        if len(parts) < 2:
+            return
+        rows = self.read(parts) if rows is None else rows
+        if not self.spec.dated_by:
+            files = math.ceil(sum(self._bytes_in(part.name) for part in parts) / _MERGED_FILE_BYTES)
+            rows = rows.coalesce(files) if files > 1 else rows.repartition(1)
+        batches = sum(part.batches for part in parts)
+
+        def change(merged: Part) -> Contents:
+            return self._contents.after(replace(merged, batches=batches), gone=parts)
+
+        self._write(rows, TIDY, "merged", change)
+
+    def _write(
+        self, rows: DataFrame, kind: str, label: str, change: Callable[[Part], Contents]
+    ) -> None:
+        number = self._begun[-1].number + 1 if self._begun else 1
+        if not (part := Part.named(Part(number, kind, label).name)):
             raise ValueError(f"label {label!r} cannot be part of a folder name")
         if self._history and not self._folder.exists(_HISTORY):
             self._folder.write_text(_HISTORY, self._history)
-        path = self._folder.claim(name)
-        if kind in (FIX, TIDY):
-            listed = " ".join(str(part.number) for part in replaces)
-            self._folder.write_text(f"{name}/{_REPLACES}", listed)
-        writer = self._typed(rows).write.mode("append")
+        path, contents = self._folder.claim(part.name), change(part)
+        self._begun.append(part)
+        if kind != ADD and (kind != ALL or contents != Contents.only(part)):
+            self._folder.write_text(f"{part.name}/{_CONTENTS}", contents.to_json())
+        rows = self._typed(rows)
+        writer = rows.write
+        if self.spec.dated_by:
+            dated = rows.withColumn("day", day_number(self.spec.dated_by)).hint("rebalance", "day")
+            writer = dated.sortWithinPartitions("day", self.spec.dated_by).write.partitionBy("day")
         try:
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.mode("append").parquet(path)
         finally:
             # Whatever Spark reports, readers go by the file, and so must this object.
-            if self._folder.exists(f"{name}/_SUCCESS"):
-                self.parts.append(self._part(name))
-        return name
+            if self._is_finished(part):
+                self._adopt(contents)
+        self._remove_own_leftovers()
+
+    def _adopt(self, contents: Contents) -> None:
+        staying = {part.number for part in contents.live}
+        for part in self._contents.live:
+            if part.number not in staying and self._folder.has_claimed(part.name):
+                self._superseded.append((time.monotonic(), part))
+        self._contents = contents
+
+    def _remove_own_leftovers(self) -> None:
+        while self._superseded and time.monotonic() - self._superseded[0][0] >= self._keep_seconds:
+            _, part = self._superseded.popleft()
+            self._folder.discard(part.name)
+            self._begun.remove(Part.named(part.name))
+            self._bytes_in.cache_clear()
+            self._names_in.cache_clear()
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         absent = self.spec.lineage.keys() - set(rows.columns)
@@ -194,11 +330,13 @@ class ParquetTable:
             )
         )
 
-    def _take_number(self) -> int:
-        """A number above those of all earlier writes, unfinished ones included."""
-        if self._next_number is None:
-            names = self._folder.names()
-            matches = filter(None, (re.fullmatch(_FOLDER_NAME, name) for name in names))
-            self._next_number = max((int(match[1]) for match in matches), default=0) + 1
-        self._next_number += 1
-        return self._next_number - 1
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The distinct ``file`` of some rows from ``read_with_files``."""
+    return [file for (file,) in rows.select("file").distinct().collect()]
+
+
+def _is_among(files: Iterable[str]) -> Column:
+    """Whether a row's file has one of these names or paths. No file is opened to decide it."""
+    listed = ", ".join("'" + file.replace("'", r"\'") + "'" for file in files)
+    return F.expr(f"_metadata.file_name IN ({listed}) OR _metadata.file_path IN ({listed})")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import deque
 
 from pyspark.sql import DataFrame
@@ -30,14 +31,16 @@ class Replay:
         staging = self._folder.claim("waiting")
         Folder(self._spark, self.inbox).create()
         files = _FILES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        self._sizes: dict[int, int] = dict(rows.groupBy("batch_id").count().collect())
+        self._delivered_at: dict[int, float] = {}
+        file_rows = max(_MIN_FILE_ROWS, sum(self._sizes.values()) // files)
         (
             rows.withColumn("delivery", F.col("batch_id"))
-            .write.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, rows.count() // files))
+            .write.option("maxRecordsPerFile", file_rows)
             .partitionBy("delivery")
             .parquet(staging)
         )
-        names = Folder(self._spark, staging).names()
-        self.waiting = deque(sorted(int(name.split("=")[1]) for name in names if "=" in name))
+        self.waiting = deque(sorted(self._sizes))
 
     @classmethod
     def of_topic(cls, messages: DataFrame, deliveries: int, folder: str) -> Replay:
@@ -59,8 +62,13 @@ class Replay:
     def deliver(self) -> None:
         """Make the next delivery visible to the stream."""
         number = self.waiting.popleft()
+        self._delivered_at[number] = time.time()
         self._folder.rename(f"waiting/delivery={number}", f"inbox/delivery-{number}")
 
+    def delivered_by(self, moment: float) -> int:
+        """How many rows had been delivered by a time in epoch seconds."""
+        return sum(self._sizes[number] for number, at in self._delivered_at.items() if at <= moment)
+
     def feed(self, query: StreamingQuery, deliveries: int | None = None) -> None:
         """Give a running query all or some waiting deliveries, one by one; then stop it."""
         count = len(self.waiting) if deliveries is None else min(deliveries, len(self.waiting))
@@ -71,3 +79,13 @@ class Replay:
                 query.processAllAvailable()
         finally:
             query.stop()
+
+    def pace(self, query: StreamingQuery, seconds: float) -> None:
+        """Make a delivery every so many seconds, whether the query keeps up or not; then stop."""
+        try:
+            while self.waiting:
+                self.deliver()
+                time.sleep(seconds)
+            query.processAllAvailable()
+        finally:
+            query.stop()

@@ -2,71 +2,56 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import accumulate, islice
 
 from pyspark.sql import DataFrame, SparkSession
-
-from thermotide.schemas import SERVED_TABLES, TableSpec
-from thermotide.settings import DatabaseSettings, StoreSettings
+from pyspark.sql import functions as F
+
+from thermotide.schemas import (
+    ALERTS,
+    CITY_TOTALS,
+    EXPIRED_DAYS,
+    METRICS,
+    READINGS,
+    SERVED_TABLES,
+    TableSpec,
+)
+from thermotide.settings import DEFAULT_KEEP_MINUTES, DatabaseSettings, StoreSettings
 from thermotide.sources.database import Database, DatabaseTable
 from thermotide.sources.dated_table import DatedTable
-from thermotide.sources.files import materialize
-from thermotide.sources.frames import table_path
+from thermotide.sources.files import Folder
+from thermotide.sources.frames import fetched, local_frame, table_path
 from thermotide.sources.keyed_table import KeyedTable
-from thermotide.sources.parquet_table import ADD, ParquetTable, Part
+from thermotide.sources.parquet_table import ParquetTable
+from thermotide.sources.parts import BATCH_LABEL_PREFIX, Part
+from thermotide.sources.snapshot import Snapshot, without_old_rows
 
 Table = ParquetTable | DatabaseTable
 
-# The labels of all writes that streams make start like this.
-BATCH_LABEL_PREFIX = "batch-"
-
-# Enough batches to fill the dashboard's lists, and more than a restart delivers again.
+# Enough batches to fill the dashboard's lists.
 RECENT_BATCHES = 30
 
-
-def is_batch(part: Part) -> bool:
-    return part.kind == ADD and part.label.startswith(BATCH_LABEL_PREFIX)
+_COVERING = "log-"
+_SNAPSHOT_ATTEMPTS = 10
 
 
 def covering_label(log_version: int) -> str:
     """The label for a table that is derived from the log as of this version."""
-    return f"log-{log_version}"
+    return f"{_COVERING}{log_version}"
 
 
 def covered_version(table: Table) -> int | None:
     """The version of the log from which ``table`` was last derived, if it was."""
-    match = re.fullmatch(r"log-(\d+)", table.newest_label or "")
-    return int(match[1]) if match else None
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """The three served tables at one moment. Later writes do not show in it.
-
-    ``recent_readings`` and ``recent_alerts`` are the rows of the last few batches, where these are
-    known and only part of the table.
-    """
-
-    readings: DataFrame
-    alerts: DataFrame
-    metrics: DataFrame
-    recent_readings: DataFrame | None = None
-    recent_alerts: DataFrame | None = None
+    label = table.newest_label(_COVERING)
+    return None if label is None else int(label.removeprefix(_COVERING))
 
-    def sql(self, query: str, time_column: str = "event_time") -> DataFrame:
-        """Run a query that names the tables. It cannot write, and it leaves no views behind.
 
-        ``time_column`` is the name under which the query expects ``event_time``.
-        """
-        served = zip(SERVED_TABLES, (self.readings, self.alerts, self.metrics), strict=True)
-        frames = {
-            spec.name: frame.withColumnRenamed("event_time", time_column) for spec, frame in served
-        }
-        tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
-        body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-        return self.readings.sparkSession.sql(f"WITH {tables} (\n{body}\n)", **frames)
+def unfinished_batches(log: ParquetTable, metrics: Table) -> set[str]:
+    """The labels of the logged batches that the metrics do not cover yet."""
+    covered = covered_version(metrics) or 0
+    return {part.label for part in log.live_parts() if part.is_batch and part.number > covered}
 
 
 class Store:
@@ -74,15 +59,27 @@ class Store:
 
     A table starts out as the file ``<name>.parquet`` in ``history``, if there is one. By default
     that is the store's own folder, so a folder of exported tables can be opened as a store.
-    ``history`` may also map the names of some tables to their Parquet paths.
+    ``history`` may also map the names of some tables to their Parquet paths. A history that is
+    given but not there is an error.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, history: str | Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        history: str | Mapping[str, str] | None = None,
+        keep_minutes: float = DEFAULT_KEEP_MINUTES,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._history = history or folder
+        self._keep_minutes = keep_minutes
+        if isinstance(history, str):
+            found = any(name.endswith(".parquet") for name in Folder(spark, history).names())
+        else:
+            found = all(Folder(spark, path).exists() for path in (history or {}).values())
+        if not found:
+            raise FileNotFoundError(f"there are no exported tables in {history}")
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}"
@@ -92,12 +89,11 @@ class Store:
 
     def parquet_table(self, spec: TableSpec) -> ParquetTable:
         history = self._history
-        if isinstance(history, str):
-            history = {spec.name: table_path(history, spec)}
-        return ParquetTable(self.spark, self.path(spec), spec, history.get(spec.name))
+        path = table_path(history, spec) if isinstance(history, str) else history.get(spec.name)
+        return ParquetTable(self.spark, self.path(spec), spec, path, self._keep_minutes)
 
     def keyed_table(self, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(spec), spec)
+        return KeyedTable(self.spark, self.path(spec), spec, self._keep_minutes)
 
     def dated_table(self, spec: TableSpec) -> DatedTable:
         return DatedTable(self.spark, self.path(spec), spec)
@@ -111,36 +107,81 @@ class Store:
         for spec in SERVED_TABLES:
             self.table(spec).create()
 
-    def snapshot(self) -> Snapshot:
-        """The served tables without the batches that have not reached the metrics yet."""
-        # Opened against the order of writing, so that whatever one table shows, the next has too.
-        metrics, alerts, log = map(self.parquet_table, reversed(SERVED_TABLES))
-        covered = covered_version(metrics)
-        unfinished = {
-            part.label
-            for part in log.parts
-            if covered is not None and part.number > covered and is_batch(part)
-        }
-
-        def finished(table: ParquetTable) -> list[Part]:
-            return [part for part in table.live_parts() if part.label not in unfinished]
+    def highest_id(self) -> int:
+        """The highest id that a reading or an alert has ever had, deleted ones included."""
+        return max(self.table(spec).highest_id() for spec in (READINGS, ALERTS))
 
-        def whole(table: ParquetTable) -> DataFrame:
-            return table.read(finished(table)).select(*table.spec.columns)
+    def expired_days(self, log: Table) -> DataFrame:
+        """The daily summaries of the readings that have left ``log``.
 
-        def recent(table: ParquetTable) -> DataFrame | None:
-            parts = finished(table)
-            batches = list(filter(is_batch, parts))[-RECENT_BATCHES:]
-            return table.read(batches) if 0 < len(batches) < len(parts) else None
+        A version of the summaries counts only once the log has a write with the same label, the one
+        that dropped their readings. A stop between the two writes therefore counts nothing twice.
+        """
+        summaries = self.parquet_table(EXPIRED_DAYS)
+        in_effect = (part for part in summaries.finished_writes() if log.holds(part.label))
+        return summaries.read(islice(in_effect, 1))
 
-        return Snapshot(whole(log), whole(alerts), whole(metrics), recent(log), recent(alerts))
+    def snapshot(self) -> Snapshot:
+        """The served tables without the batches that have not reached the metrics yet."""
+        for _ in range(_SNAPSHOT_ATTEMPTS):
+            metrics = self.table(METRICS)
+            version = metrics.version
+            snapshot = self._snapshot_at(metrics)
+            if self.table(METRICS).version == version:
+                return snapshot
+        raise TimeoutError("batches keep finishing faster than the store's tables can be opened")
+
+    def _snapshot_at(self, metrics: ParquetTable) -> Snapshot:
+        # Opened against the order of writing, so that whatever one table shows, the next has too.
+        alerts, log = map(self.parquet_table, (ALERTS, READINGS))
+        unfinished = unfinished_batches(log, metrics)
+        logged, alerted = (
+            [part for part in table.live_parts() if part.label not in unfinished]
+            for table in (log, alerts)
+        )
+        readings, alert_rows = log.read(logged).select(*READINGS.columns), alerts.read(alerted)
+        return Snapshot(
+            readings,
+            alert_rows,
+            metrics.read(),
+            partial(self._log_size, log, readings, covered_version(metrics)),
+            partial(_shortlist, log, logged, readings),
+            partial(_shortlist, alerts, alerted, alert_rows),
+        )
+
+    def _log_size(self, log: ParquetTable, readings: DataFrame, covered: int | None) -> DataFrame:
+        """From the city totals if they stand for just these readings, and else by counting."""
+        if covered is not None:
+            totals, later = self.parquet_table(CITY_TOTALS), log.appends_since(covered)
+            only_hidden = later is not None and all(part.is_batch for part in later)
+            if only_hidden and covered_version(totals) == covered:
+                expired = self.expired_days(log).select(-F.col("readings"))
+                return totals.read().select("readings").union(expired)
+        return readings.agg(F.count("*").alias("readings"))
+
+
+def _shortlist(
+    table: ParquetTable, parts: Sequence[Part], rows: DataFrame, count: int
+) -> DataFrame:
+    streamed = [part for part in reversed(parts) if part.batches]
+    newer = accumulate((part.batches for part in streamed), initial=0)
+    recent = [part for part, batches in zip(streamed, newer) if batches < RECENT_BATCHES]
+    return (
+        without_old_rows(rows, table.read(recent), count) if 0 < len(recent) < len(parts) else rows
+    )
 
 
 class DatabaseStore(Store):
     """The served tables in a relational database and the side tables in a folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: DatabaseSettings):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: DatabaseSettings,
+        keep_minutes: float = DEFAULT_KEEP_MINUTES,
+    ):
+        super().__init__(spark, folder, keep_minutes=keep_minutes)
         self.database = Database(spark, settings)
 
     def table(self, spec: TableSpec) -> Table:
@@ -151,24 +192,30 @@ class DatabaseStore(Store):
             raise TypeError(f"this job rewrites Parquet files, but {spec.name} is in a database")
         return super().parquet_table(spec)
 
-    def snapshot(self) -> Snapshot:
-        """The metrics are copied out, and the log and alerts are cut off at the matching id."""
-        log, alerts, metrics = (DatabaseTable(self.database, spec) for spec in SERVED_TABLES)
-        while True:
-            version, covered = metrics.version, covered_version(metrics)
-            frames = [log.read(), alerts.read()]
-            averages = materialize(metrics.read(), "metrics")
-            if metrics.version == version:
-                break
-        unfinished = None if covered is None else log.first_id_since(covered, BATCH_LABEL_PREFIX)
-        if unfinished is not None:
-            frames = [frame.where(frame["id"] < unfinished) for frame in frames]
-        return Snapshot(*frames, averages)
+    def _snapshot_at(self, metrics: DatabaseTable) -> Snapshot:
+        """The log and the alerts are cut off at the id that the metrics reach.
+
+        The database itself counts and picks the newest rows. The metrics, one row per city, are
+        fetched at once, since the next batch replaces them.
+        """
+        log, alerts = map(self.table, (READINGS, ALERTS))
+        averages, covered = fetched(metrics.read()), covered_version(metrics) or 0
+        last_id = self.highest_id()
+        if (unfinished := log.first_id_since(covered, BATCH_LABEL_PREFIX)) is not None:
+            last_id = min(last_id, unfinished - 1)
+        return Snapshot(
+            log.read(last_id=last_id),
+            alerts.read(last_id=last_id),
+            averages,
+            lambda: local_frame(self.spark, [[log.count(last_id)]], {"readings": "bigint"}),
+            partial(log.newest, last_id=last_id),
+            partial(alerts.newest, last_id=last_id),
+        )
 
 
 def open_store(spark: SparkSession, settings: StoreSettings) -> Store:
     if settings.database is None:
-        return Store(spark, settings.folder, settings.history)
+        return Store(spark, settings.folder, settings.history, settings.keep_minutes)
     if settings.history is not None:
         raise ValueError("a database cannot read history in place; load it instead")
-    return DatabaseStore(spark, settings.folder, settings.database)
+    return DatabaseStore(spark, settings.folder, settings.database, settings.keep_minutes)

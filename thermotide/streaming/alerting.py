@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,13 @@ from thermotide.functions.temperature import hundredths, is_extreme
 from thermotide.functions.time import micros_in, to_micros
 from thermotide.operators.alert_history import first_recoveries, incident_pieces, merge_incidents
 from thermotide.operators.alerts import label_alerts
-from thermotide.operators.ids import OffsetSpan, highest_id, ids_from_offsets
+from thermotide.operators.days import days_of, during
+from thermotide.operators.ids import describe_runs, ids_from_runs, in_runs
 from thermotide.operators.lookup import Lookup, salted_join
 from thermotide.operators.validation import is_accepted, to_storage_types, valid_readings
-from thermotide.schemas import ALERTS, READINGS, TEMPERATURE_TYPE, TIME_TYPE, TableSpec
+from thermotide.schemas import ALERTS, TEMPERATURE_TYPE, TIME_TYPE, TableSpec
 from thermotide.settings import DEFAULT_LIMITS, AlertLimits, StreamSettings
+from thermotide.sources.frames import persisted
 from thermotide.sources.store import Store
 from thermotide.streaming.batches import Batch, cached, for_each_batch, skip_empty
 
@@ -51,16 +54,20 @@ INCIDENTS = TableSpec(
         "max_temperature": TEMPERATURE_TYPE,
     },
     key=("city", "alert_type", "started_at"),
+    dated_by="ended_at",
 )
 
 _EVENT = {"id": "bigint", "city": "string", "event_time": TIME_TYPE}
 
-RECOVERY_EVENTS = TableSpec("recovery_events", _EVENT | {"block": "bigint", "is_alert": "boolean"})
+RECOVERY_EVENTS = TableSpec(
+    "recovery_events", _EVENT | {"block": "bigint", "is_alert": "boolean"}, dated_by="event_time"
+)
 
 RECOVERIES = TableSpec(
     "alert_recoveries",
     _EVENT | {"reading_id": "bigint", "recovered_at": TIME_TYPE, "block": "bigint"},
     key=("block", "id"),
+    dated_by="event_time",
 )
 
 
@@ -72,18 +79,15 @@ def start_alerts(
     ``checked`` comes from ``check_messages`` or ``check_sensor_files``.
     """
     table = store.table(ALERTS)
-    last_id = highest_id(table.read(), store.read(READINGS))
+    last_id = store.highest_id()
     alerts = to_storage_types(label_alerts(checked.where(is_accepted()), limits))
 
     def handle(batch: Batch) -> None:
         nonlocal last_id
-        # One row for each topic partition or file in the batch.
-        origins = batch.rows.groupBy("origin").agg(
-            F.min("msg_offset"), F.max("msg_offset"), F.count("*")
-        )
-        spans = [OffsetSpan(*origin) for origin in origins.collect()]
-        numbered, last_id = ids_from_offsets(batch.rows, spans, last_id)
-        table.append(numbered, batch.label)
+        with persisted(in_runs(batch.rows, F.lit(True))) as rows:
+            runs = describe_runs(rows)
+            table.append_batch(ids_from_runs(rows, runs, last_id), batch.label)
+        last_id += sum(run.rows for run in runs)
 
     return for_each_batch(alerts.drop("msg_value"), cached(skip_empty(handle)), settings)
 
@@ -123,7 +127,7 @@ def start_baseline_anomalies(
         scored = usual.attach_to(batch.rows, "inner").withColumn(
             "z_score", F.expr("(temperature - baseline_mean) / deviation")
         )
-        anomalies.append(scored.where(F.abs("z_score") > deviations), batch.label)
+        anomalies.append_batch(scored.where(F.abs("z_score") > deviations), batch.label)
 
     rows = valid_readings(readings).withColumn("hour", F.hour("event_time"))
     return for_each_batch(rows, handle, settings)
@@ -136,14 +140,18 @@ def start_incidents(
 
     An alert may come any time late and then join two incidents. Spark's session windows allow that
     only by putting out all sessions at every trigger. Here a batch is merged with the stored
-    incidents of its cities, and just the changed and the absorbed ones are written.
+    incidents of its cities and days, and just the changed and the absorbed ones are written.
     """
     table = store.keyed_table(INCIDENTS)
     is_stored = F.col("is_stored")
 
     def handle(batch: Batch) -> None:
         pieces = incident_pieces(batch.rows, quiet)
-        stored = table.read().join(pieces, ["city", "alert_type"], "semi")
+        days = days_of(batch.rows, back=quiet, ahead=quiet) if table.exists() else set()
+        # An incident is stored under the day on which it ends, and only ever grows.
+        since = range(min(days, default=0), sys.maxsize)
+        stored = table.read(since, during(days, "started_at", "ended_at"))
+        stored = stored.join(pieces, ["city", "alert_type"], "semi")
         merged = merge_incidents(
             pieces.withColumn("is_stored", F.lit(False)).unionByName(
                 stored.withColumn("is_stored", F.lit(True))
@@ -167,9 +175,7 @@ def _near(stored: DataFrame, fresh: DataFrame, step: int) -> DataFrame:
     """The stored rows in the city and block of a fresh row, or in the block ``step`` from it."""
     block = F.explode(F.array("block", F.col("block") + step)).alias("block")
     places = fresh.select("city", block).distinct()
-    # A few values per calendar day; as a filter they let the scan skip the rest of the history.
-    blocks = [row.block for row in places.select("block").distinct().collect()]
-    return salted_join(stored.where(F.col("block").isin(blocks)), places, places.columns, "semi")
+    return salted_join(stored, places, places.columns, "semi")
 
 
 def start_recoveries(
@@ -184,25 +190,30 @@ def start_recoveries(
 
     A stream-stream join would pair every alert with every reading in range, and would need a
     watermark that loses late rows. Here new rows of either stream meet only the stored rows of the
-    other that are near them, in one ordered pass.
+    other that are near them, in one ordered pass. Both are stored by day, and only the days around
+    a batch are opened.
     """
-    recoveries, seen = store.keyed_table(RECOVERIES), store.table(RECOVERY_EVENTS)
+    recoveries, seen = store.keyed_table(RECOVERIES), store.parquet_table(RECOVERY_EVENTS)
     block = floor_div(to_micros("event_time"), micros_in(within)).alias("block")
     events = alerts.select(*_EVENT, block, F.lit(True).alias("is_alert")).union(
         readings.where(~is_extreme("temperature", limits)).select(*_EVENT, block, F.lit(False))
     )
 
     def handle(batch: Batch) -> None:
+        if recoveries.holds(batch.label):
+            return
         seen.append(batch.rows, batch.label)
         fresh = seen.read_label(batch.label)
         asking, answering = fresh.where("is_alert"), fresh.where("NOT is_alert")
         if recoveries.exists():
-            old_alerts = _near(recoveries.read(), answering, -1)
-            old_readings = _near(seen.read().where("NOT is_alert"), asking, 1)
+            old_alerts = _near(recoveries.read(days_of(answering, back=within)), answering, -1)
+            ahead = seen.read(days=days_of(asking, ahead=within))
+            old_readings = _near(ahead.where("NOT is_alert"), asking, 1)
             asking = asking.unionByName(old_alerts, allowMissingColumns=True)
             answering = answering.unionByName(old_readings)
         found = first_recoveries(asking, answering, within)
         recoveries.upsert(found.select("*", block), batch.label)
+        seen.merge_due()
 
     return for_each_batch(events, handle, settings)
 

@@ -6,14 +6,16 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from thermotide.session import SHUFFLE_PARTITIONS
 from thermotide.settings import StreamSettings
+from thermotide.sources.frames import persisted
 from thermotide.sources.keyed_table import KeyedTable
-from thermotide.sources.store import BATCH_LABEL_PREFIX, Table
+from thermotide.sources.parts import BATCH_LABEL_PREFIX
+from thermotide.sources.store import Table
 
 logger = logging.getLogger(__name__)
 
@@ -82,11 +84,8 @@ def cached(handler: Handler) -> Handler:
     """Read and decode a batch once, however often the handler uses it."""
 
     def handle(batch: Batch) -> None:
-        batch.rows.persist()
-        try:
+        with persisted(batch.rows):
             handler(batch)
-        finally:
-            batch.rows.unpersist()
 
     return handle
 
@@ -111,9 +110,9 @@ def per_delivery(handler: Handler) -> Handler:
     def handle(batch: Batch) -> None:
         for (number,) in sorted(batch.rows.select("batch_id").distinct().collect()):
             rows = batch.rows.where(F.col("batch_id") == number)
-            handler(replace(batch, rows=rows, id=number, label=f"{batch.label}-{number}"))
+            handler(replace(batch, rows=rows, id=number, label=f"{batch.label}.{number}"))
 
-    return handle
+    return cached(handle)
 
 
 def isolate_failures(handler: Handler, record: Callable[[Batch, Exception], None]) -> Handler:
@@ -145,7 +144,7 @@ def _sink(table: Table | KeyedTable, write: Callable[[DataFrame, str], None]) ->
 
 def append_to(table: Table) -> Handler:
     """Append each batch once."""
-    return _sink(table, table.append)
+    return _sink(table, table.append_batch)
 
 
 def upsert_into(table: KeyedTable) -> Handler:

@@ -83,10 +83,10 @@ def start_late_split(
         is_late = (now - micros > micros_in(allowance)).eqNullSafe(True)
         newest = F.greatest(F.max(micros), now)
         next_clock, any_late = batch.rows.agg(newest, F.bool_or(is_late)).first()
-        on_time.append(batch.rows.where(~is_late), batch.label)
+        on_time.append_batch(batch.rows.where(~is_late), batch.label)
         if any_late:
             behind = batch.rows.where(is_late).withColumn("seconds_behind", (now - micros) / SECOND)
-            late.append(behind, batch.label)
+            late.append_batch(behind, batch.label)
         clock = next_clock
 
     return for_each_batch(valid_readings(readings), per_delivery(handle), settings)
@@ -119,6 +119,6 @@ def start_silence_notices(
             .where(F.isnull("last_seen") | (silence > micros_in(patience)))
             .withColumns({"batch_id": F.lit(batch.id), "silent_seconds": silence / SECOND})
         )
-        notices.append(quiet, batch.label)
+        notices.append_batch(quiet, batch.label)
 
     return for_each_batch(valid_readings(readings), per_delivery(handle), settings)

@@ -1,19 +1,22 @@
-"""Record how a stream keeps up with its trigger."""
+"""Record how the ingest keeps up with its trigger."""
 
 from __future__ import annotations
 
 import json
+from collections import deque
+from collections.abc import Callable
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from thermotide.schemas import TIME_TYPE, TableSpec
 from thermotide.settings import DEFAULT_TRIGGER_SECONDS
 from thermotide.sources.frames import local_frame
 from thermotide.sources.store import Store
 from thermotide.streaming.batches import batch_label
+from thermotide.streaming.ingest import OBSERVED
 
 STREAM_HEALTH = TableSpec(
     "stream_health",
@@ -24,6 +27,7 @@ STREAM_HEALTH = TableSpec(
         "input_rows": "bigint",
         "rows_so_far": "bigint",
         "backlog_rows": "bigint",
+        "log_rows": "bigint",
         "input_rows_per_second": "double",
         "processed_rows_per_second": "double",
         "duration_seconds": "double",
@@ -45,58 +49,92 @@ def offsets_behind(progress: dict[str, Any]) -> int | None:
     return sum(lags) if lags else None
 
 
+class _Reports(StreamingQueryListener):
+    """Holds every progress report of the session until it is taken from ``waiting``."""
+
+    def __init__(self) -> None:
+        self.waiting: deque[str] = deque()
+
+    def onQueryStarted(self, event) -> None:
+        """Only progress matters."""
+
+    def onQueryProgress(self, event) -> None:
+        self.waiting.append(event.progress.json)
+
+    def onQueryTerminated(self, event) -> None:
+        """Only progress matters."""
+
+
 class HealthRecorder:
-    """Copies a query's progress reports into ``stream_health``, one row per trigger with input.
+    """Puts one row per trigger with input into ``stream_health``. Start the ingest in its block.
 
-    Spark keeps the last 100 reports, so call ``record`` at least that often. File sources do not
-    report a backlog; if ``rows_offered`` says how many rows the source holds, it is derived.
+    ``log_rows`` is the size of the log after the trigger, and ``backlog_rows`` what was then still
+    waiting. Kafka reports that itself. For a folder it is known if ``delivered_by`` tells how many
+    messages had reached the topic by a time in epoch seconds.
     """
 
     def __init__(
         self,
-        query: StreamingQuery,
         store: Store,
         trigger_seconds: float = DEFAULT_TRIGGER_SECONDS,
-        rows_offered: int | None = None,
+        delivered_by: Callable[[float], int] | None = None,
     ):
-        self._query = query
+        self._store = store
         self._table = store.table(STREAM_HEALTH)
         self._trigger_seconds = trigger_seconds
-        self._rows_offered = rows_offered
-        self._last_batch, self._rows_so_far = (
-            self._table.read()
-            .where(F.col("query_id") == query.id)
-            .selectExpr("coalesce(max(batch_id), -1)", "coalesce(max(rows_so_far), 0)")
-            .first()
-        )
+        self._delivered_by = delivered_by
+        self._reports = _Reports()
+        self._last_batch: int | None = None
+        self._rows_so_far = 0
+        self._log_rows = store.snapshot().log_size().agg(F.sum("readings")).first()[0] or 0
+
+    def __enter__(self) -> HealthRecorder:
+        self._store.spark.streams.addListener(self._reports)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._store.spark.streams.removeListener(self._reports)
 
-    def record(self) -> None:
-        """Append the triggers that have finished since the last call."""
-        reports = (json.loads(progress.json) for progress in self._query.recentProgress)
-        rows = [
-            self._take(report)
-            for report in reports
-            if report["batchId"] > self._last_batch and "addBatch" in report["durationMs"]
-        ]
-        if rows:
+    def record(self, query: StreamingQuery) -> None:
+        """Append the triggers that have finished since the last call, however many they are."""
+        if self._last_batch is None:
+            self._last_batch, self._rows_so_far = (
+                self._table.read()
+                .where(F.col("query_id") == query.id)
+                .selectExpr("coalesce(max(batch_id), -1)", "coalesce(max(rows_so_far), 0)")
+                .first()
+            )
+        # The listener is told a moment later, so the very last reports come from the query.
+        texts, waiting = [progress.json for progress in query.recentProgress], self._reports.waiting
+        texts += [waiting.popleft() for _ in range(len(waiting))]
+        new = {
+            report["batchId"]: report
+            for report in map(json.loads, texts)
+            if report["id"] == query.id and "addBatch" in report["durationMs"]
+            if report["batchId"] > self._last_batch
+        }
+        if new:
+            rows = [self._take(new[number]) for number in sorted(new)]
             frame = local_frame(self._table.spark, rows, STREAM_HEALTH.columns)
-            label = batch_label(self._query.id, self._last_batch)
-            self._table.append(frame.coalesce(1), label)
+            self._table.append_batch(frame.coalesce(1), batch_label(query.id, self._last_batch))
 
     def _take(self, report: dict[str, Any]) -> tuple:
         self._last_batch = report["batchId"]
         self._rows_so_far += report["numInputRows"]
-        backlog = offsets_behind(report)
-        if backlog is None and self._rows_offered is not None:
-            backlog = max(self._rows_offered - self._rows_so_far, 0)
+        self._log_rows += report.get("observedMetrics", {}).get(OBSERVED, {}).get("readings", 0)
+        began = datetime.fromisoformat(report["timestamp"])
         seconds = report["durationMs"]["triggerExecution"] / 1000
+        backlog = offsets_behind(report)
+        if backlog is None and self._delivered_by:
+            backlog = self._delivered_by(began.timestamp() + seconds) - self._rows_so_far
         return (
-            self._query.id,
+            report["id"],
             report["batchId"],
-            datetime.fromisoformat(report["timestamp"]).replace(tzinfo=None),
+            began.replace(tzinfo=None),
             report["numInputRows"],
             self._rows_so_far,
             backlog,
+            self._log_rows,
             float(report.get("inputRowsPerSecond", 0)),
             float(report.get("processedRowsPerSecond", 0)),
             seconds,

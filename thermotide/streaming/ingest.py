@@ -1,7 +1,8 @@
 """The main job: stream readings into the log, the alert table and the all-time city averages.
 
-Late and resent readings are logged like any others. A batch is decoded once and its rows are never
-shuffled; only one partial sum per city and task is. The time per batch does not grow with the log.
+Late and resent readings are logged like any others. A batch is decoded once, and as a rule only one
+partial sum per city and task is shuffled. The time per batch does not grow with the log, and small
+batches are merged as they come, so the job can run unattended.
 """
 
 from __future__ import annotations
@@ -9,22 +10,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermotide.functions.time import utc_now
 from thermotide.operators.alerts import COUNT_NAMES, count_columns, label_alerts
 from thermotide.operators.codec import decode_readings, wire_format, with_event_time
-from thermotide.operators.ids import OffsetSpan, highest_id, ids_from_offsets
+from thermotide.operators.ids import describe_runs, ids_from_runs, in_runs
 from thermotide.operators.validation import is_accepted, to_storage_types, validate_readings
 from thermotide.schemas import ALERTS, METRICS, POSITION, READINGS, REJECTS, TIME_TYPE, TableSpec
 from thermotide.settings import DEFAULT_LIMITS, AlertLimits, Settings
-from thermotide.sources.frames import local_frame
-from thermotide.sources.store import BATCH_LABEL_PREFIX, Store, Table, open_store
+from thermotide.sources.frames import local_frame, persisted
+from thermotide.sources.store import Store, Table, open_store
 from thermotide.sources.topics import open_topic
 from thermotide.streaming.averages import Averages
-from thermotide.streaming.batches import Batch, Handler, cached, for_each_batch, isolate_failures
+from thermotide.streaming.batches import Batch, Handler, for_each_batch, isolate_failures
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +33,9 @@ FAILED_BATCHES = TableSpec(
     "failed_batches", {"batch_id": "bigint", "error": "string", "failed_at": TIME_TYPE}
 )
 
+# The name under which a trigger's progress report counts its valid ``readings``.
+OBSERVED = "ingest"
+
 WriteListener = Callable[[Batch, TableSpec], None]
 
 
@@ -67,7 +71,8 @@ class StoreWriter:
     """Writes a batch of checked rows to the rejects, the log, the alerts and the metrics, in order.
 
     A table is written only if the batch has something for it. Given a batch again, the writer does
-    just the writes that are missing. ``after_write`` is called after each table.
+    just the writes that are missing. ``after_write`` is called after each table. Once the metrics
+    cover a batch, it is merged with earlier ones when due.
     """
 
     def __init__(
@@ -76,56 +81,49 @@ class StoreWriter:
         limits: AlertLimits = DEFAULT_LIMITS,
         after_write: WriteListener | None = None,
     ):
+        self._store = store
         self._limits = limits
         self._after_write = after_write or (lambda batch, spec: None)
         self._rejects, self._log, self._alerts = map(store.table, (REJECTS, READINGS, ALERTS))
         self._averages = Averages(store, self._log)
         self._last_id: int | None = None
-        offset = F.when(is_accepted(), F.col("msg_offset"))
-        self._tallies = [F.min(offset).alias("low"), F.max(offset).alias("high")]
-        self._tallies += count_columns(limits)
+        self._counts = count_columns(limits)
 
     def __call__(self, batch: Batch) -> None:
-        # One row for each topic partition or file in the batch.
-        origins = batch.rows.groupBy("origin").agg(*self._tallies).collect()
-        counts = {name: sum(origin[name] for origin in origins) for name in COUNT_NAMES}
-        logger.info("batch %d: %s", batch.id, counts)
+        with persisted(in_runs(batch.rows, is_accepted())) as rows:
+            self._write(batch, rows, describe_runs(rows, *self._counts))
 
+    def _write(self, batch: Batch, rows: DataFrame, runs: list[Row]) -> None:
+        counts = {name: sum(run[name] for run in runs) for name in COUNT_NAMES}
+        logger.info("batch %d: %s", batch.id, counts)
         if counts["rejected"]:
-            self._append(self._rejects, batch.rows.where(~is_accepted()), batch)
+            self._append(self._rejects, rows.where(~is_accepted()), batch)
+            self._rejects.merge_due()
         if not counts["readings"]:
             return
-        spans = [OffsetSpan(o.origin, o.low, o.high, o.readings) for o in origins if o.readings]
-        readings = self._with_ids(batch, spans)
-        self._append(self._log, to_storage_types(readings), batch)
-        if counts["heat_alerts"] or counts["freeze_alerts"]:
-            alerts = label_alerts(readings, self._limits)
-            self._append(self._alerts, to_storage_types(alerts), batch)
+        if (base := self._id_before(batch, counts["readings"])) is not None:
+            readings = ids_from_runs(rows, runs, base)
+            self._append(self._log, to_storage_types(readings), batch)
+            if counts["heat_alerts"] or counts["freeze_alerts"]:
+                alerts = label_alerts(readings, self._limits)
+                self._append(self._alerts, to_storage_types(alerts), batch)
         self._averages.catch_up()
         self._after_write(batch, METRICS)
+        self._log.merge_due()
+        self._alerts.merge_due()
 
     def _append(self, table: Table, rows: DataFrame, batch: Batch) -> None:
         table.append(rows, batch.label)
         self._after_write(batch, table.spec)
 
-    def _with_ids(self, batch: Batch, spans: list[OffsetSpan]) -> DataFrame:
-        accepted = batch.rows.where(is_accepted())
+    def _id_before(self, batch: Batch, readings: int) -> int | None:
+        """The id after which the batch's begin; None if it was logged and merged long ago."""
         if self._log.holds(batch.label):
             # The alerts must get the ids that the logged readings already have.
-            first_id = self._log.read_label(batch.label).agg(F.min("id")).first()[0]
-            return ids_from_offsets(accepted, spans, first_id - 1)[0]
-        if self._last_id is None:
-            self._last_id = self._highest_stored_id()
-        readings, self._last_id = ids_from_offsets(accepted, spans, self._last_id)
-        return readings
-
-    def _highest_stored_id(self) -> int:
-        """After a restart, the last batch's ids let the scans pass over all older files."""
-        tables = [self._log.read(), self._alerts.read()]
-        if (label := self._log.newest_label or "").startswith(BATCH_LABEL_PREFIX):
-            floor = highest_id(self._log.read_label(label))
-            tables = [table.where(F.col("id") >= floor) for table in tables]
-        return highest_id(*tables)
+            return self._log.read_label(batch.label).agg(F.min("id") - 1).first()[0]
+        base = self._store.highest_id() if self._last_id is None else self._last_id
+        self._last_id = base + readings
+        return base
 
 
 def ingest_handler(
@@ -139,7 +137,7 @@ def ingest_handler(
     With ``"skip"``, a failed batch is noted in ``failed_batches``. Its alerts may be lost, while
     any readings that it logged enter the averages with the next batch.
     """
-    write = cached(StoreWriter(store, limits, after_write))
+    write = StoreWriter(store, limits, after_write)
     if on_error == "stop":
         return write
     failures = store.table(FAILED_BATCHES)
@@ -159,4 +157,7 @@ def start_ingest(
     messages = open_topic(spark, settings.topic).subscribe(stream.checkpoint)
     store = open_store(spark, settings.store)
     handler = ingest_handler(store, settings.limits, stream.on_error, after_write)
-    return for_each_batch(check_messages(messages), handler, stream)
+    checked = check_messages(messages).observe(
+        OBSERVED, F.count_if(is_accepted()).alias("readings")
+    )
+    return for_each_batch(checked, handler, stream)

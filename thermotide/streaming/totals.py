@@ -56,7 +56,7 @@ def start_batch_counts(
     table = store.table(BATCH_COUNTS)
 
     def handle(batch: Batch) -> None:
-        table.append(batch_counts(batch.rows, limits), batch.label)
+        table.append_batch(batch_counts(batch.rows, limits), batch.label)
 
     return for_each_batch(validate_readings(readings), handle, settings)
 
@@ -77,7 +77,7 @@ def start_running_averages(
     snapshots = store.parquet_table(AVERAGE_SNAPSHOTS)
 
     def handle(batch: Batch) -> None:
-        last = snapshots.parts[-1:]
+        last = snapshots.live_parts()[-1:]
         before = snapshots.read(last) if last else city_totals(history)
         totals = add_totals(city_totals(batch.rows), before)
         snapshot = totals.select(F.lit(batch.id).alias("batch_id"), "*", average_of_totals())
@@ -106,7 +106,8 @@ def start_live_cards(
         if not totals.holds(batch.label):
             added = batch.rows.groupBy("city").agg(*per_city)
             totals.replace(add_totals(added, totals.read()), batch.label)
-        cards.append(totals.read().agg(F.lit(batch.id).alias("batch_id"), *figures), batch.label)
+        row = totals.read().agg(F.lit(batch.id).alias("batch_id"), *figures)
+        cards.append_batch(row, batch.label)
 
     return for_each_batch(valid_readings(readings), per_delivery(handle), settings)
 

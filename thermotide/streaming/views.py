@@ -55,7 +55,6 @@ VIEWS: dict[str, Callable[[_Inputs], StreamingQuery]] = {
         check_messages(i.messages()), i.store, i.stream, i.limits
     ),
     "hourly": lambda i: windows.start_hourly_table(i.readings(), i.store, i.stream),
-    "final-hours": lambda i: windows.start_final_hours(i.readings(), i.store, i.stream),
     "alert-rates": lambda i: windows.start_alert_rates(
         i.readings(), i.catalog(), i.store, i.stream, limits=i.limits
     ),
@@ -71,6 +70,7 @@ VIEWS: dict[str, Callable[[_Inputs], StreamingQuery]] = {
     "current-conditions": lambda i: freshness.start_current_conditions(
         i.deliveries(), i.store, i.stream, i.limits
     ),
+    "final-hours": lambda i: windows.start_final_hours(i.deliveries(), i.store, i.stream),
     "late-readings": lambda i: freshness.start_late_split(i.deliveries(), i.store, i.stream),
     "silent-cities": lambda i: freshness.start_silence_notices(
         i.deliveries(), i.catalog(), i.store, i.stream

@@ -4,25 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermotide.functions.temperature import is_extreme
-from thermotide.functions.time import (
-    FIRST_EPOCH_SECOND,
-    SECOND,
-    from_micros,
-    hour_number,
-    hour_start,
-    to_micros,
-)
+from thermotide.functions.time import HOUR, hour_number, hour_start, micros_in, to_micros
+from thermotide.operators.days import days_of
 from thermotide.operators.summaries import with_territory
 from thermotide.operators.validation import valid_readings
 from thermotide.schemas import TIME_TYPE, TableSpec
 from thermotide.settings import DEFAULT_LIMITS, AlertLimits, StreamSettings
+from thermotide.sources.frames import persisted
+from thermotide.sources.keyed_table import KeyedTable
 from thermotide.sources.store import Store
-from thermotide.streaming.batches import Batch, append_to, for_each_batch, upsert_into
+from thermotide.streaming.batches import Batch, for_each_batch, per_delivery
 
 _CITY_HOUR = {"city": "string", "hour_start": TIME_TYPE, "readings": "bigint"}
 
@@ -30,10 +26,16 @@ HOURLY_READINGS = TableSpec(
     "hourly_readings",
     _CITY_HOUR | dict.fromkeys(("min_temperature", "max_temperature", "avg_temperature"), "double"),
     key=("city", "hour_start"),
+    dated_by="hour_start",
 )
 
 FINAL_HOURS = TableSpec("final_hours", _CITY_HOUR | {"avg_temperature": "double"})
 
+# The hours that can still change, with the last delivery and the newest time that each has seen.
+OPEN_HOURS = TableSpec(
+    "open_hours", _CITY_HOUR | {"sum": "double", "batch_id": "bigint", "newest_micros": "bigint"}
+)
+
 ALERT_RATES = TableSpec(
     "alert_rates",
     {
@@ -44,29 +46,54 @@ ALERT_RATES = TableSpec(
         "alert_share": "double",
     },
     key=("territory", "window_start"),
+    dated_by="window_start",
 )
 
 
+def _add_to(table: KeyedTable, added: DataFrame, label: str, *combined: Column) -> None:
+    """Upsert a batch's figures, ``combined`` with the stored ones of the same keys.
+
+    Only the days that the batch touches are read, so the cost does not grow with the table.
+    """
+    if table.holds(label):
+        return
+    if not table.exists():
+        table.upsert(added, label)
+        return
+    key = list(table.spec.key)
+    with persisted(added):
+        stored = table.read(days_of(added, table.spec.dated_by)).join(added, key, "semi")
+        table.upsert(added.unionByName(stored).groupBy(key).agg(*combined), label)
+
+
 def start_hourly_table(
     readings: DataFrame, store: Store, settings: StreamSettings
 ) -> StreamingQuery:
     """Keep one row per city and UTC hour up to date, however late a reading comes.
 
-    No hour is ever closed, so the state grows with the table; on a cluster, choose Spark's RocksDB
-    state store. ``start_final_hours`` is the variant with bounded state.
+    The stream holds no state; the table is its memory.
     """
-    hours = (
-        valid_readings(readings)
-        .groupBy("city", F.window("event_time", "1 hour")["start"].alias("hour_start"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.min("temperature").alias("min_temperature"),
-            F.max("temperature").alias("max_temperature"),
-            F.avg("temperature").alias("avg_temperature"),
-        )
-    )
     table = store.keyed_table(HOURLY_READINGS)
-    return for_each_batch(hours, upsert_into(table), settings, "update")
+    hour = hour_start(hour_number("event_time")).alias("hour_start")
+    figures = [
+        F.count("*").alias("readings"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.avg("temperature").alias("avg_temperature"),
+    ]
+    combined = [
+        F.sum("readings").alias("readings"),
+        F.min("min_temperature").alias("min_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+        F.expr("sum(avg_temperature * readings) / sum(readings) AS avg_temperature"),
+    ]
+
+    def handle(batch: Batch) -> None:
+        added = batch.rows.groupBy("city", "hour_start").agg(*figures)
+        _add_to(table, added, batch.label, *combined)
+
+    rows = valid_readings(readings).select("city", hour, "temperature")
+    return for_each_batch(rows, handle, settings)
 
 
 def start_final_hours(
@@ -75,22 +102,46 @@ def start_final_hours(
     settings: StreamSettings,
     allowance: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
-    """Append each city's hour once, when the newest event time is ``allowance`` past its end.
+    """Append each city's hour once, when the clock is ``allowance`` past its end.
 
-    The watermark then drops the hour from the state, and with it any reading that comes later.
+    The clock is the newest event time of the finished deliveries, so it does not matter how many of
+    them a trigger picks up. A reading whose hour had closed before its delivery began is dropped.
+    Only the open hours are remembered, in a table. A delivery that comes in pieces or out of order
+    stops the stream, since the clock would drop readings that are not late.
     """
-    # Spark's watermark starts at 1970 and would drop older readings before any hour has closed.
-    # So the stream's clock counts from the year 1, a whole number of hours earlier.
-    shift = -FIRST_EPOCH_SECOND * SECOND
-    hours = (
-        valid_readings(readings)
-        .withColumn("clock", F.timestamp_micros(to_micros("event_time") + shift))
-        .withWatermark("clock", f"{allowance // timedelta(milliseconds=1)} milliseconds")
-        .groupBy("city", F.window("clock", "1 hour"))
-        .agg(F.count("*").alias("readings"), F.avg("temperature").alias("avg_temperature"))
-        .withColumn("hour_start", from_micros(F.unix_micros("window.start") - shift))
+    final, open_hours = store.table(FINAL_HOURS), store.table(OPEN_HOURS)
+    sums = [F.sum(name).alias(name) for name in ("readings", "sum")]
+    latest = [F.max(name).alias(name) for name in ("batch_id", "newest_micros")]
+    last_delivery, clock = open_hours.read().agg(*latest).first()
+
+    def is_closed(now: int | None) -> Column:
+        closes_at = to_micros("hour_start") + (HOUR + micros_in(allowance))
+        return F.lit(False) if now is None else closes_at <= now
+
+    def handle(batch: Batch) -> None:
+        nonlocal last_delivery, clock
+        if open_hours.holds(batch.label):
+            return
+        if last_delivery is not None and batch.id <= last_delivery:
+            raise ValueError(
+                f"rows of delivery {batch.id} came after delivery {last_delivery} ended"
+            )
+        counted = batch.rows.where(~is_closed(clock)).unionByName(open_hours.read())
+        with persisted(counted.groupBy("city", "hour_start").agg(*sums, *latest)) as hours:
+            last_delivery, clock = hours.agg(*latest).first()
+            averaged = hours.withColumn("avg_temperature", F.expr("sum / readings"))
+            final.append_batch(averaged.where(is_closed(clock)), batch.label)
+            open_hours.replace(hours.where(~is_closed(clock)), batch.label)
+
+    rows = valid_readings(readings).select(
+        "city",
+        hour_start(hour_number("event_time")).alias("hour_start"),
+        F.lit(1).alias("readings"),
+        F.col("temperature").alias("sum"),
+        "batch_id",
+        to_micros("event_time").alias("newest_micros"),
     )
-    return for_each_batch(hours, append_to(store.table(FINAL_HOURS)), settings)
+    return for_each_batch(rows, per_delivery(handle), settings)
 
 
 def start_alert_rates(
@@ -107,8 +158,8 @@ def start_alert_rates(
     territory and hour before these are copied into their spans. They are then added to the table.
     """
     table = store.keyed_table(ALERT_RATES)
-    key = list(ALERT_RATES.key)
     sums = [F.sum("readings").alias("readings"), F.sum("alerts").alias("alerts")]
+    share = (F.sum("alerts") / F.sum("readings")).alias("alert_share")
     rows = valid_readings(readings).select(
         "city",
         hour_number("event_time").alias("hour"),
@@ -123,14 +174,8 @@ def start_alert_rates(
             .agg(*sums)
             .withColumn("first", F.explode(F.sequence(F.col("hour") - (span_hours - 1), "hour")))
             .groupBy("territory", hour_start("first").alias("window_start"))
-            .agg(*sums)
-        )
-        stored = table.read().select(*key, F.struct("readings", "alerts").alias("stored"))
-        changes = added.join(stored, key, "left").selectExpr(
-            *key,
-            "readings + coalesce(stored.readings, 0) AS readings",
-            "alerts + coalesce(stored.alerts, 0) AS alerts",
+            .agg(*sums, share)
         )
-        table.upsert(changes.withColumn("alert_share", F.expr("alerts / readings")), batch.label)
+        _add_to(table, added, batch.label, *sums, share)
 
     return for_each_batch(rows, handle, settings)
