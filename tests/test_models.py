@@ -6,12 +6,14 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import at, log_of, rows_of
 from tests.comparing import assert_matches_sql
 from thermotide.models import climate, daily_curve, faults, forecast, freeze, network_index
+from thermotide.models.linear import LinearModel, fit_linear, fit_logistic
 from thermotide.plans import models
 from thermotide.plans.common import report
 from thermotide.plans.models import TRAINING_END
@@ -191,3 +193,38 @@ def test_one_sided_training_data_still_gives_predictions(spark, small_dir):
     assert in_pandas(risks).risk.between(0, 0.5).all()
     scores = in_pandas(faults.fault_scores(log, verdicts.where("NOT faulty"), TRAINING_END))
     assert scores.fault_score.between(0, 1).all() and scores.fault_score.nunique() > 1
+
+
+def test_even_a_few_labels_move_the_fit_to_its_optimum(spark):
+    rng, prior = np.random.default_rng(0), LinearModel({"x": 1.0}, intercept=-1.0)
+    x, fits = rng.normal(size=50), []
+    for y in (x > 1.2, x <= 1.2, np.zeros(50, dtype=bool)):
+        examples = spark.createDataFrame(pa.table({"x": x, "y": y, "value": y * 1.0}))
+        fits.append(fit_logistic(examples, "y", prior).coefficients)
+        errors = y - 1 / (1 + np.exp(-fits[-1][0] * x - fits[-1][1]))
+        pull = 0.3 * (fits[-1] - prior.coefficients)
+        assert [errors @ x, errors.sum()] == pytest.approx(pull, abs=1e-3)
+        terms = np.vstack([np.column_stack([x, np.ones(50)]), np.sqrt(10) * np.eye(2)])
+        ridge = np.linalg.lstsq(terms, [*y, *np.sqrt(10) * prior.coefficients])[0]
+        assert fit_linear(examples, "value", prior).coefficients == pytest.approx(ridge, abs=1e-4)
+    assert fits[0][0] > 1 > 0 > fits[1][0]
+    assert fit_logistic(examples.limit(0), "y", prior) == prior
+    assert fit_linear(examples.limit(0), "value", prior) == prior
+
+
+def test_every_city_day_is_ranked(spark, data_dir):
+    found = models.unusual_city_days(spark, data_dir).cache()
+    days = """SELECT city, event_time::DATE AS event_date, count(*) AS readings,
+                     count(DISTINCT hour(event_time) // 3) AS slots FROM raw_weather GROUP BY ALL"""
+    assert_matches_sql(found.select("city", "event_date", "readings", "slots"), days, data_dir)
+    places, scores = zip(*rows_of(found, "place", "score"))
+    assert places == tuple(range(1, len(places) + 1)) and (np.diff(scores) <= 0).all()
+
+
+def test_a_day_that_is_mostly_an_outage_can_rank_first(spark):
+    rng = random.Random(0)
+    readings = [("A", round(rng.gauss(10, 1), 2), at(hour)) for hour in range(24 * 20)]
+    found = daily_curve.unusual_city_days(
+        log_of(spark, [*readings, ("A", 24, at(24 * 20))]), places=1
+    )
+    assert rows_of(found, "event_date", "slots") == [(at(24 * 20).date(), 1)]

@@ -6,19 +6,19 @@ import math
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotide.functions.columns import clamp, whole_div
 from thermotide.functions.time import DAY, to_micros, utc_date
+from thermotide.operators.ordered import number_rows
 from thermotide.operators.quantiles import median_hundredths
-from thermotide.operators.top import top_list, with_places
 from thermotide.sources.files import materialize
+from thermotide.sources.frames import local_frame
 
 _SLOT_HOURS = 3
 _SLOTS = 24 // _SLOT_HOURS
-_MIN_SLOTS = 6
-_MIN_DAYS = 5
+_PAIRS = list(combinations_with_replacement(range(_SLOTS), 2))
 # A departure counts as this many degrees at most, so that one error code does not outrank a day
 # that is strange throughout.
 _LARGEST_DEPARTURE = 15.0
@@ -68,12 +68,15 @@ def daily_cycle_fit(readings: DataFrame, min_hours: int = 6) -> DataFrame:
 
 
 def _departure_curves(readings: DataFrame) -> DataFrame:
-    """Per city and well-covered date, the ``curve`` of departures from the city's usual day."""
+    """Per city and date, the ``curve`` of departures from the city's usual day.
+
+    ``covered`` has a bit for each slot with readings; the others hold the day's mean departure.
+    """
     slot = whole_div(F.hour("event_time"), _SLOT_HOURS).alias("slot")
     same_slot = Window.partitionBy("city", "slot")
-    departure = F.col("median") - F.median("median").over(same_slot)
+    departure = (F.col("median") - F.median("median").over(same_slot)) / 100
     in_slots = (
-        F.expr(f"coalesce(max(if(slot = {index}, departure, NULL)), avg(departure)) / 100")
+        F.expr(f"coalesce(max(if(slot = {index}, departure, NULL)), avg(departure))")
         for index in range(_SLOTS)
     )
     curve = F.transform("departures", lambda d: clamp(d, -_LARGEST_DEPARTURE, _LARGEST_DEPARTURE))
@@ -82,60 +85,72 @@ def _departure_curves(readings: DataFrame) -> DataFrame:
         .agg(median_hundredths().alias("median"), F.count("*").alias("readings"))
         .repartition("city")
         .withColumns({"departure": departure, "days": F.count("*").over(same_slot)})
-        .where(F.col("days") >= _MIN_DAYS)
         .groupBy("city", "event_date")
         .agg(
             F.sum("readings").alias("readings"),
             F.count("*").alias("slots"),
+            F.min("days").alias("usual_days"),
+            F.expr("bit_or(shiftleft(1, int(slot))) AS covered"),
             F.array(*in_slots).alias("departures"),
+            F.expr("max(struct(abs(departure) AS size, slot, departure)) AS worst"),
         )
-        .where(F.col("slots") >= _MIN_SLOTS)
         .withColumn("curve", curve)
+        .drop("departures")
     )
 
 
-def _distance_from(normal: DataFrame) -> Column:
-    """A ``curve``'s Mahalanobis distance from the usual day, given how normal curves vary."""
-    pairs = list(combinations_with_replacement(range(_SLOTS), 2))
-    products = normal.selectExpr(*(f"avg(curve[{i}] * curve[{j}])" for i, j in pairs)).first()
+def _spread(normal: DataFrame) -> np.ndarray:
+    """How the slots of normal curves vary together. Thin days and short histories weigh less."""
+    weight = f"pow(slots / {_SLOTS}, 2) * (1 - 1 / usual_days)"
+    means = (
+        f"try_divide(sum({weight} * curve[{i}] * curve[{j}]), sum({weight}))" for i, j in _PAIRS
+    )
     spread = np.zeros((_SLOTS, _SLOTS))
-    for (i, j), product in zip(pairs, products, strict=True):
-        spread[i, j] = spread[j, i] = product or 0.0
-    whitening = np.linalg.inv(np.linalg.cholesky(spread + _NOISE_FLOOR * np.eye(_SLOTS)))
-    axes = (" + ".join(f"{w:.6f}D * curve[{j}]" for j, w in enumerate(row)) for row in whitening)
-    return F.sqrt(sum(F.expr(f"pow({axis}, 2)") for axis in axes))
+    for (i, j), product in zip(_PAIRS, normal.selectExpr(*means).first(), strict=True):
+        spread[i, j] = spread[j, i] = round(product or 0.0, 6)
+    return spread + _NOISE_FLOOR * np.eye(_SLOTS)
+
 
+def _with_scores(curves: DataFrame, spread: np.ndarray) -> DataFrame:
+    """Add each curve's Mahalanobis distance over the slots that it covers.
 
-def unusual_city_days(readings: DataFrame, places: int = 100) -> DataFrame:
-    """The city days whose temperature curve is strangest, strangest first.
+    The ``score`` is the distance of a whole day that would be just as rare, by the cube-root rule
+    of Wilson and Hilferty. The broadcast has one row for each of the 255 sets of slots.
+    """
+    forms = []
+    for covered in range(1, 1 << _SLOTS):
+        slots = [slot for slot in range(_SLOTS) if covered >> slot & 1]
+        inverse, among = np.zeros_like(spread), np.ix_(slots, slots)
+        inverse[among] = np.linalg.inv(spread[among])
+        forms.append((covered, [inverse[i, j] * (1 + (i != j)) for i, j in _PAIRS]))
+    table = local_frame(curves.sparkSession, forms, {"covered": "int", "form": "array<double>"})
+    squared = " + ".join(f"form[{n}] * curve[{i}] * curve[{j}]" for n, (i, j) in enumerate(_PAIRS))
+    deviate = F.expr(f"(cbrt(({squared}) / slots) - 1 + 2 / (9 * slots)) * sqrt(slots)")
+    root = deviate / math.sqrt(_SLOTS) + 1 - 2 / (9 * _SLOTS)
+    score = F.sqrt(_SLOTS * F.greatest(root, F.lit(0.0)) ** 3)
+    return curves.join(F.broadcast(table), "covered").withColumn("score", score)
+
+
+def unusual_city_days(readings: DataFrame, places: int | None = None) -> DataFrame:
+    """Every city day, or the first ``places``, ranked by how strange its temperature curve is.
 
     A day is described by how its eight three-hour medians depart from the city's usual ones. From
     all days the job learns which departures are common, such as a whole day a little warmer, and
-    scores a day by its Mahalanobis distance. It learns twice more without the strange days, which
-    would otherwise widen the norm. ``odd_hour`` begins the UTC slot that departs most.
+    scores a day on the ``slots`` that it has readings in. It learns twice more without the strange
+    days, which would otherwise widen the norm. ``odd_hour`` begins the UTC slot that departs most.
+    ``usual_days`` is the fewest days behind one of the usual values; a slot that the city has on
+    one day only cannot depart from itself.
     """
     curves = materialize(_departure_curves(readings), "day-curves")
-    score = _distance_from(curves)
+    scored = _with_scores(curves, _spread(curves))
     for _ in range(2):
-        score = _distance_from(curves.where(score <= _NORMAL_DISTANCE))
-
-    worst = F.array_max(
-        F.transform(
-            "departures",
-            lambda value, slot: F.struct(
-                F.abs(value).alias("size"),
-                (slot * _SLOT_HOURS).alias("odd_hour"),
-                value.alias("departure"),
-            ),
-        )
-    )
-    scored = curves.withColumn("score", score)
-    return with_places(top_list(scored, [-F.col("score"), "city", "event_date"], places)).select(
-        "place",
-        "city",
-        "event_date",
-        "readings",
-        "score",
-        worst["odd_hour"].alias("odd_hour"),
-        worst["departure"].alias("departure"),
+        scored = _with_scores(curves, _spread(scored.where(F.col("score") <= _NORMAL_DISTANCE)))
+    days = scored.select(
+        *("city", "event_date", "readings", "score", "slots", "usual_days"),
+        (F.col("worst.slot") * _SLOT_HOURS).cast("int").alias("odd_hour"),
+        "worst.departure",
     )
+    order = ["calmness", "city", "event_date"]
+    ranked = days.withColumn("calmness", -F.col("score"))
+    ranked = ranked if places is None else ranked.orderBy(order).limit(places)
+    return number_rows(ranked, order, "place").select("place", *days.columns)

@@ -16,8 +16,8 @@ from thermotide.operators.ordered import highest, lowest, running
 from thermotide.operators.quantiles import median_hundredths
 from thermotide.sources.files import materialize
 
-# Without verdicts of both kinds: every sign of a fault raises the score.
-_UNTRAINED = LinearModel(
+# What the fit starts from: every sign of a fault raises the score.
+_PRIOR = LinearModel(
     {
         "implausible": 5.0,
         "off_usual": 1.0,
@@ -93,5 +93,5 @@ def fault_scores(readings: DataFrame, verdicts: DataFrame, train_before: datetim
     )
     examples = materialize(_with_usual_values(wanted, readings).drop("city"), "fault-examples")
     examples = examples.withColumns(_features())
-    model = fit_logistic(examples.where(is_past), "faulty", _UNTRAINED)
+    model = fit_logistic(examples.where(is_past), "faulty", _PRIOR)
     return examples.where(~is_past).select("id", "faulty", model.probability().alias("fault_score"))

@@ -20,8 +20,8 @@ _LARGEST_STEP = 12.0
 # Hours that bring a surprise of more than this many degrees are kept out of training.
 _LARGEST_SURPRISE = 4.0
 
-# Without training data: expect the change that these hours brought on earlier days.
-_UNTRAINED = LinearModel(
+# What the fit starts from: expect the change that these hours brought on earlier days.
+_PRIOR = LinearModel(
     {"usual_step": 0.5, "usual_rise": 0.5, "anomaly": 0.0, "blip": 0.0, "drift": 0.0}
 )
 
@@ -103,7 +103,7 @@ def forecast_hours(readings: DataFrame, train_before: datetime, hours_ahead: int
     surprise = F.expr("greatest(abs(step - usual_step), abs(blip), abs(drift))")
     is_known = F.col("hour") <= first_hour - hours_ahead
     training = examples.where(is_known & (surprise < _LARGEST_SURPRISE))
-    model = fit_linear(training, "step", _UNTRAINED)
+    model = fit_linear(training, "step", _PRIOR)
     return examples.where(F.col("hour") >= first_hour).select(
         "city",
         hour_start("hour").alias("hour_start"),

@@ -15,8 +15,8 @@ from thermotide.sources.files import materialize
 
 _DAYS_REMEMBERED = 7
 
-# Without examples of both outcomes: the colder yesterday's low, the higher the risk.
-_UNTRAINED = LinearModel(
+# What the fit starts from: the colder yesterday's low, the higher the risk.
+_PRIOR = LinearModel(
     {
         "low_near": -2.0,
         "low_far": -3.0,
@@ -77,7 +77,7 @@ def freeze_risk(
     """
     examples = materialize(_examples(readings, limits), "freeze-examples")
     is_past = F.col("event_date") < F.lit(train_before.isoformat()).cast("date")
-    model = fit_logistic(examples.where(is_past), "froze", _UNTRAINED)
+    model = fit_logistic(examples.where(is_past), "froze", _PRIOR)
     return examples.where(~is_past).select(
         "city", "event_date", "froze", "froze_before", model.probability().alias("risk")
     )

@@ -1,24 +1,29 @@
-"""Linear and logistic models: fitted on the cluster and applied as plain column expressions."""
+"""Linear and logistic models: fitted on the cluster and applied as plain column expressions.
+
+Every fit is pulled towards a prior model as if by a few more examples. With no examples the prior
+stands, with scant or one-sided ones it is adjusted, and with many it no longer matters.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this, in all or of one outcome, a model keeps its built-in weights.
-MIN_EXAMPLES = 100
-MIN_EXAMPLES_PER_OUTCOME = 10
+from thermotide.sources.frames import persisted
 
 # Tasks finish in any order, which moves a fit in its last digits. Cutting these makes reruns equal.
 _WEIGHT_DECIMALS = 5
 
-_RIDGE = 1e-3
+# The weight of the squared distance from the prior, against the summed loss of the examples.
+_LINEAR_PULL = 10.0
+_LOGISTIC_PULL = 0.3
+
+_MAX_PASSES = 60
+_NEGLIGIBLE_STEP = 1e-3
 
 
 @dataclass(frozen=True)
@@ -35,37 +40,66 @@ class LinearModel:
     def probability(self) -> Column:
         return 1 / (1 + F.exp(-self.prediction()))
 
-
-def _fitted(names: Iterable[str], weights: np.ndarray, intercept: float) -> LinearModel:
-    cut = weights.round(_WEIGHT_DECIMALS).tolist()
-    intercept = round(float(intercept), _WEIGHT_DECIMALS)
-    return LinearModel(dict(zip(names, cut, strict=True)), intercept)
-
-
-def fit_linear(examples: DataFrame, label: str, fallback: LinearModel) -> LinearModel:
-    """Ridge regression on the features of ``fallback``, which stands if examples are scant.
-
-    The normal equations come from a single aggregation.
-    """
-    terms = [*fallback.weights, "1D"]
-    products = [f"avg({a} * {b})" for a in terms for b in (*terms, label)]
-    count, *means = examples.selectExpr("count(*)", *products).first()
-    if count < MIN_EXAMPLES:
-        return fallback
-    moments = np.reshape(means, (len(terms), -1))
-    solution = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(terms)), moments[:, -1])
-    return _fitted(fallback.weights, solution[:-1], solution[-1])
+    @property
+    def terms(self) -> list[str]:
+        """As SQL, what each of the ``coefficients`` multiplies."""
+        return [*self.weights, "1D"]
+
+    @property
+    def coefficients(self) -> np.ndarray:
+        return np.array([*self.weights.values(), self.intercept])
+
+    def with_coefficients(self, coefficients: np.ndarray) -> LinearModel:
+        *weights, intercept = coefficients.tolist()
+        return LinearModel(dict(zip(self.weights, weights, strict=True)), intercept)
+
+
+def _sums(examples: DataFrame, terms: Sequence[str]) -> tuple[float, np.ndarray, np.ndarray]:
+    """In one aggregation: the total ``loss``, its downhill gradient and its Hessian."""
+    upper = np.triu_indices(len(terms))
+    summed = ["loss", *(f"error * {term}" for term in terms)]
+    summed += [f"curvature * {terms[i]} * {terms[j]}" for i, j in zip(*upper)]
+    loss, *sums = examples.selectExpr(*(f"coalesce(sum({each}), 0D)" for each in summed)).first()
+    hessian = np.zeros((len(terms), len(terms)))
+    hessian[upper] = hessian.T[upper] = sums[len(terms) :]
+    return loss, np.array(sums[: len(terms)]), hessian
+
+
+def fit_linear(examples: DataFrame, label: str, prior: LinearModel) -> LinearModel:
+    """Ridge regression on the features of ``prior``, in one pass."""
+    error = F.col(label) - prior.prediction()
+    scored = examples.withColumns({"loss": error**2 / 2, "error": error, "curvature": F.lit(1.0)})
+    _, gradient, hessian = _sums(scored, prior.terms)
+    step = np.linalg.solve(hessian + _LINEAR_PULL * np.eye(len(gradient)), gradient)
+    return prior.with_coefficients((prior.coefficients + step).round(_WEIGHT_DECIMALS))
+
+
+def _with_log_loss(examples: DataFrame, model: LinearModel) -> DataFrame:
+    scored = examples.withColumns({"odds": model.prediction(), "chance": model.probability()})
+    return scored.selectExpr(
+        "*",
+        "log1p(exp(-abs(odds))) + greatest(odds, 0D) - outcome * odds AS loss",
+        "outcome - chance AS error",
+        "chance * (1 - chance) AS curvature",
+    )
 
 
-def fit_logistic(examples: DataFrame, label: str, fallback: LinearModel) -> LinearModel:
-    """MLlib's logistic regression; ``fallback`` if the boolean labels are scant or one-sided."""
-    outcomes = examples.agg(F.count_if(label), F.count_if(~F.col(label))).first()
-    if sum(outcomes) < MIN_EXAMPLES or min(outcomes) < MIN_EXAMPLES_PER_OUTCOME:
-        return fallback
-    vectors = examples.select(
-        array_to_vector(F.array(*fallback.weights)).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    )
-    logistic = LogisticRegression(regParam=max(1e-4, 0.5 / sum(outcomes)), maxIter=60, tol=1e-5)
-    model = logistic.fit(vectors)
-    return _fitted(fallback.weights, model.coefficients.toArray(), model.intercept)
+def fit_logistic(examples: DataFrame, label: str, prior: LinearModel) -> LinearModel:
+    """Logistic regression on a boolean label by Newton's method, one pass per step."""
+    best, lowest_loss = prior.coefficients, float("inf")
+    step = np.zeros_like(best)
+    features = examples.select(*prior.weights, F.col(label).cast("double").alias("outcome"))
+    with persisted(features):
+        for _ in range(_MAX_PASSES):
+            trial = prior.with_coefficients(best + step)
+            loss, gradient, hessian = _sums(_with_log_loss(features, trial), prior.terms)
+            strayed = trial.coefficients - prior.coefficients
+            if (loss := loss + _LOGISTIC_PULL * strayed @ strayed / 2) > lowest_loss:
+                step /= 2
+            else:
+                best, lowest_loss = trial.coefficients, loss
+                hessian += _LOGISTIC_PULL * np.eye(len(best))
+                step = np.linalg.solve(hessian, gradient - _LOGISTIC_PULL * strayed)
+            if np.abs(step).max() < _NEGLIGIBLE_STEP:
+                break
+    return prior.with_coefficients((best + step).round(_WEIGHT_DECIMALS))

@@ -51,9 +51,9 @@ FROM fitted GROUP BY city, cos_term, sin_term
 """
 
 
-def unusual_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred city days whose temperature curve is strangest."""
-    return daily_curve.unusual_city_days(input_table(spark, data_dir, READINGS))
+def unusual_city_days(spark: SparkSession, data_dir: str, places: int | None = None) -> DataFrame:
+    """All city days, or the first few, ranked by how strange their temperature curve is."""
+    return daily_curve.unusual_city_days(input_table(spark, data_dir, READINGS), places)
 
 
 def forecast_three_hours_ahead(
