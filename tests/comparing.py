@@ -63,3 +63,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     columns = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(_plain_rows(result.toArrow()), _plain_rows(pa.table(connection.sql(sql))))
+
+
+def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    neighbours = {node: [] for node in nodes}
+    for a, b in links:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    smallest = {}
+    for start in sorted(neighbours):
+        waiting = [start]
+        while waiting:
+            if (node := waiting.pop()) not in smallest:
+                smallest[node] = start
+                waiting += neighbours[node]
+    return smallest
