@@ -52,18 +52,3 @@ def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
     for place in rng.sample(range(len(words)), edits):
         copy[place] = f"x{rng.randrange(10**9)}"
     return copy
-
-
-def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
-    neighbours = {node: [] for node in nodes}
-    for a, b in links:
-        neighbours[a].append(b)
-        neighbours[b].append(a)
-    smallest = {}
-    for start in sorted(neighbours):
-        waiting = [start]
-        while waiting:
-            if (node := waiting.pop()) not in smallest:
-                smallest[node] = start
-                waiting += neighbours[node]
-    return smallest

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import rows_of, session_conf
+from tests.comparing import smallest_reachable
 from tests.llm import corpus
-from tests.llm.corpus import TEXTS, edited, numbered, prose, smallest_reachable, table
+from tests.llm.corpus import TEXTS, edited, numbered, prose, table
+from thermotide.llm import minhash_dedup
 from thermotide.llm.linking import spanning_links
 from thermotide.llm.minhash_dedup import MinHashSettings, drop_near_duplicates, near_duplicates
 from thermotide.operators.components import connected_components
@@ -90,6 +92,22 @@ def test_a_crowd_of_near_copies_costs_a_linear_number_of_comparisons(spark):
     assert compared.value < 8 * crowd
 
 
+def test_texts_that_merely_share_a_passage_are_not_compared_in_crowds(spark, monkeypatch):
+    rng, largest = random.Random(0), []
+    passage = prose(rng, 150)
+    texts = [" ".join(passage + prose(rng, 45)) for _ in range(600)]
+
+    def noting(members, compare):
+        largest.append(members.agg(F.max("group_rows")).first()[0])
+        return spanning_links(members, compare)
+
+    monkeypatch.setattr(minhash_dedup, "spanning_links", noting)
+    documents = numbered(spark, [*texts, f"{texts[7]} more"])
+    found = near_duplicates(documents, MinHashSettings(block_rows=20))
+    assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [(600, 7)]
+    assert largest[0] <= 20
+
+
 def test_dropping_keeps_columns_repeated_rows_and_rows_without_an_id(spark):
     rows = [(2, "same text"), (2, "same text"), (3, "Same  text"), (3, "Same  text")]
     rows += [(None, "same text"), (4, None), (5, None)]

@@ -3,7 +3,8 @@
 1. One pass gives each document a SuperMinHash signature. Documents with equal shingle sets are
    represented by one of them from here on.
 2. Signatures are cut into bands. Documents that share a band, and whose signatures are close enough
-   overall, are *suspects*; connected suspects form a *neighbourhood*. No text has moved yet.
+   overall, are *suspects*; connected suspects form a *neighbourhood*. Where a band is shared by a
+   crowd, those whose own shingles already rule out any link are set aside first.
 3. The suspects' texts go to their neighbourhood, where links are confirmed on the full sets.
 4. Union-find turns the confirmed links into components.
 
@@ -14,6 +15,7 @@ is missed with a probability under 4 in a million, and a more similar one far mo
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -32,7 +34,7 @@ from thermotide.llm.superminhash import SLOTS
 from thermotide.llm.tasks import pieces, text_or_empty, with_text_results
 from thermotide.llm.words import BETWEEN_SPACES, shingle_sets, split_words
 from thermotide.operators.components import connected_components
-from thermotide.operators.tiles import Columns
+from thermotide.operators.tiles import Columns, map_batches
 from thermotide.sources.files import materialize
 
 _SIGNED = "n_shingles long, fingerprint binary, bands array<long>, sketch binary"
@@ -135,25 +137,75 @@ def _compare_texts(texts: pa.Array, settings: MinHashSettings) -> PairTest:
     return similar
 
 
-def _neighbourhoods(classes: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The suspects as ``node``, with their neighbourhood as ``component``."""
+def _shingle_owners(
+    batches: Iterator[pa.RecordBatch], settings: MinHashSettings
+) -> Iterator[Columns]:
+    """Each shingle of a piece once: how many ``texts`` have it, and the first's id and size."""
+    for batch in batches:
+        for piece in pieces(batch["text"]):
+            sets = _sets(batch["text"][piece], settings)
+            shingles, places, texts = np.unique(sets.values, return_index=True, return_counts=True)
+            owners = sets.owners(places)
+            first = {"id": batch["id"][piece].take(owners), "size": sets.sizes[owners]}
+            yield {"shingle": shingles.view(np.int64), "texts": texts, **first}
+
+
+def _loners(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The ids of the texts with so many shingles of their own that no other can be similar."""
+    owners = partial(_shingle_owners, settings=settings)
+    return (
+        map_batches(
+            texts.select("id", "text"), owners, "shingle long, texts long, id long, size long"
+        )
+        .groupBy("shingle")
+        .agg(F.sum("texts").alias("texts"), F.min("id").alias("id"), F.min("size").alias("size"))
+        .where(F.col("texts") == 1)
+        .groupBy("id", "size")
+        .count()
+        .where((F.col("size") - F.col("count")) / F.col("size") < settings.threshold)
+        .select("id")
+    )
+
+
+def _with_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """A stored table of some classes' ``id`` and ``digest``, with their texts."""
+    return sparse_join(texts, chosen, "id", "inner").where(F.xxhash64("text") == F.col("digest"))
+
+
+def _bucket_members(texts: DataFrame, classes: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The classes that share a band: ``id``, ``group``, its ``group_rows`` and the sketch."""
     banded = classes.select("id", F.explode("bands").alias("group"))
+    group_rows = F.count("*").alias("group_rows")
     # A few near copies meet in dozens of bands; of buckets with the same members one is enough.
     buckets = (
         banded.groupBy("group")
-        .agg(F.count("*").alias("group_rows"), F.bit_xor(F.xxhash64("id")).alias("members"))
+        .agg(group_rows, F.bit_xor(F.xxhash64("id")).alias("members"))
         .where(F.col("group_rows") > 1)
         .groupBy("members", "group_rows")
         .agg(F.min("group").alias("group"))
     )
-    members = (
-        sparse_join(banded, materialize(buckets.drop("members"), "buckets"), "group", "inner")
-        .join(classes.select("id", F.col("sketch").alias("payload")), "id")
-        .withColumn("load", F.lit(1 / settings.block_rows))
-        .withColumn("group_load", F.col("group_rows") / settings.block_rows)
+    members = sparse_join(banded, materialize(buckets.drop("members"), "buckets"), "group", "inner")
+    members = materialize(members.join(classes.select("id", "digest", "sketch"), "id"), "bucketed")
+
+    is_crowded = F.col("group_rows") > settings.block_rows
+    if (crowd := members.where(is_crowded)).isEmpty():
+        return members
+    # Texts that merely share a passage crowd its buckets, where all would have to be compared.
+    crowd_texts = _with_texts(materialize(crowd.select("id", "digest").distinct(), "crowd"), texts)
+    crowd = crowd.join(materialize(_loners(crowd_texts, settings), "loners"), "id", "anti")
+    sizes = materialize(crowd.groupBy("group").agg(group_rows), "crowd-sizes")
+    crowd = materialize(crowd.drop("group_rows").join(sizes, "group"), "thinned-crowd")
+    return members.where(~is_crowded).unionByName(crowd)
+
+
+def _neighbourhoods(members: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The suspects as ``node``, with their neighbourhood as ``component``."""
+    load = F.lit(1 / settings.block_rows)
+    members = members.withColumnRenamed("sketch", "payload").withColumns(
+        {"load": load, "group_load": F.col("group_rows") * load}
     )
     compare = partial(_compare_sketches, settings=settings)
-    return connected_components(spanning_links(materialize(members, "bucketed"), compare))
+    return connected_components(spanning_links(members, compare))
 
 
 def _confirmed_links(
@@ -166,8 +218,7 @@ def _confirmed_links(
         F.count("*").alias("group_rows"), F.sum("load").alias("group_load")
     )
     members = (
-        sparse_join(texts, loads, "id", "inner")
-        .where(F.xxhash64("text") == F.col("digest"))
+        _with_texts(loads, texts)
         .join(materialize(totals, "neighbourhoods"), "group")
         .withColumnRenamed("text", "payload")
     )
@@ -204,7 +255,7 @@ def near_duplicates(
     classes = signed.where(linkable).groupBy("fingerprint").agg(first)
     classes = materialize(classes.select("fingerprint", "first.*"), "classes")
 
-    suspects = _neighbourhoods(classes, settings)
+    suspects = _neighbourhoods(_bucket_members(texts, classes, settings), settings)
     components = connected_components(_confirmed_links(texts, classes, suspects, settings))
 
     by_class = classes.join(components, F.col("id") == F.col("node"), "left").select(
