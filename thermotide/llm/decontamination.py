@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.columns import evaluate_once
-from thermotide.llm.arrays import Lists
-from thermotide.llm.bloom import sparse_join
+from thermotide.llm.arrays import Lists, mix, ranges
+from thermotide.llm.bloom import MAX_FILTER_BYTES, sparse_join
 from thermotide.llm.rows import unwrap, wrap
 from thermotide.llm.segments import merge_spans, replace_spans
 from thermotide.llm.suffix_automaton import NO_STATE, SuffixAutomaton
-from thermotide.llm.tasks import per_batch, pieces, text_or_empty, with_fields
+from thermotide.llm.tasks import per_batch, pieces, text_or_empty, with_fields, with_text_results
 from thermotide.llm.words import ALPHANUMERIC, run_hashes, split_words
 from thermotide.operators.tiles import Columns
 from thermotide.sources.files import materialize
@@ -35,6 +35,8 @@ _ITEMS = "array<struct<item_id: string, coverage: double>>"
 _SCANNED = f"""
     n_words long, n_hit long, word_spans {_SPANS}, spans {_SPANS}, items {_ITEMS}, cut_text string
 """
+_FILTER_BYTES_PER_BLOCK = 2 << 20
+_FILTER_PROBES = 12
 
 
 @dataclass(frozen=True)
@@ -124,6 +126,39 @@ class BenchmarkIndex:
             yield text, spans[text], shares
 
 
+class _WindowFilter:
+    """A Bloom filter of windows: a few bytes per word, where an automaton needs hundreds."""
+
+    def __init__(self, size_bytes: int):
+        self._bits = np.zeros(size_bytes, dtype=np.uint8)
+        self._widths: set[int] = set()
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (hashes >> 3) % len(self._bits), (1 << (hashes & 7)).astype(np.uint8)
+
+    def add(self, texts: pa.Array, limits: MatchLimits) -> None:
+        items = split_words(texts, ALPHANUMERIC).hashes
+        widths = np.array([limits.window(size) for size in items.sizes.tolist()])
+        for width in set(widths.tolist()) - {0}:
+            self._widths.add(width)
+            starts = ranges(items.bounds[:-1], (items.sizes - width + 1) * (widths == width))
+            hashes = run_hashes(items.values, width)[starts]
+            for _ in range(_FILTER_PROBES):
+                np.bitwise_or.at(self._bits, *self._places(hashes := mix(hashes)))
+
+    def screen(self, texts: pa.Array) -> Columns:
+        words, hit = split_words(texts, ALPHANUMERIC).hashes, np.zeros(len(texts), dtype=bool)
+        for width in self._widths:
+            hashes = run_hashes(words.values, width)
+            starts = np.arange(len(hashes))
+            for _ in range(_FILTER_PROBES):
+                places, bits = self._places(hashes := mix(hashes))
+                passed = self._bits[places] & bits != 0
+                hashes, starts = hashes[passed], starts[passed]
+            hit[words.owners(starts)] = True
+        return {"hit": hit}
+
+
 def _scan(index: BenchmarkIndex, texts: pa.Array, spans: pa.Array, items: pa.Array) -> Columns:
     """Add the matches of one index to the word ``spans`` and ``items`` found so far."""
     words = split_words(texts, ALPHANUMERIC)
@@ -177,15 +212,25 @@ def _no_matches() -> Column:
     return F.lit(None).cast(f"struct<word_spans: {_SPANS}, items: {_ITEMS}>")
 
 
-def _matches_by_text(
-    documents: DataFrame, text: Column, blocks: list[DataFrame], limits: MatchLimits
-) -> DataFrame:
+def _candidates(texts: DataFrame, blocks: list[DataFrame], limits: MatchLimits) -> DataFrame:
+    """The distinct texts that may hold a window of any block, and a few others."""
+    windows = _WindowFilter(min(len(blocks) * _FILTER_BYTES_PER_BLOCK, MAX_FILTER_BYTES))
+    for block in blocks:
+        windows.add(block.toArrow()["text"].combine_chunks(), limits)
+    shared = texts.sparkSession.sparkContext.broadcast(windows)
+    screened = with_text_results(
+        texts, "text", lambda some: shared.value.screen(some), "hit boolean"
+    )
+    return screened.where("hit").select("text").distinct()
+
+
+def _matches_by_text(texts: DataFrame, blocks: list[DataFrame], limits: MatchLimits) -> DataFrame:
     """The digest of each text that matches one of the blocks, and its matches with all of them."""
-    found = []
+    texts, found = materialize(_candidates(texts, blocks, limits), "candidates"), []
     for block in blocks:
-        scanned = evaluate_once(_scanned(block, limits, text, _no_matches())).alias("found")
-        hit = documents.select(F.sha2(text, 256).alias("digest"), scanned).where("found.n_hit > 0")
-        hit = hit.select("digest", "found.word_spans", "found.items").distinct()
+        scanned = evaluate_once(_scanned(block, limits, F.col("text"), _no_matches()))
+        hit = texts.withColumn("found", scanned).where("found.n_hit > 0")
+        hit = hit.select(F.sha2("text", 256).alias("digest"), "found.word_spans", "found.items")
         found.append(materialize(hit, "block-matches"))
     together = (F.flatten(F.collect_list(name)).alias(name) for name in ("word_spans", "items"))
     return reduce(DataFrame.union, found).groupBy("digest").agg(F.struct(*together))
@@ -214,8 +259,8 @@ def with_benchmark_overlap(
     empty benchmark gives no matches, and no documents give no rows.
 
     An automaton takes about 100 times the size of its items in each worker. A benchmark beyond
-    ``block_bytes`` is therefore searched block by block, with one read of the corpus for each;
-    only the matches are stored in between.
+    ``block_bytes`` is therefore searched block by block, among the few texts that pass a Bloom
+    filter of its windows. The corpus is then read three times, however many blocks there are.
     """
     items = benchmark.select(
         text_or_empty("item_id").alias("item_id"), text_or_empty("text").alias("text")
@@ -224,9 +269,10 @@ def with_benchmark_overlap(
     if not others:
         return with_fields(documents, _scanned(last, limits, text, _no_matches()))
     digest, earlier = (f"_{uuid.uuid4().hex}" for _ in range(2))
-    matches = _matches_by_text(documents, text, others, limits).toDF(digest, earlier)
+    matches = _matches_by_text(documents.select(text.alias("text")), others, limits)
+    matches = materialize(matches.toDF(digest, earlier), "matches")
     keyed = documents.withColumn(digest, F.sha2(text, 256))
-    carried = sparse_join(keyed, materialize(matches, "matches"), digest, "left").drop(digest)
+    carried = sparse_join(keyed, matches, digest, "left").drop(digest)
     return with_fields(carried, _scanned(last, limits, text, F.col(earlier))).drop(earlier)
 
 
