@@ -38,7 +38,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document goes in 2,048-token sequences that repeat no source and no text."""
+    """Where each document goes in 2,048-token sequences that repeat no source and no cluster."""
     return pack_texts(corpus_table(spark, data_dir, "documents"), Tokenizer())
 
 

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.columns import whole_div
-from thermotide.llm.tasks import text_or_empty
+from thermotide.llm.tasks import with_text_results
 from thermotide.llm.tokenizer import Tokenizer
+from thermotide.llm.words import BETWEEN_SPACES, shingle_sets, split_words
 from thermotide.operators.tiles import Columns, map_tiles
 from thermotide.sources.files import materialize
 
@@ -32,6 +33,7 @@ from thermotide.sources.files import materialize
 _IDS_PER_POOL = 1 << 24
 # A piece that conflicts with something in every bin counts as longer by this share of a bin.
 _CONFLICT_WEIGHT = 0.3
+_CLUSTER_SHINGLE_WORDS = 5
 
 # A length, a source's bit and a cluster's bit. A zero in place of a bit conflicts with nothing.
 Piece = tuple[int, int, int]
@@ -176,16 +178,24 @@ def pack(
     return placed.unionByName(unplaced, allowMissingColumns=True).withColumnRenamed("id", id_column)
 
 
+def _lowest_shingles(texts: pa.Array) -> Columns:
+    sets = shingle_sets(split_words(texts, BETWEEN_SPACES).hashes, _CLUSTER_SHINGLE_WORDS)
+    lowest = np.append(sets.values.view(np.int64), 0)[sets.bounds[:-1]]
+    return {"cluster": pa.array(lowest, mask=sets.sizes == 0)}
+
+
 def pack_texts(
     documents: DataFrame, tokenizer: Tokenizer, rules: PackingRules = PackingRules()
 ) -> DataFrame:
-    """``pack`` for rows of ``doc_id``, ``source`` and ``text``, where equal texts form a cluster.
+    """``pack`` for rows of ``doc_id``, ``source`` and ``text`` that have no duplicate clusters yet.
 
-    Every document ends with an end-of-text token, so even a null or empty one gets a place.
+    A text's cluster is the lowest hash of its five-word shingles. Copies always share it, and near
+    copies with a probability equal to their similarity; a text without words has none. Every
+    document ends with an end-of-text token, so even a null or empty one gets a place.
     """
-    cluster = F.xxhash64(text_or_empty("text")).alias("cluster")
-    texts = documents.select("doc_id", "source", "text", cluster)
-    return pack(tokenizer.with_token_counts(texts), rules)
+    texts = documents.select("doc_id", "source", "text")
+    clustered = with_text_results(texts, "text", _lowest_shingles, "cluster long")
+    return pack(tokenizer.with_token_counts(clustered), rules)
 
 
 def packed_sequences(
