@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from typing import Literal
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.functions.columns import ColumnLike
+from thermotide.functions.columns import ColumnLike, evaluate_once
 from thermotide.llm.tasks import per_batch
 from thermotide.operators.tiles import Columns
 
@@ -79,7 +80,10 @@ def sparse_join(
     table is read three times and, for a left join, the rows twice, so both should be stored tables.
     """
     possible = BlockedBloomFilter(table, key, max_bytes=max_filter_bytes).might_contain(key)
-    joined = rows.where(possible).join(table.hint("shuffle_hash"), key, how)
+    # Behind a generator, lest the optimizer copy the probe to the table's side of the join.
+    flag = f"_{uuid.uuid4().hex}"
+    probed = rows.withColumn(flag, evaluate_once(possible))
+    joined = probed.where(flag).drop(flag).join(table.hint("shuffle_hash"), key, how)
     if how == "inner":
         return joined
     return joined.unionByName(rows.where(~possible), allowMissingColumns=True)

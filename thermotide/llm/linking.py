@@ -133,9 +133,9 @@ def spanning_links(members: DataFrame, compare: Comparer) -> DataFrame:
     what ``compare`` needs, and ``load`` the positive share of a block that the row takes up.
     ``group_rows`` and ``group_load`` are the count and the total load of its group.
     """
-    links = _link_within_blocks(members, compare)
+    # Stored, so that no task needs one Python worker for its tiles and another for its links.
+    links = materialize(_link_within_blocks(members, compare), "links")
     crowded = members.where(F.col("group_load") > 1)
     if not crowded.isEmpty():
-        links = materialize(links, "links")
-        links = links.unionByName(_link_across_blocks(crowded, links, compare))
+        links = links.union(materialize(_link_across_blocks(crowded, links, compare), "links"))
     return links.select("id", "root")

@@ -178,10 +178,10 @@ def pack(
     return placed.unionByName(unplaced, allowMissingColumns=True).withColumnRenamed("id", id_column)
 
 
-def _lowest_shingles(texts: pa.Array) -> Columns:
+def _lowest_shingles(texts: pa.Array) -> pa.Array:
     sets = shingle_sets(split_words(texts, BETWEEN_SPACES).hashes, _CLUSTER_SHINGLE_WORDS)
     lowest = np.append(sets.values.view(np.int64), 0)[sets.bounds[:-1]]
-    return {"cluster": pa.array(lowest, mask=sets.sizes == 0)}
+    return pa.array(lowest, mask=sets.sizes == 0)
 
 
 def pack_texts(
@@ -193,9 +193,13 @@ def pack_texts(
     copies with a probability equal to their similarity; a text without words has none. Every
     document ends with an end-of-text token, so even a null or empty one gets a place.
     """
-    texts = documents.select("doc_id", "source", "text")
-    clustered = with_text_results(texts, "text", _lowest_shingles, "cluster long")
-    return pack(tokenizer.with_token_counts(clustered), rules)
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def measure(texts: pa.Array) -> Columns:
+        return {"n_tokens": shared.value.counts(texts), "cluster": _lowest_shingles(texts)}
+
+    rows = documents.select("doc_id", "source", "text")
+    return pack(with_text_results(rows, "text", measure, "n_tokens long, cluster long"), rules)
 
 
 def packed_sequences(

@@ -18,6 +18,17 @@ from thermotide.operators.tiles import Columns, let_workers_import_this_package
 
 # Texts are worked on in pieces of about this size, so that temporary arrays stay in the CPU cache.
 PIECE_BYTES = 1 << 20
+_PIECE_TEXTS = 2_048
+
+# Spark's own limit is 64 MB. Several copies of a batch are held on either side, per task.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * PIECE_BYTES
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has chosen a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def text_or_empty(text: ColumnLike) -> Column:
@@ -26,8 +37,9 @@ def text_or_empty(text: ColumnLike) -> Column:
 
 
 def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts, none larger than ``max_bytes`` plus its first text."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // max_bytes
+    """Runs of a bounded number of whole texts, none larger than ``max_bytes`` plus its first."""
+    sizes = np.maximum(pc.binary_length(texts).to_numpy(), max_bytes // _PIECE_TEXTS)
+    filled = np.cumsum(sizes, dtype=np.int64) // max_bytes
     starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
@@ -40,6 +52,7 @@ def per_batch(
     ``compute`` gets one Arrow array per argument and yields the results of consecutive rows.
     """
     let_workers_import_this_package(spark)
+    _limit_batches(spark)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

@@ -51,6 +51,9 @@ class Tokenizer:
         parts = [self._encoding.encode_to_numpy(part) for part in _without_long_runs(text)]
         return np.concatenate([*parts, [self.end_of_text]], dtype=np.int32, casting="unsafe")
 
+    def counts(self, texts: pa.Array) -> list[int]:
+        return [len(self.encode(text)) for text in texts.to_pylist()]
+
     def decode(self, tokens: list[int]) -> str:
         return self._encoding.decode([token for token in tokens if token != self.end_of_text])
 
@@ -59,7 +62,7 @@ class Tokenizer:
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
         def count(texts: pa.Array) -> Columns:
-            return {"n_tokens": [len(shared.value.encode(text)) for text in texts.to_pylist()]}
+            return {"n_tokens": shared.value.counts(texts)}
 
         return with_text_results(documents, text_column, count, "n_tokens long")
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from thermotide.llm import superminhash
 from thermotide.llm.arrays import Lists
 from thermotide.llm.segments import Segment, maximal_segments
-from thermotide.llm.tasks import pieces, text_or_empty, with_text_results
+from thermotide.llm.tasks import PIECE_BYTES, pieces, text_or_empty, with_text_results
 from thermotide.llm.words import ALPHANUMERIC, Words, shingle_sets, split_words
 from thermotide.operators.tiles import Columns, map_batches
 from thermotide.sources.files import materialize
@@ -151,7 +151,7 @@ def _examples(texts: DataFrame, verdicts: DataFrame, max_examples: int) -> DataF
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for piece in pieces(batch["text"], 4 << 20):
+        for piece in pieces(batch["text"], 2 * PIECE_BYTES):
             rows = batch[piece]
             found = _words(rows["text"])
             words, uses = found.hashes.distinct()
