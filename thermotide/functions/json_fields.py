@@ -53,23 +53,10 @@ def is_string_field(tagged: Column, name: str) -> Column:
     return tagged[_TAG + name].startswith(_TAG)
 
 
-def bare_value(text: Column, name: str) -> Column:
-    """A top-level field's number, or other value without quotes or brackets, exactly as written.
-
-    ``text`` is a JSON object, and ``name`` has plain letters, which may be escaped there.
-    """
-    spelled = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
-    # Strings are passed over whole, so that only real brackets and fields are found.
-    pattern = rf'"{spelled}"\s*:\s*[^\s,"\[\]{{}}]+|{_STRING_LITERAL}|[\[\]{{}}]'
-
-    def step(state: Column, token: Column) -> Column:
-        change = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
-        is_field = (state["depth"] == 1) & (change == 0) & ~token.endswith('"')
-        value = F.when(is_field, F.regexp_extract(token, r":\s*(.*)", 1)).otherwise(state["value"])
-        return F.struct((state["depth"] + change).alias("depth"), value.alias("value"))
-
-    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("value"))
-    return F.aggregate(F.regexp_extract_all(text, F.lit(pattern), 0), start, step)["value"]
+def scalar_as_written(text: Column, name: str) -> Column:
+    """A top-level field that is a string or a number, the latter spelled exactly as in ``text``."""
+    all_quoted = F.regexp_replace(text, rf"{_STRING_LITERAL}|([-+.\w]+)", '"$1$2"')
+    return F.from_json(all_quoted, f"`{name}` string", STRICT_JSON)[name]
 
 
 def field_types(text: Column) -> Column:

@@ -31,7 +31,7 @@ def payload_text() -> Column:
 
 def _may_be_number(city: Column) -> Column:
     """Spark respells a number that it reads as text: 1.50 as 1.5, and a bare NaN with quotes."""
-    return F.substring(city, 1, 1).isin(*'0123456789-"').eqNullSafe(True)
+    return F.lit('0123456789-"').contains(F.substring(city, 1, 1))
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
@@ -58,15 +58,15 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
 
     in_doubt = parsed[_DAMAGE].isNotNull() | is_special("temperature") | is_special("timestamp")
     in_doubt |= json_fields.may_have_odd_infinity(text)
-    as_written = F.when(_may_be_number(parsed["city"]), json_fields.bare_value(text, "city"))
+    city = F.when(_may_be_number(parsed["city"]), json_fields.scalar_as_written(text, "city"))
     reading = F.struct(
-        F.coalesce(as_written, parsed["city"]).alias("city"),
+        F.coalesce("_city", parsed["city"]).alias("city"),
         number("temperature").alias("temperature"),
         number("timestamp").alias("epoch_seconds"),
     )
     return (
         messages.withColumn("_parsed", evaluate_once(lenient))
-        .withColumn("_strict", F.when(in_doubt, json_fields.tagged_object(text)))
+        .withColumns({"_strict": F.when(in_doubt, json_fields.tagged_object(text)), "_city": city})
         .withColumn("_reading", evaluate_once(F.when(~in_doubt | strict.isNotNull(), reading)))
         .select(*messages.columns, "_reading.*")
     )
