@@ -245,7 +245,9 @@ class DatabaseTable:
         if "id" not in self.spec.columns:
             return self._select("", ["1 = 1"])
         low = self._aggregate("MIN(id)") if first_id is None else first_id
-        high = self._aggregate("MAX(id)") if last_id is None else last_id
+        high = self._aggregate("MAX(id)")
+        if high is not None and last_id is not None:
+            high = min(high, last_id)
         if low is None or high is None or low > high:
             return empty_frame(self.spark, self.spec.columns)
         return self._select("", _id_ranges(low, high, self._database.settings.max_connections))
