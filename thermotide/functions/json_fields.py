@@ -56,7 +56,7 @@ def is_string_field(tagged: Column, name: str) -> Column:
 def scalar_as_written(text: Column, name: str) -> Column:
     """A top-level field that is a string or a number, the latter spelled exactly as in ``text``."""
     all_quoted = F.regexp_replace(text, rf"{_STRING_LITERAL}|([-+.\w]+)", '"$1$2"')
-    return F.from_json(all_quoted, f"`{name}` string", STRICT_JSON)[name]
+    return F.from_json(all_quoted, "map<string,string>", STRICT_JSON)[name]
 
 
 def field_types(text: Column) -> Column:
