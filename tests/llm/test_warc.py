@@ -3,13 +3,17 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 
-from tests.building import rows_of
+from tests.building import rows_of, session_conf
 from tests.llm.corpus import table, with_clashes
+from thermotide.llm import warc
+from thermotide.llm.bloom import BlockedBloomFilter
 from thermotide.llm.warc import read_archives, resolve_revisits, write_archives
 
 PAGES = "page_id long, url string, html string"
@@ -88,6 +92,36 @@ def test_huge_pages_repeated_rows_and_missing_ids(spark, tmp_path):
     ]
 
 
+def test_responses_that_the_filter_takes_for_revisits_are_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BlockedBloomFilter", partial(BlockedBloomFilter, max_bytes=64))
+    rows = [(id, "u", f"page {id}" if id % 3 == 0 else "same") for id in range(300)]
+    found = round_trip(table(spark, PAGES, rows), tmp_path / "a")
+    assert rows_of(found, "page_id", "payload", "refers_to") == [
+        (id, html.encode(), 1 if html == "same" and id > 1 else None) for id, _, html in rows
+    ]
+
+
+def test_a_crowded_payload_and_archives_too_large_to_load(spark, tmp_path, as_if_huge):
+    rng = random.Random(0)
+    payloads = [rng.randbytes(3_000) + b"\r" if id % 3 else b"\r\r\xff" for id in range(90)]
+    rows = [(id, "u", payload) for id, payload in enumerate(payloads)]
+    pages = table(spark, "page_id long, url string, html binary", rows)
+    small = {
+        "spark.sql.sources.binaryFile.maxLength": "1000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with session_conf(spark, small):
+        found = rows_of(round_trip(pages, tmp_path / "a"), "page_id", "payload")
+    assert found == list(enumerate(payloads))
+
+
+def test_plain_and_gzipped_archives_are_read_alike(spark, tmp_path):
+    write_archives(table(spark, PAGES, [(1, "u", "a\r"), (2, "v", "b")]), str(tmp_path / "a"))
+    (tmp_path / "plain.warc").write_bytes(b"".join(members_of(tmp_path / "a")))
+    found = rows_of(read_archives(spark, str(tmp_path)), "page_id", "payload")
+    assert found == [(1, b"a\r")] * 2 + [(2, b"b")] * 2
+
+
 def test_two_crawls_merge_into_archives_without_repeats(spark, tmp_path):
     for name, rows in {"one": [(1, "u", "a"), (2, "v", "a")], "two": [(3, "w", "a")]}.items():
         write_archives(table(spark, PAGES, rows), str(tmp_path / "crawls" / name))

@@ -1,7 +1,8 @@
 """Write web pages as WARC archives in which each payload is stored once, and read them back.
 
 Only headers are grouped by payload digest, and they are combined before the shuffle, so a payload
-that a third of all pages share costs one row per task. Pages whose payload is unique never move.
+that a third of all pages share costs one row per task. Revisit records are made from the headers
+alone, and responses are written where their pages lie.
 """
 
 from __future__ import annotations
@@ -12,16 +13,20 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermotide.llm import warc_format
-from thermotide.llm.bloom import sparse_join
+from thermotide.llm.bloom import BlockedBloomFilter, sparse_join
 from thermotide.llm.tasks import PIECE_BYTES, pieces, text_or_empty
+from thermotide.operators.lookup import salted_join
 from thermotide.operators.tiles import Columns, map_batches
 from thermotide.sources.files import Folder, materialize
 
@@ -35,6 +40,10 @@ _RECORDS = """
 """
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _EMPTY_GZIP_MEMBER = gzip.compress(b"", mtime=0)
+_SHA1_BYTES = 20
+_BATCH_RECORDS = 10_000
+# Gzipped archives are read as lines that end in this byte, which every record's header holds.
+_LINE_END = b"\r"
 
 
 def _identity(page_id: int | None, url: str, digest: str, date: str) -> tuple[str, str]:
@@ -44,8 +53,12 @@ def _identity(page_id: int | None, url: str, digest: str, date: str) -> tuple[st
 
 
 def _record(page: dict, date: str) -> bytes:
+    """A response from a page's ``payload``, or a revisit from its ``digest`` and ``original``."""
     payload, original = page["payload"], page["original"]
-    digest = warc_format.sha1_base32(payload)
+    if original:
+        digest, size = warc_format.base32(page["digest"][:_SHA1_BYTES]), page["size"]
+    else:
+        digest, size = warc_format.sha1_base32(payload), len(payload)
     record_id, target = _identity(page["id"], page["url"], digest, date)
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
@@ -56,7 +69,7 @@ def _record(page: dict, date: str) -> bytes:
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
     }
-    head = warc_format.http_head(len(payload))
+    head = warc_format.http_head(size)
     if not original:
         return warc_format.encode_record(fields, head + payload)
     original_id, original_target = _identity(original["id"], original["url"], digest, date)
@@ -86,6 +99,48 @@ def _encode(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Iterato
             yield {"line": [_as_line(_record(page, date), level) for page in pages]}
 
 
+def _digest() -> Column:
+    """Colliding payloads can be made for SHA-1, so a second hash follows it."""
+    return F.concat(F.unhex(F.sha1("payload")), F.unhex(F.hex(F.xxhash64("payload"))))
+
+
+def _headers(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Each page's ``id``, ``url``, ``digest`` and ``size``, and the ``original`` of a revisit."""
+    headers = rows.select("id", "url", _digest().alias("digest"), F.length("payload").alias("size"))
+    headers = materialize(headers, "headers")
+    firsts = (
+        headers.where(F.col("size") >= min_revisit_bytes)
+        .groupBy("digest")
+        .agg(
+            F.min(F.when(F.isnotnull("id"), F.struct("id", "url"))).alias("original"),
+            F.count("*").alias("copies"),
+        )
+        .where(F.col("copies") > 1)
+        .drop("copies")
+    )
+    joined = salted_join(headers, materialize(firsts, "originals"), ["digest"], "left")
+    revisited = F.when(~F.col("id").eqNullSafe(F.col("original.id")), F.col("original"))
+    return materialize(joined.withColumn("original", revisited), "resolved-headers")
+
+
+def _responses(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """The rows that are no revisits, found without shuffling the payloads of either kind.
+
+    A Bloom filter of the revisits' ids clears nearly all of them. The headers tell which ones it
+    holds back by mistake, about one in a thousand, and only those are fetched by a join.
+    """
+    is_revisit = F.isnotnull("original")
+    held_back = BlockedBloomFilter(headers.where(is_revisit), "id").might_contain("id")
+
+    def key(digest: Column) -> Column:
+        return F.concat_ws(" ", "id", F.hex(digest)).alias("key")
+
+    mistaken = headers.where(~is_revisit & held_back).select(key(F.col("digest"))).distinct()
+    suspects = rows.where(held_back).select("*", key(_digest()))
+    fetched = sparse_join(suspects, materialize(mistaken, "held-back"), "key", "inner")
+    return rows.where(~held_back).unionByName(fetched.drop("key"))
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -113,26 +168,12 @@ def write_archives(
         text_or_empty(url_column).alias("url"),
         F.coalesce(payload, F.lit(b"")).alias("payload"),
     )
-    # Colliding payloads can be made for SHA-1, so a second hash must agree as well.
-    rows = rows.withColumn("digest", F.concat(F.sha1("payload"), F.hex(F.xxhash64("payload"))))
-    originals = (
-        rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(
-            F.min(F.when(F.isnotnull("id"), F.struct("id", "url"))).alias("original"),
-            F.count("*").alias("copies"),
-        )
-        .where(F.col("copies") > 1)
-    )
-    resolved = sparse_join(rows, materialize(originals, "originals"), "digest", "left")
-    revisited = F.when(~F.col("id").eqNullSafe(F.col("original.id")), F.col("original"))
+    headers = _headers(rows, min_revisit_bytes)
+    revisits = headers.where(F.isnotnull("original")).withColumn("payload", F.lit(b""))
+    records = _responses(rows, headers).unionByName(revisits, allowMissingColumns=True)
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    lines = map_batches(
-        resolved.select("id", "url", "payload", revisited.alias("original")),
-        partial(_encode, date=date, level=gzip_level),
-        "line binary",
-    )
+    lines = map_batches(records, partial(_encode, date=date, level=gzip_level), "line binary")
     writer = lines.select(F.col("line").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_archive).text(path, "none", lineSep="\0")
     folder = Folder(pages.sparkSession, path)
@@ -166,17 +207,28 @@ def _parse(archive: str, fields: dict[str, str], block: bytes, with_payloads: bo
     )
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Lines put together again: the path and the bytes of each archive's share of each batch."""
+    previous = None
+    for batch in batches:
+        paths, lines = pc.run_end_encode(batch["path"]), batch["line"]
+        by_archive = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], lines)
+        chunks = pc.binary_join(by_archive, pa.scalar(_LINE_END, lines.type))
+        for path, chunk in zip(paths.values.to_pylist(), chunks.to_pylist()):
+            yield path, _LINE_END + chunk if path == previous else chunk
+            previous = path
+
+
 def _decode(
     batches: Iterator[pa.RecordBatch], names: list[str], with_payloads: bool
 ) -> Iterator[Columns]:
     rows, held = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for fields, block in warc_format.read_records(content.as_py()):
-                rows.append(_parse(path, fields, block, with_payloads))
-                if (held := held + len(block)) > 8 * PIECE_BYTES:
-                    yield dict(zip(names, zip(*rows)))
-                    rows, held = [], 0
+    for path, chunks in groupby(_chunks(batches), itemgetter(0)):
+        for fields, block in warc_format.read_records(chunk for _, chunk in chunks):
+            rows.append(_parse(path, fields, block, with_payloads))
+            if (held := held + len(block)) > 8 * PIECE_BYTES or len(rows) == _BATCH_RECORDS:
+                yield dict(zip(names, zip(*rows)))
+                rows, held = [], 0
     if rows:
         yield dict(zip(names, zip(*rows)))
 
@@ -185,11 +237,21 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
     """One row per record of the ``.warc`` and ``.warc.gz`` files under ``path``.
 
     ``payload_digest`` is SHA-1 in base32. Only responses have ``stored_bytes`` and, if asked for, a
-    ``payload``. A cut-off archive, or a payload that does not match its digest, is an error. A task
-    holds its archives, compressed, in memory, and unpacks them record by record.
+    ``payload``. A cut-off archive, or a payload that does not match its digest, is an error. Gzipped
+    archives are streamed and may have any size. A plain one is held by its task as a whole, which
+    Spark allows up to 2 GB.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(path).select("path", "content")
+
+    def lines(source: str, pattern: str, column: str, **options: str) -> DataFrame:
+        files = spark.read.load(
+            path, source, recursiveFileLookup=True, pathGlobFilter=pattern, **options
+        )
+        line = F.col(column).cast("binary").alias("line")
+        return files.select(F.col("_metadata.file_path").alias("path"), line)
+
+    # Spark never splits a gzipped file, so its lines reach one task, in order.
+    gzipped = lines("text", "*.warc.gz", "value", lineSep=_LINE_END.decode())
+    files = gzipped.union(lines("binaryFile", "*.warc", "content"))
     names = StructType.fromDDL(_RECORDS).names
     return map_batches(files, partial(_decode, names=names, with_payloads=with_payloads), _RECORDS)
 

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
-from collections.abc import Iterator, Mapping
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator, Mapping
 
 # The profile of a revisit record whose payload is that of an earlier record.
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -16,8 +14,12 @@ _BLANK_LINE = b"\r\n\r\n"
 _READ_BUFFER_BYTES = 1 << 20
 
 
+def base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()
+
+
 def sha1_base32(data: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(data).digest()).decode()
+    return base32(hashlib.sha1(data).digest())
 
 
 def http_head(payload_bytes: int) -> bytes:
@@ -37,11 +39,28 @@ def encode_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lower-case name, and block of each record of a plain or gzipped archive."""
-    stream: BinaryIO = io.BytesIO(archive)
-    if archive.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), _READ_BUFFER_BYTES)
+class _Stream(io.RawIOBase):
+    """Consecutive chunks of bytes as one file."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._current = filter(None, chunks), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if count := self._current.readinto(buffer):
+            return count
+        self._current = io.BytesIO(next(self._chunks, b""))
+        return self._current.readinto(buffer)
+
+
+def read_records(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields, by lower-case name, and block of each record of an unpacked archive.
+
+    The chunks may be cut anywhere, and are fetched only as they are needed.
+    """
+    stream = io.BufferedReader(_Stream(chunks), _READ_BUFFER_BYTES)
     for version in stream:
         if not version.strip():
             continue
