@@ -3,17 +3,26 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.building import rows_of
-from tests.llm.corpus import prose, table, with_clashes
-from thermotide.llm.packing import PackingRules, best_fit, pack, pack_texts, packed_sequences
+from tests.llm.corpus import edited, prose, table, with_clashes
+from thermotide.llm.packing import (
+    PackingRules,
+    best_fit,
+    cluster_keys,
+    pack,
+    pack_texts,
+    packed_sequences,
+)
 from thermotide.llm.tokenizer import Tokenizer
 
 LENGTHS = "doc_id long, n_tokens long, source string, cluster long"
 bits = st.sampled_from([0, 1, 2, 4, 1 << 70])
+bitmaps = st.builds(int.__or__, bits, bits)
 
 
 def by_trying_every_bin(pieces, rules):
@@ -24,7 +33,7 @@ def by_trying_every_bin(pieces, rules):
             for number, held in enumerate([*bins, []])
             if sum(piece[0] for piece in held) + length <= rules.capacity
             and sum(piece[1] == source != 0 for piece in held) < rules.max_per_source
-            and not any(piece[2] == cluster != 0 for piece in held)
+            and not any(piece[2] & cluster for piece in held)
         ]
         filled, number = min(fitting)
         bins += [[]] * (number == len(bins))
@@ -33,7 +42,7 @@ def by_trying_every_bin(pieces, rules):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.integers(1, 12), bits, bits)), st.integers(1, 3))
+@given(st.lists(st.tuples(st.integers(1, 12), bits, bitmaps)), st.integers(1, 3))
 def test_each_piece_goes_to_the_tightest_compatible_bin(pieces, max_per_source):
     rules = PackingRules(12, max_per_source)
     assert list(best_fit(pieces, rules)) == list(by_trying_every_bin(pieces, rules))
@@ -64,6 +73,36 @@ def test_a_skewed_corpus_is_packed_whole_tightly_and_without_conflicts(spark):
     assert sum(row[1] for row in rows) > 0.97 * 512 * len(bins)
 
 
+def test_near_copies_share_a_cluster_key_and_other_texts_do_not():
+    rng = random.Random(0)
+    originals = [prose(rng, 200) for _ in range(1_000)]
+    # Four edits leave a similarity of about 0.82.
+    copies = [edited(rng, words, 4) for words in originals]
+    keys, copy_keys = (
+        [*map(set, cluster_keys(pa.array(map(" ".join, texts))).to_pylist())]
+        for texts in (originals, copies)
+    )
+    assert sum(map(set.isdisjoint, keys, copy_keys)) <= 7
+    assert all(map(set.isdisjoint, keys[1:], copy_keys))
+    assert cluster_keys(pa.array(["", " "])).to_pylist() == [None, None]
+
+
+def test_a_document_of_several_clusters_conflicts_with_each(spark):
+    rows = [(1, [7, 8]), (2, [7, None]), (3, [8, 8, None]), (4, []), (5, None)]
+    rows = [(id, 9 - id, None, clusters) for id, clusters in rows]
+    placed = pack(table(spark, LENGTHS.replace("cluster long", "cluster array<long>"), rows))
+    assert rows_of(placed, "doc_id", "bin_id") == [(1, 0), (2, 1), (3, 1), (4, 1), (5, 1)]
+
+
+def test_counting_word_by_word_equals_encoding_whole_texts():
+    rng, tokenizer = random.Random(0), Tokenizer()
+    signs = [*"    \n\t\r\x1c\x85\xa0\u2003\u3000aé7.\0à語\N{CYCLONE}", "'s", "'", "the", "\n\n"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(5_000)]
+    texts += ["so " + "ab" * 6_000 + " long", "a" + " " * 9_000 + "gap", ""]
+    assert list(tokenizer.counts(pa.array(texts))) == [len(tokenizer.encode(t)) for t in texts]
+    assert list(tokenizer.counts(pa.array(["", ""]))) == [1, 1]
+
+
 def test_sequences_decode_to_the_documents(spark):
     rng, tokenizer = random.Random(0), Tokenizer()
     texts = [" ".join(prose(rng, rng.randrange(90))) for _ in range(40)]

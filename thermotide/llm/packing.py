@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.columns import whole_div
+from thermotide.llm.arrays import mix
 from thermotide.llm.tasks import with_text_results
 from thermotide.llm.tokenizer import Tokenizer
 from thermotide.llm.words import BETWEEN_SPACES, shingle_sets, split_words
@@ -34,8 +35,9 @@ _IDS_PER_POOL = 1 << 24
 # A piece that conflicts with something in every bin counts as longer by this share of a bin.
 _CONFLICT_WEIGHT = 0.3
 _CLUSTER_SHINGLE_WORDS = 5
+_LOWEST_SHINGLES = 5
 
-# A length, a source's bit and a cluster's bit. A zero in place of a bit conflicts with nothing.
+# A length, the bit of a source and the bits of any clusters. Zero conflicts with nothing.
 Piece = tuple[int, int, int]
 
 
@@ -90,11 +92,22 @@ def best_fit(pieces: Iterable[Piece], rules: PackingRules) -> Iterator[tuple[int
 
 
 def _bits(values: pa.Array) -> list[int]:
-    """A bit for each value that occurs twice or more; the others cannot conflict and get none."""
-    values = values.to_pylist()
-    repeated = (value for value, uses in Counter(values).items() if uses > 1 and value is not None)
-    bits = {value: 1 << number for number, value in enumerate(repeated)}
-    return [bits.get(value, 0) for value in values]
+    """Each row's value, or list of values, as a bitmap. Nulls and lone values need no bit."""
+    bitmaps, rows = [0] * len(values), np.arange(len(values))
+    if pa.types.is_list(values.type):
+        rows, values = np.repeat(rows, values.value_lengths().fill_null(0)), values.flatten()
+    codes = values.dictionary_encode().indices.fill_null(-1).to_numpy()
+    repeated = (codes >= 0) & (np.bincount(codes + 1)[codes + 1] > 1)
+    _, numbers = np.unique(codes[repeated], return_inverse=True)
+    for row, number in zip(rows[repeated].tolist(), numbers.tolist()):
+        bitmaps[row] |= 1 << number
+    return bitmaps
+
+
+def _set_bits(bitmap: int) -> Iterator[int]:
+    while bitmap:
+        yield (highest := bitmap.bit_length() - 1)
+        bitmap ^= 1 << highest
 
 
 def _hardest_first(pieces: list[Piece], rules: PackingRules) -> list[int]:
@@ -105,11 +118,12 @@ def _hardest_first(pieces: list[Piece], rules: PackingRules) -> list[int]:
     sharing = [piece for piece in pieces if piece[0] < rules.capacity]
     bins = max(1, sum(length for length, _, _ in sharing) / rules.capacity)
     per_source = Counter(source for _, source, _ in sharing if source)
-    per_cluster = Counter(cluster for _, _, cluster in sharing if cluster)
+    per_cluster = Counter(bit for _, _, clusters in sharing for bit in _set_bits(clusters))
 
     def difficulty(index: int) -> float:
-        length, source, cluster = pieces[index]
-        bins_blocked = max(per_source[source] / rules.max_per_source, per_cluster[cluster])
+        length, source, clusters = pieces[index]
+        copies = max((per_cluster[bit] for bit in _set_bits(clusters)), default=0)
+        bins_blocked = max(per_source[source] / rules.max_per_source, copies)
         return length / rules.capacity + _CONFLICT_WEIGHT * bins_blocked / bins
 
     return sorted(range(len(pieces)), key=difficulty, reverse=True)
@@ -141,16 +155,19 @@ def pack(
 
     The columns are the integer id, ``source`` and ``cluster`` as text, the piece's ``token_start``
     in its document and its ``n_tokens``, and its ``bin_id`` and ``bin_offset``. Bin ids have gaps.
-    The result does not depend on how the input is partitioned; equal pieces are taken by id.
+    The result does not depend on how the input is partitioned; equal pieces are taken by id. An
+    array as ``cluster`` stays an array, and makes the document a member of each cluster in it.
 
     A null source or cluster conflicts with nothing. A document whose length is null or not positive
     has one row with no tokens and a null bin. Repeated rows are each packed, and a null id is
     passed through. Other columns are ignored, and no rows give no rows.
     """
+    given_type = documents.select(cluster_column).dtypes[0][1]
+    cluster_type = given_type if given_type.startswith("array") else "string"
     lengths = documents.select(
         F.col(id_column).cast("long").alias("id"),
         F.col(source_column).cast("string").alias("source"),
-        F.col(cluster_column).cast("string").alias("cluster"),
+        F.col(cluster_column).cast(cluster_type).alias("cluster"),
         F.greatest(F.col(length_column).cast("long"), F.lit(0)).alias("length"),
     )
     # Equal rows are numbered, so that even a crowd of them is dealt over all pools.
@@ -171,17 +188,26 @@ def pack(
         pieces.where("n_tokens > 0"),
         [F.desc("n_tokens"), "id", "token_start", "source", "cluster"],
         partial(_pack_pools, rules=rules),
-        "id long, source string, cluster string, token_start long, n_tokens long, "
+        f"id long, source string, cluster {cluster_type}, token_start long, n_tokens long, "
         "bin_id long, bin_offset long",
     )
     unplaced = pieces.where("n_tokens = 0").select(described)
     return placed.unionByName(unplaced, allowMissingColumns=True).withColumnRenamed("id", id_column)
 
 
-def _lowest_shingles(texts: pa.Array) -> pa.Array:
+def cluster_keys(texts: pa.Array) -> pa.Array:
+    """For each text a key per pair of its five lowest shingle hashes; null if it has no words.
+
+    Copies share all keys. Texts with a Jaccard similarity of 0.8 share one with a probability of at
+    least 99.3%, and at 0.9 of 99.95%. Texts without a common shingle share none.
+    """
     sets = shingle_sets(split_words(texts, BETWEEN_SPACES).hashes, _CLUSTER_SHINGLE_WORDS)
-    lowest = np.append(sets.values.view(np.int64), 0)[sets.bounds[:-1]]
-    return pa.array(lowest, mask=sets.sizes == 0)
+    ranks = np.minimum(np.arange(_LOWEST_SHINGLES), sets.sizes[:, None] - 1)
+    lowest = np.append(sets.values, np.uint64(0))[sets.bounds[:-1, None] + ranks]
+    first, second = np.triu_indices(_LOWEST_SHINGLES, 1)
+    keys = (mix(lowest[:, first]) ^ lowest[:, second]).ravel().view(np.int64)
+    bounds = np.arange(len(texts) + 1) * len(first)
+    return pa.ListArray.from_arrays(bounds, keys, mask=pa.array(sets.sizes == 0))
 
 
 def pack_texts(
@@ -189,17 +215,19 @@ def pack_texts(
 ) -> DataFrame:
     """``pack`` for rows of ``doc_id``, ``source`` and ``text`` that have no duplicate clusters yet.
 
-    A text's cluster is the lowest hash of its five-word shingles. Copies always share it, and near
-    copies with a probability equal to their similarity; a text without words has none. Every
-    document ends with an end-of-text token, so even a null or empty one gets a place.
+    Texts that share one of their ``cluster_keys`` are kept apart, which takes no pass of its own;
+    for exact groups, give ``pack`` the components of ``near_duplicates``. The result has no
+    ``cluster``. Every document ends with an end-of-text token, so even a null or empty one gets a
+    place.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def measure(texts: pa.Array) -> Columns:
-        return {"n_tokens": shared.value.counts(texts), "cluster": _lowest_shingles(texts)}
+        return {"n_tokens": shared.value.counts(texts), "cluster": cluster_keys(texts)}
 
     rows = documents.select("doc_id", "source", "text")
-    return pack(with_text_results(rows, "text", measure, "n_tokens long, cluster long"), rules)
+    measured = with_text_results(rows, "text", measure, "n_tokens long, cluster array<long>")
+    return pack(measured, rules).drop("cluster")
 
 
 def packed_sequences(
