@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 
+from thermotide.llm.arrays import Lists
 from thermotide.llm.tasks import with_text_results
 from thermotide.operators.tiles import Columns
 
@@ -23,6 +25,26 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LONG_RUN = 4_096
 
+# For each byte, whether no white-space character ends in it. The last such character is U+3000.
+_ENDS_WORD = np.ones(256, dtype=bool)
+_ENDS_WORD[[sign.encode()[-1] for sign in map(chr, range(0x3001)) if sign.isspace()]] = False
+
+_REMEMBERED_WORDS = 170_000
+_REMEMBERED_LENGTH = 24
+
+
+class _WordCounts(dict):
+    """The number of tokens by word, remembered for a bounded number of short words."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode = encode
+
+    def __missing__(self, word: str) -> int:
+        count = len(self._encode(word))
+        if len(word) <= _REMEMBERED_LENGTH and len(self) < _REMEMBERED_WORDS:
+            self[word] = count
+        return count
+
 
 class Tokenizer:
     """A vocabulary file with one base64 token and its rank per line.
@@ -38,7 +60,7 @@ class Tokenizer:
         self.end_of_text = max(self._ranks.values()) + 1
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_encoding"}
+        return {"_ranks": self._ranks, "end_of_text": self.end_of_text}
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -46,13 +68,28 @@ class Tokenizer:
             "corpus", pat_str=_PIECES, mergeable_ranks=self._ranks, special_tokens={}
         )
 
+    @cached_property
+    def _word_counts(self) -> _WordCounts:
+        return _WordCounts(self._encoding.encode_ordinary)
+
     def encode(self, text: str) -> np.ndarray:
         """The tokens of a whole text, and the end-of-text token."""
         parts = [self._encoding.encode_to_numpy(part) for part in _without_long_runs(text)]
         return np.concatenate([*parts, [self.end_of_text]], dtype=np.int32, casting="unsafe")
 
-    def counts(self, texts: pa.Array) -> list[int]:
-        return [len(self.encode(text)) for text in texts.to_pylist()]
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """How many tokens ``encode`` gives each non-null text, merging each distinct word once."""
+        words, bounds = _words(texts)
+        is_huge = pc.greater_equal(pc.binary_length(words), _LONG_RUN)
+        coded = pc.if_else(is_huge, "", words).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        per_word = np.fromiter(map(self._word_counts.__getitem__, distinct), np.int64)
+        by_text = Lists(per_word[coded.indices.to_numpy()], bounds)
+        counts = by_text.sums() + 1
+        # Where a huge word is cut depends on its place in the text.
+        for text in np.unique(by_text.owners(np.flatnonzero(is_huge))):
+            counts[text] = len(self.encode(texts[text].as_py()))
+        return counts
 
     def decode(self, tokens: list[int]) -> str:
         return self._encoding.decode([token for token in tokens if token != self.end_of_text])
@@ -76,6 +113,23 @@ class Tokenizer:
         return with_text_results(documents, text_column, encode, "tokens array<int>")
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut between words and the spaces after them, and each text's first part.
+
+    No token reaches across such a cut, so a text has as many tokens as its parts together.
+    """
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    text_starts = np.cumsum([0, *map(len, encoded)])
+    data = np.frombuffer(b"".join(encoded), np.uint8)
+    before_spaces = np.flatnonzero(data[1:] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, dtype=bool)
+    is_cut[before_spaces + 1] = _ENDS_WORD[data[before_spaces]]
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, text_starts)
+
+
 def _without_long_runs(text: str) -> Iterator[str]:
     """``text``, cut only inside huge words or gaps, which would take quadratic time to merge."""
     start = 0
