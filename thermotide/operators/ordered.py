@@ -65,10 +65,12 @@ class _Output:
     inclusive: bool
 
 
-def slice_marks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def slice_marks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], about_rows: int | None = None
+) -> DataFrame | None:
     """About one sampled row for each full slice of a group; None if all rows fit one slice."""
     conf = rows.sparkSession.conf
-    count = rows.count()
+    count = rows.count() if about_rows is None else about_rows
     slices = _SLICES_PER_PARTITION * int(conf.get(SHUFFLE_PARTITIONS))
     slice_rows = int(conf.get(SLICE_ROWS, None) or max(_MIN_SLICE_ROWS, count // slices))
     if count <= slice_rows:
@@ -85,13 +87,12 @@ def slice_marks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def _cut_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], marks: DataFrame | None
 ) -> DataFrame | None:
     """``rows`` with their ``SLICE`` and their group's number of ``_cuts``; None if none is cut.
 
     Rows between two cuts get an even slice number and rows exactly on a cut an odd one.
     """
-    marks = slice_marks(sample_from, keys, order)
     if marks is None:
         return None
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
@@ -122,7 +123,7 @@ def _cut_groups(
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a ``SLICE`` number that rises along ``order``, which must be unique within a group."""
-    sliced = _cut_groups(rows, keys, order, rows)
+    sliced = _cut_groups(rows, keys, order, slice_marks(rows, keys, order))
     return rows.withColumn(SLICE, F.lit(0)) if sliced is None else sliced.drop("_cuts")
 
 
@@ -151,6 +152,7 @@ def running(
     onward: Mapping[str, Fold] | None = None,
     ties: bool = False,
     sample_from: DataFrame | None = None,
+    about_rows: int | None = None,
 ) -> DataFrame:
     """Add named aggregates over the other rows of each row's group.
 
@@ -162,7 +164,7 @@ def running(
     tasks as long as they differ in some other column.
 
     ``sample_from`` is a cheaper DataFrame with about the same keys and order values, to sample in
-    place of ``rows``.
+    place of ``rows``. ``about_rows`` is an estimate of its length, which saves counting it.
     """
     outputs = [
         _Output(name, fold, backwards, inclusive)
@@ -185,7 +187,8 @@ def running(
         # Left to itself, Spark would compute the aggregates' inputs first and shuffle them too.
         return table.repartition(*partition).withColumns(results)
 
-    sliced = _cut_groups(rows, keys, order, rows if sample_from is None else sample_from)
+    marks = slice_marks(rows if sample_from is None else sample_from, keys, order, about_rows)
+    sliced = _cut_groups(rows, keys, order, marks)
     if sliced is None:
         # Every group fits one slice. A constant partition spares Spark's warning about none.
         return within(rows, keys or [F.isnull(order[0])])

@@ -59,9 +59,18 @@ def trailing_figures(rows: DataFrame, span: timedelta, include_own_time: bool) -
     block_before = folds("old", F.when(lag == 1, value))
     count = F.expr("coalesce(new_count, 0) + old_count")
     value_sum = F.expr("coalesce(new_sum, 0) + coalesce(old_sum, 0)")
+    # The copies are still what is sampled, since a burst crowds the block after it too.
+    folded = running(
+        copies,
+        ["city", "block"],
+        ["phase"],
+        ties=True,
+        about_rows=2 * rows.count(),
+        onward=block_before,
+        **own_block,
+    )
     return (
-        running(copies, ["city", "block"], ["phase"], ties=True, onward=block_before, **own_block)
-        .where(lag == 0)
+        folded.where(lag == 0)
         .withColumn("micros", F.col("block") * width + F.col("phase"))
         .select(
             *rows.columns,
