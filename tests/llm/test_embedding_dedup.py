@@ -85,3 +85,14 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
 
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(table(spark, VECTORS)).collect() == []
+
+
+def test_a_crowd_of_equal_vectors_is_dealt_over_tasks_and_stays_one_group(spark, as_if_huge):
+    vectors = [[0.0, 1.0], [0.1, 0.0], [0.1, -0.0]]
+    rows = [(id, vectors[id % 3], 1) for id in range(90)]
+    found = near_duplicate_vectors(
+        table(spark, "vec_id long, embedding array<float>, label int", rows)
+    )
+    assert rows_of(found, "vec_id", "n_links", "component_id") == [
+        (id, 59, 1) if id % 3 else (id, 29, 0) for id in range(90)
+    ]

@@ -126,3 +126,9 @@ def test_lower_thresholds_get_narrower_bands():
     assert widths == [2, 6, 9, 256]
     with pytest.raises(ValueError):
         MinHashSettings(threshold=0)
+
+
+def test_a_crowd_of_equal_texts_is_dealt_over_tasks_and_stays_one_group(spark, as_if_huge):
+    rows = [(id, "the same text" if id % 3 else f"text {id}") for id in range(90)]
+    found = near_duplicates(table(spark, "doc_id long, text string", rows))
+    assert rows_of(found, "doc_id", "component_id") == [(id, 1 if id % 3 else id) for id, _ in rows]

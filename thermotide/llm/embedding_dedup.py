@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.operators.components import connected_components, unite
+from thermotide.operators.lookup import salted_join
 from thermotide.operators.tiles import Columns, map_tiles
 from thermotide.sources.files import materialize
 
@@ -190,8 +191,7 @@ def near_duplicate_vectors(
     )
     alone = rows.where(~linkable).withColumns({"n_links": F.lit(0), "component_id": F.col("id")})
     return (
-        rows.where(linkable)
-        .join(by_class, ["label", "vector"])
+        salted_join(rows.where(linkable), by_class, ["label", "vector"], "inner")
         .unionByName(alone)
         .select(
             F.col("id").alias(id_column),

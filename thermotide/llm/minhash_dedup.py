@@ -34,6 +34,7 @@ from thermotide.llm.superminhash import SLOTS
 from thermotide.llm.tasks import pieces, text_or_empty, with_text_results
 from thermotide.llm.words import BETWEEN_SPACES, shingle_sets, split_words
 from thermotide.operators.components import connected_components
+from thermotide.operators.lookup import salted_join
 from thermotide.operators.tiles import Columns, map_batches
 from thermotide.sources.files import materialize
 
@@ -261,10 +262,10 @@ def near_duplicates(
     by_class = classes.join(components, F.col("id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id")
     )
+    rows = signed.select("id", "n_shingles", "fingerprint")
     return (
-        signed.where(linkable)
-        .join(by_class, "fingerprint")
-        .unionByName(signed.where(~linkable).withColumn("component_id", F.col("id")))
+        salted_join(rows.where(linkable), by_class, ["fingerprint"], "inner")
+        .unionByName(rows.where(~linkable).withColumn("component_id", F.col("id")))
         .select(
             F.col("id").alias(id_column),
             "n_shingles",

@@ -124,10 +124,11 @@ def _headers(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _responses(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """The rows that are no revisits, found without shuffling the payloads of either kind.
+    """The rows that are no revisits, found while shuffling hardly any payloads.
 
     A Bloom filter of the revisits' ids clears nearly all of them. The headers tell which ones it
-    holds back by mistake, about one in a thousand, and only those are fetched by a join.
+    holds back by mistake, and only those are fetched by a join: about one in a thousand, and more
+    once the filter has reached its size limit.
     """
     is_revisit = F.isnotnull("original")
     held_back = BlockedBloomFilter(headers.where(is_revisit), "id").might_contain("id")
@@ -277,5 +278,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .agg(F.min_by(response, F.struct(F.isnull("page_id"), "page_id")).alias("response"))
         .select("payload_digest", "response.*")
     )
-    resolved = revisits.join(materialize(originals, "originals"), "payload_digest", "left")
+    originals = materialize(originals, "originals")
+    resolved = salted_join(revisits, originals, ["payload_digest"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
