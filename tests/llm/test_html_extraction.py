@@ -70,6 +70,42 @@ def test_held_out_pages_give_exactly_their_article(model, layout):
         assert model.main_text(page) == article
 
 
+TITLE_BOX = '<div class="post-title"><h1>{title}</h1></div>'
+SCATTERED = {
+    "title wrapper": TITLE_BOX + '<div class="post-body">{first}{rest}</div>',
+    "nameless body": TITLE_BOX + "<div><div>{first}{rest}</div></div>",
+    "two articles": """<article><h1>{title}</h1>{first}</article><div class="ad">Buy now</div>
+        <article>{rest}</article>""",
+    "nameless sequel": "<article><h1>{title}</h1>{first}</article><div>{rest}</div>",
+    "nameless opening": '<h1>{title}</h1>{first}<div class="story">{rest}</div>',
+}
+
+
+def scattered_page(rng, layout):
+    title, *blocks = (" ".join(prose(rng, count)) for count in (2, *[100] * 20))
+    paragraphs, cut = [f"<p>{block}</p>" for block in blocks], rng.randint(1, 18)
+    body = SCATTERED[layout].format(
+        title=title, first="".join(paragraphs[:cut]), rest="".join(paragraphs[cut:])
+    )
+    links = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(rng, 20))
+    page = f"<body><ul>{links}</ul>{body}<ul>{links}</ul><div>All rights reserved</div></body>"
+    return page, "\n".join([title, *blocks])
+
+
+@pytest.mark.parametrize("layout", SCATTERED)
+def test_an_article_in_several_elements_is_returned_whole(model, layout):
+    rng = random.Random(2)
+    for page, article in (scattered_page(rng, layout) for _ in range(10)):
+        assert model.main_text(page).split("\n") == article.split("\n")
+
+
+def test_pages_that_mark_only_their_title_still_teach_their_body(spark):
+    rng = random.Random(3)
+    (page, article), *others = (scattered_page(rng, "nameless body") for _ in range(20))
+    model = fit_content_model(self_labelled_pages(numbered(spark, dict(others), PAGES)))
+    assert model.main_text(page).split("\n") == article.split("\n")
+
+
 def test_words_score_positive_and_tags_negative(model):
     assert all(
         (weight > 0) == (kind in (WORDS, LINK_WORDS)) for (_, kind), weight in model.weights.items()

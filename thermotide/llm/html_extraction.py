@@ -3,7 +3,8 @@
 Words score positive and tags negative, so the article is the stretch in which text most outweighs
 markup, and one linear scan finds it (Pasternack and Roth, 2009). How much a token weighs depends on
 the chance that tokens like it are content, which is learnt from labelled pages: a word adds that
-chance, and a tag costs in proportion to the opposite chance.
+chance, and a tag costs in proportion to the opposite chance. Markup that names the content is a
+bonus for what it holds; the text around it weighs as on a page without such markup.
 """
 
 from __future__ import annotations
@@ -26,13 +27,13 @@ from thermotide.llm.html_tokens import (
     LINK_WORDS,
     MARKED,
     OTHER_TAG,
-    OUTSIDE,
+    REMARK,
     UNMARKED,
     WORDS,
     Token,
     read_tokens,
 )
-from thermotide.llm.segments import best_segment
+from thermotide.llm.segments import best_segment, maximal_segments
 from thermotide.llm.tasks import text_or_empty, with_text_results
 from thermotide.operators.tiles import Columns, map_batches
 
@@ -41,7 +42,7 @@ Feature = tuple[str, str]
 
 _FEATURES = list(
     product(
-        (MARKED, OUTSIDE, UNMARKED),
+        (MARKED, REMARK, UNMARKED),
         (WORDS, LINK_WORDS, FURNITURE, OTHER_TAG, *BLOCK_TAGS, *INLINE_TAGS),
     )
 )
@@ -79,13 +80,30 @@ class ContentModel:
         return weights
 
     def main_text(self, page: str) -> str:
-        """The blocks that the best-scoring stretch of the page touches, one per line."""
-        tokens, weights = read_tokens(page), self.weights
-        start, end, _ = best_segment(weights[token[:2]] * _amount(token) for token in tokens)
-        if start == end:
+        """The blocks that the best-scoring stretch of the page touches, one per line.
+
+        Lesser stretches count too if they hold marked words, as a title far above its text does.
+        """
+        return self._text_of(read_tokens(page))
+
+    def _text_of(self, tokens: list[Token]) -> str:
+        weights = self.weights
+        scores = [weights[token[:2]] * _amount(token) for token in tokens]
+        best = best_segment(scores)
+        if best.start == best.end:
             return ""
-        first, last = tokens[start].block, tokens[end - 1].block
-        return "\n".join(_lines(token for token in tokens if first <= token.block <= last).values())
+        kept = [best]
+        if _has_marked_words(tokens[: best.start] + tokens[best.end :]):
+            others = maximal_segments(scores)
+            kept += [each for each in others if _has_marked_words(tokens[each.start : each.end])]
+        blocks = set()
+        for start, end, _ in kept:
+            blocks.update(range(tokens[start].block, tokens[end - 1].block + 1))
+        return "\n".join(_lines(token for token in tokens if token.block in blocks).values())
+
+
+def _has_marked_words(tokens: Iterable[Token]) -> bool:
+    return any(token.words and token.zone == MARKED for token in tokens)
 
 
 def _amount(token: Token) -> int:
@@ -159,8 +177,8 @@ def fit_content_model(
 
 
 def _declared_texts(pages: pa.Array) -> Columns:
-    marked = ((t for t in read_tokens(page) if t.zone == MARKED) for page in pages.to_pylist())
-    return {"text": ["\n".join(_lines(tokens).values()) for tokens in marked]}
+    prior, read = ContentModel(), map(read_tokens, pages.to_pylist())
+    return {"text": [prior._text_of(each) if _has_marked_words(each) else "" for each in read]}
 
 
 def self_labelled_pages(
@@ -171,8 +189,9 @@ def self_labelled_pages(
 ) -> DataFrame:
     """``html`` and ``text`` of the pages that mark their own content, as with ``<article>``.
 
-    They serve as labelled pages where nobody has labelled any by hand. About ``sample_pages``
-    pages, picked by a hash of their id, are looked at.
+    They serve as labelled pages where nobody has labelled any by hand. The text is what the prior
+    model's scan finds, so a part of the article that lacks a mark is not taught as clutter. About
+    ``sample_pages`` pages, picked by a hash of their id, are looked at.
     """
     sample = pages.where(F.pmod(F.xxhash64(id_column), F.lit(pages.count() or 1)) < sample_pages)
     sample = sample.select(F.col(html_column).alias("html"))

@@ -10,9 +10,9 @@ from enum import IntEnum
 from functools import lru_cache
 from typing import NamedTuple
 
-# Where a token lies: inside or outside the element that the markup names as the main content, or on
-# a page that names none.
-MARKED, OUTSIDE, UNMARKED = "marked", "outside", "unmarked"
+# Where a token lies: in an element that the markup names as content, in a lone remark that follows
+# a complete article, or anywhere else.
+MARKED, REMARK, UNMARKED = "marked", "remark", "unmarked"
 # Kinds of tokens other than the names of tags. A whole menu, advert or the like is one tag.
 WORDS, LINK_WORDS, FURNITURE, OTHER_TAG = "#words", "#link-words", "#furniture", "#other"
 
@@ -211,25 +211,52 @@ def _find_furniture(root: _Element, elements: list[_Element]) -> None:
         element.furniture = parent.furniture or own
 
 
-def _find_zones(root: _Element, elements: list[_Element]) -> None:
-    """Mark the element that is most plainly declared to be the content, if there is one."""
+def _find_zones(root: _Element, elements: list[_Element]) -> _Element | None:
+    """Mark all elements that are declared to be content, except wrappers of the plainest one.
+
+    That one is returned if it has both a title and a fair share of the page's words.
+    """
     titled = set()
     for element in reversed(elements):
         if not element.furniture:
             element.parent.kept_words += element.kept_words
             if element.name == "h1" or element in titled:
                 titled.add(element.parent)
-    declared = (
-        element
-        for element in elements
-        if element.role > _Role.NONE and not element.furniture and element.kept_words
-        if element in titled or 4 * element.kept_words > root.kept_words
-    )
-    content = max(declared, key=lambda e: (e in titled, e.role, e.kept_words), default=None)
-    if content is not None:
-        root.zone = OUTSIDE
+    named = [e for e in elements if e.role > _Role.NONE and not e.furniture and e.kept_words]
+    large = {element for element in named if 4 * element.kept_words > root.kept_words}
+    declared = [element for element in named if element in titled or element in large]
+    if not declared:
+        return None
+    content = wrapper = max(declared, key=lambda e: (e in titled, e.role, e.kept_words))
+    parts = {*declared, *(element for element in named if element.parent is content.parent)}
+    while wrapper := wrapper.parent:
+        parts.discard(wrapper)
+    for element in elements:
+        element.zone = MARKED if element in parts else element.parent.zone
+    return content if content in titled and content in large else None
+
+
+def _find_remark(reader: _Reader, article: _Element) -> set[_Element]:
+    """The elements of a nameless box with one block of text, next after an article with a body."""
+    elements = reader.elements
+
+    def subtree(top: _Element) -> set[_Element]:
+        found = {top}
         for element in elements:
-            element.zone = MARKED if element is content else element.parent.zone
+            if element.parent in found and not element.furniture:
+                found.add(element)
+        return found
+
+    def blocks(within: set[_Element]) -> int:
+        return len({block for e, _, block, words, _ in reader.events if words and e in within})
+
+    inside, later = subtree(article), elements[elements.index(article) :]
+    box = next((e for e in later if e.kept_words and not e.furniture and e not in inside), None)
+    if box is None or box.name != "div" or box.in_content:
+        return set()
+    remark = subtree(box)
+    nameless = all(element.role is _Role.NONE for element in remark)
+    return remark if nameless and blocks(remark) == 1 < blocks(inside) else set()
 
 
 def read_tokens(page: str) -> list[Token]:
@@ -238,11 +265,13 @@ def read_tokens(page: str) -> list[Token]:
     root, *elements = reader.elements
     root.kept_words = root.words
     _find_furniture(root, elements)
-    _find_zones(root, elements)
+    article = _find_zones(root, elements)
+    remark = _find_remark(reader, article) if article else set()
     tokens, skipped = [], None
     for element, kind, block, words, text in reader.events:
         if not element.furniture:
-            tokens.append(Token(element.zone, kind, block, words, text))
+            zone = REMARK if words and element in remark else element.zone
+            tokens.append(Token(zone, kind, block, words, text))
         elif not element.parent.furniture and element is not skipped:
             tokens.append(Token(element.zone, FURNITURE, block))
             skipped = element
