@@ -9,6 +9,7 @@ import pytest
 from tests.building import rows_of
 from tests.llm import corpus
 from tests.llm.corpus import TEXTS, numbered, table
+from thermotide.llm import decontamination
 from thermotide.llm.decontamination import MatchLimits, decontaminate, with_benchmark_overlap
 
 ITEMS = "item_id long, text string"
@@ -57,6 +58,21 @@ def test_hits_and_items_are_those_of_a_search_for_every_window(spark, limits, bl
     ]
 
 
+def test_tasks_build_the_automata_of_a_large_benchmark(spark, monkeypatch):
+    # Workers import the module afresh, so only this process is barred from building an index.
+    monkeypatch.delattr(decontamination.BenchmarkIndex, "__init__")
+    monkeypatch.setattr(decontamination, "_TILE_BYTES", 2_000, raising=False)
+    items = [f"{QUESTION} " + " ".join(f"own{item}x{at}" for at in range(12)) for item in range(12)]
+    texts = [*items, *(item[len(QUESTION) :] for item in items), QUESTION, QUESTION, "clean", None]
+    for some in (texts, ["clean"]):
+        found = with_benchmark_overlap(
+            numbered(spark, some), numbered(spark, items, ITEMS), block_bytes=1_000
+        )
+        assert rows_of(found, "doc_id", "n_words", "n_hit", "items") == [
+            (id, *by_every_window(text, items, MatchLimits())) for id, text in enumerate(some)
+        ]
+
+
 def test_passages_are_cut_and_documents_with_most_of_an_item_go(spark):
     ten, nine = (" ".join(QUESTION.split()[5 : 5 + count]) for count in (10, 9))
     filler = "\N{CYCLONE} filler " * 200_000

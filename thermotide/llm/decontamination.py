@@ -3,6 +3,7 @@
 The items' words go into a generalised suffix automaton, which is broadcast. Each text is streamed
 through it while the length of the longest match is tracked; clean texts are never shuffled. A match
 counts once it reaches the *length limit* in words, or the *coverage limit* as a share of an item.
+A large benchmark is dealt into blocks, whose automata are built by the tasks that search them.
 """
 
 from __future__ import annotations
@@ -12,14 +13,13 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermotide.functions.columns import evaluate_once
 from thermotide.llm.arrays import Lists, mix, ranges
 from thermotide.llm.bloom import MAX_FILTER_BYTES, sparse_join
 from thermotide.llm.rows import unwrap, wrap
@@ -27,7 +27,7 @@ from thermotide.llm.segments import merge_spans, replace_spans
 from thermotide.llm.suffix_automaton import NO_STATE, SuffixAutomaton
 from thermotide.llm.tasks import per_batch, pieces, text_or_empty, with_fields, with_text_results
 from thermotide.llm.words import ALPHANUMERIC, run_hashes, split_words
-from thermotide.operators.tiles import Columns
+from thermotide.operators.tiles import Columns, map_batches, map_tiles
 from thermotide.sources.files import materialize
 
 _SPANS = "array<struct<start: long, end: long>>"
@@ -37,6 +37,8 @@ _SCANNED = f"""
 """
 _FILTER_BYTES_PER_BLOCK = 2 << 20
 _FILTER_PROBES = 12
+# A block that has more text than this to search is shared out among several tiles.
+_TILE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -127,46 +129,59 @@ class BenchmarkIndex:
 
 
 class _WindowFilter:
-    """A Bloom filter of windows: a few bytes per word, where an automaton needs hundreds."""
+    """A Bloom filter of windows: a few bytes per word, where an automaton needs hundreds.
 
-    def __init__(self, size_bytes: int):
-        self._bits = np.zeros(size_bytes, dtype=np.uint8)
-        self._widths: set[int] = set()
+    Spark sets the bits; only they and the windows' widths are collected.
+    """
 
-    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return (hashes >> 3) % len(self._bits), (1 << (hashes & 7)).astype(np.uint8)
+    def __init__(self, windows: DataFrame, size_bytes: int):
+        size = size_bytes // 8
 
-    def add(self, texts: pa.Array, limits: MatchLimits) -> None:
-        items = split_words(texts, ALPHANUMERIC).hashes
-        widths = np.array([limits.window(size) for size in items.sizes.tolist()])
-        for width in set(widths.tolist()) - {0}:
-            self._widths.add(width)
-            starts = ranges(items.bounds[:-1], (items.sizes - width + 1) * (widths == width))
-            hashes = run_hashes(items.values, width)[starts]
-            for _ in range(_FILTER_PROBES):
-                np.bitwise_or.at(self._bits, *self._places(hashes := mix(hashes)))
+        def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            bits = np.zeros(size, dtype=np.int64)
+            for batch in batches:
+                hashes = batch["hash"].to_numpy().view(np.uint64)
+                for _ in range(_FILTER_PROBES):
+                    np.bitwise_or.at(bits, *_filter_places(hashes := mix(hashes), size))
+            places = np.flatnonzero(bits)
+            yield {"place": places, "bits": bits[places]}
+
+        parts = map_batches(windows.select("hash"), set_bits, "place long, bits long")
+        places, bits = parts.groupBy("place").agg(F.bit_or("bits")).toArrow().columns
+        self._bits = np.zeros(size, dtype=np.int64)
+        self._bits[places.to_numpy()] = bits.to_numpy()
+        self._widths = [row.width for row in windows.select("width").distinct().collect()]
 
     def screen(self, texts: pa.Array) -> Columns:
-        words, hit = split_words(texts, ALPHANUMERIC).hashes, np.zeros(len(texts), dtype=bool)
+        """For each text, the hashes of its runs of words that may be windows."""
+        words, found = split_words(texts, ALPHANUMERIC).hashes, [set() for _ in range(len(texts))]
         for width in self._widths:
-            hashes = run_hashes(words.values, width)
+            runs = hashes = run_hashes(words.values, width)
             starts = np.arange(len(hashes))
             for _ in range(_FILTER_PROBES):
-                places, bits = self._places(hashes := mix(hashes))
+                places, bits = _filter_places(hashes := mix(hashes), len(self._bits))
                 passed = self._bits[places] & bits != 0
                 hashes, starts = hashes[passed], starts[passed]
-            hit[words.owners(starts)] = True
-        return {"hit": hit}
+            hashes = runs[starts].view(np.int64)
+            for text, run in zip(words.owners(starts).tolist(), hashes.tolist()):
+                found[text].add(run)
+        return {"hashes": list(map(list, found))}
 
 
-def _scan(index: BenchmarkIndex, texts: pa.Array, spans: pa.Array, items: pa.Array) -> Columns:
-    """Add the matches of one index to the word ``spans`` and ``items`` found so far."""
+def _filter_places(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    return (hashes >> 6) % size, (1 << (hashes & 63)).view(np.int64)
+
+
+def _scan(
+    index: BenchmarkIndex | None, texts: pa.Array, spans: pa.Array, items: pa.Array
+) -> Columns:
+    """Add the matches of an index, if any, to the word ``spans`` and ``items`` found so far."""
     words = split_words(texts, ALPHANUMERIC)
     spans, items = (
         [[tuple(entry.values()) for entry in row] for row in column.to_pylist()]
         for column in (spans, items)
     )
-    for text, new_spans, new_items in index.search(words.hashes):
+    for text, new_spans, new_items in index.search(words.hashes) if index else ():
         spans[text] += new_spans
         items[text] += new_items
     spans = list(map(merge_spans, spans))
@@ -186,54 +201,100 @@ def _scan(index: BenchmarkIndex, texts: pa.Array, spans: pa.Array, items: pa.Arr
     }
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The items dealt into blocks of about ``block_bytes`` each."""
+def _block_count(items: DataFrame, block_bytes: int) -> int:
+    """How many blocks of about ``block_bytes`` the items fill."""
     total = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id") + 16)).first()[0]
-    count = max(1, math.ceil((total or 0) / block_bytes))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    return [items.where(block == number) for number in range(count)]
+    return max(1, math.ceil((total or 0) / block_bytes))
 
 
-def _scanned(block: DataFrame, limits: MatchLimits, text: Column, earlier: Column) -> Column:
-    """The results for a text, given a block of items and the matches of ``earlier`` blocks."""
-    fetched = block.toArrow()
-    index = BenchmarkIndex(fetched["item_id"].to_pylist(), fetched["text"].combine_chunks(), limits)
-    shared = block.sparkSession.sparkContext.broadcast(index)
+def _scanned(
+    spark: SparkSession, index: BenchmarkIndex | None, text: Column, earlier: Column
+) -> Column:
+    """The results for a text, given an index to search and the matches found ``earlier``."""
+    shared = spark.sparkContext.broadcast(index)
 
     def scan(texts: pa.Array, spans: pa.Array, items: pa.Array) -> Iterator[Columns]:
         for piece in pieces(texts):
             yield _scan(shared.value, texts[piece], spans[piece], items[piece])
 
     so_far = (F.coalesce(earlier[name], F.array()) for name in ("word_spans", "items"))
-    return per_batch(block.sparkSession, scan, _SCANNED)(text, *so_far)
+    return per_batch(spark, scan, _SCANNED)(text, *so_far)
 
 
 def _no_matches() -> Column:
     return F.lit(None).cast(f"struct<word_spans: {_SPANS}, items: {_ITEMS}>")
 
 
-def _candidates(texts: DataFrame, blocks: list[DataFrame], limits: MatchLimits) -> DataFrame:
-    """The distinct texts that may hold a window of any block, and a few others."""
-    windows = _WindowFilter(min(len(blocks) * _FILTER_BYTES_PER_BLOCK, MAX_FILTER_BYTES))
-    for block in blocks:
-        windows.add(block.toArrow()["text"].combine_chunks(), limits)
-    shared = texts.sparkSession.sparkContext.broadcast(windows)
+def _windows(items: DataFrame, limits: MatchLimits) -> DataFrame:
+    """The ``block``, ``width`` and ``hash`` of every window of the items."""
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for some in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
+            words = split_words(some["text"], ALPHANUMERIC).hashes
+            widths = np.array([limits.window(size) for size in words.sizes.tolist()])
+            for width in set(widths.tolist()) - {0}:
+                starts = ranges(words.bounds[:-1], (words.sizes - width + 1) * (widths == width))
+                yield {
+                    "block": some["block"].take(words.owners(starts)),
+                    "width": np.full(len(starts), width),
+                    "hash": run_hashes(words.values, width)[starts].view(np.int64),
+                }
+
+    return map_batches(items, hash_windows, "block long, width long, hash long")
+
+
+def _candidates(texts: DataFrame, windows: DataFrame, blocks: int) -> DataFrame:
+    """Each distinct ``text`` that holds a window, once for each ``block`` with such a window."""
+    size = min(blocks * _FILTER_BYTES_PER_BLOCK, MAX_FILTER_BYTES)
+    shared = texts.sparkSession.sparkContext.broadcast(_WindowFilter(windows, size))
     screened = with_text_results(
-        texts, "text", lambda some: shared.value.screen(some), "hit boolean"
+        texts, "text", lambda some: shared.value.screen(some), "hashes array<long>"
     )
-    return screened.where("hit").select("text").distinct()
+    passed = screened.where(F.size("hashes") > 0).withColumn("digest", F.sha2("text", 256))
+    passed = materialize(passed.dropDuplicates(["digest"]), "screened")
+    runs = passed.select("digest", F.explode("hashes").alias("hash"))
+    routes = runs.join(windows.select("hash", "block").distinct().hint("merge"), "hash")
+    routes = routes.groupBy("digest").agg(F.collect_set("block").alias("blocks"))
+    routed = materialize(passed.drop("hashes").join(routes.hint("merge"), "digest"), "candidates")
+    return routed.select("digest", "text", F.explode("blocks").alias("block"))
 
 
-def _matches_by_text(texts: DataFrame, blocks: list[DataFrame], limits: MatchLimits) -> DataFrame:
+def _matches_by_text(
+    texts: DataFrame, items: DataFrame, blocks: int, limits: MatchLimits
+) -> DataFrame:
     """The digest of each text that matches one of the blocks, and its matches with all of them."""
-    texts, found = materialize(_candidates(texts, blocks, limits), "candidates"), []
-    for block in blocks:
-        scanned = evaluate_once(_scanned(block, limits, F.col("text"), _no_matches()))
-        hit = texts.withColumn("found", scanned).where("found.n_hit > 0")
-        hit = hit.select(F.sha2("text", 256).alias("digest"), "found.word_spans", "found.items")
-        found.append(materialize(hit, "block-matches"))
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    items = materialize(items, "items")
+    texts = _candidates(texts, materialize(_windows(items, limits), "windows"), blocks)
+
+    # A tile has all items of one block and one share of the texts that may match them.
+    needed = F.ceil(F.sum(F.octet_length("text") + F.length("digest")) / _TILE_BYTES)
+    shares = texts.groupBy("block").agg(needed.alias("shares"))
+    shares = F.broadcast(materialize(shares, "shares"))
+    own_share = F.pmod(F.xxhash64("digest"), "shares")
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    texts = texts.join(shares, "block").withColumn("share", own_share)
+    items = items.join(shares, "block").withColumn("share", every_share)
+    tiles = items.unionByName(texts, allowMissingColumns=True).select(
+        (F.col("share") * blocks + F.col("block")).alias("tile"), "item_id", "digest", "text"
+    )
+
+    def search(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+        for start, end in pairwise(bounds.tolist()):
+            # Items have no digest, and so come first.
+            middle = start + batch["digest"][start:end].null_count
+            block, searched = batch[start:middle], batch[middle:end]
+            index = BenchmarkIndex(block["item_id"].to_pylist(), block["text"], limits)
+            for some in (searched[piece] for piece in pieces(searched["text"])):
+                if hits := list(index.search(split_words(some["text"], ALPHANUMERIC).hashes)):
+                    rows, spans, found = map(list, zip(*hits))
+                    yield {"digest": some["digest"].take(rows), "word_spans": spans, "items": found}
+            # Freed before the next one is built.
+            del index
+
+    schema = f"digest string, word_spans {_SPANS}, items {_ITEMS}"
     together = (F.flatten(F.collect_list(name)).alias(name) for name in ("word_spans", "items"))
-    return reduce(DataFrame.union, found).groupBy("digest").agg(F.struct(*together))
+    return map_tiles(tiles, ["digest"], search, schema).groupBy("digest").agg(F.struct(*together))
 
 
 def with_benchmark_overlap(
@@ -259,21 +320,24 @@ def with_benchmark_overlap(
     empty benchmark gives no matches, and no documents give no rows.
 
     An automaton takes about 100 times the size of its items in each worker. A benchmark beyond
-    ``block_bytes`` is therefore searched block by block, among the few texts that pass a Bloom
-    filter of its windows. The corpus is then read three times, however many blocks there are.
+    ``block_bytes`` is therefore never collected: tasks search its blocks side by side, each among
+    the few texts that hold one of its windows. The corpus is then read three times, however many
+    blocks there are.
     """
     items = benchmark.select(
         text_or_empty("item_id").alias("item_id"), text_or_empty("text").alias("text")
     ).distinct()
-    text, (*others, last) = text_or_empty(text_column), _blocks(items, block_bytes)
-    if not others:
-        return with_fields(documents, _scanned(last, limits, text, _no_matches()))
+    spark, text = documents.sparkSession, text_or_empty(text_column)
+    if (blocks := _block_count(items, block_bytes)) == 1:
+        item_ids, texts = items.toArrow().columns
+        index = BenchmarkIndex(item_ids.to_pylist(), texts.combine_chunks(), limits)
+        return with_fields(documents, _scanned(spark, index, text, _no_matches()))
     digest, earlier = (f"_{uuid.uuid4().hex}" for _ in range(2))
-    matches = _matches_by_text(documents.select(text.alias("text")), others, limits)
+    matches = _matches_by_text(documents.select(text.alias("text")), items, blocks, limits)
     matches = materialize(matches.toDF(digest, earlier), "matches")
     keyed = documents.withColumn(digest, F.sha2(text, 256))
     carried = sparse_join(keyed, matches, digest, "left").drop(digest)
-    return with_fields(carried, _scanned(last, limits, text, F.col(earlier))).drop(earlier)
+    return with_fields(carried, _scanned(spark, None, text, F.col(earlier))).drop(earlier)
 
 
 def decontaminate(
