@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from tests.building import rows_of, session_conf
 from thermotide.operators.ids import describe_runs, ids_from_runs, in_runs
 from thermotide.operators.lookup import Lookup
-from thermotide.operators.ordered import SLICE_ROWS, highest, lowest, number_rows, running, total
+from thermotide.operators.ordered import (
+    SLICE_ROWS,
+    highest,
+    lowest,
+    number_rows,
+    running,
+    total,
+    with_slices,
+)
+from thermotide.session import SHUFFLE_PARTITIONS
 from thermotide.sources.frames import local_frame
 
 COLUMNS = {"key": "string", "time": "bigint", "id": "bigint", "value": "bigint"}
@@ -72,6 +81,14 @@ def test_no_task_gets_a_whole_hot_group(spark, time):
     assert largest_share(counted.where("n >= 0")) < 0.3
 
 
+@pytest.mark.parametrize("key", ["id % 1000", "if(id % 10 = 0, -1, id % 1000)"])
+def test_many_rows_get_more_tasks_than_the_session_has_partitions(spark, key):
+    table = spark.range(2_000_000).selectExpr(f"{key} AS key", "id")
+    with session_conf(spark, {SHUFFLE_PARTITIONS: "2"}):
+        assert largest_share(number_rows(table, ["id"], "n", ["key"]).where("n > 0")) < 0.4
+        assert largest_share(with_slices(table.coalesce(2), ["key"], ["id"])) < 0.4
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_salted_and_broadcast_lookups_equal_a_plain_join(spark, rows, how):
     facts = local_frame(spark, [*rows, *[(None, 0, -n, 0) for n in range(1, 40)]], COLUMNS)
