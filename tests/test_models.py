@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from datetime import datetime
 
 import numpy as np
@@ -10,14 +11,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, log_of, rows_of
+from tests.building import at, log_of, rows_of, session_conf
 from tests.comparing import assert_matches_sql
 from thermotide.models import climate, daily_curve, faults, forecast, freeze, network_index
 from thermotide.models.linear import LinearModel, fit_linear, fit_logistic
+from thermotide.operators.ordered import SLICE_ROWS
 from thermotide.plans import models
 from thermotide.plans.common import report
 from thermotide.plans.models import TRAINING_END
 from thermotide.schemas import READINGS, REVIEWS
+from thermotide.session import SHUFFLE_PARTITIONS
 from thermotide.sources.frames import read_table
 
 
@@ -136,6 +139,38 @@ def test_forecasts_beat_the_last_known_value(spark, data_dir, medium_dir):
         assert errors.forecast <= 0.4 * errors.last_known
 
 
+def test_a_long_log_is_forecast_in_more_tasks_than_the_session_has_partitions(spark):
+    log = spark.range(1_200_000).selectExpr(
+        "string(id % 500) AS city",
+        "CAST(id % 31 AS decimal(5,2)) AS temperature",
+        "TIMESTAMP_NTZ '2024-03-08' + INTERVAL 1 HOUR * (id div 200000) AS event_time",
+    )
+    with session_conf(spark, {SHUFFLE_PARTITIONS: "1"}):
+        forecasts = forecast.forecast_hours(log, TRAINING_END)
+    # Each task writes its examples to a file of its own.
+    per_task = [size for _, size in forecasts.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 500 * 3 and max(per_task) < sum(per_task) / 2
+
+
+@pytest.mark.parametrize("slice_rows", [2, 60, 10_000], ids=["all busy", "one busy", "none busy"])
+def test_hourly_medians_are_exact_for_busy_and_quiet_cities(spark, slice_rows):
+    rng = random.Random(0)
+    hours = {
+        (city, hour): [rng.randrange(-300, 300) for _ in range(least + hour)]
+        for city, least in (("busy", 40), ("quiet", 1))
+        for hour in range(6)
+    }
+    readings = [(city, x / 100, at(hour)) for (city, hour), xs in hours.items() for x in xs]
+    with session_conf(spark, {SLICE_ROWS: str(slice_rows)}):
+        found = forecast.forecast_hours(log_of(spark, [*readings, ("quiet", None, at(3))]), at())
+    medians = {key: statistics.median(values) / 100 for key, values in hours.items()}
+    assert rows_of(found.drop("forecast")) == [
+        (city, at(hour), median, medians[city, hour - 3])
+        for (city, hour), median in medians.items()
+        if hour >= 3
+    ]
+
+
 def test_freeze_risks_beat_a_constant_and_yesterday(spark, data_dir, medium_dir):
     result = models.freeze_risk_next_day(spark, data_dir)
     assert_matches_sql(result.drop("risk"), models.FREEZE_DAYS_SQL, data_dir)

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotide.functions.columns import clamp
-from thermotide.functions.temperature import is_plausible
+from thermotide.functions.temperature import hundredths, is_plausible
 from thermotide.functions.time import hour_number, hour_start, time_literal
 from thermotide.models.linear import LinearModel, fit_linear
+from thermotide.operators.lookup import crowded_keys
+from thermotide.operators.ordered import spread
 from thermotide.operators.quantiles import median_hundredths
 from thermotide.sources.files import materialize
 
@@ -36,14 +38,41 @@ def _feature(sql: str) -> Column:
     return F.coalesce(clamp(F.expr(sql), -_LARGEST_STEP, _LARGEST_STEP), F.lit(0.0))
 
 
+def _hourly_medians(readings: DataFrame) -> DataFrame:
+    """The ``actual`` median per city and ``hour``, in tasks of bounded size that hold whole cities.
+
+    Busy cities come down to one value per hour beforehand, which is then its own median. The
+    others' readings are shuffled once, for their medians and for all windows over their hours.
+    """
+    count, keys = readings.count(), ["city", "hour"]
+    rows = readings.select("city", hour_number("event_time").alias("hour"), "temperature")
+    values = rows.select(*keys, hundredths("temperature").cast("double").alias("value"))
+    if (busy := crowded_keys(readings, ["city"], count)) is not None:
+        reduced = rows.join(busy, "city", "semi").groupBy(*keys).agg(median_hundredths())
+        values = values.join(busy, "city", "anti").union(reduced)
+
+    by_value = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("value"))
+    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        spread(values, ["city"], count)
+        .withColumns(
+            {
+                "rank": F.row_number().over(by_value),
+                "size": F.count("value").over(whole),
+                "above": F.lead("value").over(by_value),
+            }
+        )
+        .where("rank = greatest((size + 1) div 2, 1)")
+        .selectExpr(*keys, "if(size % 2 = 1, value, (value + above) / 2) / 100 AS actual")
+    )
+
+
 def _examples(readings: DataFrame, hours_ahead: int) -> DataFrame:
     """Per city and ``hour`` that also has a value ``hours_ahead`` earlier: what was known by then.
 
     The windows run over one row per city and hour and reach back a week at most.
     """
-    hourly = readings.groupBy("city", hour_number("event_time").alias("hour")).agg(
-        (median_hundredths() / 100).alias("actual")
-    )
+    hourly = _hourly_medians(readings)
     by_hour = Window.partitionBy("city").orderBy("hour")
     at_last_known = by_hour.rangeBetween(-hours_ahead, -hours_ahead)
     shortly_before = by_hour.rangeBetween(-hours_ahead - 3, -hours_ahead - 1)

@@ -21,6 +21,21 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], about_rows: int | None = None
+) -> DataFrame | None:
+    """The keys that fill a slice or more, with the ``_lanes`` they need; None if there are none."""
+    marks = slice_marks(rows, keys, (), about_rows)
+    if marks is None:
+        return None
+    # At most one row per slice. It is fetched so that all branches of a plan agree on it.
+    found = marks.groupBy(*keys).agg((F.count("*") + 1).alias("_lanes"))
+    fetched = found.toArrow()
+    if not fetched.num_rows:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, found.schema))
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -35,16 +50,10 @@ def salted_join(
     are crowded, to sample in place of ``rows``.
     """
     keys = list(keys)
-    marks = slice_marks(rows if sample_from is None else sample_from, keys, ())
-    if marks is None:
-        return rows.join(table, keys, how)
-    # At most one row per slice. It is fetched so that both sides agree on the lanes.
-    found = marks.groupBy(*keys).agg((F.count("*") + 1).alias("_lanes"))
-    fetched = found.toArrow()
-    if not fetched.num_rows:
+    crowded = crowded_keys(rows if sample_from is None else sample_from, keys)
+    if crowded is None:
         return rows.join(table, keys, how)
 
-    crowded = F.broadcast(rows.sparkSession.createDataFrame(fetched, found.schema))
     lanes = F.coalesce("_lanes", F.lit(1))
     dealt = rows.join(crowded, keys, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), lanes).alias("_lane")
