@@ -6,6 +6,7 @@ from datetime import datetime
 from fnmatch import fnmatch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import (
     at,
@@ -261,3 +262,29 @@ def test_no_upkeep_job_undoes_another(spark, store):
     assert [run[1:] for run in rows_of(store.read(UPKEEP_RUNS))] == [
         (1, 1, 2, 2, 1, 0), (1, 0, 0, 2, 1, 0)
     ]
+
+
+def test_a_cycle_decodes_each_message_once(spark, store):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    topic = [message(hour, payload("A", 20, at(hour))) for hour in (1, 2, 30)]
+    messages = frame(spark, MESSAGES, topic).withColumn("msg_value", counted("msg_value"))
+    report = run_upkeep(store, frame(spark, CORRECTIONS, []), messages, expire_before=at(24))
+    assert reads.value == len(topic)
+    assert rows_of(store.read(UPKEEP_RUNS), "inserted_readings", "expired_messages") == [(1, 2)]
+    assert rows_of(report.expired_messages, *MESSAGES.columns) == topic[:2]
+
+
+def test_expiry_finds_a_lone_old_reading_anywhere_in_a_file(spark, tmp_path):
+    # Dealt over three files: the first row of one, the last of another and none of the third.
+    rows = [(id, "A", 20, at(0 if id in (1, 8) else 30)) for id in range(1, 10)]
+    history = write_tables(tmp_path / "history", {READINGS.name: rows}, files=3)
+    store = Store(spark, str(tmp_path / "store"), history)
+    assert len(store.table(READINGS).files_with(F.col("id").isin(1, 8))) == 2
+    retention.expire_readings(store, at(24))
+    assert [id for (id,) in rows_of(store.read(READINGS), "id")] == [2, 3, 4, 5, 6, 7, 9]

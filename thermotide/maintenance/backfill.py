@@ -12,7 +12,7 @@ from thermotide.operators.codec import decode_readings
 from thermotide.operators.days import days_of, during
 from thermotide.operators.lookup import salted_join
 from thermotide.operators.validation import valid_readings, validate_readings
-from thermotide.schemas import TableSpec
+from thermotide.schemas import POSITION, TableSpec
 from thermotide.settings import DEFAULT_LIMITS, AlertLimits
 from thermotide.sources.files import materialize
 from thermotide.sources.parts import BATCH_LABEL_PREFIX
@@ -24,11 +24,19 @@ from thermotide.streaming.quarantine import ACCEPTED_READINGS
 BACKFILLED = TableSpec("backfilled_messages", ACCEPTED_READINGS.columns)
 
 
-def missing_readings(messages: DataFrame, log: DataFrame) -> DataFrame:
-    """The valid messages whose city, stored temperature and time are in no log row."""
-    readings = materialize(
+def replayed_readings(messages: DataFrame) -> DataFrame:
+    """The valid messages' positions and readings, decoded once however often they are read."""
+    return materialize(
         valid_readings(decode_readings(messages)).select(*BACKFILLED.columns), "replayed-readings"
     )
+
+
+def missing_readings(messages: DataFrame, log: DataFrame) -> DataFrame:
+    """The valid messages whose city, stored temperature and time are in no log row.
+
+    ``messages`` are those of a topic, or their ``replayed_readings``.
+    """
+    readings = replayed_readings(messages) if "msg_value" in messages.columns else messages
     stored = stored_temperature("temperature").alias("stored")
     logged = log.where(during(days_of(readings))).select("city", "event_time", stored).distinct()
     missing = salted_join(readings.select("*", stored), logged, logged.columns, "anti")
@@ -39,7 +47,7 @@ def backfill(store: Store, messages: DataFrame, limits: AlertLimits = DEFAULT_LI
     """Merge the missing readings into the log, the alerts and the averages; return their label.
 
     Readings that were corrected or removed are not missing, and neither is any from before the
-    log's expiry cut-off.
+    log's expiry cut-off. ``messages`` are those of the topic, or their ``replayed_readings``.
 
     The missing ones are first noted in ``backfilled_messages``. If a run stops after its log
     write, the next one would find nothing missing; from the note it still adds their alerts.
@@ -48,7 +56,8 @@ def backfill(store: Store, messages: DataFrame, limits: AlertLimits = DEFAULT_LI
     write = StoreWriter(store, limits)
 
     def merge(label: str) -> None:
-        checked = validate_readings(notes.read_label(label))
+        # Tasks that hold separate ranges of offsets number their rows without further shuffles.
+        checked = validate_readings(notes.read_label(label).repartitionByRange(*POSITION))
         write(Batch(checked.withColumn("origin", F.col("msg_partition")), notes.version, label))
 
     if notes.exists():

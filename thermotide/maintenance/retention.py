@@ -13,7 +13,6 @@ from thermotide.functions.time import time_literal, utc_date
 from thermotide.operators.metrics import average_of_totals
 from thermotide.schemas import EXPIRED_DAYS, METRICS, READINGS, SERVED_TABLES, TIME_TYPE, TableSpec
 from thermotide.sources.files import Folder
-from thermotide.sources.parquet_table import files_of
 from thermotide.sources.parts import HISTORY_NUMBER
 from thermotide.sources.store import Store, unfinished_batches
 
@@ -64,7 +63,7 @@ def expire_readings(store: Store, before: datetime) -> None:
     latest = F.greatest(F.max("before"), time_literal(before)).alias("before")
     cutoff.replace(cutoff.read().agg(latest), "expired")
     is_old = F.col("event_time") < time_literal(before)
-    if not (files := files_of(log.read_with_files().where(is_old))):
+    if not (files := log.files_with(is_old)):
         return
     rows, label = log.read_files(files), f"expired-{uuid.uuid4().hex}"
     summaries = (

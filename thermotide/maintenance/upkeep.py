@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.time import time_or_now
-from thermotide.maintenance.backfill import BACKFILLED, backfill
+from thermotide.maintenance.backfill import BACKFILLED, backfill, replayed_readings
 from thermotide.maintenance.corrections import apply_corrections
 from thermotide.maintenance.reconcile import reconcile_alerts
 from thermotide.maintenance.retention import expire_readings, has_expired
@@ -61,7 +61,8 @@ def run_upkeep(
     """
     corrected = apply_corrections(store, corrections)
     expire_readings(store, expire_before)
-    label = backfill(store, messages, limits)
+    replayed = replayed_readings(messages)
+    label = backfill(store, replayed, limits)
     differences = reconcile_alerts(store, limits)
     expired = has_expired(store)
     report = UpkeepReport(
@@ -72,9 +73,9 @@ def run_upkeep(
         expired_alerts=store.read(ALERTS).where(expired),
         drifted_cities=audit_metrics(store).where("finding != 'current'"),
     )
-    counts = side_by_side(
-        *(rows.agg(F.count("*").alias(name)) for name, rows in vars(report).items())
-    )
+    # The replay has a row for each valid message, so counting needs no second decoding.
+    counted = vars(report) | {"expired_messages": replayed.where(expired)}
+    counts = side_by_side(*(rows.agg(F.count("*").alias(name)) for name, rows in counted.items()))
     runs = store.table(UPKEEP_RUNS)
     runs.append(counts.withColumn("finished_at", time_or_now(None)), f"cycle-{runs.version + 1}")
     return report
