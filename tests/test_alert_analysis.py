@@ -7,6 +7,7 @@ import pytest
 
 from tests.building import at, frame, log_of, rows_of, write_tables
 from tests.comparing import assert_matches_sql, sql_of
+from thermotide.operators.alert_history import alert_lead_up
 from thermotide.operators.cooldown import alert_cooldown
 from thermotide.operators.series import smoothed_temperature
 from thermotide.operators.spatial import alert_areas
@@ -66,3 +67,25 @@ def test_smoothing_is_exact_across_many_blocks_of_time(spark, as_if_huge):
         past = [(0.5 ** ((time - then) / half_life), v) for _, v, then in readings if then <= time]
         exact = sum(weight * value for weight, value in past) / sum(weight for weight, _ in past)
         assert smoothed == pytest.approx(exact, abs=1e-10)
+
+
+@pytest.mark.parametrize("sliced", [False, True])
+def test_lead_ups_of_repeated_alerts_nulls_and_a_crowded_moment(spark, request, sliced):
+    if sliced:
+        request.getfixturevalue("as_if_huge")
+    log = [("A", 1, at(1)), ("A", 9, at(1, microseconds=-1)), ("A", 3, at(3.5)), ("A", 7, at(30))]
+    log += [(None, 5, at(2)), ("A", None, at(2)), ("A", 8, None), *[("A", 2, at(4))] * 40]
+    asked = [(1, "A", at(4))] * 2 + [(2, "A", at(7)), (3, None, at(4)), (4, "B", at(4))]
+    asked += [(None, "A", at(20)), (5, "A", None)]
+    alerts = frame(spark, ALERTS, [(id, city, 40, HEAT_ALERT, time) for id, city, time in asked])
+    assert rows_of(alert_lead_up(alerts, log_of(spark, log))) == [
+        (1, "A", 40, 2, 2, 1, 3),
+        (1, "A", 40, 2, 2, 1, 3),
+        (2, "A", 40, 40, 2, 2, 2),
+        (3, None, 40, 1, 5, 5, 5),
+        (4, "B", 40, 0, None, None, None),
+        # A reading without a time falls into both halves of the span of an alert without one.
+        (5, "A", 40, 2, 8, 8, 8),
+        (6, "A", None, 2, 5, 1, 9),
+        (None, "A", 40, 0, None, None, None),
+    ]

@@ -58,3 +58,13 @@ def test_averages_read_two_columns_and_shuffle_once(plan):
 def test_filters_do_not_parse_a_message_again(spark, small_dir):
     readings = valid_readings(decode_readings(read_table(spark, small_dir, MESSAGES)))
     assert plan_of(readings).count("from_json(StructField(city") == 1
+
+
+def test_lead_ups_drop_unneeded_readings_before_each_sort(plan):
+    text = plan("alert_lead_up")
+    tree = text.partition("\n\n")[0]
+    steps = re.findall(r"- (Sort|Filter|Exchange|ShuffledHashJoin)\b", tree)
+    assert steps[:6] == ["Filter", "Sort", "Filter", "Sort", "ShuffledHashJoin", "Exchange"]
+    # One shuffle of the readings, and one of the hashes of the blocks that have an alert.
+    assert steps.count("Exchange") == 2
+    assert "PushedFilters: [IsNull(temperature)]" in text

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotide.functions.columns import floor_div
-from thermotide.functions.temperature import degrees, hundredths, is_freeze, is_heat
+from thermotide.functions.temperature import (
+    degrees,
+    hundredths,
+    is_freeze,
+    is_heat,
+    stored_temperature,
+)
 from thermotide.functions.time import from_micros, micros_in, to_micros, utc_date
 from thermotide.operators.alerts import filter_anomalies
 from thermotide.operators.ordered import lowest, row_count, running
@@ -116,20 +122,24 @@ def alert_lead_up(
     alerts: DataFrame, readings: DataFrame, span: timedelta = timedelta(hours=3)
 ) -> DataFrame:
     """What each alert's city measured in the span before it, without pairing any rows."""
-    values = timed(readings, hundredths("temperature").alias("value"))
-    both = timed(alerts, "temperature").unionByName(values, allowMissingColumns=True)
-    return (
-        trailing_figures(both, span, include_own_time=False)
-        .where(F.isnull("value"))
-        .selectExpr(
-            "id",
-            "city",
-            "temperature",
-            "readings",
-            "mean AS avg_before",
-            "low AS min_before",
-            "high AS max_before",
-        )
+    asks = F.col("asks")
+    # Rows without a value ask. Told by the temperature, that is a filter which reaches the scan.
+    no_value = stored_temperature("temperature").isNull()
+    values = timed(readings, hundredths("temperature").alias("value"), no_value.alias("asks"))
+    both = (
+        timed(alerts, "temperature", F.lit(True).alias("asks"))
+        .unionByName(values, allowMissingColumns=True)
+        # The ids of the other rows would be shuffled for nothing.
+        .withColumn("id", F.when(asks, F.col("id")))
+    )
+    return trailing_figures(both, span, include_own_time=False, only=asks).selectExpr(
+        "id",
+        "city",
+        "temperature",
+        "readings",
+        "mean AS avg_before",
+        "low AS min_before",
+        "high AS max_before",
     )
 
 

@@ -26,10 +26,13 @@ def timed(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select("city", "id", to_micros("event_time").alias("micros"), *columns)
 
 
-def trailing_figures(rows: DataFrame, span: timedelta, include_own_time: bool) -> DataFrame:
+def trailing_figures(
+    rows: DataFrame, span: timedelta, include_own_time: bool, only: Column | None = None
+) -> DataFrame:
     """Add ``readings``, ``mean``, ``low`` and ``high`` of the city's values over the last ``span``.
 
     ``rows`` are ``timed`` and have a ``value`` in hundredths; rows where it is null only ask.
+    ``only`` picks the rows to return, which costs far less than filtering them afterwards.
 
     Time is cut into blocks as long as the span, so a span consists of the end of one block and the
     start of the next. Each value is copied into the following block, and both parts become running
@@ -49,7 +52,7 @@ def trailing_figures(rows: DataFrame, span: timedelta, include_own_time: bool) -
 
     def folds(part: str, of: Column) -> dict[str, Fold]:
         return {
-            f"{part}_count": total(of.isNotNull().cast("int")),
+            f"{part}_count": total(F.when(of.isNotNull(), 1)),
             f"{part}_sum": total(of),
             f"{part}_low": lowest(of),
             f"{part}_high": highest(of),
@@ -57,7 +60,7 @@ def trailing_figures(rows: DataFrame, span: timedelta, include_own_time: bool) -
 
     own_block = {"through" if include_own_time else "before": folds("new", F.when(lag == 0, value))}
     block_before = folds("old", F.when(lag == 1, value))
-    count = F.expr("coalesce(new_count, 0) + old_count")
+    count = F.expr("coalesce(new_count, 0) + coalesce(old_count, 0)")
     value_sum = F.expr("coalesce(new_sum, 0) + coalesce(old_sum, 0)")
     # The copies are still what is sampled, since a burst crowds the block after it too.
     folded = running(
@@ -65,6 +68,7 @@ def trailing_figures(rows: DataFrame, span: timedelta, include_own_time: bool) -
         ["city", "block"],
         ["phase"],
         ties=True,
+        only=only,
         about_rows=2 * rows.count(),
         onward=block_before,
         **own_block,
