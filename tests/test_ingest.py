@@ -304,3 +304,12 @@ def test_the_backlog_on_kafka_comes_from_its_offsets():
     }
     assert offsets_behind({"sources": [source]}) == 7
     assert offsets_behind({"sources": [{"description": "FileStreamSource[x]"}]}) is None
+
+
+def test_the_id_rehearsal_counts_repeated_and_missing_ids_once(spark, tmp_path):
+    tables = {
+        "raw_weather": [(id, "A", 1, at()) for id in (None, None, 2, 2, 5, 5)],
+        "sensor_readings": [(0, "A", 1, 0), (0, "A", 1, 0), (1, None, 1, 0), (2, "B", 40, 0)],
+    }
+    steps = jobs.never_reuse_ids(spark, write_tables(tmp_path, tables))
+    assert rows_of(steps) == [(0, 5, 2, 6, 7, 4), (2, 7, 1, 8, 8, 4)]

@@ -17,16 +17,18 @@ from tests.building import (
     message,
     payload,
     rows_of,
+    rows_opened,
     write_tables,
 )
 from thermotide.maintenance import derived, load, retention
 from thermotide.maintenance.backfill import backfill, missing_readings
-from thermotide.maintenance.corrections import apply_corrections
+from thermotide.maintenance.corrections import apply_corrections, remove_readings
 from thermotide.maintenance.reconcile import reconcile_alerts
 from thermotide.maintenance.repair import RECOVERED_READINGS, recover_rejects
 from thermotide.maintenance.upkeep import UPKEEP_RUNS, run_upkeep
 from thermotide.operators import dashboard
 from thermotide.operators.audits import ALERT_IDENTITY
+from thermotide.operators.metrics import city_totals
 from thermotide.schemas import (
     ALERTS,
     CITY_TOTALS,
@@ -39,6 +41,7 @@ from thermotide.schemas import (
     SERVED_TABLES,
 )
 from thermotide.sources.database import embedded_database
+from thermotide.sources.files import materialize
 from thermotide.sources.store import DatabaseStore, Store
 from thermotide.streaming.averages import Averages
 from thermotide.streaming.batches import Batch
@@ -288,3 +291,36 @@ def test_expiry_finds_a_lone_old_reading_anywhere_in_a_file(spark, tmp_path):
     assert len(store.table(READINGS).files_with(F.col("id").isin(1, 8))) == 2
     retention.expire_readings(store, at(24))
     assert [id for (id,) in rows_of(store.read(READINGS), "id")] == [2, 3, 4, 5, 6, 7, 9]
+
+
+def test_a_deletion_asks_the_history_only_for_its_id(spark, tmp_path, monkeypatch, capsys):
+    old = {READINGS.name: [(id, "A", 1, at()) for id in range(1, 1001)]}
+    store = Store(spark, str(tmp_path / "store"), write_tables(tmp_path / "old", old))
+    later = frame(spark, READINGS, [(id, "B", id - 1000, at()) for id in (1001, 1002, 1003)])
+    store.table(READINGS).append(later, "later")
+    remove_readings(store, [1003])
+
+    def explained(rows, purpose):
+        rows.explain("formatted")
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("thermotide.maintenance.corrections.materialize", explained)
+    with rows_opened() as opened:
+        remove_readings(store, [1002])
+        assert store.highest_id() == 1003
+    assert opened[READINGS.name] < 2000
+    assert "GreaterThanOrEqual(id,1002), LessThanOrEqual(id,1002)" in capsys.readouterr().out
+    assert averages(store) == {"A": 1.0, "B": 1.0}
+
+
+def test_corrected_totals_equal_those_of_the_log_on_odd_rows(spark, store):
+    log = [(1, None, 1), (2, None, 2), (3, "twins", 3), (3, "twins", 4), (3, "twins", 9)]
+    log += [(4, "gone", 5), (None, "A", 6), (5, "A", None), (6, "blank", 7), (7, "blank", None)]
+    rows = frame(spark, READINGS, [(*row, at()) for row in log])
+    store.table(READINGS).append(rows.coalesce(1), "odd")
+    Averages(store).catch_up()
+    first = [(1, False, 8), (3, False, 9), (4, True, None), (5, False, 1), (None, True, None)]
+    for edits in (first, [(6, True, None)], []):
+        apply_corrections(store, frame(spark, CORRECTIONS, [(0, *edit, at()) for edit in edits]))
+        assert rows_of(store.read(CITY_TOTALS)) == rows_of(city_totals(store.read(READINGS)))
+    assert averages(store) == {None: 5.0, "twins": 9.0, "A": 3.0, "blank": None}

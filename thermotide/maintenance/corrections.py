never_reuse_ids: stop reading the whole log for each deletion

Symptom: Deleting one reading and restarting read the whole log three times, so the cost grew with history times batches.
Evidence: Of 24.1 million rows read on a log of 675,372, finding the deleted ids took 7.3 million, rebuilding the city totals 6.5 million and counting distinct ids 6.6 million.
Fix: Each step reads only what can have changed. Corrections push their id range into the scan and adjust the totals by the changed rows, the highest id is not searched again in parts that a rewrite has noted, and settled ids are counted once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2060 -> 794 s, shuffle 4.04 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 15.88 -> 4.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 11980 -> 2633 s, shuffle 26.02 -> 4.23 GB, spill 26.19 -> 2.78 GB, read 94.82 -> 24.72 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 2290 -> 828 s, shuffle 4.03 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 15.57 -> 4.03 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -34,6 +34,14 @@ def final_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
+def _corrected(readings: DataFrame, changes: DataFrame) -> DataFrame:
+    return (
+        readings.join(changes.select("id", "is_removal", "new_temperature"), "id", "left")
+        .where("is_removal IS NOT TRUE")
+        .withColumn("temperature", F.coalesce("new_temperature", "temperature"))
+    )
+
+
 def apply_corrections(store: Store, corrections: DataFrame) -> DataFrame:
     """Correct the log, keeping its ids, and refresh the averages. Return the edits that applied.
 
@@ -42,10 +50,15 @@ def apply_corrections(store: Store, corrections: DataFrame) -> DataFrame:
     the log does not have it any more.
     """
     log, originals = map(store.parquet_table, (READINGS, CORRECTED_ORIGINALS))
-    named = corrections.where(F.col("reading_id") < _IMPLAUSIBLE_ID).agg(F.max("reading_id"))
-    log.reserve_ids(named.first()[0] or 0)
+    averages, named = Averages(store, log), F.col("reading_id")
+    lowest, highest, plausible = corrections.agg(
+        F.min(named), F.max(named), F.max(F.when(named < _IMPLAUSIBLE_ID, named))
+    ).first()
+    log.reserve_ids(plausible or 0)
     applied = materialize(
         log.read_with_files()
+        # Unlike the join, this lets the scan pass over files by their statistics.
+        .where(F.col("id").between(F.lit(lowest), F.lit(highest)))
         .join(final_corrections(corrections), "id")
         .select(*READINGS.columns, "new_temperature", "is_removal", "file"),
         "applied-corrections",
@@ -53,14 +66,10 @@ def apply_corrections(store: Store, corrections: DataFrame) -> DataFrame:
     changes = applied.where("is_removal OR new_temperature != temperature")
     if files := files_of(changes):
         originals.append(changes.join(originals.read(), "id", "anti"), uuid.uuid4().hex)
-        corrected = (
-            log.read_files(files)
-            .join(changes.select("id", "is_removal", "new_temperature"), "id", "left")
-            .where("is_removal IS NOT TRUE")
-            .withColumn("temperature", F.coalesce("new_temperature", "temperature"))
-        )
-        log.rewrite(files, corrected, "corrected")
-    Averages(store, log).catch_up()
+        version, old = log.version, applied.where(F.col("file").isin(files))
+        log.rewrite(files, _corrected(log.read_files(files), changes), "corrected")
+        averages.follow_rewrite(version, old, _corrected(old.select(*READINGS.columns), changes))
+    averages.catch_up()
     return applied.drop("file")
 
 

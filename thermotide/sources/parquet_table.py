@@ -22,7 +22,7 @@ import time
 from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Container, Iterable, Iterator, Sequence
 from dataclasses import replace
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +85,7 @@ class ParquetTable:
             offered = Folder(spark, history)
             self._history = offered.path if offered.exists() else None
         self._contents = self._find_contents()
+        self._highest_id_in = lru_cache(maxsize=1)(self._find_highest_id)
 
     def _find_contents(self) -> Contents:
         history = Part(HISTORY_NUMBER, ALL, "history")
@@ -135,11 +136,17 @@ class ParquetTable:
         return next((label for label in labels if label.startswith(prefix)), None)
 
     def highest_id(self) -> int:
-        """The highest ``id`` that the table has ever held; 0 if none is higher.
+        """The highest ``id`` that the table has ever held; 0 if none is higher."""
+        return self._highest_id_in(self._contents)
+
+    def _find_highest_id(self, contents: Contents) -> int:
+        """A rewrite has noted the ids of all parts before it, so those are not opened.
 
         The newest part is asked first. Its answer lets the scan pass over nearly all other files.
         """
-        highest, live = self._contents.highest_id, self._contents.live
+        rewrites = [part for part in contents.live if part.kind == FIX and self._has_ids()]
+        live = contents.live[contents.live.index(rewrites[-1]) :] if rewrites else contents.live
+        highest = contents.highest_id
         for parts in filter(None, (live[-1:], live[:-1])):
             higher = self.read(parts).where(F.col("id") > highest)
             highest = higher.agg(F.max("id")).first()[0] or highest
@@ -259,9 +266,12 @@ class ParquetTable:
             noted = replace(self._contents, highest_id=highest)
             self._write(self.read([]), TIDY, "ids-reserved", noted.after)
 
+    def _has_ids(self) -> bool:
+        return self.spec.key == ("id",)
+
     def _with_ids_noted(self) -> Contents:
-        has_ids = self.spec.key == ("id",)
-        return replace(self._contents, highest_id=self.highest_id()) if has_ids else self._contents
+        contents = self._contents
+        return replace(contents, highest_id=self.highest_id()) if self._has_ids() else contents
 
     def small_batches(self) -> list[Part]:
         """The parts that hold stream batches and are worth merging, oldest first."""
