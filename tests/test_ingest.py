@@ -6,14 +6,17 @@ from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.building import (
     add_file,
     at,
+    failing_write,
     frame,
     message,
     payload,
     rows_of,
+    rows_opened,
     session_conf,
     write_tables,
 )
@@ -313,3 +316,25 @@ def test_the_id_rehearsal_counts_repeated_and_missing_ids_once(spark, tmp_path):
     }
     steps = jobs.never_reuse_ids(spark, write_tables(tmp_path, tables))
     assert rows_of(steps) == [(0, 5, 2, 6, 7, 4), (2, 7, 1, 8, 8, 4)]
+
+
+def test_a_batch_enters_the_averages_without_being_read_back(spark, store):
+    write = StoreWriter(store)
+    write(numbered_batch(spark, 0))
+    # Made up for the test: a resend, nulls and an empty message.
+    values = [*[payload("B", 1.005)] * 2, payload(None, 5), payload("B", None), None, ""]
+    messages = frame(spark, MESSAGES, [message(3, value) for value in values])
+    with rows_opened() as opened:
+        write(Batch(check_messages(messages.coalesce(1)), 1, batch_label("stream", 1)))
+    assert opened[READINGS.name] == 0
+    assert rows_of(store.read(METRICS), "city", "avg_temperature") == [("A", 25), ("B", 1.01)]
+
+
+def test_a_stored_batch_is_finished_without_being_decoded_again(spark, store):
+    batch = numbered_batch(spark, 0)
+    with failing_write(METRICS):
+        StoreWriter(store)(batch)
+    unreadable = batch.rows.where(F.raise_error("made-up fault").cast("boolean"))
+    StoreWriter(store)(replace(batch, rows=unreadable))
+    assert [store.read(spec).count() for spec in (READINGS, ALERTS, REJECTS)] == [2, 1, 1]
+    assert rows_of(store.read(METRICS), "avg_temperature") == [(25,)]
